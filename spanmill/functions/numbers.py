@@ -1,0 +1,41 @@
+"""Ratios, rounding, votes and UTC dates."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """The quotient, or 0 where the denominator is 0."""
+    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def precision_recall_f1(correct: str, predicted: str, gold: str) -> list[Column]:
+    """The columns ``precision``, ``recall`` and ``f1`` from three count columns."""
+    return [
+        ratio(correct, predicted).alias("precision"),
+        ratio(correct, gold).alias("recall"),
+        ratio(F.expr(f"2 * {correct}"), F.expr(f"{predicted} + {gold}")).alias("f1"),
+    ]
+
+
+def round_half_even(value: Column | str, decimals: int) -> Column:
+    """Round the exact binary value of a double, halves to even.
+
+    ``bround`` rounds the shortest decimal text instead, and so takes 2.675 (really 2.67499...) up to 2.68.
+    """
+    return F.replace(F.format_number(value, decimals), F.lit(",")).cast("double")
+
+
+def percent_text(share: Column) -> Column:
+    """A share between 0 and 1 as text such as ``97.3%``."""
+    return F.concat(F.format_number(share * 100, 1), F.lit("%"))
+
+
+def most_frequent(value: str, count: str, tie_break: str) -> Column:
+    """Aggregate over tallies: the non-null ``value`` with the highest count, the lowest ``tie_break`` on ties."""
+    return F.expr(f"min_by({value}, struct(-{count}, {tie_break})) FILTER (WHERE {value} IS NOT NULL)")
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))")
