@@ -1,9 +1,16 @@
-"""Ratios, rounding, votes and UTC dates."""
+"""Constants, ratios, rounding, votes and UTC dates."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A list or dictionary as one literal; ``lit`` would take a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

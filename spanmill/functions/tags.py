@@ -27,7 +27,7 @@ def _positions(tags: str, condition: str) -> str:
 
 
 def _chunks(tags: str, *more_fields: str) -> Column:
-    fields = ["first", "last", f"substr({tags}[first], 3) AS entity_class", *more_fields]
+    fields = ["first AS first", "last AS last", f"substr({tags}[first], 3) AS entity_class", *more_fields]
     opens = _positions(tags, f"NOT {_continues(tags, 'i')}")
     closes = _positions(tags, f"NOT {_continues(tags, 'i + 1')}")
     return F.expr(f"zip_with({opens}, {closes}, (first, last) -> struct({', '.join(fields)}))")
@@ -59,8 +59,9 @@ def stray_inside_count(tags: str) -> Column:
     return F.expr(f"""size({_positions(tags, f"startswith(tag, 'I') AND NOT {_continues(tags, 'i')}")})""")
 
 
-def mean_over(values: Column | str, chunk: Column) -> Column:
-    """The mean of an array of doubles over the positions of a chunk."""
+def mean_over(elements: str, chunk: Column, field: str) -> Column:
+    """The mean of one field of an array of structs over the positions of a chunk."""
     first = chunk["first"]
     length = chunk["last"] - first + 1
-    return F.aggregate(F.slice(values, first + 1, length), F.lit(0.0), lambda total, value: total + value) / length
+    values = F.slice(elements, first + 1, length)[field]
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / length

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanmill.functions.numbers import constant
 from spanmill.functions.text import (
     SPACE_PATTERN,
     TOKEN_PATTERN,
@@ -99,8 +100,7 @@ def function_words(word_tags: DataFrame) -> list[str]:
 
 
 def _is_one_of(text: Column, words: Collection[str]) -> Column:
-    """Whether the lower-cased text is among words that hold no line break."""
-    return F.array_contains(F.split(F.lit("\n".join(words)), "\n"), F.lower(text))
+    return F.array_contains(constant(list(words), "array<string>"), F.lower(text))
 
 
 def review_mentions(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB fragments shared by the SQL statements of the queries. Names in capitals are common table expressions."""
 
 from spanmill.functions.classes import PRECEDENCE, SEMANTIC_TYPES
+from spanmill.functions.logits import LABELS
 
 _SPACE = r"\t\n\v\f\r\x{85}\p{Z}"
 _TOKEN = rf"[\p{{L}}\p{{N}}]+|[^{_SPACE}]"
@@ -77,3 +78,57 @@ ENTITIES = """entities AS (
 
 CLASS_WEIGHTS = f"""{ENTITIES},
 class_weights AS (SELECT type, (sum(count(*)) OVER () / count(*))::DOUBLE AS weight FROM entities GROUP BY type)"""
+
+DICTIONARY = f"""dictionary AS (
+    SELECT {phrase_key("phrase")} AS phrase_key, max(len({tokens("phrase")}))::INT AS token_count,
+           count(*) AS line_count, min(edition) AS first_edition
+    FROM dictionary_lines WHERE len({tokens("phrase")}) > 0 GROUP BY 1)"""
+
+
+def hits(texts: str, phrases: str = "dictionary") -> str:
+    """``id, start_pos, end_pos, entity_text, phrase_key`` for a table of ``id, text`` and one of distinct keys."""
+    return f"""
+    WITH RECURSIVE words AS MATERIALIZED (SELECT *, {lower("token")} AS word FROM ({token_table(texts)})),
+    prefixes AS MATERIALIZED (
+        SELECT DISTINCT array_to_string(parts[1:n], ' ') AS prefix
+        FROM (SELECT string_split(phrase_key, ' ') AS parts, unnest(range(1, len(parts) + 1)) AS n FROM {phrases})),
+    runs AS (
+        SELECT id, token_no, start_pos, end_pos, token AS entity_text, word AS phrase_key FROM words
+        UNION ALL
+        SELECT r.id, w.token_no, r.start_pos, w.end_pos, r.entity_text || w.gap || w.token,
+               r.phrase_key || ' ' || w.word
+        FROM (SELECT * FROM runs SEMI JOIN prefixes ON prefix = phrase_key) r
+        JOIN words w ON w.id = r.id AND w.token_no = r.token_no + 1)
+    SELECT * EXCLUDE (token_no) FROM runs SEMI JOIN {phrases} USING (phrase_key)"""
+
+
+def chunk_members(tagged: str, sequence: str, position: str, tag: str) -> str:
+    """The rows of a table of tags that lie in a chunk, with its ``chunk_no`` and ``entity_class``."""
+    order = f"(PARTITION BY {sequence} ORDER BY {position})"
+    return f"""
+    SELECT *, sum(opens::INT) OVER {order} AS chunk_no, {tag}[3:] AS entity_class
+    FROM (SELECT *, {tag} LIKE 'B-%' OR lag({tag}[3:]) OVER {order} IS DISTINCT FROM {tag}[3:] AS opens FROM {tagged})
+    WHERE {tag} != 'O'"""
+
+
+PIECES = f"""pieces AS (
+    SELECT *, list_max(logits) AS peak, list_sum([exp(x - list_max(logits)) FOR x IN logits]) AS exp_sum,
+           1 / exp_sum AS probability, {list(LABELS)}[list_position(logits, peak)] AS predicted_tag,
+           if(gold_label >= 0, {list(LABELS)}[gold_label + 1], NULL) AS gold_tag
+    FROM (SELECT DISTINCT * REPLACE (logits::DOUBLE[] AS logits) FROM piece_logits))"""
+
+SCORED_ENTITIES = f"""{PIECES},
+spanned AS (SELECT * FROM pieces WHERE start_pos IS NOT NULL AND end_pos IS NOT NULL),
+scored_entities AS (
+    SELECT article_id, epoch, min(piece_no) AS first_piece, count(*)::INT AS piece_count, entity_class,
+           arg_min(start_pos, piece_no) AS start_pos, arg_max(end_pos, piece_no) AS end_pos, avg(probability) AS score
+    FROM ({chunk_members("spanned", "article_id, epoch", "piece_no", "predicted_tag")})
+    GROUP BY article_id, epoch, chunk_no, entity_class)"""
+
+LATEST_ENTITIES = f"""{SCORED_ENTITIES}, {ARTICLE_TEXTS},
+latest AS (
+    SELECT article_id, epoch, text
+    FROM (SELECT article_id, max(epoch) AS epoch FROM piece_logits GROUP BY 1) JOIN article_texts ON id = article_id),
+latest_entities AS (
+    SELECT e.*, text[start_pos + 1 : end_pos] AS entity_text, {strip("text")} = '' AS is_blank
+    FROM scored_entities e JOIN latest USING (article_id, epoch))"""
