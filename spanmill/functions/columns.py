@@ -1,4 +1,4 @@
-"""Constants, ratios, rounding, votes and UTC dates."""
+"""General column expressions: constants, ratios, rounding, votes and UTC dates."""
 
 import json
 
@@ -11,6 +11,15 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def once(value: Column) -> Column:
+    """The same value, computed once per row however it is used.
+
+    Spark copies a column's expression into every filter that it pushes down, even a JSON parser or an Arrow
+    function. It pushes no filter on a generator's output through the generator.
+    """
+    return F.explode(F.array(value))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

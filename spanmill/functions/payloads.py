@@ -14,9 +14,9 @@ def json_object(value: str, members: Sequence[str]) -> Column:
     ``from_json`` stops reading after the first value and so accepts trailing garbage. The value is therefore parsed
     as the first element of an array whose second and last element must be a checksum appended here.
     """
-    fields = ", ".join(f"`{name}` string" for name in members)
+    fields = ", ".join(f"`{name}` string" for name in [*members, "_crc"])
     wrapped = F.expr(f"""concat('[', try_validate_utf8(string({value})), ',{{"_crc":', crc32({value}), '}}]')""")
-    parsed = F.from_json(wrapped, f"array<struct<{fields}, _crc string>>", _STRICT)
+    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
 
     def first_if_complete(pair: Column) -> Column:
         is_complete = (F.size(pair) == 2) & (F.get(pair, 1)["_crc"] == F.expr(f"string(crc32({value}))"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanmill.functions.numbers import round_half_even
+from spanmill.functions.columns import round_half_even
 from spanmill.functions.text import normalize_text
 from spanmill.operators.joins import collect_bounded
 

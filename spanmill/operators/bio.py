@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.functions.numbers import constant
+from spanmill.functions.columns import constant
 from spanmill.functions.tags import OUTSIDE, base_class, chunks, stray_inside_count
 from spanmill.functions.tokens import TokenBatch, expand_runs, nest, unnest
 from spanmill.operators.balance import MAX_LABELS, class_balance

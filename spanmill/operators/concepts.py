@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import FALLBACK_CLASS, class_of_type, is_linked
-from spanmill.functions.numbers import most_frequent
+from spanmill.functions.columns import most_frequent
 from spanmill.functions.text import normalize_text
 from spanmill.operators.conflicts import classify
 from spanmill.operators.joins import lookup, tiled_join

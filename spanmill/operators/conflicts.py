@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import PRECEDENCE_ARRAY, class_at, class_of_type, first_type, is_linked, precedence_of
-from spanmill.functions.numbers import most_frequent
+from spanmill.functions.columns import most_frequent
 from spanmill.functions.text import normalize_text
 from spanmill.operators.joins import Measured, lookup
 from spanmill.sources.storage import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.logits import LABELS, label_names, top_label, top_probability
-from spanmill.functions.numbers import percent_text, round_half_even
+from spanmill.functions.columns import percent_text, round_half_even
 from spanmill.functions.tags import IGNORED_LABEL, chunks, mean_over
 from spanmill.functions.text import is_blank
 from spanmill.functions.tokens import nest, unnest

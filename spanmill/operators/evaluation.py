@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.logits import cross_entropy, label_name, top_label, top_probability
-from spanmill.functions.numbers import constant, precision_recall_f1, ratio
+from spanmill.functions.columns import constant, precision_recall_f1, ratio
 from spanmill.functions.tags import chunks, compared_chunks, mean_over
 from spanmill.operators.decoding import HAS_GOLD, decode_labelled
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import is_linked
-from spanmill.functions.numbers import most_frequent, ratio
+from spanmill.functions.columns import most_frequent, ratio
 from spanmill.functions.text import phrase_key
 from spanmill.operators.concepts import tally_by_each
 from spanmill.operators.decoding import entity_text, latest_entities

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanmill.functions.columns import once
 from spanmill.functions.sieve import fill_sieve, sieve_marks, sieve_words, sift
 from spanmill.functions.text import phrase_key, token_count
 from spanmill.operators.joins import Measured, lookup, measure
@@ -100,7 +101,7 @@ class PhraseMatcher:
     def annotate(self, documents: DataFrame, text: Column | str, output: str = "hits") -> DataFrame:
         """Add the array of each row's hits, ordered by start, then end."""
         if self.is_self_contained:
-            return documents.withColumn(output, self._scan(text))
+            return documents.withColumn(output, once(self._scan(text)))
         if documents.isStreaming:
             raise ValueError("these phrases exceed the broadcast limit; annotate a stream inside foreachBatch")
         rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))

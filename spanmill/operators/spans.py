@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.numbers import constant
+from spanmill.functions.columns import constant
 from spanmill.functions.text import (
     SPACE_PATTERN,
     TOKEN_PATTERN,

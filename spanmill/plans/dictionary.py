@@ -1,13 +1,18 @@
 """Queries that match phrase dictionaries against the articles."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.operators import lexicons
+from spanmill.operators.annotator import build_annotator
 from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher, dictionary_phrases
 from spanmill.operators.spans import article_texts
-from spanmill.sources.tables import read_table
+from spanmill.sources.committed import CommittedTable
+from spanmill.sources.storage import scratch_folder
+from spanmill.sources.tables import read_table, stream_table
+from spanmill.streaming.runner import for_each_step
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +66,25 @@ def dictionary_gaps_from_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that the model finds and the dictionary lacks, as candidates for its next edition."""
     texts = article_texts(read_table(spark, data_dir, "articles"))
     return lexicons.dictionary_gaps(read_table(spark, data_dir, "piece_logits"), texts, _lines(spark, data_dir))
+
+
+def saved_annotator_batch_and_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's tokens and hits from one saved annotator, applied to the table and to the same rows streamed."""
+    folder = scratch_folder(spark, "annotator")
+    build_annotator(_lines(spark, data_dir)).save(f"{folder}/model")
+    annotator = PipelineModel.load(f"{folder}/model")
+
+    def annotate(articles: DataFrame, run_mode: str) -> DataFrame:
+        return annotator.transform(articles).selectExpr(
+            f"'{run_mode}' AS run_mode", "article_id", "size(tokens) AS token_count", "dictionary_entities"
+        )
+
+    from_table = annotate(read_table(spark, data_dir, "articles", spread=True), "batch")
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in from_table.dtypes)
+    from_stream = CommittedTable(spark, f"{folder}/annotated", schema)
+    for_each_step(
+        stream_table(spark, data_dir, "articles"),
+        lambda articles, step: from_stream.append(annotate(articles, "stream"), step),
+        f"{folder}/checkpoint",
+    ).awaitTermination()
+    return from_table.union(from_stream.read())

@@ -81,9 +81,12 @@ class CommittedTable:
         """The table as of now; later writes do not change the returned DataFrame."""
         return self.scan(list(self.manifest().segments)).drop("_file")
 
-    def read_stream(self, after_version: int = 0) -> DataFrame:
-        """The rows appended after a version, as a stream. A step that was stopped just short may arrive twice."""
-        rows = stream_files(self.spark, f"{self.path}/segment=*", self.schema)
+    def read_stream(self, after_version: int = 0, in_order: bool = False) -> DataFrame:
+        """The rows appended after a version, as a stream. A step that was stopped just short may arrive twice.
+
+        With ``in_order`` a micro-batch takes all that has arrived, and so never a mere part of a step.
+        """
+        rows = stream_files(self.spark, f"{self.path}/segment=*", self.schema, bounded=not in_order)
         if after_version:
             rows = rows.where(f"bigint(regexp_extract(_metadata.file_path, '.*/segment=([0-9]+)')) > {after_version}")
         return rows.select(*self.columns)

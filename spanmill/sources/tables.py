@@ -62,10 +62,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return read_parquet(spark, table_path(data_dir, name), name, spread)
 
 
-def stream_files(spark: SparkSession, pattern: str, schema: str) -> DataFrame:
-    """Stream the Parquet files under a glob pattern, in micro-batches of bounded size."""
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+def stream_files(spark: SparkSession, pattern: str, schema: str, bounded: bool = True) -> DataFrame:
+    """Stream the Parquet files under a glob pattern, by default in micro-batches of bounded size."""
+    options = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES} if bounded else {}
+    return spark.readStream.schema(schema).options(**options).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
