@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.text import is_blank
 from spanmill.jobs.result import JobResult, finish
+from spanmill.ml.labelling import ENTITIES_TYPE
 from spanmill.operators import decoding
 from spanmill.operators.evaluation import overall_scores
 from spanmill.operators.spans import article_texts
@@ -12,8 +13,6 @@ from spanmill.sources.committed import KeyedTable, newest
 from spanmill.sources.storage import materialize, observed
 from spanmill.sources.tables import read_parquet
 
-ENTITIES_TYPE = "array<struct<text:string,type:string,score:double,start:int,end:int>>"
-
 
 def evaluate_predictions(spark: SparkSession, logits_path: str) -> DataFrame:
     """Per epoch the entity-level precision, recall and F1 and the token accuracy of stored model output."""

@@ -45,16 +45,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_head(spark, path, stored_bytes(spark, path)))
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, replacing the content of an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing the content of an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, replacing the content of an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def commit_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all; fails if the path is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
