@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanmill.jobs.result import JobResult, finish
 from spanmill.operators.cleaning import attach_entities, document_mentions, document_texts, reconcile
-from spanmill.operators.spans import drop_counts, review_mentions
+from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, drop_counts, review_mentions
 from spanmill.sources.corpus import REJECT_REASONS, parse_documents, read_blocks, rejected_lines
 from spanmill.sources.storage import materialize, observed
 from spanmill.sources.tables import write_output
@@ -17,7 +17,7 @@ def clean_corpus(
     spark: SparkSession,
     corpus_path: str,
     output_dir: str,
-    function_words: Collection[str] | None,
+    function_words: Collection[str] | None = ENGLISH_FUNCTION_WORDS,
     corpus_format: str = "text",
 ) -> JobResult:
     """Parse a corpus, settle its conflicts and overlaps, and write JSON records to ``output_dir/documents``.

@@ -150,7 +150,7 @@ def finetune_adapter(
 
     settings = {"kind": _KIND, "labels": list(labels), "label_weights": costs, "rank": rank, "epochs": epochs}
     initial = _Adapter.untrained(encoder.width, rank, len(labels)).weights
-    examples = encoded.where("split_name = 'train'").select("input_ids", "labels")
+    examples = encoded.where("split_name = 'train'").selectExpr("seq_id AS example_id", "input_ids", "labels")
     return train(examples, initial, fit, epochs, adapter_dir, settings | {"learning_rate": learning_rate}, evaluate)
 
 

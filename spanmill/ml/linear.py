@@ -7,7 +7,8 @@ import pyarrow as pa
 
 from spanmill.ml.training import Fit
 
-_STEP_SIZE = 256
+_MAX_STEP_SIZE = 256
+_MIN_STEPS = 64
 _SCORING_SIZE = 4096
 
 # Turns a batch into a row of feature hashes per example, and each example's label id and loss weight.
@@ -39,8 +40,7 @@ def adagrad(featurize: Featurize, learning_rate: float, passes: int = 1) -> Fit:
             features = features % len(weights)
             evidence += np.bincount(features.ravel(), minlength=len(weights))
             order = np.concatenate([generator.permutation(len(labels)) for _ in range(passes)])
-            for at in range(0, len(order), _STEP_SIZE):
-                step = order[at : at + _STEP_SIZE]
+            for step in np.array_split(order, max(_MIN_STEPS, len(order) // _MAX_STEP_SIZE + 1)):
                 errors = probabilities(weights, features[step])
                 errors[np.arange(len(step)), labels[step]] -= 1
                 errors *= costs[step, None]

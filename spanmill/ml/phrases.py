@@ -42,6 +42,7 @@ def train_phrase_classifier(documents: DataFrame, model_dir: str, epochs: int =
 
     initial = np.zeros((1 << feature_bits, len(classes)), np.float32)
     settings = {"kind": _KIND, "labels": classes, "feature_bits": feature_bits}
+    examples = examples.withColumn("example_id", F.struct("phrase_key", "type"))
     train(examples, initial, adagrad(featurize, learning_rate=0.5, passes=2), epochs, model_dir, settings)
 
 

@@ -108,7 +108,7 @@ def train_tagger(
         "passes": passes,
     }
     return train(
-        sequences.where("split_name = 'train'").select("tokens", "ner_tags"),
+        sequences.where("split_name = 'train'").selectExpr("seq_id AS example_id", "tokens", "ner_tags"),
         np.zeros((1 << feature_bits, len(labels)), np.float32),
         adagrad(featurize, learning_rate, passes),
         epochs,

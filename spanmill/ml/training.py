@@ -8,6 +8,7 @@ A model folder holds ``model.json``, which describes the chosen epoch, and one f
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -26,7 +27,8 @@ from spanmill.sources.storage import commit_json, exists, read_json, write_json
 logger = logging.getLogger(__name__)
 
 MAX_MODEL_BYTES = 512 << 20
-_BLOCKS = 256
+_BLOCK_BYTES = 1 << 20
+_BLOCK_SCHEMA = "block bigint, values binary"
 
 # Improves a matrix of weights in place, given an epoch's number and batches of examples, and returns for each of
 # its rows how much evidence it saw.
@@ -51,32 +53,34 @@ class SavedModel:
 
 def _mixed_epoch(examples: DataFrame, start: Broadcast, fit: Fit, epoch: int) -> DataFrame:
     """The weights after one epoch, in numbered blocks. A row is averaged over the tasks that saw evidence for it."""
+    block_count = math.ceil(start.value.nbytes / _BLOCK_BYTES)
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = start.value.copy()
         evidence = fit(weights, epoch, batches).astype(np.float32)[:, None]
-        blocks = np.array_split(np.hstack([(weights - start.value) * evidence, evidence]), _BLOCKS)
-        yield pa.record_batch([np.arange(_BLOCKS), [block.tobytes() for block in blocks]], ["block", "values"])
+        blocks = np.array_split(np.hstack([(weights - start.value) * evidence, evidence]), block_count)
+        yield pa.record_batch([np.arange(block_count), [block.tobytes() for block in blocks]], ["block", "values"])
 
     def average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        before, totals = np.array_split(start.value, block_count), {}
         for batch in batches:
             for block, values in zip(*batch.to_pydict().values()):
-                totals[block] = totals.get(block, 0) + np.frombuffer(values, np.float32).astype(np.float64)
-        before = np.array_split(start.value, _BLOCKS)
+                total = totals.setdefault(block, np.zeros(np.add(before[block].shape, (0, 1))))
+                if values:
+                    total += np.frombuffer(values, np.float32).reshape(total.shape)
         for block, total in totals.items():
-            total = total.reshape(-1, start.value.shape[1] + 1)
             after = before[block] + total[:, :-1] / np.maximum(total[:, -1:], 1)
             yield pa.record_batch([[block], [after.astype(np.float32).tobytes()]], ["block", "values"])
 
-    schema = "block bigint, values binary"
     # The seeded order differs by epoch but not by attempt, so a retried task arrives at the same weights.
-    shuffled = examples.sortWithinPartitions(F.xxhash64(F.lit(epoch), *examples.columns))
-    return shuffled.mapInArrow(fit_partition, schema).repartition("block").mapInArrow(average_blocks, schema)
+    shuffled = examples.sortWithinPartitions(F.xxhash64(F.lit(epoch), "example_id")).drop("example_id")
+    every_block = examples.sparkSession.range(0, block_count, 1, 1).selectExpr("id", "binary(NULL)")
+    changes = shuffled.mapInArrow(fit_partition, _BLOCK_SCHEMA).union(every_block)
+    return changes.repartitionById(block_count, F.expr("int(block)")).mapInArrow(average_blocks, _BLOCK_SCHEMA)
 
 
 def _load_weights(spark: SparkSession, model_dir: str, description: Mapping[str, Any]) -> SavedModel:
-    blocks = spark.read.schema("block bigint, values binary").parquet(f"{model_dir}/{description['weights']}")
+    blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{model_dir}/{description['weights']}")
     values = b"".join(blocks.toArrow().sort_by("block")["values"].to_pylist())
     weights = np.frombuffer(values, np.float32).reshape(description["shape"])
     return SavedModel(description, spark.sparkContext.broadcast(weights))
@@ -106,6 +110,7 @@ def train(
 ) -> list[dict[str, Any]]:
     """Train, save every epoch, and make the one with the lowest evaluated ``loss`` the model, else the last.
 
+    The examples need a unique ``example_id``, by which they are put in a new order for every epoch.
     Epochs found in ``model_dir`` are not trained again, so a stopped run goes on where it was; they must have the
     same ``settings``. Returns each epoch's number, its metrics and whether it was ``chosen``.
     """

@@ -82,20 +82,23 @@ def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str
     counts = materialize(counts)
     share = totals.get["rows"] // (2 * shuffle_partitions(facts.sparkSession)) + 1
     # Fewer than two keys per shuffle partition can exceed the share, and each row here is two numbers.
-    hot = F.broadcast(counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _parts"))
+    hot = F.broadcast(counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _salts"))
 
     def with_parts(side: DataFrame) -> DataFrame:
         return side.select("*", key_hash).join(hot, "_key", "left").drop("_key")
 
-    return _scatter(with_parts(facts)).join(_replicate(with_parts(table.frame)), [*keys, "_part"], how).drop("_part")
+    salted = scatter(with_parts(facts), "_salts")
+    return salted.join(replicate(with_parts(table.frame), "_salts"), [*keys, "_part"], how).drop("_part")
 
 
-def _scatter(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr("*", "pmod(xxhash64(*), coalesce(_parts, 1)) AS _part").drop("_parts")
+def scatter(frame: DataFrame, parts: str) -> DataFrame:
+    """Replace a column that says into how many parts a row's key is cut (null for one) by the row's own ``_part``."""
+    return frame.selectExpr("*", f"pmod(xxhash64(*), coalesce({parts}, 1)) AS _part").drop(parts)
 
 
-def _replicate(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr("*", "explode(sequence(0L, coalesce(_parts, 1) - 1)) AS _part").drop("_parts")
+def replicate(frame: DataFrame, parts: str) -> DataFrame:
+    """The other side of :func:`scatter`: one copy of each row for every ``_part`` of its key."""
+    return frame.selectExpr("*", f"explode(sequence(0L, coalesce({parts}, 1) - 1)) AS _part").drop(parts)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int = 1_000_000) -> DataFrame:
@@ -105,8 +108,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int =
     """
     sides = left.selectExpr(on, "true AS is_left").unionByName(right.selectExpr(on, "false AS is_left"))
     tiles = f"least(count_if(is_left), ceil(count_if(is_left) / {rows_per_tile} * count_if(NOT is_left)))"
-    large = measure(sides.groupBy(on).agg(F.expr(tiles).alias("_parts")).where("_parts > 1"))
+    large = measure(sides.groupBy(on).agg(F.expr(tiles).alias("_tiles")).where("_tiles > 1"))
     partitions = shuffle_partitions(left.sparkSession)
-    scattered = _scatter(lookup(left, large, on)).repartition(partitions, on, "_part")
-    replicated = _replicate(lookup(right, large, on)).repartition(partitions, on, "_part")
+    scattered = scatter(lookup(left, large, on), "_tiles").repartition(partitions, on, "_part")
+    replicated = replicate(lookup(right, large, on), "_tiles").repartition(partitions, on, "_part")
     return scattered.join(replicated, [on, "_part"]).drop("_part")

@@ -19,6 +19,13 @@ from spanmill.operators.joins import collect_bounded
 
 # The word classes that are trimmed off the front of a mention: adpositions, determiners and conjunctions.
 FUNCTION_WORD_TAGS = ("ADP", "DET", "CCONJ")
+# The English words of those classes, for corpora that come without a table of word tags.
+ENGLISH_FUNCTION_WORDS = tuple(
+    """a about above across after against along among an and another any around at before behind below beneath beside
+    between beyond both but by despite during each either every for from in into near neither no nor of on onto or
+    over per some the these this those through throughout to toward towards under upon via with within
+    without""".split()
+)
 # Words that are never an entity by themselves.
 STOP_MENTIONS = ("the", "a", "an", "of", "in", "is", "was", "and", "or", "to", "for", "study", "results", "analysis")
 MIN_MENTION_LENGTH = 3

@@ -4,3 +4,28 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. Queries that st
 folder under ``spark.checkpoint.dir``; the functions in :mod:`spanmill.jobs` and :mod:`spanmill.streaming` do the
 same work with paths of the caller's choice. The ``*_sql`` modules state the results again in DuckDB's SQL.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+AREAS = ("cleaning", "concepts", "datasets", "evaluation", "dictionary", "feed", "models")
+
+
+def all_queries() -> dict[str, Callable]:
+    """Every query by name."""
+    modules = [importlib.import_module(f"{__name__}.{area}") for area in AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Callable:
+    """The query of a name."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name!r}; the queries are {', '.join(queries)}")
+    return queries[name]

@@ -14,10 +14,9 @@ from spanmill.streaming import archive, frames, monitoring, speed
 from spanmill.streaming.annotations import FrequentMentions, ReconciledMentions
 from spanmill.streaming.day_archive import DayArchive
 from spanmill.streaming.documents import CurrentEntities, DistinctDocuments
-from spanmill.streaming.frames import ARTICLES_TOPIC, PAYLOAD_MEMBERS, RAW_TEXT_TOPIC
+from spanmill.streaming.frames import ARTICLES_TOPIC, PAYLOAD_MEMBERS, RAW_TEXT_TOPIC, UPDATES_TOPIC
 from spanmill.streaming.serving import ServingView
 
-UPDATES_TOPIC = "article_entities"
 _MESSAGE_AS_TEXT = ("topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
 
 

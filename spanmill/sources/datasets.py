@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,7 @@ SEQUENCE_SCHEMA = "tokens array<string>, ner_tags array<string>"
 
 
 def _holds_array(spark: SparkSession, file: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)).toString()
-    return read_head(spark, location, 4096).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"[")
+    return read_head(spark, file, 4096).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"[")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -31,7 +31,7 @@ def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return records.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
 
     by_line = read([path], whole_files=False)
-    files = sorted(by_line.inputFiles())
+    files = sorted(map(unquote, by_line.inputFiles()))
     if not files or not _holds_array(spark, files[0]):
         return by_line
     # Reading a file of lines as a whole would silently keep only its first record, so every file is looked at.
@@ -77,7 +77,10 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_sequences(spark: SparkSession, source: str | Mapping[str, str], spread: bool = False) -> DataFrame:
-    """Tagged splits from the path of a Parquet table, or from JSON paths by split name."""
-    if isinstance(source, str):
-        return require_aligned(read_parquet(spark, source, "bio_sequences", spread))
-    return read_splits(spark, source)
+    """Tagged splits from JSON paths by split name, from the folder of a prepared training set, or from Parquet."""
+    if not isinstance(source, str):
+        return read_splits(spark, source)
+    if exists(spark, f"{source}/labels.json"):
+        paths = {name: f"{source}/tagged/split_name={name}" for name in SPLIT_NAMES}
+        return read_splits(spark, {name: path for name, path in paths.items() if name == "train" or exists(spark, path)})
+    return require_aligned(read_parquet(spark, source, "bio_sequences", spread))

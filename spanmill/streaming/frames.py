@@ -13,7 +13,7 @@ from spanmill.functions.text import joined_text
 from spanmill.operators.matching import PhraseMatcher
 from spanmill.streaming.runner import append_to_files
 
-ARTICLES_TOPIC, RAW_TEXT_TOPIC = "articles", "raw_text"
+ARTICLES_TOPIC, RAW_TEXT_TOPIC, UPDATES_TOPIC = "articles", "raw_text", "article_entities"
 # The members of each topic's JSON payload, all of them strings.
 PAYLOAD_MEMBERS = {ARTICLES_TOPIC: ("pmid", "title", "abstract"), RAW_TEXT_TOPIC: ("doc_id", "text")}
 

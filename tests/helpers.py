@@ -4,7 +4,10 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spanmill.sources.tables import SCHEMAS, table_path
 
@@ -53,3 +56,24 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
         if not _close(got, wanted):
             raise AssertionError(f"{len(actual)} rows against {len(expected)}:\n{got!r:.1500}\n{wanted!r:.1500}")
     assert len(actual) == len(expected)
+
+
+def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """Some rows as a DataFrame; ``schema`` is DDL or the name of a standard table."""
+    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
+    data = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(data, struct)
+
+
+def tuples(frame: DataFrame) -> list[tuple]:
+    """The rows as tuples, in a fixed order."""
+    return sorted((tuple(row.values()) for row in records(frame)), key=_sort_key)
+
+
+def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
+    """:func:`assert_same_rows` for rows given as tuples."""
+    assert_same_rows(tuples(frame), list(expected))
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
