@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
-SPACE_PATTERN = r"\p{IsWhite_Space}"
+_SPACES = r"\t-\r\x85\p{Z}"
+SPACE_PATTERN = f"[{_SPACES}]"
 WORD_CHARACTER_PATTERN = r"[\p{L}\p{N}]"
 # A token is a run of letters and numbers, or any single other character that is not white space.
-TOKEN_PATTERN = rf"{WORD_CHARACTER_PATTERN}+|[^{SPACE_PATTERN}]"
+TOKEN_PATTERN = f"{WORD_CHARACTER_PATTERN}+|[^{_SPACES}]"
 
 
 def strip(text: Column | str) -> Column:
@@ -25,7 +26,7 @@ def normalize_text(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is null, empty or only white space."""
-    return ~F.regexp_like(F.coalesce(text, F.lit("")), F.lit(f"[^{SPACE_PATTERN}]"))
+    return ~F.regexp_like(F.coalesce(text, F.lit("")), F.lit(f"[^{_SPACES}]"))
 
 
 def token_list(text: Column | str) -> Column:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.classes import is_linked
 from spanmill.operators.joins import lookup, measure, tiled_join
-from spanmill.operators.ordering import rank_within
-from spanmill.sources.storage import materialize, observed
+from spanmill.session import session_settings
+from spanmill.sources.storage import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 _LINKS_PER_TASK = 1_000_000
+# The steps are all alike, so they are planned and compiled once rather than anew after every shuffle.
+_FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 
 def _neighbour_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -24,11 +26,11 @@ def _neighbour_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     make those masks dense.
     """
     masks = materialize(
-        links.groupBy("article_id", F.expr("node div 64 AS word")).agg(
+        links.groupBy("hub", F.expr("node div 64 AS word")).agg(
             F.expr("bit_or(shiftleft(1L, int(node % 64))) AS mask")
         )
     )
-    reached = tiled_join(links.where("article_id != home").select("article_id", "node", "home"), masks, "article_id")
+    reached = tiled_join(links.where("hub != home").select("hub", "node", "home"), masks, "hub")
     beyond_home = (
         reached.groupBy("node", "home", "word")
         .agg(F.bit_or("mask").alias("mask"))
@@ -40,67 +42,64 @@ def _neighbour_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return counted.withColumn("neighbours", F.expr("home_size - 1 + coalesce(others, 0)"))
 
 
-class _Flow:
-    """Weighted links along which a ``score`` column passes from the ``source`` columns to the ``target`` columns."""
-
-    def __init__(self, links: DataFrame, source: list[str], target: list[str], largest_source: int, task_size: int):
-        self._source, self._target, self._links, self._hot = source, target, links, None
-        if largest_source > task_size:
-            parts = links.groupBy(source).agg(F.expr(f"ceil(count(*) / {task_size})").alias("parts"))
-            self._hot = measure(parts.where("parts > 1"))
-            part = F.expr(f"pmod(xxhash64({', '.join(target)}), coalesce(parts, 1))")
-            self._links = lookup(links, self._hot, source).withColumn("part", part).drop("parts")
-
-    def carry(self, scores: DataFrame) -> DataFrame:
-        keys = self._source
-        if self._hot:
-            every_part = F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))")
-            scores, keys = lookup(scores, self._hot, keys).withColumn("part", every_part), [*keys, "part"]
-        passed = self._links.join(scores.hint("shuffle_hash"), keys)
-        return passed.groupBy(self._target).agg(F.expr("sum(score * weight) AS score"))
+def _carry(scores: str, source: str, target: str, weight: str, salted: bool) -> str:
+    """SQL that passes scores along the spokes. Where ends are ``salted``, a score is copied to each of its parts."""
+    if salted:
+        scores = f"SELECT *, explode(sequence(0, {source}_parts - 1)) AS {source}_part FROM ({scores})"
+    return f"""
+        SELECT /*+ SHUFFLE_HASH(scores) */ {target}, max(spokes.{target}_parts) AS {target}_parts,
+               sum(score * {weight}) AS score
+        FROM {{spokes}} spokes JOIN ({scores}) scores USING ({source}{f", {source}_part" if salted else ""})
+        GROUP BY {target}"""
 
 
 def concept_centrality(
     annotations: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = _LINKS_PER_TASK
 ) -> DataFrame:
     """Per concept its number of ``neighbours`` and its PageRank ``score``, edges weighted by shared articles."""
+    spark = annotations.sparkSession
     members = materialize(annotations.where(is_linked()).select("article_id", "concept_id").distinct())
-    members = lookup(members, members.groupBy("article_id").agg(F.count("*").alias("size")), "article_id")
-    concepts = members.groupBy("concept_id").agg(
-        F.expr("max(struct(size, article_id)).article_id").alias("home"),
-        F.max("size").alias("home_size"),
-        F.expr("sum(size - 1)").alias("strength"),
-        F.expr("count_if(size > 1)").alias("articles"),
-    )
-    nodes, totals = observed(
-        rank_within(concepts, [], ["home", "concept_id"]).withColumnRenamed("rank_no", "node"),
-        count=F.expr("greatest(count(*), 1)"),
+    articles = members.groupBy("article_id").agg(F.count("*").alias("size"))
+    members = lookup(members, articles.withColumn("hub", F.monotonically_increasing_id()), "article_id")
+    nodes = measure(
+        members.groupBy("concept_id")
+        .agg(
+            F.expr("max(struct(size, hub)).hub AS home"),
+            F.expr("max(size) AS home_size"),
+            F.expr("sum(size - 1) AS strength"),
+            F.expr("count_if(size > 1) AS degree"),
+        )
+        .hint("rebalance", "home")
+        .sortWithinPartitions("home")
+        .selectExpr("*", "monotonically_increasing_id() AS node", f"int(ceil(degree / {links_per_task})) AS node_parts"),
         isolated=F.expr("count_if(strength = 0)"),
-        most_articles=F.expr("coalesce(max(articles), 0)"),
-        most_concepts=F.expr("coalesce(max(home_size), 0)"),
+        hot_nodes=F.expr("count_if(node_parts > 1)"),
+        hot_hubs=F.expr(f"count_if(home_size > {links_per_task})"),
     )
-    nodes, totals = materialize(nodes), totals.get
-    links = lookup(members.where("size > 1"), nodes.select("concept_id", "node", "home", "strength"), "concept_id")
-    links = materialize(links.drop("concept_id", "size"))
 
-    # An article would hand a concept its own share back. One private hub per concept takes that off again.
-    joined = nodes.where("strength > 0")
-    spokes = links.selectExpr("node", "article_id AS hub", "false AS private", "strength", "1D AS weight").union(
-        joined.selectExpr("node", "node", "true", "strength", "-double(articles)")
+    # An article would hand a concept its own share back. A private hub per concept, numbered below 0, takes that off.
+    joined = nodes.frame.where("strength > 0")
+    ends = ("node", "node_parts", "home", "1 / strength AS outward")
+    spokes = materialize(
+        lookup(members.where("size > 1"), nodes, "concept_id")
+        .selectExpr(*ends, "hub", f"int(ceil(size / {links_per_task})) AS hub_parts", "1D AS inward")
+        .union(joined.selectExpr(*ends, "-1 - node", "1", "-degree"))
+        .selectExpr("*", "pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
     )
-    hub = ["hub", "private"]
-    outward = spokes.selectExpr("node", *hub, "1 / strength AS weight")
-    to_hubs = _Flow(outward, ["node"], hub, totals["most_articles"], links_per_task)
-    to_nodes = _Flow(spokes.drop("strength"), hub, ["node"], totals["most_concepts"], links_per_task)
 
     # Concepts without neighbours all have the same score, which is also what every concept gets as a floor.
-    floor = 1 / totals["count"]
-    scores = joined.select("node", F.lit(floor).alias("score"))
-    for step in range(1, steps + 1):
-        floor = (1 - damping + damping * totals["isolated"] * floor) / totals["count"]
-        scores = to_nodes.carry(to_hubs.carry(scores)).selectExpr("node", f"{floor}D + {damping}D * score AS score")
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-
-    ranked = _neighbour_counts(nodes, links).join(scores, "node", "left")
+    count = max(nodes.rows, 1)
+    floor = 1 / count
+    scores = joined.select("node", "node_parts", F.lit(floor).alias("score"))
+    with session_settings(spark, _FIXED_PLANS):
+        for done in range(0, steps, _STEPS_PER_CHECKPOINT):
+            chain = "SELECT * FROM {scores}"
+            for _ in range(min(_STEPS_PER_CHECKPOINT, steps - done)):
+                floor = (1 - damping + damping * nodes.figures["isolated"] * floor) / count
+                chain = _carry(chain, "node", "hub", "outward", salted=nodes.figures["hot_nodes"] > 0)
+                chain = _carry(chain, "hub", "node", "inward", salted=nodes.figures["hot_hubs"] > 0)
+                chain = f"SELECT node, node_parts, {floor}D + {damping}D * score AS score FROM ({chain})"
+            scores = materialize(spark.sql(chain, scores=scores, spokes=spokes))
+
+    ranked = _neighbour_counts(nodes.frame, spokes.where("hub >= 0")).join(scores, "node", "left")
     return ranked.selectExpr("concept_id", "neighbours", f"coalesce(score, {floor}D) AS score")

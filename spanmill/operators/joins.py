@@ -4,8 +4,9 @@ Nothing is broadcast on trust: a side is measured first, and beyond the limit th
 keys salted. The limit is the session setting ``spark.spanmill.broadcastBytes``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ class Measured:
     frame: DataFrame
     rows: int
     size: int
+    figures: Mapping[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
@@ -48,14 +50,16 @@ def _field_bytes(field: StructField) -> str:
     return f"16L + coalesce(octet_length(to_json(`{field.name}`)), 0)"
 
 
-def measure(frame: DataFrame, store: bool = True) -> Measured:
-    """Compute a DataFrame once and note its size. With ``store`` off, for cheap plans, it is only counted."""
+def measure(frame: DataFrame, store: bool = True, **figures: Column) -> Measured:
+    """Compute a DataFrame once, noting its size and any other aggregates. With ``store`` off it is only counted."""
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
-    rows, size = F.expr("count(*)"), F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")
-    if not store:
-        return Measured(frame, *frame.agg(rows, size).collect()[0])
-    counted, totals = observed(frame, rows=rows, size=size)
-    return Measured(materialize(counted), **totals.get)
+    figures |= {"rows": F.expr("count(*)"), "size": F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")}
+    if store:
+        counted, observation = observed(frame, **figures)
+        frame, totals = materialize(counted), observation.get
+    else:
+        totals = dict(zip(figures, frame.agg(*figures.values()).collect()[0]))
+    return Measured(frame, totals.pop("rows"), totals.pop("size"), totals)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -101,15 +105,18 @@ def replicate(frame: DataFrame, parts: str) -> DataFrame:
     return frame.selectExpr("*", f"explode(sequence(0L, coalesce({parts}, 1) - 1)) AS _part").drop(parts)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int = 1_000_000) -> DataFrame:
-    """An inner join on a key that repeats on both sides, with each key's output cut into tiles of bounded size.
+def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int = 100_000) -> DataFrame:
+    """An inner join on a key that repeats on both sides; a key with much output is cut into tiles, one per task.
 
     Adaptive execution balances a join by its input, so it misses keys that are small going in and large coming out.
     """
+    tasks = shuffle_partitions(left.sparkSession)
     sides = left.selectExpr(on, "true AS is_left").unionByName(right.selectExpr(on, "false AS is_left"))
-    tiles = f"least(count_if(is_left), ceil(count_if(is_left) / {rows_per_tile} * count_if(NOT is_left)))"
+    tiles = f"least({tasks}, ceil(count_if(is_left) / {rows_per_tile} * count_if(NOT is_left)), count_if(is_left))"
     large = measure(sides.groupBy(on).agg(F.expr(tiles).alias("_tiles")).where("_tiles > 1"))
-    partitions = shuffle_partitions(left.sparkSession)
-    scattered = scatter(lookup(left, large, on), "_tiles").repartition(partitions, on, "_part")
-    replicated = replicate(lookup(right, large, on), "_tiles").repartition(partitions, on, "_part")
+    task = F.expr(f"int(pmod(hash({on}) + _part, {tasks}))")
+    scattered, replicated = (
+        spread(lookup(side, large, on), "_tiles").withColumn("_part", task).repartitionById(tasks, "_part")
+        for spread, side in ((scatter, left), (replicate, right))
+    )
     return scattered.join(replicated, [on, "_part"]).drop("_part")

@@ -5,7 +5,6 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.columns import constant
 from spanmill.functions.text import (
     SPACE_PATTERN,
     TOKEN_PATTERN,
@@ -31,8 +30,8 @@ STOP_MENTIONS = ("the", "a", "an", "of", "in", "is", "was", "and", "or", "to", "
 MIN_MENTION_LENGTH = 3
 DROP_REASONS = ("misaligned", "short", "stop_word")
 
-PAGE_LENGTH = 2048
-_MAX_FUNCTION_WORDS = 100_000
+PAGE_LENGTH = 1024
+_MAX_FUNCTION_WORDS = 10_000
 
 
 def article_texts(articles: DataFrame) -> DataFrame:
@@ -106,34 +105,33 @@ def function_words(word_tags: DataFrame) -> list[str]:
     return [row.word for row in collect_bounded(words, _MAX_FUNCTION_WORDS, "function words")]
 
 
-def _is_one_of(text: Column, words: Collection[str]) -> Column:
-    return F.array_contains(constant(list(words), "array<string>"), F.lower(text))
-
-
 def review_mentions(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
     """Trim leading function words off every mention and say which ones are noise.
 
     Moves ``start_pos`` and adds ``entity_text`` (the text's own characters over the new span), ``trimmed`` and
     ``drop_reason``, which is one of :data:`DROP_REASONS` or null. A mention always keeps its last token.
     """
+    words = list(trimmed_words)
+    first_token = F.regexp_extract("span_text", TOKEN_PATTERN, 0)
     spaced_tokens = F.regexp_extract_all("span_text", F.lit(f"(?:{TOKEN_PATTERN}){SPACE_PATTERN}*"), 0)
-    is_trimmed = F.transform("units", lambda unit: _is_one_of(strip(unit), trimmed_words))
-    first_kept = F.coalesce(F.nullif(F.array_position(is_trimmed, False), F.lit(0)), F.array_size("units"))
-    drop_reason = (
-        F.when(F.expr("NOT aligned"), "misaligned")
-        .when(F.expr(f"length(entity_text) < {MIN_MENTION_LENGTH}"), "short")
-        .when(_is_one_of(F.col("entity_text"), STOP_MENTIONS), "stop_word")
-    )
-    new_start = "coalesce(end_pos - length(entity_text), start_pos)"
+    first_other = F.array_position(F.transform("units", lambda unit: F.lower(strip(unit)).isin(words)), False)
+    rest = "array_join(slice(units, int(if(first_other > 0, first_other, -1)), array_size(units)), '')"
+    drop_reason = f"""CASE WHEN NOT aligned THEN 'misaligned'
+                           WHEN length(entity_text) < {MIN_MENTION_LENGTH} THEN 'short'
+                           WHEN lower(entity_text) IN {STOP_MENTIONS} THEN 'stop_word' END"""
     return (
         locate_spans(mentions, texts)
-        .withColumn("units", F.when(F.col("aligned"), spaced_tokens))
-        .withColumn("first_kept", first_kept)
-        .withColumn("entity_text", F.expr("array_join(slice(units, int(first_kept), array_size(units)), '')"))
-        .withColumns(
-            {"drop_reason": drop_reason, "trimmed": F.expr(f"{new_start} != start_pos"), "start_pos": F.expr(new_start)}
+        # Only the few mentions that open with a function word are taken apart.
+        .withColumn("units", F.when(F.lower(first_token).isin(words), spaced_tokens))
+        .withColumn("first_other", first_other)
+        .withColumn("entity_text", F.expr(f"if(aligned, coalesce({rest}, span_text), NULL)"))
+        .withColumn("start_pos", F.expr("coalesce(end_pos - length(entity_text), start_pos)"))
+        .selectExpr(
+            *mentions.columns,
+            "entity_text",
+            "coalesce(entity_text != span_text, false) AS trimmed",
+            f"{drop_reason} AS drop_reason",
         )
-        .select(*mentions.columns, "entity_text", "trimmed", "drop_reason")
     )
 
 

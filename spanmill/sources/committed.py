@@ -17,6 +17,9 @@ from spanmill.operators.joins import broadcast_limit
 from spanmill.sources.storage import commit_json, exists, observed, read_json
 from spanmill.sources.tables import stream_files
 
+# A table whose rows supersede each other is folded into one segment when it has more than this many.
+MAX_SEGMENTS = 32
+
 
 class Step(NamedTuple):
     """The ``number``-th write of a ``writer``, such as a micro-batch of a stream. A table applies each once."""
@@ -134,8 +137,6 @@ class KeyedTable(CommittedTable):
     as sums and maxima do. So an upsert costs only its own rows, and segments are folded once there are many.
     """
 
-    MAX_SEGMENTS = 32
-
     def __init__(
         self,
         spark: SparkSession,
@@ -156,7 +157,7 @@ class KeyedTable(CommittedTable):
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
         """Merge in rows that have distinct keys, unless the step has been applied before."""
         written = self.append(rows, step)
-        if len(self._manifest.segments) > self.MAX_SEGMENTS:
+        if len(self._manifest.segments) > MAX_SEGMENTS:
             self.rewrite(lambda merged: merged)
         return written
 

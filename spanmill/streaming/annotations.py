@@ -18,7 +18,7 @@ from spanmill.operators.conflicts import (
 )
 from spanmill.operators.joins import Measured, lookup, measure
 from spanmill.operators.overlaps import flag_overlaps
-from spanmill.sources.committed import CommittedTable, KeyedTable, Step, newest
+from spanmill.sources.committed import MAX_SEGMENTS, CommittedTable, Step
 from spanmill.sources.storage import materialize
 from spanmill.streaming.runner import for_each_step
 
@@ -29,16 +29,17 @@ class ReconciledMentions:
     A text's winning class only ever rises in precedence, and a span's first annotation only ever gets earlier, so
     a row that those two rules delete never returns and need not be kept. All other rows are stored with their own
     class, their ``final_class`` and whether they are ``kept`` among overlaps. A batch recomputes only the articles
-    and concepts that it touches, and writes only the rows that change.
+    and concepts that it touches, and writes only the rows that change: inserts, and the far fewer updates and
+    deletes that supersede an earlier row.
     """
 
     _SCHEMA = (
         "annotation_id bigint, article_id bigint, start_pos int, end_pos int, mention string, entity_class string, "
-        "concept_id string, kept boolean, final_class string, deleted boolean, version bigint"
+        "concept_id string, kept boolean, final_class string, change string, version bigint"
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self._SCHEMA, ["annotation_id"], newest("version"))
+        self.table = CommittedTable(spark, path, self._SCHEMA)
 
     def start(self, annotations: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
         return for_each_step(to_mentions(annotations), self.add, checkpoint, live)
@@ -48,16 +49,20 @@ class ReconciledMentions:
         manifest = self.table.manifest()
         if manifest.has(step):
             return 0
-        if manifest.segments:
-            changes = _revisions(self.table.read().where("NOT deleted").drop("deleted", "version"), mentions)
-        else:
-            rows = materialize(drop_repeated_spans(drop_losing_classes(mentions, text_winners(mentions))))
-            changes = _with_final_class(flag_overlaps(rows), concept_majorities(rows)).withColumn("deleted", F.lit(False))
-        return self.table.upsert(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
+        if len(manifest.segments) >= MAX_SEGMENTS:
+            self.table.rewrite(lambda rows: _current(rows).selectExpr("*", "'insert' AS change", "0L AS version"))
+        changes = _revisions(_current(self.table.read()), mentions) if manifest.segments else _first_rows(mentions)
+        return self.table.append(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
 
     def read(self) -> DataFrame:
-        current = self.table.read().where("kept AND NOT deleted")
-        return current.withColumn("entity_class", F.col("final_class")).select(*MENTION_COLUMNS)
+        kept = _current(self.table.read()).where("kept")
+        return kept.withColumn("entity_class", F.col("final_class")).select(*MENTION_COLUMNS)
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    revised = rows.where("change != 'insert'").groupBy("annotation_id").agg(F.max("version").alias("latest"))
+    current = lookup(rows, revised, "annotation_id").where("change != 'delete' AND version = coalesce(latest, version)")
+    return current.drop("change", "version", "latest")
 
 
 def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
@@ -65,13 +70,19 @@ def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> Data
     return lookup(rows, majorities, "concept_id").withColumn("final_class", final_class).drop("majority_class")
 
 
+def _first_rows(batch: DataFrame) -> DataFrame:
+    rows = materialize(drop_repeated_spans(drop_losing_classes(batch, text_winners(batch))))
+    return _with_final_class(flag_overlaps(rows), concept_majorities(rows)).withColumn("change", F.lit("insert"))
+
+
 def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows that a batch inserts, updates or marks as ``deleted``."""
+    """The rows that a batch inserts, updates or deletes. The stored rows are scanned, and few of them shuffled."""
 
     def plus_batch(rows: DataFrame) -> DataFrame:
         return rows.select(*MENTION_COLUMNS).union(batch)
 
-    winners = measure(text_winners(plus_batch(lookup(stored, batch.select("mention").distinct(), "mention", "left_semi"))))
+    same_text = lookup(stored, batch.select("mention").distinct(), "mention", "left_semi")
+    winners = measure(text_winners(plus_batch(same_text)))
     outranked = lookup(stored, winners, "mention", "inner").where("winner != entity_class")
     articles = measure(plus_batch(outranked).select("article_id").distinct())
 
@@ -81,16 +92,15 @@ def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     elsewhere = lookup(lookup(stored, articles, "article_id", "left_anti"), concepts, "concept_id", "left_semi")
     majorities = measure(concept_majorities(after.union(elsewhere.select(*MENTION_COLUMNS))))
 
-    relabelled = _with_final_class(elsewhere.withColumn("old_class", F.col("final_class")), majorities)
-    relabelled = relabelled.where("final_class != old_class").selectExpr(*stored.columns, "false AS deleted")
-    old = before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class")
-    revised = (
+    relabelled = _with_final_class(elsewhere.withColumnRenamed("final_class", "old_class"), majorities)
+    change = "CASE WHEN kept IS NULL THEN 'delete' WHEN was_kept IS NULL THEN 'insert' ELSE 'update' END"
+    return (
         _with_final_class(flag_overlaps(after), majorities)
-        .join(old, "annotation_id", "full")
+        .join(before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class"), "annotation_id", "full")
         .where("NOT (kept <=> was_kept AND final_class <=> old_class)")
-        .selectExpr(*stored.columns, "kept IS NULL AS deleted")
+        .selectExpr(*stored.columns, f"{change} AS change")
+        .union(relabelled.where("final_class != old_class").selectExpr(*stored.columns, "'update'"))
     )
-    return revised.union(relabelled)
 
 
 class FrequentMentions:

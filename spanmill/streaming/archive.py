@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanmill.functions.columns import utc_date
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher
+from spanmill.session import session_settings
 from spanmill.streaming.frames import parse_articles
 from spanmill.streaming.runner import append_to_files
 
@@ -14,13 +15,17 @@ _ARCHIVE_SCHEMA = (
     "entity struct<annotatorType:string,begin:int,end:int,result:string,metadata:map<string,string>>, "
     "entity_text string, processed_at timestamp, date_part string, entity_type string"
 )
+# A document's text recurs in each of its hits. A dictionary as large as a row group keeps it stored only once.
+_PARQUET_SETTINGS = {"parquet.dictionary.page.size": 128 << 20, "parquet.column.statistics.enabled#abstract": False}
 
 
 def append_by_date_and_type(entities: DataFrame, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
     """Stamp rows with ``processed_at`` and append them in folders by its UTC ``date_part``, then ``entity_type``."""
     stamped = entities.withColumn("processed_at", F.current_timestamp())
     dated = stamped.withColumn("date_part", utc_date("processed_at").cast("string"))
-    return append_to_files(dated, path, checkpoint, ["date_part", "entity_type"], live)
+    # The file sink takes these from the session as it starts, and ignores them as options.
+    with session_settings(entities.sparkSession, _PARQUET_SETTINGS):
+        return append_to_files(dated, path, checkpoint, ["date_part", "entity_type"], live)
 
 
 def start_archive_layer(

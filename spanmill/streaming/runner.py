@@ -22,7 +22,8 @@ def append_to_files(
     stream: DataFrame, path: str, checkpoint: str, partition_by: Sequence[str] = (), live: bool = False
 ) -> StreamingQuery:
     """Append a stream to Parquet files exactly once."""
-    return _start(stream.writeStream.option("path", path).format("parquet").partitionBy(*partition_by), checkpoint, live)
+    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    return _start(writer, checkpoint, live)
 
 
 def for_each_step(

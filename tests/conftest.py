@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from spanmill.operators.joins import BROADCAST_SETTING
+from spanmill.session import session_settings
 from spanmill.sources.storage import temporary_scratch
 
 
@@ -37,19 +37,10 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str):
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 @pytest.fixture
 def no_broadcast(spark):
     """Every table counts as too large to broadcast."""
-    with _setting(spark, BROADCAST_SETTING, "-1"), _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 
@@ -64,5 +55,5 @@ def join_strategy(request):
 @pytest.fixture
 def tiny_batches(spark):
     """Arrow batches of three rows, so that state has to cross their boundaries."""
-    with _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         yield

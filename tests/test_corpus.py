@@ -4,6 +4,7 @@ import random
 import pytest
 
 from spanmill.jobs.cleaning import clean_corpus, quarantine_rejects
+from spanmill.session import session_settings
 from spanmill.sources.corpus import parse_documents, read_text_blocks, rejected_lines, split_blocks
 from tests.helpers import assert_rows, assert_same_rows, records, table
 
@@ -64,11 +65,8 @@ def test_text_files_give_the_same_blocks_however_they_are_split(spark, tmp_path,
         (tmp_path / f"part {number}.txt").write_bytes(content.encode())
     (tmp_path / "zero.txt").write_bytes(b"")
 
-    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         blocks = records(read_text_blocks(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(blocks, split_blocks(table(spark, "corpus_files", list(enumerate(contents, 1)))))
 
 

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from spanmill.jobs import datasets as jobs
 from spanmill.operators import balance, bio, splits, subwords
 from spanmill.plans import datasets
+from spanmill.session import session_settings
 from spanmill.sources.datasets import SPLIT_NAMES, read_documents, read_sequences, read_splits
 from spanmill.sources.tables import read_table
 from tests import brute_force
@@ -116,11 +117,8 @@ def _json_documents(count: int, first: int = 0) -> list[dict]:
 def test_json_datasets_keep_their_order_in_either_layout(spark, tmp_path):
     (tmp_path / "a array.json").write_text("\n " + json.dumps(_json_documents(3), indent=2))
     (tmp_path / "b.json").write_text("\n".join(map(json.dumps, _json_documents(30, first=3))))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         numbered = read_documents(spark, str(tmp_path)).select("doc_no", "pmid")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_rows(numbered, [(n + 1, f"{n:03d}") for n in range(33)])
     assert jobs.class_balance_report(spark, str(tmp_path / "b.json")).figures == {"total_entities": 30}
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spanmill.operators.joins import collect_bounded, lookup, measure, tiled_join
 from spanmill.operators.ordering import max_before, rank_within
+from spanmill.session import session_settings
 from tests.helpers import assert_rows, assert_same_rows, plan_of, table
 
 
@@ -33,11 +34,8 @@ def test_lookup_broadcasts_only_what_it_has_measured(facts, dimension, join_stra
 
 
 def test_lookup_spreads_a_hot_key_and_null(spark, facts, dimension, no_broadcast):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = lookup(facts, dimension, "key").withColumn("task", F.spark_partition_id()).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     for hot_key in (0, None):
         assert len({row.task for row in tasks if row.key == hot_key}) >= 3
 

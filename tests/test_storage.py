@@ -65,7 +65,7 @@ def test_a_failed_step_leaves_no_trace(spark, tmp_path, monkeypatch):
 
 
 def test_upserts_merge_by_key_and_fold(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_SEGMENTS", 2)
+    monkeypatch.setattr("spanmill.sources.committed.MAX_SEGMENTS", 2)
     schema = "key string, version int, value string"
     latest = KeyedTable(spark, str(tmp_path), schema, ["key"], newest("version"))
     for rows in ([("a", 2, "x"), (None, 1, "y")], [("a", 1, "late")], [(None, 3, None), ("b", 1, "z")]):
