@@ -37,7 +37,7 @@ PRECEDENCE = (
 # The concept id that annotators give to a mention they could not link.
 UNLINKED_CONCEPT = "-1"
 
-PRECEDENCE_ARRAY = f"array({', '.join(map(repr, PRECEDENCE))})"
+_PRECEDENCE_ARRAY = f"array({', '.join(map(repr, PRECEDENCE))})"
 
 
 def first_type(type_ids: Column | str) -> Column:
@@ -51,14 +51,14 @@ def class_of_type(type_id: Column | str) -> Column:
     return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), type_id), F.lit(FALLBACK_CLASS))
 
 
-def precedence_of(entity_class: Column) -> Column:
-    """The place of a class in :data:`PRECEDENCE`, from 1."""
-    return F.array_position(F.expr(PRECEDENCE_ARRAY), entity_class).cast("int")
+def class_bit(entity_class: str = "entity_class") -> Column:
+    """A class as one bit, the lower the higher its precedence. ``bit_or`` then gathers sets of classes cheaply."""
+    return F.expr(f"shiftleft(1, int(array_position({_PRECEDENCE_ARRAY}, {entity_class})) - 1)")
 
 
-def class_at(precedence: Column | str) -> Column:
-    """The inverse of :func:`precedence_of`."""
-    return F.try_element_at(F.expr(PRECEDENCE_ARRAY), precedence)
+def classes_in(class_bits: str) -> Column:
+    """The classes of a set of bits, by precedence."""
+    return F.expr(f"filter({_PRECEDENCE_ARRAY}, (name, i) -> getbit({class_bits}, i) = 1)")
 
 
 def is_linked() -> Column:

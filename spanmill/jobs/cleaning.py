@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanmill.jobs.result import JobResult, finish
 from spanmill.operators.cleaning import attach_entities, document_mentions, document_texts, reconcile
-from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, drop_counts, review_mentions
+from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, drop_counts, screen_mentions
 from spanmill.sources.corpus import REJECT_REASONS, parse_documents, read_blocks, rejected_lines
 from spanmill.sources.storage import materialize, observed
 from spanmill.sources.tables import write_output
@@ -35,10 +35,10 @@ def clean_corpus(
         fields = dict(start="start_pos", end="end_pos", text="mention", type="entity_class", concept_id="concept_id")
     else:
         fields = dict(text="entity_text", type="entity_class", start="start_pos", end="end_pos")
-        reviewed, dropped = observed(
-            review_mentions(mentions, document_texts(documents), function_words), **drop_counts()
+        screened, dropped = observed(
+            screen_mentions(mentions, document_texts(documents), function_words), **drop_counts()
         )
-        kept = reviewed.where("drop_reason IS NULL")
+        kept = screened.where("drop_reason IS NULL")
         mentions = materialize(kept.select("annotation_id", "article_id", *fields.values()))
         figures |= dropped.get
 
@@ -46,7 +46,9 @@ def clean_corpus(
     return finish("clean corpus", cleaned, figures)
 
 
-def quarantine_rejects(spark: SparkSession, corpus_path: str, output_dir: str, corpus_format: str = "text") -> JobResult:
+def quarantine_rejects(
+    spark: SparkSession, corpus_path: str, output_dir: str, corpus_format: str = "text"
+) -> JobResult:
     """Write the lines that the parser cannot use to ``output_dir/rejects`` and count them by reason."""
     rejects, counts = observed(
         rejected_lines(read_blocks(spark, corpus_path, corpus_format)),

@@ -18,7 +18,7 @@ from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
 from spanmill.sources.datasets import read_documents, read_sequences
 from spanmill.sources.dictionary import read_dictionary
 from spanmill.sources.storage import materialize, observed
-from spanmill.sources.tables import read_parquet, write_output
+from spanmill.sources.tables import read_parquet, small_table, write_output
 
 _METRICS = ("precision", "recall", "f1", "accuracy")
 
@@ -137,7 +137,8 @@ def finetune_encoder(
 
     history = finetune_adapter(encoded, labels.labels, encoder, adapter_dir, weights, epochs)
     schema = f"epoch int, loss double, {', '.join(f'{name} double' for name in _METRICS)}, chosen boolean"
-    return finish("finetune encoder", spark.createDataFrame(history, schema), next(e for e in history if e["chosen"]))
+    rows = small_table(spark, schema, [list(entry.values()) for entry in history])
+    return finish("finetune encoder", rows, next(entry for entry in history if entry["chosen"]))
 
 
 def tag_with_encoder(

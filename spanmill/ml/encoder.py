@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.logits import LABELS
 from spanmill.functions.tokens import TokenBatch, token_spans, unnest
-from spanmill.ml.labelling import ENTITIES_TYPE, VERDICT_TYPE, entity_lists, summarize, verdicts
+from spanmill.ml.labelling import COMPARISON_TYPE, ENTITIES_TYPE, comparisons, entity_lists, summarize
 from spanmill.ml.linear import softmax
 from spanmill.ml.training import ModelError, SavedModel, load_model, train
 from spanmill.operators.balance import label_weights
@@ -117,7 +117,7 @@ def finetune_adapter(
     rank: int = 16,
     learning_rate: float = 0.01,
 ) -> list[dict[str, Any]]:
-    """Train an adapter by AdamW on encoded splits, keep the epoch best on validation, and return every epoch's metrics."""
+    """Train an adapter by AdamW on encoded splits, keep the best epoch on validation, and return all metrics."""
     costs = label_weights(labels, class_weights)
 
     def fit(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -138,15 +138,15 @@ def finetune_adapter(
     def evaluate(candidate: SavedModel) -> dict[str, float | None]:
         weights = candidate.weights
 
-        @F.arrow_udf(VERDICT_TYPE)
-        def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @F.arrow_udf(COMPARISON_TYPE)
+        def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             encode, adapter = encoder.open(), _Adapter(weights.value, rank)
             for columns in (step for batch in batches for step in _steps(*batch)):
                 hidden, gold, rows = _labelled_vectors(encode, *columns)
-                yield verdicts(adapter.probabilities(hidden), gold, rows, len(columns[0]), labels, costs)
+                yield comparisons(adapter.probabilities(hidden), gold, rows, len(columns[0]), labels, costs)
 
         validation = encoded.where("split_name = 'validation'")
-        return summarize(validation.select(judge("input_ids", "labels").alias("verdict")))
+        return summarize(validation.select(compare("input_ids", "labels").alias("comparison")))
 
     settings = {"kind": _KIND, "labels": list(labels), "label_weights": costs, "rank": rank, "epochs": epochs}
     initial = _Adapter.untrained(encoder.width, rank, len(labels)).weights

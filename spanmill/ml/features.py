@@ -48,7 +48,7 @@ def _trait_hashes(name: str, words: pa.Array) -> np.ndarray:
 
 
 def token_features(tokens: pa.Array, rows: np.ndarray, templates: tuple = CONTEXT_TEMPLATES) -> np.ndarray:
-    """One non-negative hash per token and template. ``rows`` names each token's sequence, which context never leaves."""
+    """One hash per token and template. ``rows`` names each token's sequence, which context never leaves."""
     words = tokens.dictionary_encode()
     reach = max(abs(distance) for template in templates for _, distance in template)
     padded_at = np.arange(len(tokens)) + reach * (rows + 1)

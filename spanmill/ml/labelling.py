@@ -11,7 +11,7 @@ from spanmill.functions.tokens import TokenBatch, nest
 from spanmill.operators.evaluation import overall_scores
 
 ENTITIES_TYPE = "array<struct<text:string,type:string,score:double,start:int,end:int>>"
-VERDICT_TYPE = "struct<gold_tags:array<string>,predicted_tags:array<string>,loss:double,weight:double>"
+COMPARISON_TYPE = "struct<gold_tags:array<string>,predicted_tags:array<string>,loss:double,weight:double>"
 
 
 def entity_lists(batch: TokenBatch, probabilities: np.ndarray, labels: Sequence[str]) -> pa.ListArray:
@@ -36,8 +36,10 @@ def entity_lists(batch: TokenBatch, probabilities: np.ndarray, labels: Sequence[
     return nest(fields, batch.rows[first], batch.size)
 
 
-def verdicts(
-    probabilities: np.ndarray, gold: np.ndarray, rows: np.ndarray, size: int, labels: Sequence[str], costs: Sequence[float]
+def comparisons(
+    probabilities: np.ndarray, gold: np.ndarray, rows: np.ndarray, size: int, labels: Sequence[str], costs: Sequence[
+        float
+    ]
 ) -> pa.StructArray:
     """Per sequence its gold and predicted tags and its weighted loss, without the tokens whose gold id is negative."""
     probabilities, rows, gold = (values[gold >= 0] for values in (probabilities, rows, gold))
@@ -52,7 +54,7 @@ def verdicts(
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def summarize(judged: DataFrame) -> dict[str, float | None]:
-    """Weighted loss, precision, recall, F1 and accuracy over a ``verdict`` column; the loss is None without tokens."""
-    scores = overall_scores(judged.select("verdict.*"), loss=F.expr("try_divide(sum(loss), sum(weight))"))
+def summarize(compared: DataFrame) -> dict[str, float | None]:
+    """Weighted loss, precision, recall, F1 and accuracy over a ``comparison`` column; no tokens, no loss."""
+    scores = overall_scores(compared.select("comparison.*"), loss=F.expr("try_divide(sum(loss), sum(weight))"))
     return scores.select("loss", "precision", "recall", "f1", "accuracy").collect()[0].asDict()

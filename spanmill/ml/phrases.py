@@ -59,13 +59,13 @@ def classify_phrases(spark: SparkSession, model_dir: str, phrases: DataFrame) ->
         votes = probabilities(weights.value, _phrase_features(phrase_keys)).astype(np.float64)
         tallies, rows = unnest(tally_lists)
         votes[rows, pc.index_in(tallies.field("type"), pa.array(classes)).to_numpy()] += tallies.field("count")
-        verdict = [pa.array(classes).take(votes.argmax(axis=1)), votes.max(axis=1) / votes.sum(axis=1)]
-        return pa.StructArray.from_arrays(verdict, ["entity_class", "confidence"])
+        best = [pa.array(classes).take(votes.argmax(axis=1)), votes.max(axis=1) / votes.sum(axis=1)]
+        return pa.StructArray.from_arrays(best, ["entity_class", "confidence"])
 
     seen = spark.read.schema("phrase_key string, type string, count bigint").parquet(f"{model_dir}/phrases")
     tallies = seen.join(phrases, "phrase_key", "left_semi").groupBy("phrase_key")
     return (
         phrases.join(tallies.agg(F.expr("collect_list(struct(type, count)) AS tallies")), "phrase_key", "left")
-        .withColumn("verdict", classify("phrase_key", "tallies"))
-        .selectExpr("phrase_key", "tallies IS NOT NULL AS seen", "verdict.*")
+        .withColumn("best", classify("phrase_key", "tallies"))
+        .selectExpr("phrase_key", "tallies IS NOT NULL AS seen", "best.*")
     )

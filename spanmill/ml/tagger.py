@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanmill.functions.tags import OUTSIDE
 from spanmill.functions.tokens import TokenBatch, nest, unnest
 from spanmill.ml.features import token_features
-from spanmill.ml.labelling import ENTITIES_TYPE, VERDICT_TYPE, entity_lists, summarize, verdicts
+from spanmill.ml.labelling import COMPARISON_TYPE, ENTITIES_TYPE, comparisons, entity_lists, summarize
 from spanmill.ml.linear import adagrad, probabilities
 from spanmill.ml.training import SavedModel, load_model, train
 from spanmill.operators.balance import label_weights
@@ -64,13 +64,13 @@ class TokenTagger:
         """Weighted loss, precision, recall, F1 and accuracy, ignoring the tokens whose tag it was never taught."""
         weights, labels, costs = self._weights, self.labels, self._costs
 
-        @F.arrow_udf(VERDICT_TYPE)
-        def judge(token_lists: pa.Array, tag_lists: pa.Array) -> pa.Array:
+        @F.arrow_udf(COMPARISON_TYPE)
+        def compare(token_lists: pa.Array, tag_lists: pa.Array) -> pa.Array:
             flat, rows = unnest(token_lists)
             predicted = probabilities(weights.value, token_features(flat, rows))
-            return verdicts(predicted, _label_ids(tag_lists, labels), rows, len(token_lists), labels, costs)
+            return comparisons(predicted, _label_ids(tag_lists, labels), rows, len(token_lists), labels, costs)
 
-        return summarize(sequences.select(judge("tokens", "ner_tags").alias("verdict")))
+        return summarize(sequences.select(compare("tokens", "ner_tags").alias("comparison")))
 
 
 def train_tagger(

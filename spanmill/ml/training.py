@@ -22,12 +22,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.operators.joins import shuffle_partitions
 from spanmill.sources.storage import commit_json, exists, read_json, write_json
 
 logger = logging.getLogger(__name__)
 
 MAX_MODEL_BYTES = 512 << 20
-_BLOCK_BYTES = 1 << 20
+_BYTES_PER_AVERAGING_TASK = 32 << 20
 _BLOCK_SCHEMA = "block bigint, values binary"
 
 # Improves a matrix of weights in place, given an epoch's number and batches of examples, and returns for each of
@@ -53,7 +54,10 @@ class SavedModel:
 
 def _mixed_epoch(examples: DataFrame, start: Broadcast, fit: Fit, epoch: int) -> DataFrame:
     """The weights after one epoch, in numbered blocks. A row is averaged over the tasks that saw evidence for it."""
-    block_count = math.ceil(start.value.nbytes / _BLOCK_BYTES)
+    spark = examples.sparkSession
+    # The number of copies follows the cluster, not the data, and so does the number of tasks that average them.
+    copies = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    block_count = min(math.ceil(copies * start.value.nbytes / _BYTES_PER_AVERAGING_TASK), len(start.value))
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = start.value.copy()
@@ -74,8 +78,8 @@ def _mixed_epoch(examples: DataFrame, start: Broadcast, fit: Fit, epoch: int) ->
 
     # The seeded order differs by epoch but not by attempt, so a retried task arrives at the same weights.
     shuffled = examples.sortWithinPartitions(F.xxhash64(F.lit(epoch), "example_id")).drop("example_id")
-    every_block = examples.sparkSession.range(0, block_count, 1, 1).selectExpr("id", "binary(NULL)")
-    changes = shuffled.mapInArrow(fit_partition, _BLOCK_SCHEMA).union(every_block)
+    every_block = spark.range(0, block_count, 1, 1).selectExpr("id", "binary(NULL)")
+    changes = shuffled.coalesce(copies).mapInArrow(fit_partition, _BLOCK_SCHEMA).union(every_block)
     return changes.repartitionById(block_count, F.expr("int(block)")).mapInArrow(average_blocks, _BLOCK_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spanmill.operators.decoding import HAS_GOLD
 from spanmill.operators.joins import collect_bounded
 from spanmill.sources.storage import materialize
+from spanmill.sources.tables import small_table
 
 MIN_TEMPERATURE, MAX_TEMPERATURE = 0.05, 20.0
 _GRID_POINTS = 25
@@ -96,4 +97,4 @@ def fit_temperatures(pieces: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         best = min([before, *points], key=lambda point: point.loss)
         fitted.append((epoch, best.pieces, 1 / best.scale, before.loss, best.loss))
     schema = "epoch int, pieces bigint, temperature double, loss_before double, loss_after double"
-    return pieces.sparkSession.createDataFrame(fitted, schema)
+    return small_table(pieces.sparkSession, schema, fitted)

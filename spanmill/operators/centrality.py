@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import is_linked
-from spanmill.operators.joins import lookup, measure, tiled_join
+from spanmill.operators.joins import lookup, measure, shuffle_partitions, tiled_join
 from spanmill.session import session_settings
 from spanmill.sources.storage import materialize
 
 _STEPS_PER_CHECKPOINT = 5
-_LINKS_PER_TASK = 1_000_000
+_MIN_LINKS_PER_TASK, _MAX_LINKS_PER_TASK = 25_000, 1_000_000
 # The steps are all alike, so they are planned and compiled once rather than anew after every shuffle.
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
@@ -54,7 +54,7 @@ def _carry(scores: str, source: str, target: str, weight: str, salted: bool) ->
 
 
 def concept_centrality(
-    annotations: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = _LINKS_PER_TASK
+    annotations: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = _MAX_LINKS_PER_TASK
 ) -> DataFrame:
     """Per concept its number of ``neighbours`` and its PageRank ``score``, edges weighted by shared articles."""
     spark = annotations.sparkSession
@@ -71,7 +71,10 @@ def concept_centrality(
         )
         .hint("rebalance", "home")
         .sortWithinPartitions("home")
-        .selectExpr("*", "monotonically_increasing_id() AS node", f"int(ceil(degree / {links_per_task})) AS node_parts"),
+        .selectExpr(
+            "*", "monotonically_increasing_id() AS node", f"int(ceil(degree / {links_per_task})) AS node_parts"
+        ),
+        links=F.expr("coalesce(sum(degree), 0)"),
         isolated=F.expr("count_if(strength = 0)"),
         hot_nodes=F.expr("count_if(node_parts > 1)"),
         hot_hubs=F.expr(f"count_if(home_size > {links_per_task})"),
@@ -91,7 +94,8 @@ def concept_centrality(
     count = max(nodes.rows, 1)
     floor = 1 / count
     scores = joined.select("node", "node_parts", F.lit(floor).alias("score"))
-    with session_settings(spark, _FIXED_PLANS):
+    tasks = min(shuffle_partitions(spark), nodes.figures["links"] // _MIN_LINKS_PER_TASK + 1)
+    with session_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": tasks}):
         for done in range(0, steps, _STEPS_PER_CHECKPOINT):
             chain = "SELECT * FROM {scores}"
             for _ in range(min(_STEPS_PER_CHECKPOINT, steps - done)):

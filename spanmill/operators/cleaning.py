@@ -15,7 +15,7 @@ from spanmill.operators.conflicts import (
 )
 from spanmill.operators.joins import measure
 from spanmill.operators.overlaps import resolve_overlaps
-from spanmill.operators.spans import review_mentions
+from spanmill.operators.spans import screen_mentions
 from spanmill.sources.storage import materialize
 
 STAGES = ("mapped", "text_resolved", "concept_resolved", "overlaps_removed", "refined")
@@ -78,12 +78,14 @@ def attach_entities(documents: DataFrame, mentions: DataFrame, **fields: str) ->
 def cleaning_funnel(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
     """One row per stage in :data:`STAGES`: what is left, what it removed or changed, and its conflicts."""
     stages = reconcile(mentions)
-    reviewed = review_mentions(stages.overlaps_removed, texts, trimmed_words)
+    screened = screen_mentions(stages.overlaps_removed, texts, trimmed_words)
     # Every row names the run of stages that it counts for, so that each table is read once.
     rows = (
         mentions.selectExpr("article_id", "1 AS first", "1 AS last", "false AS changed")
         .union(stages.concept_resolved.selectExpr("article_id", "2", "3", "entity_class != marked_class"))
-        .union(reviewed.selectExpr("article_id", "4", "if(drop_reason IS NULL, 5, 4)", "drop_reason IS NULL AND trimmed"))
+        .union(
+            screened.selectExpr("article_id", "4", "if(drop_reason IS NULL, 5, 4)", "drop_reason IS NULL AND trimmed")
+        )
     )
     numbers = range(1, len(STAGES) + 1)
     per_article = rows.groupBy("article_id").agg(

@@ -8,7 +8,7 @@ that breaks ties; both ids may be of any orderable type.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.classes import PRECEDENCE_ARRAY, class_at, class_of_type, first_type, is_linked, precedence_of
+from spanmill.functions.classes import class_bit, class_of_type, classes_in, first_type, is_linked
 from spanmill.functions.columns import most_frequent
 from spanmill.functions.text import normalize_text
 from spanmill.operators.joins import Measured, lookup
@@ -29,22 +29,16 @@ def to_mentions(annotations: DataFrame) -> DataFrame:
     return classify(annotations).select(*MENTION_COLUMNS)
 
 
-def _with_precedence(mentions: DataFrame) -> DataFrame:
-    return mentions.withColumn("precedence", precedence_of(F.col("entity_class")))
-
-
 def text_winners(mentions: DataFrame) -> DataFrame:
     """``mention, winner`` for the texts that carry several classes; the class of highest precedence wins."""
-    extremes = _with_precedence(mentions).groupBy("mention").agg(
-        F.min("precedence").alias("best"), F.max("precedence").alias("worst")
-    )
-    return extremes.where("best < worst").select("mention", class_at("best").alias("winner"))
+    texts = mentions.groupBy("mention").agg(F.bit_or(class_bit()).alias("class_bits"))
+    return texts.where("bit_count(class_bits) > 1").select("mention", classes_in("class_bits")[0].alias("winner"))
 
 
 def drop_losing_classes(mentions: DataFrame, winners: DataFrame | Measured) -> DataFrame:
     """Delete, rather than relabel, the mentions whose class lost in :func:`text_winners`."""
-    judged = lookup(mentions, winners, "mention")
-    return judged.where("winner IS NULL OR winner = entity_class").select(*mentions.columns)
+    joined = lookup(mentions, winners, "mention")
+    return joined.where("winner IS NULL OR winner = entity_class").select(*mentions.columns)
 
 
 def drop_repeated_spans(mentions: DataFrame) -> DataFrame:
@@ -56,37 +50,37 @@ def drop_repeated_spans(mentions: DataFrame) -> DataFrame:
 
 def ambiguous_texts(mentions: DataFrame) -> DataFrame:
     """The texts with several classes: the classes by precedence, the winner, and the rows that win and lose."""
-    tallies = _with_precedence(mentions).groupBy("mention", "precedence").count()
-    texts = tallies.groupBy("mention").agg(
-        F.expr("bit_or(shiftleft(1, precedence - 1))").alias("class_bits"),
-        F.min("precedence").alias("best"),
-        F.min_by("count", "precedence").alias("winning_rows"),
-        F.sum("count").alias("rows"),
+    texts = (
+        mentions.groupBy("mention", class_bit().alias("bit"))
+        .count()
+        .groupBy("mention")
+        .agg(
+            F.bit_or("bit").alias("class_bits"), F.min_by("count", "bit").alias("winning"), F.sum("count").alias("rows")
+        )
+        .where("bit_count(class_bits) > 1")
     )
-    return texts.where("bit_count(class_bits) > 1").select(
-        "mention",
-        F.expr(f"filter({PRECEDENCE_ARRAY}, (name, i) -> getbit(class_bits, i) = 1)").alias("classes"),
-        class_at("best").alias("winner"),
-        "winning_rows",
-        F.expr("rows - winning_rows").alias("losing_rows"),
+    return texts.withColumn("classes", classes_in("class_bits")).selectExpr(
+        "mention", "classes", "classes[0] AS winner", "winning AS winning_rows", "rows - winning AS losing_rows"
     )
 
 
 def normalized_text_conflicts(mentions: DataFrame) -> DataFrame:
     """Conflicts among texts that are equal but for case and padding; ``hidden`` if no single spelling shows one."""
-    spellings = _with_precedence(mentions).groupBy("mention").agg(
-        F.count("*").alias("rows"),
-        F.expr("bit_or(shiftleft(1, precedence))").alias("class_bits"),
-        F.min("precedence").alias("best"),
-    )
+    spellings = mentions.groupBy("mention").agg(F.count("*").alias("rows"), F.bit_or(class_bit()).alias("bits"))
     texts = spellings.groupBy(normalize_text("mention").alias("normal_text")).agg(
         F.sum("rows").alias("annotation_count"),
         F.expr("int(count(*))").alias("spellings"),
-        F.expr("bit_count(bit_or(class_bits))").alias("class_count"),
-        class_at(F.min("best")).alias("winner"),
-        F.expr("every(bit_count(class_bits) = 1)").alias("hidden"),
+        F.bit_or("bits").alias("class_bits"),
+        F.expr("every(bit_count(bits) = 1)").alias("hidden"),
+    )
+    return texts.where("bit_count(class_bits) > 1").select(
+        "normal_text",
+        "annotation_count",
+        "spellings",
+        F.bit_count("class_bits").alias("class_count"),
+        classes_in("class_bits")[0].alias("winner"),
+        "hidden",
     )
-    return texts.where("class_count > 1")
 
 
 def _class_tallies(mentions: DataFrame) -> DataFrame:
@@ -113,8 +107,8 @@ def concept_majorities(mentions: DataFrame) -> DataFrame:
 
 def relabel_concepts(mentions: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
     """Give every mention of a concept in :func:`concept_majorities` its majority class."""
-    judged = lookup(mentions, majorities, "concept_id")
-    return judged.withColumn("entity_class", F.coalesce("majority_class", "entity_class")).select(*mentions.columns)
+    joined = lookup(mentions, majorities, "concept_id")
+    return joined.withColumn("entity_class", F.coalesce("majority_class", "entity_class")).select(*mentions.columns)
 
 
 def reconcile_until_stable(mentions: DataFrame) -> DataFrame:

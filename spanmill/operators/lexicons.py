@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.classes import is_linked
+from spanmill.functions.classes import class_bit, classes_in, is_linked
 from spanmill.functions.columns import most_frequent, ratio
 from spanmill.functions.text import phrase_key
 from spanmill.operators.concepts import tally_by_each
@@ -15,8 +15,9 @@ from spanmill.operators.overlaps import longest_spans
 
 def longest_matches(texts: DataFrame, matcher: PhraseMatcher) -> DataFrame:
     """The hits that are left when the longer of two overlapping ones wins."""
-    kept = longest_spans(F.col("hits"), HITS_TYPE)
-    return matcher.annotate(texts, "text").select("article_id", F.inline(kept))
+    kept = matcher.annotate(texts, "text").select("article_id", longest_spans(F.col("hits"), HITS_TYPE).alias("hits"))
+    # The outer form keeps Spark from computing the list a second time, for a filter on its size.
+    return kept.select("article_id", F.inline_outer("hits")).where("start_pos IS NOT NULL")
 
 
 def dictionary_usage(texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -38,20 +39,26 @@ def dictionary_recall(texts: DataFrame, mentions: DataFrame, matcher: PhraseMatc
     """Over the annotated articles: the share of each class's spans that are hits, and under ``ALL`` the precision."""
     span = ["article_id", "start_pos", "end_pos"]
     annotated = texts.join(mentions.select("article_id").distinct(), "article_id", "left_semi")
-    gold = mentions.select(*span, "entity_class").distinct().join(texts.select("article_id"), "article_id", "left_semi")
-    spans = (
-        gold.unionByName(matcher.hits(annotated, "text", "article_id").select(*span), allowMissingColumns=True)
+    marked = mentions.select(*span, class_bit().alias("class_bits"), F.lit(False).alias("is_hit"))
+    matched = matcher.hits(annotated, "text", "article_id").selectExpr(*span, "0", "true")
+    kinds = (
+        marked.union(matched)
         .groupBy(*span)
-        .agg(F.expr("collect_set(entity_class) AS classes"), F.expr("bool_or(entity_class IS NULL) AS is_hit"))
-        .selectExpr("explode(array_append(classes, 'ALL')) AS entity_class", "size(classes) > 0 AS is_gold", "is_hit")
+        .agg(F.bit_or("class_bits").alias("class_bits"), F.bool_or("is_hit").alias("is_hit"))
+        .groupBy("article_id", "class_bits", "is_hit")
+        .count()
+        .join(texts.select("article_id"), "article_id", "left_semi")
+        .groupBy("class_bits", "is_hit")
+        .agg(F.sum("count").alias("spans"))
     )
     counts = (
-        spans.union(texts.sparkSession.sql("SELECT 'ALL', false, false"))
+        kinds.union(texts.sparkSession.sql("SELECT 0, false, 0L"))
+        .withColumn("entity_class", F.explode(F.array_append(classes_in("class_bits"), "ALL")))
         .groupBy("entity_class")
         .agg(
-            F.expr("count_if(is_gold) AS gold_spans"),
-            F.expr("count_if(is_gold AND is_hit) AS found_spans"),
-            F.expr("if(entity_class = 'ALL', count_if(is_hit), NULL) AS hit_count"),
+            F.expr("sum(if(class_bits > 0, spans, 0)) AS gold_spans"),
+            F.expr("sum(if(class_bits > 0 AND is_hit, spans, 0)) AS found_spans"),
+            F.expr("if(entity_class = 'ALL', sum(if(is_hit, spans, 0)), NULL) AS hit_count"),
         )
     )
     return counts.select(

@@ -85,11 +85,11 @@ def flag_overlaps(mentions: DataFrame) -> DataFrame:
         F.lit(False).alias("won"),
     )
     ordered = offsets.repartition("article_id").sortWithinPartitions("article_id", "start_pos")
-    verdicts = ordered.mapInArrow(_sweep_partition, offsets.schema)
+    outcomes = ordered.mapInArrow(_sweep_partition, offsets.schema)
     kept = """if(end_pos > start_pos, won AND annotation_id = longest_id,
                  clear AND (first_id IS NULL OR annotation_id < first_id))"""
-    judged = mentions.join(verdicts, ["article_id", "start_pos"], "left")
-    return judged.selectExpr(*mentions.columns, f"coalesce({kept}, false) AS kept")
+    joined = mentions.join(outcomes, ["article_id", "start_pos"], "left")
+    return joined.selectExpr(*mentions.columns, f"coalesce({kept}, false) AS kept")
 
 
 def resolve_overlaps(mentions: DataFrame) -> DataFrame:

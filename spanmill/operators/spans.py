@@ -47,7 +47,8 @@ def tokenize(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
 
 def _pages(texts: DataFrame) -> DataFrame:
     """Each page of a text together with the next one; page -1 is the whole text, for spans longer than a page."""
-    cut = f"if(octet_length(text) <= {PAGE_LENGTH}, array(text), regexp_extract_all(text, '(?s).{{1,{PAGE_LENGTH}}}', 0))"
+    cut = f"""if(octet_length(text) <= {PAGE_LENGTH}, array(text),
+                 regexp_extract_all(text, '(?s).{{1,{PAGE_LENGTH}}}', 0))"""
     windows = f"""concat(array(if(octet_length(text) >= {PAGE_LENGTH}, text, NULL)),
                          transform(pages, (page, i) -> concat_ws('', page, get(pages, i + 1))))"""
     return (
@@ -72,7 +73,9 @@ def locate_spans(mentions: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumn("width", F.expr("if(0 <= start_pos AND start_pos < end_pos, end_pos - start_pos, NULL)"))
     )
     # The span with one character of context on either side; a space stands in beyond the ends of the text.
-    framed = placed.withColumn("framed", F.expr("substr(concat(' ', page, ' '), try_add(offset, 1), try_add(width, 2))"))
+    framed = placed.withColumn(
+        "framed", F.expr("substr(concat(' ', page, ' '), try_add(offset, 1), try_add(width, 2))")
+    )
     inside_word = f"{WORD_CHARACTER_PATTERN}{{2}}"
     return framed.selectExpr(
         *mentions.columns,
@@ -105,7 +108,7 @@ def function_words(word_tags: DataFrame) -> list[str]:
     return [row.word for row in collect_bounded(words, _MAX_FUNCTION_WORDS, "function words")]
 
 
-def review_mentions(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
+def screen_mentions(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
     """Trim leading function words off every mention and say which ones are noise.
 
     Moves ``start_pos`` and adds ``entity_text`` (the text's own characters over the new span), ``trimmed`` and
@@ -136,5 +139,5 @@ def review_mentions(mentions: DataFrame, texts: DataFrame, trimmed_words: Collec
 
 
 def drop_counts() -> dict[str, Column]:
-    """Aggregates that count the rows of :func:`review_mentions` by drop reason."""
+    """Aggregates that count the rows of :func:`screen_mentions` by drop reason."""
     return {reason: F.expr(f"count_if(drop_reason = '{reason}')") for reason in DROP_REASONS}

@@ -11,13 +11,13 @@ from spanmill.functions.text import normalize_text
 from spanmill.operators.joins import lookup, measure
 from spanmill.sources.storage import materialize
 
-_NODES_PER_CONTRACTION = 500_000
+_NODES_PER_MERGE = 500_000
 
 
-def _contract(edges: DataFrame, max_nodes: int) -> DataFrame:
+def _merge_locally(edges: DataFrame, max_nodes: int) -> DataFrame:
     """Replace the edges that meet in one task by stars around their lowest nodes, ``max_nodes`` at a time."""
 
-    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict = {}
 
         def root(node):
@@ -42,17 +42,17 @@ def _contract(edges: DataFrame, max_nodes: int) -> DataFrame:
         if parent:
             yield take_stars(batch.schema)
 
-    return edges.hint("rebalance", "low").mapInArrow(contract_partition, edges.schema)
+    return edges.hint("rebalance", "low").mapInArrow(merge_partition, edges.schema)
 
 
-def connected_components(edges: DataFrame, nodes_per_contraction: int = _NODES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, nodes_per_merge: int = _NODES_PER_MERGE) -> DataFrame:
     """For edges ``high, low`` with ``high > low``: ``node, component`` for all nodes but each component's lowest.
 
     Every step points each node at its lowest neighbour, lets those pointers jump once and moves the other edges
     along with them (Liu and Tarjan, 2019). Edges never multiply, and a chain halves in length with every step.
     """
     while True:
-        edges = materialize(_contract(edges, nodes_per_contraction))
+        edges = materialize(_merge_locally(edges, nodes_per_merge))
         ends = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
         nodes = ends.groupBy("node").agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
         # In a finished star a node is either the lowest around or has that one as its only neighbour.

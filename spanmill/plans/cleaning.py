@@ -103,9 +103,9 @@ def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotations that cover whole tokens, trimmed of leading function words, without short and stop words."""
     annotations = read_table(spark, data_dir, "annotations", spread=True).drop("mention", "type_ids", "concept_id")
-    reviewed = spans.review_mentions(annotations, _texts(spark, data_dir), _function_words(spark, data_dir))
-    reviewed, dropped = observed(reviewed, **spans.drop_counts())
-    kept = materialize(reviewed.where("drop_reason IS NULL").drop("trimmed", "drop_reason"))
+    screened = spans.screen_mentions(annotations, _texts(spark, data_dir), _function_words(spark, data_dir))
+    screened, dropped = observed(screened, **spans.drop_counts())
+    kept = materialize(screened.where("drop_reason IS NULL").drop("trimmed", "drop_reason"))
     report("refine mentions", dropped.get)
     return kept
 

@@ -27,7 +27,9 @@ def phrase_key(text: str) -> str:
 
 
 def class_of(type_id: str) -> str:
-    cases = " ".join(f"WHEN list_contains({list(ids)}, {type_id}) THEN '{name}'" for name, ids in SEMANTIC_TYPES.items())
+    cases = " ".join(
+        f"WHEN list_contains({list(ids)}, {type_id}) THEN '{name}'" for name, ids in SEMANTIC_TYPES.items()
+    )
     return f"CASE {cases} ELSE 'MISC' END"
 
 

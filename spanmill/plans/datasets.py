@@ -80,6 +80,6 @@ def truncation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of sequence length in pieces per split, to judge the 512-piece limit."""
+    """Percentiles of sequence length in pieces per split, to set against the 512-piece limit."""
     vocabulary = subwords.SubwordVocabulary(read_table(spark, data_dir, "piece_vocab"))
     return subwords.length_quantiles(read_table(spark, data_dir, "bio_sequences", spread=True), vocabulary)

@@ -157,7 +157,9 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten fastest-rising dictionary phrases in the feed."""
-    return monitoring.trending_phrases(read_table(spark, data_dir, "feed_frames", spread=True), _matcher(spark, data_dir))
+    return monitoring.trending_phrases(
+        read_table(spark, data_dir, "feed_frames", spread=True), _matcher(spark, data_dir)
+    )
 
 
 def archive_backfill_new_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

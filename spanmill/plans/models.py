@@ -23,7 +23,7 @@ def train_token_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overfit_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first eight training sequences as tagged by a tagger fitted to them alone, which should be all but perfect."""
+    """The first eight training sequences as tagged by a tagger fitted to them alone: all but perfectly."""
     sequences = table_path(data_dir, "bio_sequences")
     return jobs.overfit_sanity_check(spark, sequences, scratch_folder(spark, "sanity-check")).rows
 
@@ -31,7 +31,8 @@ def overfit_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_entity_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored entities that a trained tagger finds in the articles, read from the records that it wrote."""
     articles, output = table_path(data_dir, "articles"), scratch_folder(spark, "entity-database")
-    return jobs.record_entities(jobs.build_entity_database(spark, _trained_tagger(spark, data_dir), articles, output).rows)
+    database = jobs.build_entity_database(spark, _trained_tagger(spark, data_dir), articles, output)
+    return jobs.record_entities(database.rows)
 
 
 def stream_model_tagging(spark: SparkSession, data_dir: str) -> DataFrame:

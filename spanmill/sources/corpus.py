@@ -12,8 +12,9 @@ from spanmill.functions.classes import class_of_type, first_type
 from spanmill.functions.text import article_text, strip
 from spanmill.operators.ordering import number_slices
 from spanmill.sources.storage import materialize
-from spanmill.sources.tables import read_parquet
+from spanmill.sources.tables import read_parquet, spread_if_small
 
+REJECT_REASONS = ("short_block", "no_title_marker", "no_abstract_marker", "field_count", "bad_offset")
 _OFFSET = r"r'\A *[+-]?[0-9]{1,9} *\z'"
 
 
@@ -77,7 +78,7 @@ def read_blocks(spark: SparkSession, path: str, file_format: str = "text") -> Da
     if file_format == "text":
         return read_text_blocks(spark, path)
     if file_format == "parquet":
-        return split_blocks(read_parquet(spark, path, "corpus_files", spread=True))
+        return spread_if_small(split_blocks(read_parquet(spark, path, "corpus_files")), path, "file_id", "block_no")
     raise ValueError(f"a corpus is stored as 'text' or 'parquet', not as {file_format!r}")
 
 
@@ -121,17 +122,11 @@ def parse_documents(blocks: DataFrame) -> DataFrame:
     )
 
 
-REJECT_REASONS = ("short_block", "no_title_marker", "no_abstract_marker", "field_count", "bad_offset")
-
-
 def rejected_lines(blocks: DataFrame) -> DataFrame:
     """The lines that :func:`parse_documents` skips or reads only in part, each with the first reason that applies."""
-    lines = blocks.selectExpr(
-        "file_id",
-        "block_no",
-        r"NOT contains(block, '\n') AS alone",
-        "block",
-    ).selectExpr("file_id", "block_no", "alone", r"posexplode(split(block, '\n')) AS (line_no, line)")
+    lines = blocks.withColumn("alone", F.expr(r"NOT contains(block, '\n')")).selectExpr(
+        "file_id", "block_no", "alone", r"posexplode(split(block, '\n')) AS (line_no, line)"
+    )
     fields = r"split(line, '\t')"
     reason = f"""
         CASE WHEN alone THEN 'short_block'

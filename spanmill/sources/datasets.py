@@ -82,5 +82,7 @@ def read_sequences(spark: SparkSession, source: str | Mapping[str, str], spread:
         return read_splits(spark, source)
     if exists(spark, f"{source}/labels.json"):
         paths = {name: f"{source}/tagged/split_name={name}" for name in SPLIT_NAMES}
-        return read_splits(spark, {name: path for name, path in paths.items() if name == "train" or exists(spark, path)})
+        return read_splits(
+            spark, {name: path for name, path in paths.items() if name == "train" or exists(spark, path)}
+        )
     return require_aligned(read_parquet(spark, source, "bio_sequences", spread))

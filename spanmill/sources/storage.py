@@ -60,13 +60,19 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_bytes(spark, path, json.dumps(content, indent=2).encode())
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; fails if the target is taken."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"cannot move {source} to {target}, which another writer may have created")
+
+
 def commit_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that appears whole or not at all; fails if the path is taken."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, content)
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"another writer has created {path}")
+    move(spark, draft, path)
 
 
 def _scratch_root(spark: SparkSession) -> str:

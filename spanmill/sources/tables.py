@@ -1,10 +1,14 @@
 """The standard Parquet tables and their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from spanmill.sources.storage import stored_bytes
+from spanmill.sources.storage import exists, move, stored_bytes
 
 SCHEMAS = {
     "annotations": (
@@ -44,17 +48,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a Parquet file or folder with the schema of the standard table ``name``.
+def spread_if_small(frame: DataFrame, source_path: str, *keys: str) -> DataFrame:
+    """Deal rows out to all cores if their source is too small to be split. Larger tables are never shuffled."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_small = stored_bytes(frame.sparkSession, source_path) < cores * _SPREAD_BELOW_BYTES
+    return frame.repartition(cores, *keys) if is_small else frame
 
-    Ask for ``spread`` ahead of costly work per row: a table too small to be split is then dealt out to all cores
-    by its first column. Larger tables are never shuffled.
-    """
+
+def read_parquet(spark: SparkSession, path: str, name: str, spread: bool = False) -> DataFrame:
+    """Read Parquet with the schema of the standard table ``name``; ask for ``spread`` ahead of costly work per row."""
     frame = spark.read.schema(SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and stored_bytes(spark, path) < cores * _SPREAD_BELOW_BYTES:
-        return frame.repartition(cores, frame.columns[0])
-    return frame
+    return spread_if_small(frame, path, frame.columns[0]) if spread else frame
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -62,6 +66,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return read_parquet(spark, table_path(data_dir, name), name, spread)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows as a local relation, which unlike a list given to ``createDataFrame`` needs no Python tasks."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def stream_files(spark: SparkSession, pattern: str, schema: str, bounded: bool = True) -> DataFrame:
     """Stream the Parquet files under a glob pattern, by default in micro-batches of bounded size."""
     options = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES} if bounded else {}
@@ -78,9 +89,15 @@ def write_output(
 ) -> DataFrame:
     """Write a job's output to ``folder/name`` and return it as read back.
 
-    A rerun replaces that output as a whole; anything else in the folder is left alone.
+    A rerun takes the place of the earlier output only once it is complete, and keeps that under ``_replaced``.
     """
-    path = f"{folder.rstrip('/')}/{name}"
-    writer = frame.write.format(file_format).mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).save(path)
-    return frame.sparkSession.read.format(file_format).schema(frame.schema).load(path).select(*frame.columns)
+    spark, folder = frame.sparkSession, folder.rstrip("/")
+    path, writer = f"{folder}/{name}", frame.write.format(file_format).partitionBy(*partition_by)
+    if exists(spark, path):
+        run = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        writer.save(f"{folder}/_incoming/{run}")
+        move(spark, path, f"{folder}/_replaced/{run}")
+        move(spark, f"{folder}/_incoming/{run}", path)
+    else:
+        writer.save(path)
+    return spark.read.format(file_format).schema(frame.schema).load(path).select(*frame.columns)

@@ -96,7 +96,9 @@ def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     change = "CASE WHEN kept IS NULL THEN 'delete' WHEN was_kept IS NULL THEN 'insert' ELSE 'update' END"
     return (
         _with_final_class(flag_overlaps(after), majorities)
-        .join(before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class"), "annotation_id", "full")
+        .join(
+            before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class"), "annotation_id", "full"
+        )
         .where("NOT (kept <=> was_kept AND final_class <=> old_class)")
         .selectExpr(*stored.columns, f"{change} AS change")
         .union(relabelled.where("final_class != old_class").selectExpr(*stored.columns, "'update'"))

@@ -53,7 +53,9 @@ class DistinctDocuments:
 
         digest = "unhex(sha2(to_json(array(pmid, title, abstract)), 256)) AS digest"
         articles = parse_articles(frames).where("status = 'ok'")
-        return for_each_step(articles.selectExpr(digest, "frame_id", "pmid", "sent_at", "raw_text"), add, checkpoint, live)
+        return for_each_step(
+            articles.selectExpr(digest, "frame_id", "pmid", "sent_at", "raw_text"), add, checkpoint, live
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().drop("digest")

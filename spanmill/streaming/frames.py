@@ -52,7 +52,9 @@ def parse_articles(frames: DataFrame) -> DataFrame:
     return (
         frames.where(f"topic = '{ARTICLES_TOPIC}'")
         .withColumn("payload", once(json_object("msg_value", PAYLOAD_MEMBERS[ARTICLES_TOPIC])))
-        .selectExpr(*frames.columns, "string(msg_key) AS pmid", f"{status} AS status", "payload.title", "payload.abstract")
+        .selectExpr(
+            *frames.columns, "string(msg_key) AS pmid", f"{status} AS status", "payload.title", "payload.abstract"
+        )
         .withColumn("raw_text", joined_text("title", "abstract"))
     )
 

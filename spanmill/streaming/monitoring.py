@@ -27,8 +27,9 @@ class HourlyPhraseCounts:
         self.table = KeyedTable(spark, path, self._SCHEMA, ["hour_start", "phrase_key"], "sum({})".format)
 
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
-        tallies = """concat(transform(hits.phrase_key, key -> struct(key AS key, 1L AS hits, 0L AS frames)),
-                            transform(array_distinct(hits.phrase_key), key -> struct(key AS key, 0L AS hits, 1L AS frames)))"""
+        tallies = """concat(
+            transform(hits.phrase_key, key -> struct(key AS key, 1L AS hits, 0L AS frames)),
+            transform(array_distinct(hits.phrase_key), key -> struct(key AS key, 0L AS hits, 1L AS frames)))"""
 
         def add(articles: DataFrame, step: Step) -> None:
             counts = matcher.annotate(articles, "raw_text").selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spanmill.functions.columns import once
 from spanmill.functions.text import joined_text
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher
+from spanmill.session import session_settings
 from spanmill.sources.committed import Step
 from spanmill.sources.topics import Topic
 from spanmill.streaming.frames import json_value, parse_articles
@@ -29,7 +30,8 @@ def _stamped_articles(frames: DataFrame) -> DataFrame:
 
 
 def _messages(documents: DataFrame, matcher: PhraseMatcher, entities: str) -> DataFrame:
-    matched = matcher.annotate(documents, joined_text("title", "abstract")).where("size(hits) > 0")
+    matched = matcher.annotate(documents, joined_text("title", "abstract"), "found")
+    matched = matched.withColumn("hits", once(F.col("found"))).where("size(hits) > 0")
     value = json_value(*_DOCUMENT, f"{entities} AS extracted_entities", "timestamp")
     return matched.select("frame_id", F.expr("pmid AS msg_key"), value)
 
@@ -56,7 +58,10 @@ def start_speed_layer(
         else:
             updates.publish(_messages(changed, matcher, entities), step)
 
-    return for_each_step(deliveries, publish, checkpoint, live, output_mode="update")
+    # The state keeps the partitions that it starts with: one per core, unless the session names a number.
+    spark, setting = frames.sparkSession, "spark.sql.shuffle.partitions"
+    with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
+        return for_each_step(deliveries, publish, checkpoint, live, output_mode="update")
 
 
 def start_bounded_speed_layer(

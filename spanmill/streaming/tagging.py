@@ -16,7 +16,9 @@ _SCHEMA = (
 )
 
 
-def start_model_tagging(frames: DataFrame, model_dir: str, path: str, checkpoint: str, live: bool = False) -> StreamingQuery:
+def start_model_tagging(
+    frames: DataFrame, model_dir: str, path: str, checkpoint: str, live: bool = False
+) -> StreamingQuery:
     """Append the typed and scored entities of every article frame to an archive by date and entity type.
 
     The checkpoint remembers its model, and a restart with another one is refused rather than mix the two.
@@ -28,7 +30,9 @@ def start_model_tagging(frames: DataFrame, model_dir: str, path: str, checkpoint
     elif read_json(spark, marker) != tagger.version:
         raise ModelError(f"{checkpoint} belongs to another model than {model_dir}; start from a new checkpoint")
 
-    entities = F.inline(tagger.entities("raw_text")).alias("entity_text", "entity_type", "score", "start_pos", "end_pos")
+    entities = F.inline(tagger.entities("raw_text")).alias(
+        "entity_text", "entity_type", "score", "start_pos", "end_pos"
+    )
     return append_by_date_and_type(parse_articles(frames).select("frame_id", "pmid", entities), path, checkpoint, live)
 
 

@@ -64,7 +64,9 @@ def without_overlaps(spans: list[tuple]) -> list[tuple]:
 def overlaps_resolved(mentions: list[dict]) -> list[dict]:
     kept = []
     for article in {m["article_id"] for m in mentions}:
-        own = sorted((m for m in mentions if m["article_id"] == article), key=lambda m: (m["start_pos"], m["annotation_id"]))
+        own = sorted(
+            (m for m in mentions if m["article_id"] == article), key=lambda m: (m["start_pos"], m["annotation_id"])
+        )
         kept += [span[2] for span in without_overlaps([(m["start_pos"], m["end_pos"], m) for m in own])]
     return kept
 
@@ -81,7 +83,9 @@ def texts_resolved(mentions: list[dict]) -> list[dict]:
 
 def concepts_resolved(mentions: list[dict]) -> list[dict]:
     def majority(concept: str) -> str:
-        votes = [m["entity_class"] for m in sorted(mentions, key=lambda m: m["annotation_id"]) if m["concept_id"] == concept]
+        votes = [
+            m["entity_class"] for m in sorted(mentions, key=lambda m: m["annotation_id"]) if m["concept_id"] == concept
+        ]
         return max(votes, key=votes.count)
 
     return [m if m["concept_id"] in (None, "-1") else m | {"entity_class": majority(m["concept_id"])} for m in mentions]

@@ -4,12 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spanmill.sources.tables import SCHEMAS, table_path
+from spanmill.sources.tables import SCHEMAS, small_table, table_path
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -60,9 +57,7 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """Some rows as a DataFrame; ``schema`` is DDL or the name of a standard table."""
-    struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    data = pa.Table.from_pylist([dict(zip(struct.names, row, strict=True)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(data, struct)
+    return small_table(spark, SCHEMAS.get(schema, schema), rows)
 
 
 def tuples(frame: DataFrame) -> list[tuple]:

@@ -70,7 +70,9 @@ def marked(spark, monkeypatch):
     """Odd texts of several pages, with spans on token bounds, beside them and outside the text."""
     monkeypatch.setattr(spans, "PAGE_LENGTH", 16)
     generator = random.Random(5)
-    texts = {n: odd_text(generator, words) for n, words in enumerate([0, 1, 3, 30, 30, 30])} | {6: "of the " * 4 + "quil"}
+    texts = {
+        n: odd_text(generator, words) for n, words in enumerate([0, 1, 3, 30, 30, 30])
+    } | {6: "of the " * 4 + "quil"}
     rows = [(99, 0, 3), (3, 5, INT_MAX), (3, 0, INT_MAX), (3, INT_MAX, 0), (3, -INT_MAX - 1, 4), (6, 0, 27), (6, 0, 32)]
     for article_id, text in texts.items():
         bounds = [-1, 0, len(text), len(text) + 1, *itertools.chain(*brute_force.token_spans(text))]
@@ -79,7 +81,9 @@ def marked(spark, monkeypatch):
             end = generator.choice([generator.choice(bounds), start + generator.randrange(18)])
             rows.append((article_id, start, end))
     rows = [(n, *row, "quil", None, None) for n, row in enumerate(rows)]
-    return rows, texts, table(spark, "annotations", rows), table(spark, "article_id bigint, text string", list(texts.items()))
+    return rows, texts, table(spark, "annotations", rows), table(
+        spark, "article_id bigint, text string", list(texts.items())
+    )
 
 
 def _covered_tokens(text: str, start: int, end: int) -> list[tuple[int, tuple[int, int]]]:
@@ -113,10 +117,12 @@ def test_refinement_across_pages(marked):
             continue
         start = next((s for s, e in covered if text[s:e].lower() not in ("of", "the")), covered[-1][0])
         is_stop_word = text[start:end].lower() in spans.STOP_MENTIONS
-        expected.append((number, start, text[start:end], "short" if end - start < 3 else "stop_word" * is_stop_word or None))
+        expected.append(
+            (number, start, text[start:end], "short" if end - start < 3 else "stop_word" * is_stop_word or None)
+        )
     assert {row[3] for row in expected} == {None, *spans.DROP_REASONS}
-    reviewed = spans.review_mentions(*frames, ["of", "the"])
-    assert_rows(reviewed.select("annotation_id", "start_pos", "entity_text", "drop_reason"), expected)
+    screened = spans.screen_mentions(*frames, ["of", "the"])
+    assert_rows(screened.select("annotation_id", "start_pos", "entity_text", "drop_reason"), expected)
 
 
 def test_an_empty_corpus_still_has_every_funnel_stage(spark):

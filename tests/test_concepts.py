@@ -25,7 +25,9 @@ from tests.samples import annotation_rows
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_reports_on_odd_annotations(spark, tmp_path, query, sql):
-    table(spark, "annotations", annotation_rows(seed=2, count=300)).write.parquet(table_path(str(tmp_path), "annotations"))
+    table(
+        spark, "annotations", annotation_rows(seed=2, count=300)
+    ).write.parquet(table_path(str(tmp_path), "annotations"))
     assert_same_rows(query(spark, str(tmp_path)), run_sql(sql, str(tmp_path)))
 
 
@@ -36,13 +38,21 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
     links = [*zip(chain, chain[1:]), *zip(ordered_chain, ordered_chain[1:]), *((star[0], leaf) for leaf in star[1:])]
     edges = table(spark, "high int, low int", [(max(link), min(link)) for link in links * 2])
     expected = [(node, min(group)) for group in (chain, ordered_chain, star) for node in group if node != min(group)]
-    assert_rows(connected_components(edges, nodes_per_contraction=2), expected)
+    assert_rows(connected_components(edges, nodes_per_merge=2), expected)
 
 
 @pytest.mark.parametrize("links_per_task", [5, 1_000_000])
 def test_centrality_equals_pagerank_on_the_full_matrix(spark, links_per_task):
     generator = random.Random(6)
-    articles = [range(150), range(100, 180), [200], [201], [201], [0], *(generator.sample(range(199), 4) + [7] for _ in range(30))]
+    articles = [
+        range(150),
+        range(100, 180),
+        [200],
+        [201],
+        [201],
+        [0],
+        *(generator.sample(range(199), 4) + [7] for _ in range(30)),
+    ]
     rows = [(article, f"C{concept}") for article, members in enumerate(articles) for concept in members]
     rows += [*rows[:20], (0, "-1"), (2, None), (99, None)]
 
@@ -64,7 +74,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_root):
     exact = run_sql(
         f"""WITH {MENTIONS}
             SELECT coalesce(entity_class, 'ALL') AS entity_class, count(*) AS annotation_count,
-                   count(DISTINCT mention) AS distinct_mentions, count(DISTINCT nullif(concept_id, '-1')) AS distinct_concepts,
+                   count(DISTINCT mention) AS distinct_mentions,
+                   count(DISTINCT nullif(concept_id, '-1')) AS distinct_concepts,
                    count(DISTINCT article_id) AS distinct_articles
             FROM mentions GROUP BY ROLLUP (mentions.entity_class)""",
         data_dir,

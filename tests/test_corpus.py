@@ -71,7 +71,9 @@ def test_text_files_give_the_same_blocks_however_they_are_split(spark, tmp_path,
 
 
 def _block(pmid: int, title: str, *mentions: tuple) -> str:
-    lines = (f"{pmid}\t{title.index(text)}\t{title.index(text) + len(text)}\t{text}\t{ids}\t{c}" for text, ids, c in mentions)
+    lines = (
+        f"{pmid}\t{title.index(text)}\t{title.index(text) + len(text)}\t{text}\t{ids}\t{c}" for text, ids, c in mentions
+    )
     return "\n".join([f"{pmid}|t|{title}", f"{pmid}|a|", *lines])
 
 
@@ -84,20 +86,26 @@ def corpus(tmp_path):
         + "\n\n"
         + _block(2, "quil gland study x", ("quil", "T047", "C2"), ("study", "T999", "-1"), ("x", "T028", "C3"))
     )
-    (folder / "b.txt").write_text(_block(1, "Zorvane salts", ("Zorvane", "T121", "C1"), ("alts", "T109", "C4")) + "\n\nodd")
+    (folder / "b.txt").write_text(
+        _block(1, "Zorvane salts", ("Zorvane", "T121", "C1"), ("alts", "T109", "C4")) + "\n\nodd"
+    )
     return str(folder)
 
 
 def _written(output) -> list[tuple]:
     lines = [line for file in (output / "documents").glob("*.json") for line in file.read_text().splitlines()]
-    return sorted((doc["pmid"], doc["text"], [tuple(e.values()) for e in doc["entities"]]) for doc in map(json.loads, lines))
+    return sorted(
+        (doc["pmid"], doc["text"], [tuple(e.values()) for e in doc["entities"]]) for doc in map(json.loads, lines)
+    )
 
 
 def test_cleaning_a_folder_of_text_files(spark, corpus, tmp_path):
     output = tmp_path / "new" / "out"
     unrefined = clean_corpus(spark, corpus, str(output), function_words=None)
     assert unrefined.figures == {"text_conflicts": 1, "concept_conflicts": 1}
-    assert _written(output)[0] == ("1", "Zorvane of the quil gland study ", [(8, 25, "of the quil gland", "ANATOMY", "C2")])
+    assert _written(output)[0] == (
+        "1", "Zorvane of the quil gland study ", [(8, 25, "of the quil gland", "ANATOMY", "C2")]
+    )
 
     refined = clean_corpus(spark, corpus, str(output))
     assert refined.figures == unrefined.figures | {"misaligned": 1, "short": 1, "stop_word": 1}

@@ -27,7 +27,9 @@ def _documents(*type_lists):
 
 def test_class_balance_breaks_ties_by_first_sight(spark):
     report = balance.class_balance(table(spark, "labeled_docs", _documents(None, "", "CB", "AAAB", "CA")))
-    assert_rows(report, [("A", 1, 4, "8 / 4", 2.0, 2.0), ("C", 2, 2, "8 / 2", 4.0, 4.0), ("B", 3, 2, "8 / 2", 4.0, 4.0)])
+    assert_rows(
+        report, [("A", 1, 4, "8 / 4", 2.0, 2.0), ("C", 2, 2, "8 / 2", 4.0, 4.0), ("B", 3, 2, "8 / 2", 4.0, 4.0)]
+    )
 
 
 def test_a_document_is_labelled_by_its_most_frequent_type(spark):
@@ -56,10 +58,8 @@ def test_the_split_has_exact_sizes_in_any_layout(spark, count, caplog):
 
 def test_the_seed_and_the_shares_decide_the_split(spark, join_strategy):
     documents = table(spark, "labeled_docs", _documents(*"A" * 100))
-    first, second = (
-        {row.doc_no for row in splits.stratified_split(documents, (1, 0, 1), seed).where("split_name = 'test'").collect()}
-        for seed in (1, 2)
-    )
+    halves = (splits.stratified_split(documents, (1, 0, 1), seed).where("split_name = 'test'") for seed in (1, 2))
+    first, second = ({row.doc_no for row in half.collect()} for half in halves)
     assert len(first) == len(second) == 50
     assert 10 < len(first & second) < 40
 

@@ -30,7 +30,9 @@ def _pieces(spark, taggings):
 def test_every_chunk_gets_its_outcome(spark):
     taggings, expected = _taggings(1, 150), []
     for article, (gold, predicted) in enumerate(taggings):
-        for side, own, other, alone in (("gold", gold, predicted, "missed"), ("predicted", predicted, gold, "spurious")):
+        for side, own, other, alone in (
+            ("gold", gold, predicted, "missed"), ("predicted", predicted, gold, "spurious")
+        ):
             others = {(first, last): kind for first, last, kind in brute_force.chunks(other)}
             for first, last, kind in brute_force.chunks(own):
                 twin = others.get((first, last))
@@ -43,14 +45,18 @@ def test_every_chunk_gets_its_outcome(spark):
 
 def test_scores_are_zero_without_chunks(spark):
     pieces = _pieces(spark, [(["O", "O"], ["O", "O"])])
-    assert_rows(evaluation.overall_scores(decoding.decode_labelled(pieces), "epoch"), [(1, 2, 0, 0, 0, 0.0, 0.0, 0.0, 1.0)])
+    assert_rows(
+        evaluation.overall_scores(decoding.decode_labelled(pieces), "epoch"), [(1, 2, 0, 0, 0, 0.0, 0.0, 0.0, 1.0)]
+    )
     assert_rows(evaluation.threshold_sweep(pieces), [(1, pct, 0, 0, 0.0, 0.0, 0.0) for pct in range(0, 100, 5)])
     assert_rows(evaluation.f1_interval(pieces), [(1, 1, 0.0, 0.0, 0.0)])
 
 
 def test_huge_and_tied_logits(spark):
     tied = [3000.0 if label_id in (3, 5) else -3000.0 for label_id in range(23)]
-    pieces = table(spark, "piece_logits", [(1, 1, 0, 0, 1, 5, tied), (1, 1, 1, 2, 3, 22, tied), (1, 1, 2, 4, 5, None, tied)])
+    pieces = table(
+        spark, "piece_logits", [(1, 1, 0, 0, 1, 5, tied), (1, 1, 1, 2, 3, 22, tied), (1, 1, 2, 4, 5, None, tied)]
+    )
     entities = decoding.scored_entities(pieces).selectExpr("inline(entities)").select("entity_class", "score")
     assert tuples(entities) == [("DIAGNOSTIC_TEST", 0.5)] * 3
     weights = [3.0 if label_id == 5 else 1.0 for label_id in range(23)]
@@ -102,7 +108,9 @@ def test_temperatures_reach_the_lowest_loss_of_a_fine_grid(spark):
     noisy = generator.normal(size=(200, 23)) + 3 * np.eye(23)[gold]
     epochs = [noisy, 30 * noisy, noisy / 3, 9 * np.eye(23)[gold], -noisy, 0 * noisy, 900 * noisy]
     epochs = [logits.astype(np.float32).astype(np.float64) for logits in epochs]
-    rows = [(1, epoch, n, 0, 1, int(gold[n]), logits[n].tolist()) for epoch, logits in enumerate(epochs) for n in range(200)]
+    rows = [
+        (1, epoch, n, 0, 1, int(gold[n]), logits[n].tolist()) for epoch, logits in enumerate(epochs) for n in range(200)
+    ]
 
     def loss(epoch: int, temperature: float) -> float:
         margins = (epochs[epoch] - epochs[epoch][np.arange(200), gold, None]) / temperature
@@ -161,4 +169,6 @@ def test_training_logs_with_gaps_ties_and_copies(spark):
     log = table(spark, "trainer_log", [(*entry, None, None, None) for entry in entries * 2])
     assert_rows(training_log.best_epoch(log), [(1, 4, 2.0, 0.4, None, 2)])
     points = training_log.training_curves(log).where("run_id = 1").select("entry_no", "series")
-    assert_rows(points, [(1, "loss"), (2, "eval_loss"), (4, "loss"), (4, "eval_loss"), (5, "eval_loss"), (5, "eval_f1")])
+    assert_rows(
+        points, [(1, "loss"), (2, "eval_loss"), (4, "loss"), (4, "eval_loss"), (5, "eval_loss"), (5, "eval_f1")]
+    )

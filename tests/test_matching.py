@@ -41,7 +41,9 @@ def test_a_saturated_sieve_loses_and_adds_nothing(texts, lines, join_strategy, m
 
 
 def test_the_longer_hit_wins(texts, lines, join_strategy):
-    assert_rows(lexicons.longest_matches(texts, PhraseMatcher.from_lines(lines)), _expected(brute_force.without_overlaps))
+    assert_rows(
+        lexicons.longest_matches(texts, PhraseMatcher.from_lines(lines)), _expected(brute_force.without_overlaps)
+    )
 
 
 def test_an_empty_dictionary_matches_nothing(texts, lines, join_strategy):
@@ -57,7 +59,9 @@ def test_a_dictionary_file_reduces_to_its_phrases(spark, tmp_path):
 
 def test_a_saved_annotator_keeps_its_parameters_and_runs_on_a_stream(spark, tmp_path):
     lines = table(spark, "dictionary_lines", [("Quil", 1), ("Quil gland", 1)])
-    build_annotator(lines, ("a", "b"), output_col="found", case_sensitive=True, entity_value="ORGAN").save(f"{tmp_path}/m")
+    build_annotator(
+        lines, ("a", "b"), output_col="found", case_sensitive=True, entity_value="ORGAN"
+    ).save(f"{tmp_path}/m")
     annotator = PipelineModel.load(f"{tmp_path}/m")
     notes = table(spark, "a string, b string", [("quil Quil", "gland"), (None, "Quil"), (None, None)])
     annotated = annotator.transform(notes)

@@ -13,11 +13,12 @@ from spanmill.ml.tagger import TokenTagger, train_tagger
 from spanmill.ml.training import ModelError, load_model, train
 from spanmill.operators.bio import LabelSet
 from spanmill.operators.conflicts import to_mentions
+from spanmill.operators.spans import article_texts
 from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
 from spanmill.plans import models
 from spanmill.sources.tables import read_table
 from spanmill.sources.topics import FolderTopic
-from spanmill.streaming.frames import article_messages
+from spanmill.streaming.frames import article_messages, parse_articles
 from spanmill.streaming.tagging import read_tagged, start_model_tagging
 from tests import brute_force
 from tests.helpers import assert_same_rows, records, table, tuples
@@ -51,7 +52,7 @@ def test_the_tagger_beats_the_most_frequent_tag_on_the_test_split(spark, data_di
 def test_the_entity_database_beats_it_against_the_annotators(spark, data_dir, most_frequent_tag):
     gold = set(tuples(read_table(spark, data_dir, "annotations").select("article_id", "start_pos", "end_pos")))
     annotated = {span[0] for span in gold}
-    texts = {a["article_id"]: f"{a['title'] or ''} {a['abstract'] or ''}" for a in records(read_table(spark, data_dir, "articles"))}
+    texts = dict(tuples(article_texts(read_table(spark, data_dir, "articles"))))
     baseline = set()
     for article_id in annotated & texts.keys():
         spans = brute_force.token_spans(texts[article_id])
@@ -64,6 +65,29 @@ def test_the_entity_database_beats_it_against_the_annotators(spark, data_dir, mo
     assert brute_force.f1(gold, found) > brute_force.f1(gold, baseline) + 0.2
 
 
+def test_on_the_feed_frequent_words_are_tagged_as_in_training(spark, data_dir):
+    roles = defaultdict(Counter)
+    for row in records(read_table(spark, data_dir, "bio_sequences").where("split_name = 'train'")):
+        whole = {first: kind for first, last, kind in brute_force.chunks(row["ner_tags"]) if first == last}
+        for at, (token, tag) in enumerate(zip(row["tokens"], row["ner_tags"])):
+            roles[token][whole.get(at, "outside" if tag == "O" else "part")] += 1
+    usual = {token: seen.most_common(1)[0] for token, seen in roles.items() if seen.total() >= 20}
+    usual = {token: role for token, (role, count) in usual.items() if count > 0.9 * roles[token].total()}
+
+    entities = defaultdict(dict)
+    for frame_id, start, end, _, _, kind, _ in tuples(models.stream_model_tagging(spark, data_dir)):
+        entities[frame_id][start, end] = kind
+    agreement = defaultdict(list)
+    frames = parse_articles(read_table(spark, data_dir, "feed_frames"))
+    for frame_id, text in tuples(frames.select("frame_id", "raw_text")):
+        covered = {offset for span in entities[frame_id] for offset in range(*span)}
+        for start, end in brute_force.token_spans(text):
+            role = entities[frame_id].get((start, end), "part" if start in covered else "outside")
+            if (expected := usual.get(text[start:end], "part")) != "part":
+                agreement[expected == "outside"].append(role == expected)
+    assert np.mean(agreement[False]) > 0.9 and np.mean(agreement[True]) > 0.98
+
+
 def test_phrase_classes_halve_the_error_of_a_constant(spark, data_dir):
     truth = defaultdict(set)
     mentions = to_mentions(read_table(spark, data_dir, "annotations")).select("mention", "entity_class").distinct()
@@ -72,10 +96,10 @@ def test_phrase_classes_halve_the_error_of_a_constant(spark, data_dir):
     typed = records(models.classify_dictionary_phrases(spark, data_dir))
     assert all(0 < row["confidence"] <= 1 for row in typed)
     for seen in (True, False):
-        judged = [row for row in typed if row["seen"] == seen and row["phrase_key"] in truth]
-        best_constant = max(Counter(name for row in judged for name in truth[row["phrase_key"]]).values())
-        errors = sum(row["entity_class"] not in truth[row["phrase_key"]] for row in judged)
-        assert len(judged) > 100 and errors <= (len(judged) - best_constant) / 2
+        known = [row for row in typed if row["seen"] == seen and row["phrase_key"] in truth]
+        best_constant = max(Counter(name for row in known for name in truth[row["phrase_key"]]).values())
+        errors = sum(row["entity_class"] not in truth[row["phrase_key"]] for row in known)
+        assert len(known) > 100 and errors <= (len(known) - best_constant) / 2
 
 
 def test_eight_sequences_are_learnt_by_heart(spark, data_dir):
@@ -86,7 +110,9 @@ def test_eight_sequences_are_learnt_by_heart(spark, data_dir):
 
 @pytest.fixture
 def sequences(spark):
-    drug, organ = (["took", "zorvane", "salts", "."], ["O", "B-DRUG", "I-DRUG", "O"]), (["the", "quil"], ["O", "B-ORGAN"])
+    drug, organ = (
+        ["took", "zorvane", "salts", "."], ["O", "B-DRUG", "I-DRUG", "O"]
+    ), (["the", "quil"], ["O", "B-ORGAN"])
     rows = [("train", *tagged) for tagged in (drug, organ, ([], []))] * 40
     rows += [("validation", *drug), ("validation", ["took", "novel"], ["O", "B-UNSEEN"])]
     return table(spark, "bio_sequences", [(n, *row) for n, row in enumerate(rows)])
@@ -125,7 +151,7 @@ def test_the_epoch_with_the_lowest_loss_is_kept(spark, tmp_path):
     def distance_from_two(model):
         return {"loss": abs(float(model.weights.value.mean()) - 2)}
 
-    examples, initial = spark.range(20).toDF("example_id"), np.zeros((3, 2), np.float32)
+    examples, initial = spark.range(20).selectExpr("id AS example_id", "id"), np.zeros((3, 2), np.float32)
     train(examples, initial, add_one, 3, str(tmp_path), {"kind": "counter"}, distance_from_two)
     assert load_model(spark, str(tmp_path), "counter").weights.value.tolist() == [[2, 2]] * 3
 
@@ -147,7 +173,9 @@ def test_bulk_and_stream_tagging_agree(spark, sequences, tmp_path):
     model, other, path, checkpoint = (f"{tmp_path}/{name}" for name in ("model", "other", "archive", "checkpoint"))
     for model_dir in (model, other):
         train_tagger(sequences, model_dir, validate=False, epochs=1, feature_bits=10)
-    rows = [(1, "a", "took zorvane\xa0 salts", "."), (2, "b", "the", "quil"), (3, "c", None, None), (4, "d", "the", "quil")]
+    rows = [
+        (1, "a", "took zorvane\xa0 salts", "."), (2, "b", "the", "quil"), (3, "c", None, None), (4, "d", "the", "quil")
+    ]
     articles = table(spark, "articles", rows)
     articles.write.parquet(f"{tmp_path}/articles")
 
@@ -161,7 +189,9 @@ def test_bulk_and_stream_tagging_agree(spark, sequences, tmp_path):
         topic.publish(article_messages(articles.where(batch)))
         start_model_tagging(topic.read_stream(checkpoint), model, path, checkpoint).awaitTermination()
     in_bulk = jobs.record_entities(database.rows)
-    assert_same_rows(read_tagged(spark, path).withColumnRenamed("frame_id", "article_id").select(in_bulk.columns), in_bulk)
+    assert_same_rows(
+        read_tagged(spark, path).withColumnRenamed("frame_id", "article_id").select(in_bulk.columns), in_bulk
+    )
     with pytest.raises(ModelError, match="another model"):
         start_model_tagging(topic.read_stream(checkpoint), other, path, checkpoint)
 

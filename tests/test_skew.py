@@ -72,5 +72,7 @@ def test_ranks_run_across_slices(spark, rows):
 def test_running_maximum_carries_across_slices(spark, rows):
     marked = max_before(table(spark, "key string, id int, value int", rows), ["key"], "id", "value", "mark")
     groups = _groups(sorted(rows))
-    expected = [(*row, max((r[2] for r in group[:at]), default=None)) for group in groups for at, row in enumerate(group)]
+    expected = [
+        (*row, max((r[2] for r in group[:at]), default=None)) for group in groups for at, row in enumerate(group)
+    ]
     assert_rows(marked, expected)

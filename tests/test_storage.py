@@ -35,10 +35,14 @@ def test_a_commit_never_replaces_a_file(spark, tmp_path):
     assert storage.read_json(spark, f"{tmp_path}/a.json") == 1
 
 
-def test_a_rerun_replaces_its_own_output_and_nothing_else(spark, tmp_path):
+def test_a_rerun_replaces_its_own_output_and_removes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     write_output(spark.range(5), str(tmp_path), "numbers")
+    with pytest.raises(PySparkException):
+        write_output(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path), "numbers")
+    assert spark.read.parquet(f"{tmp_path}/numbers").count() == 5
     assert write_output(spark.range(2), str(tmp_path), "numbers").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/_replaced/*").count() == 5
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
@@ -99,5 +103,7 @@ def test_a_broker_is_kafka_or_a_folder(spark, tmp_path: Path):
 
 def test_kafka_records_get_ids_that_rise_within_a_partition(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = table(spark, schema, [(None, b"", "t", partition, offset, None) for partition in (0, 1) for offset in (0, 1)])
+    records = table(
+        spark, schema, [(None, b"", "t", partition, offset, None) for partition in (0, 1) for offset in (0, 1)]
+    )
     assert tuples(kafka_frames(records).select("partition_no", "frame_id")) == [(0, 0), (0, 65536), (1, 1), (1, 65537)]

@@ -120,13 +120,16 @@ def test_parsing_quarantines_the_original_bytes(spark, scenario):
 
 
 def test_the_speed_layer_accumulates_resends(scenario):
-    scenario.run(lambda stream: speed.start_speed_layer(stream, scenario.matcher, scenario.updates, scenario.checkpoint))
+    scenario.run(
+        lambda stream: speed.start_speed_layer(stream, scenario.matcher, scenario.updates, scenario.checkpoint)
+    )
     updates = speed.last_updates(scenario.updates)
     scenario.check(updates.where("processed_at IS NOT NULL").drop("processed_at"), feed_sql.LAST_UPDATES)
     messages = [(row["msg_key"], json.loads(row["msg_value"])) for row in records(scenario.updates.read())]
     assert len(messages) > updates.count()
     assert all((key and key.decode()) == value.get("pmid") for key, value in messages)
-    assert list(max((value for _, value in messages), key=len)) == ["pmid", "title", "abstract", "extracted_entities", "timestamp"]
+    fullest = max((value for _, value in messages), key=len)
+    assert list(fullest) == ["pmid", "title", "abstract", "extracted_entities", "timestamp"]
 
 
 def test_the_bounded_speed_layer_has_no_state(scenario):
@@ -143,9 +146,13 @@ def test_the_bounded_speed_layer_has_no_state(scenario):
 
 
 def test_the_archive_is_laid_out_by_processing_date(spark, scenario):
-    scenario.run(lambda stream: archive.start_archive_layer(stream, scenario.matcher, scenario.path, scenario.checkpoint))
+    scenario.run(
+        lambda stream: archive.start_archive_layer(stream, scenario.matcher, scenario.path, scenario.checkpoint)
+    )
     stored = archive.read_archive(spark, scenario.path)
-    columns = ("frame_id", "entity.begin AS entity_begin", "entity.end AS entity_end", "pmid", "entity_text", "entity_type")
+    columns = (
+        "frame_id", "entity.begin AS entity_begin", "entity.end AS entity_end", "pmid", "entity_text", "entity_type"
+    )
     scenario.check(stored.selectExpr(*columns), feed_sql.ARCHIVED_HITS)
     for row in records(stored):
         assert row["date_part"] == row["processed_at"].astimezone(UTC).date().isoformat()
@@ -178,7 +185,7 @@ def test_stores_do_not_depend_on_delivery_order(spark, scenario, store_type, sql
         assert tuples(written) == tuples(store.read().selectExpr("sum(entity_count)"))
 
 
-def test_lateness_is_judged_across_batches(spark, scenario):
+def test_lateness_is_measured_across_batches(spark, scenario):
     health = monitoring.FeedHealth(spark, scenario.path)
     scenario.run(lambda stream: health.start(stream, scenario.checkpoint), ["frame_id < 200", "frame_id >= 200"])
     scenario.check(health.read(), feed_sql.FEED_HEALTH)
@@ -203,7 +210,9 @@ def test_starting_at_latest_skips_only_what_came_before_the_first_start(spark, s
     for batch in ("frame_id < 300", "frame_id >= 300"):
         scenario.source.table.append(scenario.frames.where(f"topic = 'articles' AND {batch}"))
         _process(scenario, "latest")
-    expected = [(row["frame_id"],) for row in run_sql(feed_sql.ARCHIVED_HITS, scenario.data_dir) if row["frame_id"] >= 300]
+    expected = [
+        (row["frame_id"],) for row in run_sql(feed_sql.ARCHIVED_HITS, scenario.data_dir) if row["frame_id"] >= 300
+    ]
     assert_rows(archive.read_archive(spark, scenario.path).select("frame_id"), expected)
 
 
@@ -214,15 +223,24 @@ def test_a_failing_sink_fails_the_job_and_stops_the_other(spark, scenario, monke
     monkeypatch.setattr(scenario.updates, "publish", refuse)
     scenario.source.table.append(scenario.frames)
     with pytest.raises(StreamingQueryException, match="the broker is down"):
-        jobs.process_feed(scenario.source, scenario.matcher, scenario.updates, scenario.path, scenario.checkpoint, live=True)
+        jobs.process_feed(
+            scenario.source, scenario.matcher, scenario.updates, scenario.path, scenario.checkpoint, live=True
+        )
     assert not spark.streams.active
 
 
 def test_articles_go_from_producer_to_both_sinks(spark, scenario):
-    rows = [(1, "007", 'a "quil"\x1f\\/é\n', None), (2, "007", "", "quil gland"), (3, "8", None, None), (4, None, "quil", "")]
+    rows = [
+        (1, "007", 'a "quil"\x1f\\/é\n', None),
+        (2, "007", "", "quil gland"),
+        (3, "8", None, None),
+        (4, None, "quil", ""),
+    ]
     articles, folder = table(spark, "articles", [*rows, (5, *rows[1][1:])]), str(scenario.folder)
     totals = [("007", 3, 2, 5, 5, 3), ("8", 1, 0, 0, 0, 0)]
-    assert_rows(jobs.publish_and_annotate(articles, scenario.matcher, scenario.source, scenario.updates, folder), totals)
+    assert_rows(
+        jobs.publish_and_annotate(articles, scenario.matcher, scenario.source, scenario.updates, folder), totals
+    )
     assert tuples(scenario.source.read().where("frame_id < 4").selectExpr("frame_id", "string(msg_value)")) == [
         (1, r'{"pmid":"007","title":"a \"quil\"\u001F\\/é\n"}'),
         (2, '{"pmid":"007","title":"","abstract":"quil gland"}'),
@@ -241,7 +259,9 @@ def test_raw_texts_survive_the_trip_through_the_topic(spark, tmp_path):
     assert_same_rows([(int(row["payload_doc_id"]), row["payload_text"]) for row in published], rows)
     for row in published:
         assert row["msg_key"] is None and "\n" not in row["msg_value"]
-        assert list(json.loads(row["msg_value"]).items()) == [("doc_id", str(row["doc_id"])), ("text", row["payload_text"])]
+        assert list(json.loads(row["msg_value"]).items()) == [
+            ("doc_id", str(row["doc_id"])), ("text", row["payload_text"])
+        ]
 
 
 def _files(path: str) -> dict[Path, int]:
@@ -291,7 +311,9 @@ def test_reconciled_mentions_equal_one_run_after_every_batch(spark, tmp_path):
     stored = ReconciledMentions(spark, f"{tmp_path}/mentions")
     for batch in (rows[:200], rows[200:350], rows[350:357], rows[357:]):
         source.append(table(spark, "annotations", batch))
-        _run_and_replay(lambda: stored.start(source.read_stream(), f"{tmp_path}/checkpoint").awaitTermination(), tmp_path)
+        _run_and_replay(
+            lambda: stored.start(source.read_stream(), f"{tmp_path}/checkpoint").awaitTermination(), tmp_path
+        )
         so_far = brute_force.texts_resolved(records(to_mentions(source.read())))
         assert_same_rows(stored.read(), brute_force.overlaps_resolved(brute_force.concepts_resolved(so_far)))
 
@@ -312,13 +334,17 @@ def test_a_batch_deletes_relabels_and_restores_rows_of_other_articles(spark, tmp
 
 def test_frequent_mentions_keep_their_bounds_beyond_the_sketch_size(spark, tmp_path):
     generator = random.Random(13)
-    mentions = [f"rare {n}" for n in range(60_000)] + [f" Text {n}" for n in range(40) for _ in range(8 * n)] + [" "] * 300
+    mentions = [f"rare {n}" for n in range(60_000)] + [
+        f" Text {n}" for n in range(40) for _ in range(8 * n)
+    ] + [" "] * 300
     generator.shuffle(mentions)
     source = CommittedTable(spark, f"{tmp_path}/source", "mention string")
     frequent = FrequentMentions(spark, f"{tmp_path}/texts")
     for batch in (mentions[:20_000], mentions[20_000:]):
         source.append(table(spark, "mention string", [(mention,) for mention in batch]))
-        _run_and_replay(lambda: frequent.start(source.read_stream(), f"{tmp_path}/checkpoint").awaitTermination(), tmp_path)
+        _run_and_replay(
+            lambda: frequent.start(source.read_stream(), f"{tmp_path}/checkpoint").awaitTermination(), tmp_path
+        )
 
     truth, total = Counter(mention.strip().lower() for mention in mentions), len(mentions)
     listed = {row["normal_text"]: row for row in records(frequent.read())}
