@@ -5,22 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def json_object(value: str, members: Sequence[str]) -> Column:
     """A struct of top-level members as text, or null unless the bytes are one complete JSON object in UTF-8.
 
-    ``from_json`` stops reading after the first value and so accepts trailing garbage. The value is therefore parsed
-    as the first element of an array whose second and last element must be a checksum appended here.
+    By itself ``from_json`` ignores whatever follows the first value and salvages what it can from a faulty one. So
+    the value is parsed as the only element between two copies of its checksum, and any fault rejects it.
     """
     fields = ", ".join(f"`{name}` string" for name in [*members, "_crc"])
-    wrapped = F.expr(f"""concat('[', try_validate_utf8(string({value})), ',{{"_crc":', crc32({value}), '}}]')""")
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
+    guard = f"""'{{"_crc":', crc32({value}), '}}'"""
+    text = f"try_validate_utf8(string({value}))"
+    wrapped = F.expr(f"""concat('{{"items":[', {guard}, ',', {text}, ',', {guard}, ']}}')""")
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STRICT)
 
-    def first_if_complete(pair: Column) -> Column:
-        is_complete = (F.size(pair) == 2) & (F.get(pair, 1)["_crc"] == F.expr(f"string(crc32({value}))"))
-        return F.when(is_complete, F.get(pair, 0))
+    def middle_if_sound(document: Column) -> Column:
+        items, checksum = document["items"], F.expr(f"string(crc32({value}))")
+        guarded = (F.size(items) == 3) & (F.get(items, 0)["_crc"] == checksum) & (F.get(items, 2)["_crc"] == checksum)
+        return F.when(document["fault"].isNull() & guarded, F.get(items, 1))
 
     # The one-element transform binds the parsed value to a name, so that it is parsed only once.
-    return F.get(F.transform(F.array(parsed), first_if_complete), 0)
+    return F.get(F.transform(F.array(parsed), middle_if_sound), 0)

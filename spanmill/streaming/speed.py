@@ -3,12 +3,13 @@
 A message has the members ``pmid, title, abstract, extracted_entities`` and the processing ``timestamp``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanmill.functions.columns import once
 from spanmill.functions.text import joined_text
+from spanmill.operators.joins import shuffle_partitions
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher
 from spanmill.session import session_settings
 from spanmill.sources.committed import Step
@@ -36,6 +37,13 @@ def _messages(documents: DataFrame, matcher: PhraseMatcher, entities: str) -> Da
     return matched.select("frame_id", F.expr("pmid AS msg_key"), value)
 
 
+def _state_stores(spark: SparkSession) -> int:
+    """Every store is committed in every batch, so a cluster of fixed size gets no more of them than it has cores."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
+        return shuffle_partitions(spark)
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def start_speed_layer(
     frames: DataFrame, matcher: PhraseMatcher, updates: Topic, checkpoint: str, live: bool = False
 ) -> StreamingQuery:
@@ -58,9 +66,7 @@ def start_speed_layer(
         else:
             updates.publish(_messages(changed, matcher, entities), step)
 
-    # The state keeps the partitions that it starts with: one per core, unless the session names a number.
-    spark, setting = frames.sparkSession, "spark.sql.shuffle.partitions"
-    with session_settings(spark, {setting: spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism}):
+    with session_settings(frames.sparkSession, {"spark.sql.shuffle.partitions": _state_stores(frames.sparkSession)}):
         return for_each_step(deliveries, publish, checkpoint, live, output_mode="update")
 
 

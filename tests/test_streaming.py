@@ -111,6 +111,27 @@ def test_only_one_complete_object_is_a_payload(spark):
     )
 
 
+def test_damaged_payloads_are_malformed_exactly_when_a_strict_parser_says_so(spark):
+    generator, values = random.Random(1), []
+    damage = ["", '"', "\\", "\\q", "\t", ",", ":", "{", "}", "[", "]", " ", "0", "-", "/", '}],"items":[{},{']
+    for _ in range(5000):
+        # Made up, and then deliberately damaged.
+        value = generator.choice(['{"title":"a b","abstract":"c"}', '{"title":[1,{"a":"b"}],"x":{"y":"z"},"pmid":"1"}'])
+        for at in generator.choices(range(len(value)), k=generator.randrange(1, 3)):
+            value = value[:at] + generator.choice(damage) + value[at + generator.randrange(2) :]
+        values.append(value)
+
+    def status(value: str) -> str:
+        try:
+            return "ok" if isinstance(json.loads(value), dict) else "malformed"
+        except ValueError:
+            return "malformed"
+
+    rows = [(n, "articles", 0, None, None, value.encode()) for n, value in enumerate(values)]
+    parsed = frames.parse_articles(table(spark, "feed_frames", rows))
+    assert_rows(parsed.selectExpr("string(msg_value)", "status"), [(value, status(value)) for value in values])
+
+
 def test_parsing_quarantines_the_original_bytes(spark, scenario):
     scenario.run(lambda stream: frames.start_parsing(stream, scenario.path, scenario.checkpoint))
     parsed = frames.read_parsed(spark, scenario.path)
