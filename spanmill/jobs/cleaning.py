@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.jobs.result import JobResult, finish
-from spanmill.operators.cleaning import attach_entities, document_mentions, document_texts, reconcile
+from spanmill.operators.cleaning import Reconciliation, attach_entities, document_mentions, document_texts
 from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, drop_counts, screen_mentions
 from spanmill.sources.corpus import REJECT_REASONS, parse_documents, read_blocks, rejected_lines
 from spanmill.sources.storage import materialize, observed
@@ -27,10 +27,10 @@ def clean_corpus(
     annotators gave them and keep their concept ids.
     """
     documents = materialize(parse_documents(read_blocks(spark, corpus_path, corpus_format)))
-    stages = reconcile(document_mentions(documents))
+    stages = Reconciliation(document_mentions(documents))
     figures = {"text_conflicts": stages.text_conflicts, "concept_conflicts": stages.concept_conflicts}
 
-    mentions = stages.overlaps_removed
+    mentions = stages.overlaps_removed()
     if function_words is None:
         fields = dict(start="start_pos", end="end_pos", text="mention", type="entity_class", concept_id="concept_id")
     else:

@@ -1,19 +1,21 @@
 """Train models and apply them in bulk."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.jobs.cleaning import clean_corpus
+from spanmill.jobs.datasets import prepare_training_set
 from spanmill.jobs.result import JobResult, finish
 from spanmill.ml.encoder import EncoderTagger, FrozenEncoder, finetune_adapter
 from spanmill.ml.phrases import classify_phrases, train_phrase_classifier
 from spanmill.ml.tagger import TokenTagger, train_tagger
 from spanmill.operators.balance import class_weights
 from spanmill.operators.bio import LabelSet
-from spanmill.operators.evaluation import agreeing_positions, overall_scores
+from spanmill.operators.evaluation import agreeing_positions, class_scores, overall_scores
 from spanmill.operators.matching import keyed_lines
-from spanmill.operators.spans import article_texts
+from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, article_texts
 from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
 from spanmill.sources.datasets import read_documents, read_sequences
 from spanmill.sources.dictionary import read_dictionary
@@ -52,6 +54,28 @@ def train_token_classifier(
     return finish("train token classifier", tokens, {"history": history})
 
 
+def train_from_corpus(
+    spark: SparkSession,
+    corpus_path: str,
+    work_dir: str,
+    function_words: Collection[str] = ENGLISH_FUNCTION_WORDS,
+    corpus_format: str = "text",
+) -> JobResult:
+    """Clean a raw corpus, split and tag it, train a tagger, and score that on the test split by class.
+
+    ``work_dir`` receives the ``cleaned`` dataset, the ``training`` set and the ``model``.
+    """
+    dataset, training, model_dir = (f"{work_dir}/{name}" for name in ("cleaned", "training", "model"))
+    cleaned = clean_corpus(spark, corpus_path, dataset, function_words, corpus_format)
+    prepared = prepare_training_set(spark, f"{dataset}/documents", training)
+    sequences = materialize(prepared.rows.selectExpr("doc_no AS seq_id", "split_name", "tokens", "ner_tags"))
+    history = train_tagger(sequences, model_dir, class_weights(cleaned.rows))
+
+    predicted = TokenTagger.load(spark, model_dir).tags("tokens").alias("predicted_tags")
+    scores = class_scores(sequences.where("split_name = 'test'").select(F.expr("ner_tags AS gold_tags"), predicted))
+    return finish("train from corpus", scores, {**cleaned.figures, **prepared.figures, "history": history})
+
+
 def overfit_sanity_check(
     spark: SparkSession, splits: str | Mapping[str, str], check_dir: str, sample_size: int = 8, passes: int = 50
 ) -> JobResult:

@@ -1,7 +1,6 @@
 """The cleaning rules chained in the order that gives them their meaning: texts, concepts, overlaps, boundaries."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,31 +20,25 @@ from spanmill.sources.storage import materialize
 STAGES = ("mapped", "text_resolved", "concept_resolved", "overlaps_removed", "refined")
 
 
-@dataclass(frozen=True)
-class Reconciled:
-    """A mentions table after each corpus-wide rule, and how many conflicts the rules settled."""
+class Reconciliation:
+    """A mentions table after each corpus-wide rule, with ``marked_class``, the class as annotated, beside its own."""
 
-    text_resolved: DataFrame
-    concept_resolved: DataFrame
-    overlaps_removed: DataFrame
-    text_conflicts: int
-    concept_conflicts: int
+    def __init__(self, mentions: DataFrame):
+        winners = measure(text_winners(mentions))
+        survivors = materialize(drop_repeated_spans(drop_losing_classes(mentions, winners)))
+        self._survivors = survivors.withColumn("marked_class", F.col("entity_class"))
+        self._majorities = measure(concept_majorities(survivors))
+        self.text_conflicts, self.concept_conflicts = winners.rows, self._majorities.rows
 
+    def text_resolved(self) -> DataFrame:
+        return self._survivors
 
-def reconcile(mentions: DataFrame) -> Reconciled:
-    """Settle texts, then concepts, then overlaps. Each result also has ``marked_class``, the class as annotated."""
-    winners = measure(text_winners(mentions))
-    survivors = materialize(drop_repeated_spans(drop_losing_classes(mentions, winners)))
-    survivors = survivors.withColumn("marked_class", F.col("entity_class"))
-    majorities = measure(concept_majorities(survivors))
-    return Reconciled(
-        text_resolved=survivors,
-        concept_resolved=relabel_concepts(survivors, majorities),
+    def concept_resolved(self) -> DataFrame:
+        return relabel_concepts(self._survivors, self._majorities)
+
+    def overlaps_removed(self) -> DataFrame:
         # Overlaps do not depend on classes, so only their survivors need the new labels.
-        overlaps_removed=relabel_concepts(resolve_overlaps(survivors), majorities),
-        text_conflicts=winners.rows,
-        concept_conflicts=majorities.rows,
-    )
+        return relabel_concepts(resolve_overlaps(self._survivors), self._majorities, costly=True)
 
 
 def document_mentions(documents: DataFrame) -> DataFrame:
@@ -77,12 +70,12 @@ def attach_entities(documents: DataFrame, mentions: DataFrame, **fields: str) ->
 
 def cleaning_funnel(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
     """One row per stage in :data:`STAGES`: what is left, what it removed or changed, and its conflicts."""
-    stages = reconcile(mentions)
-    screened = screen_mentions(stages.overlaps_removed, texts, trimmed_words)
+    stages = Reconciliation(mentions)
+    screened = screen_mentions(stages.overlaps_removed(), texts, trimmed_words)
     # Every row names the run of stages that it counts for, so that each table is read once.
     rows = (
         mentions.selectExpr("article_id", "1 AS first", "1 AS last", "false AS changed")
-        .union(stages.concept_resolved.selectExpr("article_id", "2", "3", "entity_class != marked_class"))
+        .union(stages.concept_resolved().selectExpr("article_id", "2", "3", "entity_class != marked_class"))
         .union(
             screened.selectExpr("article_id", "4", "if(drop_reason IS NULL, 5, 4)", "drop_reason IS NULL AND trimmed")
         )

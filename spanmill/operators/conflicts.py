@@ -105,9 +105,9 @@ def concept_majorities(mentions: DataFrame) -> DataFrame:
     return ambiguous_concepts(mentions).select("concept_id", "majority_class")
 
 
-def relabel_concepts(mentions: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
+def relabel_concepts(mentions: DataFrame, majorities: DataFrame | Measured, costly: bool = False) -> DataFrame:
     """Give every mention of a concept in :func:`concept_majorities` its majority class."""
-    joined = lookup(mentions, majorities, "concept_id")
+    joined = lookup(mentions, majorities, "concept_id", costly=costly)
     return joined.withColumn("entity_class", F.coalesce("majority_class", "entity_class")).select(*mentions.columns)
 
 

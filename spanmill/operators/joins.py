@@ -41,6 +41,10 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size <= broadcast_limit(self.frame.sparkSession)
 
+    def for_join(self) -> DataFrame:
+        """The DataFrame, marked for broadcast if it fits. Where the other side may be skewed, use :func:`lookup`."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
 
 def _field_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
@@ -70,20 +74,24 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def lookup(facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame | Measured, on: str | Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join rows with skewed keys to a table that has one row per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that fits is broadcast. Otherwise each
-    key with more rows than half a shuffle partition's share is cut into parts of that size.
+    key with more rows than half a shuffle partition's share is cut into parts of that size. Finding those keys takes
+    a pass of its own, so facts that are ``costly`` to compute are stored first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = table if isinstance(table, Measured) else measure(table)
     if table.fits_broadcast:
-        return facts.join(F.broadcast(table.frame), keys, how)
+        return facts.join(table.for_join(), keys, how)
 
+    facts = materialize(facts) if costly else facts
     key_hash = F.xxhash64(*keys).alias("_key")
     counts, totals = observed(facts.groupBy(key_hash).count(), rows=F.expr("coalesce(sum(count), 0)"))
-    counts = materialize(counts)
+    counts = materialize(counts.where("count > 1"))
     share = totals.get["rows"] // (2 * shuffle_partitions(facts.sparkSession)) + 1
     # Fewer than two keys per shuffle partition can exceed the share, and each row here is two numbers.
     hot = F.broadcast(counts.where(f"count > {share}").selectExpr("_key", f"ceil(count / {share}) AS _salts"))

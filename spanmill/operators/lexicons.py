@@ -84,8 +84,9 @@ def match_typed_lexicon(texts: DataFrame, documents: DataFrame) -> DataFrame:
         .groupBy("phrase_key")
         .agg(most_frequent("type", "count", "type").alias("entity_class"), F.max("count").alias("support"))
     )
-    hits = PhraseMatcher(lexicon).hits(texts, "text", "article_id")
-    return lookup(hits, lexicon, "phrase_key", "inner").select(*hits.columns, "entity_class", "support")
+    hits = PhraseMatcher(lexicon).candidates(texts, "text", "article_id")
+    typed = lookup(hits, lexicon, "phrase_key", "inner", costly=True)
+    return typed.select(*hits.columns, "entity_class", "support")
 
 
 def link_to_concepts(texts: DataFrame, lines: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def link_to_concepts(texts: DataFrame, lines: DataFrame, annotations: DataFrame)
     # Only the dictionary's phrases can be hit, which keeps the links as small as the dictionary.
     links = links.join(keyed_lines(lines), "phrase_key", "left_semi")
     hits = PhraseMatcher.from_lines(lines).hits(texts, "text", "article_id").drop("entity_text")
-    return lookup(hits, links, "phrase_key").selectExpr(
+    return lookup(hits, links, "phrase_key", costly=True).selectExpr(
         *hits.columns, "concept_id", "coalesce(candidates, 0) AS candidates", "share"
     )
 

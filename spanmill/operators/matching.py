@@ -86,15 +86,19 @@ class PhraseMatcher:
         """Whether a row's hits follow from the broadcast alone, so that :meth:`annotate` also works on streams."""
         return self._join_table is None
 
+    def candidates(self, documents: DataFrame, text: Column | str, *keep: Column | str) -> DataFrame:
+        """All :meth:`hits` and perhaps some other runs of tokens, for callers who join them to the phrases anyway."""
+        return documents.select(*keep, F.inline(self._scan(text)))
+
     def hits(self, documents: DataFrame, text: Column | str, *keep: Column | str) -> DataFrame:
         """One row per hit: the columns ``keep`` and the hit's fields. Stateless, so it works on streams."""
-        found = documents.select(*keep, F.inline(self._scan(text)))
+        found = self.candidates(documents, text, *keep)
         if self.is_self_contained:
             return found
         if documents.isStreaming:
             confirmed = found.join(self._join_table.frame, "phrase_key", "left_semi")
         else:
-            confirmed = lookup(materialize(found), self._join_table, "phrase_key", "left_semi")
+            confirmed = lookup(found, self._join_table, "phrase_key", "left_semi", costly=True)
         return confirmed.select(*found.columns)
 
     def annotate(self, documents: DataFrame, text: Column | str, output: str = "hits") -> DataFrame:

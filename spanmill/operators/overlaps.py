@@ -72,9 +72,10 @@ def _sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def flag_overlaps(mentions: DataFrame) -> DataFrame:
     """Add ``kept``: whether the mention survives within its article, ties going by ``annotation_id``.
 
-    Of the spans with one start only the first of the longest can survive, so the sweep sees one row per offset
-    however many mentions an article has, and streams through them in constant memory. Empty and reversed spans
-    displace nothing; they survive unless a holder covers their start when their turn comes.
+    Of the spans with one start only the first of the longest can survive. They are reduced to that before the shuffle,
+    so an article sends the sweep at most one row per character, be its mentions a third of the table, and the sweep
+    streams through them in constant memory. Empty and reversed spans displace nothing; they survive unless a holder
+    covers their start when their turn comes. Adaptive execution splits the final join where one span is very common.
     """
     proper = "FILTER (WHERE end_pos > start_pos)"
     offsets = mentions.groupBy("article_id", "start_pos").agg(

@@ -63,7 +63,8 @@ def locate_spans(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``span_text``, null unless the span lies within a text, and ``aligned``: it covers whole tokens.
 
     Taking a substring costs time in proportion to its offset, so mentions are joined to pages rather than to whole
-    texts. That also spreads the mentions of one long text over many tasks.
+    texts. That also spreads the mentions of one long text over many tasks, and adaptive execution splits a page
+    that still has too many.
     """
     page_no = f"if(bigint(end_pos) - start_pos < {PAGE_LENGTH}, greatest(start_pos - 1L, 0) div {PAGE_LENGTH}, -1)"
     placed = (

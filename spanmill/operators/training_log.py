@@ -10,7 +10,7 @@ def training_curves(log: DataFrame) -> DataFrame:
     """One row per point of each run's curves. An entry without ``eval_loss`` is no evaluation."""
     return (
         log.where("epoch IS NOT NULL")
-        .distinct()
+        .dropDuplicates(["run_id", "entry_no"])
         .withColumn("evaluated", F.expr("eval_loss IS NOT NULL"))
         .unpivot(["run_id", "entry_no", "epoch", "evaluated"], ["loss", *EVALUATION_METRICS], "series", "metric_value")
         .where("metric_value IS NOT NULL AND (series = 'loss' OR evaluated)")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanmill.jobs import models as jobs
 from spanmill.ml.tagger import train_tagger
+from spanmill.operators.spans import function_words
 from spanmill.sources.storage import scratch_folder
 from spanmill.sources.tables import read_table, stream_table, table_path
 from spanmill.streaming.tagging import read_tagged, start_model_tagging
@@ -22,6 +23,12 @@ def train_token_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_token_classifier(spark, sequences, dataset, scratch_folder(spark, "tagger"), "parquet").rows
 
 
+def train_from_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test scores by class of a tagger made from the raw corpus files: cleaned, split, tagged and trained."""
+    corpus, words = table_path(data_dir, "corpus_files"), function_words(read_table(spark, data_dir, "word_tags"))
+    return jobs.train_from_corpus(spark, corpus, scratch_folder(spark, "from-corpus"), words, "parquet").rows
+
+
 def overfit_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eight training sequences as tagged by a tagger fitted to them alone: all but perfectly."""
     sequences = table_path(data_dir, "bio_sequences")

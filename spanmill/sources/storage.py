@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on a mounted file system rather than on HDFS or an object store."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)

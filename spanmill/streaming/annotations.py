@@ -61,8 +61,8 @@ class ReconciledMentions:
 
 def _current(rows: DataFrame) -> DataFrame:
     revised = rows.where("change != 'insert'").groupBy("annotation_id").agg(F.max("version").alias("latest"))
-    current = lookup(rows, revised, "annotation_id").where("change != 'delete' AND version = coalesce(latest, version)")
-    return current.drop("change", "version", "latest")
+    rows = rows.join(measure(revised).for_join(), "annotation_id", "left")
+    return rows.where("change != 'delete' AND version = coalesce(latest, version)").drop("change", "version", "latest")
 
 
 def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanmill.operators.joins import lookup
+from spanmill.operators.joins import measure
 from spanmill.operators.matching import HITS_TYPE, PhraseMatcher
 from spanmill.sources.committed import KeyedTable, Step, newest
 from spanmill.sources.storage import materialize
@@ -17,10 +17,13 @@ from spanmill.streaming.runner import for_each_step
 
 
 class DistinctDocuments:
-    """One row per distinct ``pmid, title, abstract`` with its deliveries. Its hits are found and written once."""
+    """One row per distinct ``pmid, title, abstract`` with its deliveries. Its hits are found and written once.
+
+    A document is known by its SHA-256 digest; each batch scans that one column for the digests that it holds.
+    """
 
     _SCHEMA = (
-        f"digest binary, first_frame_id bigint, pmid string, first_sent_at timestamp, deliveries bigint, "
+        "digest binary, first_frame_id bigint, pmid string, first_sent_at timestamp, deliveries bigint, "
         f"entity_count int, hits {HITS_TYPE}"
     )
     _MERGE = {
@@ -46,7 +49,7 @@ class DistinctDocuments:
             if segments := list(self.table.manifest().segments):
                 documents = materialize(documents)
                 stored = self.table.scan(segments).select("digest")
-                seen = lookup(stored, documents.select("digest"), "digest", "left_semi").distinct()
+                seen = stored.join(measure(documents.select("digest")).for_join(), "digest", "left_semi").distinct()
                 documents = documents.join(seen.withColumn("seen", F.lit(True)), "digest", "left")
                 text = F.expr("if(seen, NULL, raw_text)")
             self.table.upsert(matcher.annotate(documents, text).withColumn("entity_count", F.size("hits")), step)

@@ -6,16 +6,23 @@ there. With ``live`` it keeps running.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spanmill.session import session_settings
 from spanmill.sources.committed import Step
-from spanmill.sources.storage import read_json, temporary_scratch
+from spanmill.sources.storage import is_local, read_json, temporary_scratch
 
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
-def _start(writer: DataStreamWriter, checkpoint: str, live: bool) -> StreamingQuery:
+
+def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, live: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer if live else writer.trigger(availableNow=True)).start()
+    # On a mounted file system the default manager starts several shell commands for every file that it renames.
+    use_plain = is_local(spark, checkpoint) and not spark.conf.get(_FILE_MANAGER, None)
+    with session_settings(spark, {_FILE_MANAGER: _PLAIN_FILE_MANAGER} if use_plain else {}):
+        return (writer if live else writer.trigger(availableNow=True)).start()
 
 
 def append_to_files(
@@ -23,7 +30,7 @@ def append_to_files(
 ) -> StreamingQuery:
     """Append a stream to Parquet files exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(writer, checkpoint, live)
+    return _start(stream.sparkSession, writer, checkpoint, live)
 
 
 def for_each_step(
@@ -43,7 +50,8 @@ def for_each_step(
         with temporary_scratch(spark):
             apply(batch, Step(read_json(spark, f"{checkpoint}/metadata")["id"], batch_id))
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch), checkpoint, live)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
+    return _start(stream.sparkSession, writer, checkpoint, live)
 
 
 def run_together(*starts: Callable[[], StreamingQuery]) -> None:

@@ -15,6 +15,12 @@ def session():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests are thousands of tiny jobs, for which starting quickly matters more than peak speed.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and off the full hour, so that any dependence on the session's time zone shows.

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from spanmill.operators import conflicts, spans
-from spanmill.operators.cleaning import STAGES, cleaning_funnel, reconcile
+from spanmill.operators.cleaning import STAGES, Reconciliation, cleaning_funnel
 from spanmill.operators.overlaps import resolve_overlaps
 from tests import brute_force
 from tests.helpers import assert_rows, assert_same_rows, records, table
@@ -25,12 +25,12 @@ def test_only_the_first_type_id_counts_as_written(spark):
 
 
 def test_the_rules_chain_in_order(mentions, join_strategy):
-    stages = reconcile(mentions)
+    stages = Reconciliation(mentions)
     expected = brute_force.texts_resolved(records(mentions))
-    assert_same_rows(stages.text_resolved.select(*mentions.columns), expected)
+    assert_same_rows(stages.text_resolved().select(*mentions.columns), expected)
     expected = brute_force.concepts_resolved(expected)
-    assert_same_rows(stages.concept_resolved.select(*mentions.columns), expected)
-    assert_same_rows(stages.overlaps_removed.select(*mentions.columns), brute_force.overlaps_resolved(expected))
+    assert_same_rows(stages.concept_resolved().select(*mentions.columns), expected)
+    assert_same_rows(stages.overlaps_removed().select(*mentions.columns), brute_force.overlaps_resolved(expected))
 
 
 def test_reconciling_until_stable_equals_the_loop(mentions, join_strategy):

@@ -16,7 +16,8 @@ from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.spans import article_texts
 from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
 from spanmill.plans import models
-from spanmill.sources.tables import read_table
+from spanmill.sources.datasets import read_sequences
+from spanmill.sources.tables import read_table, table_path
 from spanmill.sources.topics import FolderTopic
 from spanmill.streaming.frames import article_messages, parse_articles
 from spanmill.streaming.tagging import read_tagged, start_model_tagging
@@ -29,15 +30,19 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="module")
-def most_frequent_tag(session, data_dir) -> dict[str, str]:
+def _most_frequent_tags(sequences) -> dict[str, str]:
     votes = defaultdict(Counter)
-    for row in records(read_table(session, data_dir, "bio_sequences").where("split_name = 'train'")):
+    for row in records(sequences.where("split_name = 'train'")):
         for token, tag in zip(row["tokens"], row["ner_tags"]):
             votes[token][tag] += 1
     return defaultdict(lambda: "O", {token: max(sorted(tags), key=tags.get) for token, tags in votes.items()})
 
 
+@pytest.fixture(scope="module")
+def most_frequent_tag(session, data_dir) -> dict[str, str]:
+    return _most_frequent_tags(read_table(session, data_dir, "bio_sequences"))
+
+
 def test_the_tagger_beats_the_most_frequent_tag_on_the_test_split(spark, data_dir, most_frequent_tag):
     sequences = defaultdict(list)
     for row in records(models.train_token_classifier(spark, data_dir).orderBy("seq_id", "token_no")):
@@ -102,6 +107,20 @@ def test_phrase_classes_halve_the_error_of_a_constant(spark, data_dir):
         assert len(known) > 100 and errors <= (len(known) - best_constant) / 2
 
 
+def test_a_tagger_made_from_raw_corpus_files_beats_it_too(spark, data_dir, tmp_path):
+    result = jobs.train_from_corpus(spark, table_path(data_dir, "corpus_files"), str(tmp_path), corpus_format="parquet")
+    sequences = read_sequences(spark, f"{tmp_path}/training")
+    usual, test_split = _most_frequent_tags(sequences), records(sequences.where("split_name = 'test'"))
+    gold, baseline = set(), set()
+    for row in test_split:
+        gold |= {(row["seq_id"], chunk) for chunk in brute_force.chunks(row["ner_tags"])}
+        baseline |= {(row["seq_id"], chunk) for chunk in brute_force.chunks([usual[t] for t in row["tokens"]])}
+
+    totals = result.rows.selectExpr("sum(gold_chunks)", "2 * sum(correct_chunks) / sum(gold_chunks + predicted_chunks)")
+    gold_count, f1 = totals.first()
+    assert gold_count == len(gold) and f1 > brute_force.f1(gold, baseline) + 0.2
+
+
 def test_eight_sequences_are_learnt_by_heart(spark, data_dir):
     rows = records(models.overfit_sanity_check(spark, data_dir))
     assert len(rows) == 8
