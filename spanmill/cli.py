@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from spanmill.sources.dictionary import read_dictionary
 from spanmill.sources.storage import temporary_scratch
 from spanmill.sources.tables import read_parquet
 from spanmill.sources.topics import open_topic
-from spanmill.streaming.day_archive import DayArchive
+from spanmill.streaming.archive import compact_archive
 from spanmill.streaming.frames import ARTICLES_TOPIC, RAW_TEXT_TOPIC, UPDATES_TOPIC
 from spanmill.streaming.tagging import start_model_tagging
 
@@ -101,11 +102,6 @@ def tag_feed(
     start_model_tagging(frames, model_dir, archive_path, checkpoint, live).awaitTermination()
 
 
-def compact_archive(spark: SparkSession, archive_path: str, target_file_bytes: int = 256 << 20) -> DataFrame:
-    """Rewrite an archive by sent day into fewer, larger files."""
-    return DayArchive(spark, archive_path).compact(target_file_bytes)
-
-
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str = "") -> DataFrame | None:
     """Run a query of spanmill.plans on a folder of tables; show its first rows or write all to a new path."""
     rows = plans.find(name)(spark, data_dir)
@@ -142,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spanmill", description="Entity annotation on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in COMMANDS:
-        description = inspect.getdoc(function)
+        description = re.sub(r":\w+:|`", "", inspect.getdoc(function))
         command = commands.add_parser(
             function.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
         )

@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Partitioned outputs have few folders, so their rows need not be sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Epochs and micro-batches repeat their plans, and should find the compiled code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The speed layer's state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

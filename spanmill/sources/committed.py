@@ -19,6 +19,10 @@ from spanmill.sources.tables import stream_files
 
 # A table whose rows supersede each other is folded into one segment when it has more than this many.
 MAX_SEGMENTS = 32
+FILE_COLUMNS = ("_metadata.file_path AS _file", "_metadata.file_size AS _file_bytes")
+
+# Looks at newly written rows before they are committed, and raises to keep them out.
+Verify = Callable[[DataFrame], None]
 
 
 class Step(NamedTuple):
@@ -73,16 +77,16 @@ class CommittedTable:
         return self._manifest
 
     def scan(self, segments: Sequence[str]) -> DataFrame:
-        """The stored rows of some segments, each with the ``_file`` that holds it."""
+        """The stored rows of some segments, with the :data:`FILE_COLUMNS`."""
         if not segments:
-            return self._empty.selectExpr("*", "string(NULL) AS _file")
+            return self._empty.selectExpr("*", "string(NULL) AS _file", "0L AS _file_bytes")
         reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
         rows = reader.load([f"{self.path}/{segment}" for segment in segments])
-        return rows.selectExpr(*self.columns, "_metadata.file_path AS _file")
+        return rows.selectExpr(*self.columns, *FILE_COLUMNS)
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        return self.scan(list(self.manifest().segments)).drop("_file")
+        return self.scan(list(self.manifest().segments)).select(*self.columns)
 
     def read_stream(self, after_version: int = 0, in_order: bool = False) -> DataFrame:
         """The rows appended after a version, as a stream. A step that was stopped just short may arrive twice.
@@ -94,40 +98,30 @@ class CommittedTable:
             rows = rows.where(f"bigint(regexp_extract(_metadata.file_path, '.*/segment=([0-9]+)')) > {after_version}")
         return rows.select(*self.columns)
 
-    def _write(self, rows: DataFrame, version: int, **options: object) -> dict[str, int]:
-        segment = f"segment={version:010d}-{uuid.uuid4().hex[:12]}"
+    def _commit(
+        self, before: Manifest, kept: dict[str, int], rows: DataFrame, step: Step | None, verify: Verify | None
+    ) -> int:
+        segment = f"segment={before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         counted, totals = observed(rows.select(*self.columns), rows=F.count("*"))
-        writer = counted.write.format(self.file_format).options(**options).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{segment}")
+        counted.write.format(self.file_format).partitionBy(*self.partition_by).save(f"{self.path}/{segment}")
         written = totals.get["rows"]
-        return {segment: written} if written else {}
+        added = {segment: written} if written else {}
+        if verify:
+            verify(self.scan(list(added)))
 
-    def _commit(self, before: Manifest, segments: dict[str, int], step: Step | None) -> None:
-        after = Manifest(before.version + 1, segments, before.applied | (dict([step]) if step else {}))
+        after = Manifest(before.version + 1, kept | added, before.applied | (dict([step]) if step else {}))
         commit_json(self.spark, self._manifest_path(after.version), asdict(after))
         self._manifest = after
+        return written
 
-    def append(self, rows: DataFrame, step: Step | None = None) -> int:
+    def append(self, rows: DataFrame, step: Step | None = None, verify: Verify | None = None) -> int:
         """Add rows, unless the step has been applied before, and return how many were added."""
         before = self.manifest()
-        if before.has(step):
-            return 0
-        added = self._write(rows, before.version + 1)
-        self._commit(before, before.segments | added, step)
-        return sum(added.values())
+        return 0 if before.has(step) else self._commit(before, before.segments, rows, step, verify)
 
-    def rewrite(
-        self,
-        arrange: Callable[[DataFrame], DataFrame],
-        verify: Callable[[DataFrame], None] | None = None,
-        **options: object,
-    ) -> None:
-        """Store the table anew as one segment. ``verify`` sees the new files first and may raise to keep the old."""
-        before = self.manifest()
-        replacement = self._write(arrange(self.read()), before.version + 1, **options)
-        if verify:
-            verify(self.scan(list(replacement)))
-        self._commit(before, replacement, None)
+    def replace(self, rows: DataFrame, verify: Verify | None = None) -> None:
+        """Make these rows, which may be computed from the table itself, its only segment."""
+        self._commit(self.manifest(), {}, rows, None, verify)
 
 
 class KeyedTable(CommittedTable):
@@ -158,7 +152,7 @@ class KeyedTable(CommittedTable):
         """Merge in rows that have distinct keys, unless the step has been applied before."""
         written = self.append(rows, step)
         if len(self._manifest.segments) > MAX_SEGMENTS:
-            self.rewrite(lambda merged: merged)
+            self.replace(self.read())
         return written
 
     def read(self) -> DataFrame:

@@ -50,7 +50,7 @@ class ReconciledMentions:
         if manifest.has(step):
             return 0
         if len(manifest.segments) >= MAX_SEGMENTS:
-            self.table.rewrite(lambda rows: _current(rows).selectExpr("*", "'insert' AS change", "0L AS version"))
+            self.table.replace(_current(self.table.read()).selectExpr("*", "'insert' AS change", "0L AS version"))
         changes = _revisions(_current(self.table.read()), mentions) if manifest.segments else _first_rows(mentions)
         return self.table.append(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
 
@@ -125,7 +125,7 @@ class FrequentMentions:
 
         def store(totals: DataFrame, step: Step) -> None:
             texts = totals.selectExpr("inline(top) AS (normal_text, estimated_count)", "total_rows")
-            self.table.rewrite(lambda _: texts.where(f"estimated_count >= {0.75 * self._min_share}D * total_rows"))
+            self.table.replace(texts.where(f"estimated_count >= {0.75 * self._min_share}D * total_rows"))
 
         return for_each_step(sketch, store, checkpoint, live, output_mode="complete")
 

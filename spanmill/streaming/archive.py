@@ -1,15 +1,21 @@
 """The batch layer: every dictionary hit of the feed in Parquet, by processing date and entity type."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanmill.functions.columns import utc_date
+from spanmill.operators.compaction import DEFAULT_FILE_BYTES, Compaction
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher
 from spanmill.session import session_settings
+from spanmill.sources.committed import FILE_COLUMNS, CommittedTable, Step
 from spanmill.streaming.frames import parse_articles
 from spanmill.streaming.runner import append_to_files
 
+_FOLDER = ("date_part", "entity_type")
+_COMPACTION = "compaction"
 _ARCHIVE_SCHEMA = (
     "frame_id bigint, pmid string, title string, abstract string, "
     "entity struct<annotatorType:string,begin:int,end:int,result:string,metadata:map<string,string>>, "
@@ -25,7 +31,7 @@ def append_by_date_and_type(entities: DataFrame, path: str, checkpoint: str, liv
     dated = stamped.withColumn("date_part", utc_date("processed_at").cast("string"))
     # The file sink takes these from the session as it starts, and ignores them as options.
     with session_settings(entities.sparkSession, _PARQUET_SETTINGS):
-        return append_to_files(dated, path, checkpoint, ["date_part", "entity_type"], live)
+        return append_to_files(dated, path, checkpoint, _FOLDER, live)
 
 
 def start_archive_layer(
@@ -40,6 +46,32 @@ def start_archive_layer(
     return append_by_date_and_type(rows, path, checkpoint, live)
 
 
+def _compacted_and_rest(spark: SparkSession, path: str) -> tuple[CommittedTable, DataFrame, DataFrame]:
+    """The table of compacted dates, its rows, and the stream's own rows of all later dates."""
+    table = CommittedTable(spark, f"{path}/compacted", _ARCHIVE_SCHEMA, _FOLDER)
+    manifest = table.manifest()
+    last_compacted = date.fromordinal(manifest.applied.get(_COMPACTION, 1))
+    rest = spark.read.schema(_ARCHIVE_SCHEMA).parquet(path).where(f"date_part > '{last_compacted}'")
+    return table, table.scan(list(manifest.segments)), rest.selectExpr(*table.columns, *FILE_COLUMNS)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """What :func:`start_archive_layer` has stored."""
-    return spark.read.schema(_ARCHIVE_SCHEMA).parquet(path)
+    """What :func:`start_archive_layer` has stored, from the compacted files where there are any."""
+    table, compacted, rest = _compacted_and_rest(spark, path)
+    return compacted.union(rest).select(*table.columns)
+
+
+def compact_archive(spark: SparkSession, path: str, target_file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Rewrite the closed dates of the archive into fewer, larger files, and list their folders.
+
+    A date is closed once the stream has written a later one, so this is safe beside the running stream, and each
+    date is rewritten only once. Readers switch after the new files have been checked; the old ones stay.
+    """
+    table, _, rest = _compacted_and_rest(spark, path)
+    newest = rest.selectExpr("max(date_part)").first()[0]
+    compaction = Compaction(rest.where(F.col("date_part") < newest), _FOLDER, "frame_id", target_file_bytes)
+    if compaction.folders.rows:
+        step = Step(_COMPACTION, date.fromisoformat(newest).toordinal() - 1)
+        with session_settings(spark, _PARQUET_SETTINGS):
+            table.append(compaction.arranged(), step, compaction.verify)
+    return compaction.folders.frame.selectExpr(*_FOLDER, "rows", "files AS files_before", "parts AS files_planned")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanmill.functions.columns import utc_date
+from spanmill.operators.compaction import DEFAULT_FILE_BYTES, Compaction
 from spanmill.operators.joins import lookup, measure
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher, keyed_lines
 from spanmill.sources.committed import CommittedTable, Step
-from spanmill.sources.storage import stored_bytes
 from spanmill.streaming.frames import parse_articles
 from spanmill.streaming.runner import for_each_step
 
@@ -68,48 +68,26 @@ class DayArchive:
             )
         )
 
-    def _folders(self, stored: DataFrame) -> DataFrame:
-        """Per folder its files, its rows, and a checksum that any lost, doubled or changed row would alter."""
-        checksum = f"sum(cast(xxhash64({', '.join(self.table.columns)}) AS decimal(28)))"
-        files = stored.groupBy(*_FOLDER, "_file").agg(F.expr("count(*) AS rows"), F.expr(f"{checksum} AS checksum"))
-        return files.groupBy(*_FOLDER).agg(
-            F.expr("int(count(*)) AS files"), F.expr("sum(rows) AS rows"), F.expr("sum(checksum) AS checksum")
-        )
+    def _stored(self) -> DataFrame:
+        return self.table.scan(list(self.table.manifest().segments))
 
-    def compact(self, target_file_bytes: int = 256 << 20) -> DataFrame:
+    def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
         """Rewrite the archive into files of about the target size, and report each folder before and after.
 
         Readers switch to the new files only after these have been checked against the old ones. The old files stay
         for the readers that still use them.
         """
-        table, segments = self.table, self.table.manifest().segments
-        total_bytes = sum(stored_bytes(table.spark, f"{table.path}/{segment}") for segment in segments)
-        rows_per_file = max(1, target_file_bytes * sum(segments.values()) // max(total_bytes, 1))
-        before = measure(
-            self._folders(table.scan(list(segments)))
-            .withColumn("parts", F.expr(f"least(files, ceil(rows / {rows_per_file}))"))
-            .withColumn("first_part", F.expr(f"sum(parts) OVER (ORDER BY {', '.join(_FOLDER)}) - parts"))
-        )
-
-        def one_task_per_file(rows: DataFrame) -> DataFrame:
-            planned = lookup(rows, before, _FOLDER)
-            part_count = before.frame.selectExpr("coalesce(sum(parts), 1)").first()[0]
-            return planned.repartitionById(part_count, F.expr("int(first_part + pmod(xxhash64(frame_id), parts))"))
-
-        def verify(rewritten: DataFrame) -> None:
-            both = self._folders(rewritten).unionByName(before.frame, allowMissingColumns=True)
-            if not both.groupBy(*_FOLDER, "rows", "checksum").count().where("count != 2").isEmpty():
-                raise RuntimeError(f"the compacted files differ from {table.path}, which stays as it was")
-
-        table.rewrite(one_task_per_file, verify)
-        after = table.scan(list(table.manifest().segments)).groupBy(*_FOLDER)
+        compaction = Compaction(self._stored(), _FOLDER, "frame_id", target_file_bytes)
+        self.table.replace(compaction.arranged(), compaction.verify)
+        after = self._stored().groupBy(*_FOLDER)
         after = after.agg(
             F.expr("count(*) AS hit_count"),
             F.expr("count(DISTINCT frame_id) AS frame_count"),
             F.expr("count(DISTINCT phrase_key) AS phrase_count"),
             F.expr("int(count(DISTINCT _file)) AS files_after"),
         )
-        return lookup(after, before, _FOLDER).selectExpr(*after.columns[:-1], "files AS files_before", "files_after")
+        report = lookup(after, compaction.folders, _FOLDER)
+        return report.selectExpr(*after.columns[:-1], "files AS files_before", "files_after")
 
 
 def _phrase_keys(lines: DataFrame) -> DataFrame:

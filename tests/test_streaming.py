@@ -9,8 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spanmill.jobs import feed as jobs
+from spanmill.operators.compaction import Compaction
 from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.matching import PhraseMatcher
 from spanmill.plans import feed, feed_sql
@@ -182,6 +184,28 @@ def test_the_archive_is_laid_out_by_processing_date(spark, scenario):
         assert text[row["entity"]["begin"] : row["entity"]["end"] + 1] == row["entity"]["result"]
 
 
+def test_closed_dates_are_compacted_once_while_the_stream_goes_on(spark, scenario, monkeypatch):
+    def process_on(day: int, batch: int) -> None:
+        monkeypatch.setattr(archive, "utc_date", lambda column: F.lit(f"2025-04-0{day}"))
+        scenario.source.table.append(scenario.frames.where(f"frame_id % 4 = {batch}"))
+        stream = scenario.source.table.read_stream()
+        archive.start_archive_layer(stream, scenario.matcher, scenario.path, scenario.checkpoint).awaitTermination()
+
+    def compact() -> list[tuple]:
+        folders = archive.compact_archive(spark, scenario.path)
+        stored = archive.read_archive(spark, scenario.path)
+        assert_same_rows(stored, spark.read.schema(stored.schema).parquet(scenario.path))
+        return tuples(folders.select("date_part", "files_before"))
+
+    process_on(1, batch=0)
+    process_on(1, batch=1)
+    assert compact() == []
+    process_on(2, batch=2)
+    assert compact() == [("2025-04-01", 2)]
+    process_on(5, batch=3)
+    assert compact() == [("2025-04-02", 1)]
+
+
 def test_both_topics_share_one_table(spark, scenario):
     scenario.run(lambda stream: frames.start_both_topics(stream, scenario.matcher, scenario.path, scenario.checkpoint))
     scenario.check(frames.read_both_topics(spark, scenario.path), feed_sql.HITS_OF_BOTH_TOPICS)
@@ -311,7 +335,7 @@ def test_compaction_changes_files_and_no_rows(spark, scenario, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stays as it was"):
         lossy = hits.read().where("phrase_key != 'salts'")
-        patch.setattr(hits.table, "read", lambda: lossy)
+        patch.setattr(Compaction, "arranged", lambda _: lossy)
         hits.compact()
     assert_same_rows(hits.read(), before)
 
