@@ -114,6 +114,7 @@ COMMANDS: tuple[Callable, ...] = (
     datasets.class_balance_report,
     datasets.prepare_training_set,
     validate_splits,
+    datasets.list_labels,
     datasets.encode_model_inputs,
     models.overfit_sanity_check,
     models.train_token_classifier,

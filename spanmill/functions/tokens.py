@@ -99,12 +99,17 @@ def token_spans(text: Column | str) -> Column:
     return tokenize(text)
 
 
-def token_starts(text: Column | str) -> Column:
-    """The offsets at which the tokens of a text start."""
+def token_starts_by_page(text: Column | str, page_length: int) -> Column:
+    """Per page of a text, of which even an empty one has one: how many tokens start before it, and where its own do."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<tokens_before:int,token_starts:array<int>>>")
     def find_starts(texts: pa.Array) -> pa.Array:
         batch = TokenBatch(texts)
-        return nest(pa.array(batch.offsets(slice(None), slice(None))["start_pos"]), batch.rows, batch.size)
+        starts = batch.offsets(slice(None), slice(None))["start_pos"]
+        row_of_page = np.repeat(np.arange(batch.size), np.diff(batch.origins) // page_length + 1)
+        page_of_token = np.searchsorted(row_of_page, batch.rows) + starts // page_length
+        pages = nest(pa.array(starts), page_of_token, len(row_of_page))
+        before = pages.offsets.to_numpy()[:-1] - np.searchsorted(batch.rows, row_of_page).astype(np.int32)
+        return nest({"tokens_before": before, "token_starts": pages}, row_of_page, batch.size)
 
     return find_starts(text)

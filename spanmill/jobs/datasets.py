@@ -6,8 +6,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.jobs.result import JobResult, finish
-from spanmill.operators.balance import class_balance
-from spanmill.operators.bio import LabelSet, to_bio
+from spanmill.operators.balance import MAX_LABELS, class_balance
+from spanmill.operators.bio import LabelSet, label_vocabulary, to_bio
+from spanmill.operators.joins import collect_bounded
 from spanmill.operators.splits import DEFAULT_SEED, DEFAULT_SHARES, stratified_split
 from spanmill.operators.subwords import MAX_SEQUENCE_LENGTH, SubwordVocabulary, encode_sequences
 from spanmill.sources.datasets import SPLIT_NAMES, read_documents, read_sequences
@@ -51,6 +52,14 @@ def prepare_training_set(
     return finish("prepare training set", rows, {**sizes.get, "labels": len(labels.labels)})
 
 
+def list_labels(spark: SparkSession, splits: str | Mapping[str, str], output_dir: str) -> JobResult:
+    """Write the train split's labels to ``output_dir``, as the table ``vocabulary`` and as ``labels.json``."""
+    vocabulary = write_output(label_vocabulary(read_sequences(spark, splits)), output_dir, "vocabulary")
+    labels = LabelSet(sorted(row.label for row in collect_bounded(vocabulary, MAX_LABELS, "labels")))
+    labels.save(spark, f"{output_dir}/labels.json")
+    return finish("list labels", vocabulary, {"label2id": labels.label_to_id, "id2label": labels.id_to_label})
+
+
 def encode_model_inputs(
     spark: SparkSession,
     splits: str | Mapping[str, str],

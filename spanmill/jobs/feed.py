@@ -59,6 +59,7 @@ def process_feed(
     """
     frames = source.read_stream(checkpoint_root, starting).withColumn("topic", F.lit(ARTICLES_TOPIC))
     run_together(
+        frames.sparkSession,
         lambda: start_speed_layer(frames, matcher, updates, f"{checkpoint_root}/speed", live),
         lambda: start_archive_layer(frames, matcher, archive_path, f"{checkpoint_root}/archive", live),
     )

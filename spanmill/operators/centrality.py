@@ -1,24 +1,25 @@
 """PageRank over the graph of concepts mentioned together, computed without building that graph.
 
 An article with k concepts stands for k * (k - 1) edges. Scores therefore flow from concepts to their articles and
-back, which takes one row per concept and article.
+back, which takes one row per concept and article. Below, a *node* is a concept, a *hub* is an article, and a
+*spoke* joins the two.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import is_linked
-from spanmill.operators.joins import lookup, measure, shuffle_partitions, tiled_join
+from spanmill.operators.joins import Measured, lookup, measure, shuffle_partitions, tiled_join
 from spanmill.session import session_settings
 from spanmill.sources.storage import materialize
 
 _STEPS_PER_CHECKPOINT = 5
-_MIN_LINKS_PER_TASK, _MAX_LINKS_PER_TASK = 25_000, 1_000_000
+_MIN_SPOKES_PER_TASK, _MAX_SPOKES_PER_TASK = 25_000, 1_000_000
 # The steps are all alike, so they are planned and compiled once rather than anew after every shuffle.
 _FIXED_PLANS = {"spark.sql.adaptive.enabled": False, "spark.sql.codegen.useIdInClassName": False}
 
 
-def _neighbour_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _neighbour_counts(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
     """``nodes`` with the exact number of other concepts that share an article with each.
 
     A concept's largest article, its home, is counted by its size alone, so the corpus's largest article is never
@@ -26,11 +27,11 @@ def _neighbour_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     make those masks dense.
     """
     masks = materialize(
-        links.groupBy("hub", F.expr("node div 64 AS word")).agg(
+        spokes.groupBy("hub", F.expr("node div 64 AS word")).agg(
             F.expr("bit_or(shiftleft(1L, int(node % 64))) AS mask")
         )
     )
-    reached = tiled_join(links.where("hub != home").select("hub", "node", "home"), masks, "hub")
+    reached = tiled_join(spokes.where("hub != home").select("hub", "node", "home"), masks, "hub")
     beyond_home = (
         reached.groupBy("node", "home", "word")
         .agg(F.bit_or("mask").alias("mask"))
@@ -53,57 +54,61 @@ def _carry(scores: str, source: str, target: str, weight: str, salted: bool) ->
         GROUP BY {target}"""
 
 
-def concept_centrality(
-    annotations: DataFrame, steps: int = 20, damping: float = 0.85, links_per_task: int = _MAX_LINKS_PER_TASK
-) -> DataFrame:
-    """Per concept its number of ``neighbours`` and its PageRank ``score``, edges weighted by shared articles."""
-    spark = annotations.sparkSession
+def _nodes_and_spokes(annotations: DataFrame, spokes_per_task: int) -> tuple[Measured, DataFrame]:
+    """The numbered graph. An end with more spokes than a task should take is cut into several ``_parts``."""
     members = materialize(annotations.where(is_linked()).select("article_id", "concept_id").distinct())
     articles = members.groupBy("article_id").agg(F.count("*").alias("size"))
     members = lookup(members, articles.withColumn("hub", F.monotonically_increasing_id()), "article_id")
+    concepts = members.groupBy("concept_id").agg(
+        F.expr("max(struct(size, hub)).hub AS home"),
+        F.expr("max(size) AS home_size"),
+        F.expr("sum(size - 1) AS strength"),
+        F.expr("count_if(size > 1) AS degree"),
+        F.expr(f"int(ceil(count_if(size > 1) / {spokes_per_task})) AS node_parts"),
+    )
+    by_home = concepts.hint("rebalance", "home").sortWithinPartitions("home")
     nodes = measure(
-        members.groupBy("concept_id")
-        .agg(
-            F.expr("max(struct(size, hub)).hub AS home"),
-            F.expr("max(size) AS home_size"),
-            F.expr("sum(size - 1) AS strength"),
-            F.expr("count_if(size > 1) AS degree"),
-        )
-        .hint("rebalance", "home")
-        .sortWithinPartitions("home")
-        .selectExpr(
-            "*", "monotonically_increasing_id() AS node", f"int(ceil(degree / {links_per_task})) AS node_parts"
-        ),
-        links=F.expr("coalesce(sum(degree), 0)"),
+        by_home.withColumn("node", F.monotonically_increasing_id()),
+        spokes=F.expr("coalesce(sum(degree), 0)"),
         isolated=F.expr("count_if(strength = 0)"),
-        hot_nodes=F.expr("count_if(node_parts > 1)"),
-        hot_hubs=F.expr(f"count_if(home_size > {links_per_task})"),
+        has_hot_node=F.expr("count_if(node_parts > 1) > 0"),
+        has_hot_hub=F.expr(f"count_if(home_size > {spokes_per_task}) > 0"),
     )
 
     # An article would hand a concept its own share back. A private hub per concept, numbered below 0, takes that off.
-    joined = nodes.frame.where("strength > 0")
-    ends = ("node", "node_parts", "home", "1 / strength AS outward")
-    spokes = materialize(
+    node_end = ("node", "node_parts", "home", "1 / strength AS outward")
+    spokes = (
         lookup(members.where("size > 1"), nodes, "concept_id")
-        .selectExpr(*ends, "hub", f"int(ceil(size / {links_per_task})) AS hub_parts", "1D AS inward")
-        .union(joined.selectExpr(*ends, "-1 - node", "1", "-degree"))
+        .selectExpr(*node_end, "hub", f"int(ceil(size / {spokes_per_task})) AS hub_parts", "1D AS inward")
+        .union(nodes.frame.where("strength > 0").selectExpr(*node_end, "-1 - node", "1", "-degree"))
         .selectExpr("*", "pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
     )
+    return nodes, materialize(spokes)
 
-    # Concepts without neighbours all have the same score, which is also what every concept gets as a floor.
-    count = max(nodes.rows, 1)
+
+def _pagerank(nodes: Measured, spokes: DataFrame, steps: int, damping: float) -> tuple[DataFrame, float]:
+    """The scores of the nodes with neighbours, and the floor that every node gets and the others are left with."""
+    spark, count = spokes.sparkSession, max(nodes.rows, 1)
     floor = 1 / count
-    scores = joined.select("node", "node_parts", F.lit(floor).alias("score"))
-    tasks = min(shuffle_partitions(spark), nodes.figures["links"] // _MIN_LINKS_PER_TASK + 1)
+    scores = nodes.frame.where("strength > 0").select("node", "node_parts", F.lit(floor).alias("score"))
+    tasks = min(shuffle_partitions(spark), nodes.figures["spokes"] // _MIN_SPOKES_PER_TASK + 1)
     with session_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": tasks}):
         for done in range(0, steps, _STEPS_PER_CHECKPOINT):
             chain = "SELECT * FROM {scores}"
             for _ in range(min(_STEPS_PER_CHECKPOINT, steps - done)):
                 floor = (1 - damping + damping * nodes.figures["isolated"] * floor) / count
-                chain = _carry(chain, "node", "hub", "outward", salted=nodes.figures["hot_nodes"] > 0)
-                chain = _carry(chain, "hub", "node", "inward", salted=nodes.figures["hot_hubs"] > 0)
+                chain = _carry(chain, "node", "hub", "outward", salted=nodes.figures["has_hot_node"])
+                chain = _carry(chain, "hub", "node", "inward", salted=nodes.figures["has_hot_hub"])
                 chain = f"SELECT node, node_parts, {floor}D + {damping}D * score AS score FROM ({chain})"
             scores = materialize(spark.sql(chain, scores=scores, spokes=spokes))
+    return scores, floor
+
 
+def concept_centrality(
+    annotations: DataFrame, steps: int = 20, damping: float = 0.85, spokes_per_task: int = _MAX_SPOKES_PER_TASK
+) -> DataFrame:
+    """Per concept its number of ``neighbours`` and its PageRank ``score``, edges weighted by shared articles."""
+    nodes, spokes = _nodes_and_spokes(annotations, spokes_per_task)
+    scores, floor = _pagerank(nodes, spokes, steps, damping)
     ranked = _neighbour_counts(nodes.frame, spokes.where("hub >= 0")).join(scores, "node", "left")
     return ranked.selectExpr("concept_id", "neighbours", f"coalesce(score, {floor}D) AS score")

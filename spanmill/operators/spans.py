@@ -13,7 +13,7 @@ from spanmill.functions.text import (
     strip,
     token_count,
 )
-from spanmill.functions.tokens import token_spans, token_starts
+from spanmill.functions.tokens import token_spans, token_starts_by_page
 from spanmill.operators.joins import collect_bounded
 
 # The word classes that are trimmed off the front of a mention: adpositions, determiners and conjunctions.
@@ -89,11 +89,15 @@ def locate_spans(mentions: DataFrame, texts: DataFrame) -> DataFrame:
 
 def align_to_tokens(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """Each mention's ``status``, its token range if aligned, and whether the text there equals ``mention``."""
-    starts = texts.select("article_id", token_starts("text").alias("token_starts"))
-    located = locate_spans(mentions, texts).join(starts, "article_id", "left")
+    pages = texts.select("article_id", F.posexplode(token_starts_by_page("text", PAGE_LENGTH)).alias("page_no", "page"))
+    located = (
+        locate_spans(mentions, texts)
+        .withColumn("page_no", F.expr(f"if(aligned, int(start_pos div {PAGE_LENGTH}), 0)"))
+        .join(pages.select("article_id", "page_no", "page.*"), ["article_id", "page_no"], "left")
+    )
     status = """CASE WHEN token_starts IS NULL THEN 'no_article' WHEN span_text IS NULL THEN 'out_of_range'
                      WHEN aligned THEN 'aligned' ELSE 'misaligned' END"""
-    first_token = F.expr("if(aligned, int(array_position(token_starts, start_pos)) - 1, NULL)")
+    first_token = F.expr("if(aligned, tokens_before + int(array_position(token_starts, start_pos)) - 1, NULL)")
     return located.withColumn("first_token", first_token).select(
         "annotation_id",
         F.expr(status).alias("status"),

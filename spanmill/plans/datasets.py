@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanmill.jobs import datasets as jobs
 from spanmill.operators import balance, bio, splits, subwords
-from spanmill.operators.joins import collect_bounded
 from spanmill.sources.datasets import read_sequences
-from spanmill.sources.storage import materialize, scratch_folder
+from spanmill.sources.storage import scratch_folder
 from spanmill.sources.tables import read_table, table_path
 
 
@@ -44,10 +43,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The BIO labels of the train split with ids, classes and counts; both id mappings are saved as JSON."""
-    vocabulary = materialize(bio.label_vocabulary(read_table(spark, data_dir, "bio_sequences")))
-    labels = sorted(row.label for row in collect_bounded(vocabulary, balance.MAX_LABELS, "labels"))
-    bio.LabelSet(labels).save(spark, f"{scratch_folder(spark, 'vocabulary')}/labels.json")
-    return vocabulary
+    return jobs.list_labels(spark, table_path(data_dir, "bio_sequences"), scratch_folder(spark, "labels")).rows
 
 
 def label_weight_vector(spark: SparkSession, data_dir: str) -> DataFrame:

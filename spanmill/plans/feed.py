@@ -15,6 +15,7 @@ from spanmill.streaming.annotations import FrequentMentions, ReconciledMentions
 from spanmill.streaming.day_archive import DayArchive
 from spanmill.streaming.documents import CurrentEntities, DistinctDocuments
 from spanmill.streaming.frames import ARTICLES_TOPIC, PAYLOAD_MEMBERS, RAW_TEXT_TOPIC, UPDATES_TOPIC
+from spanmill.streaming.runner import run_together
 from spanmill.streaming.serving import ServingView
 
 _MESSAGE_AS_TEXT = ("topic", "string(msg_key) AS msg_key", "string(msg_value) AS msg_value")
@@ -78,8 +79,8 @@ def stream_bounded_speed_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of every hit in the feed, read back; ``entity_end`` is inclusive."""
     folder = scratch_folder(spark, "archive-layer")
-    path, matcher = f"{folder}/archive", _matcher(spark, data_dir)
-    archive.start_archive_layer(_feed(spark, data_dir), matcher, path, f"{folder}/checkpoint").awaitTermination()
+    path, matcher, feed = f"{folder}/archive", _matcher(spark, data_dir), _feed(spark, data_dir)
+    run_together(spark, lambda: archive.start_archive_layer(feed, matcher, path, f"{folder}/checkpoint"))
     return archive.read_archive(spark, path).selectExpr(
         "frame_id",
         "entity.begin AS entity_begin",

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+# Outputs here have few folders, so their rows, which in the archive repeat whole documents, need not be sorted first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # Used only where the cluster's configuration says nothing.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Partitioned outputs have few folders, so their rows need not be sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    **UNSORTED_WRITES,
     # Epochs and micro-batches repeat their plans, and should find the compiled code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

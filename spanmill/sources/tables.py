@@ -1,5 +1,6 @@
 """The standard Parquet tables and their declared schemas."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from spanmill.sources.storage import exists, move, stored_bytes
 
+logger = logging.getLogger(__name__)
+
 SCHEMAS = {
     "annotations": (
         "annotation_id bigint, article_id bigint, start_pos int, end_pos int, mention string, type_ids string, "
@@ -100,4 +103,5 @@ def write_output(
         move(spark, f"{folder}/_incoming/{run}", path)
     else:
         writer.save(path)
+    logger.info("wrote %s", path)
     return spark.read.format(file_format).schema(frame.schema).load(path).select(*frame.columns)

@@ -28,9 +28,9 @@ class ReconciledMentions:
 
     A text's winning class only ever rises in precedence, and a span's first annotation only ever gets earlier, so
     a row that those two rules delete never returns and need not be kept. All other rows are stored with their own
-    class, their ``final_class`` and whether they are ``kept`` among overlaps. A batch recomputes only the articles
-    and concepts that it touches, and writes only the rows that change: inserts, and the far fewer updates and
-    deletes that supersede an earlier row.
+    class, their ``final_class`` and whether they are ``kept`` among overlaps. A small batch recomputes only the
+    articles and concepts that it touches. Only the rows that change are written: inserts, and the far fewer updates
+    and deletes that supersede an earlier row.
     """
 
     _SCHEMA = (
@@ -51,7 +51,16 @@ class ReconciledMentions:
             return 0
         if len(manifest.segments) >= MAX_SEGMENTS:
             self.table.replace(_current(self.table.read()).selectExpr("*", "'insert' AS change", "0L AS version"))
-        changes = _revisions(_current(self.table.read()), mentions) if manifest.segments else _first_rows(mentions)
+        if not manifest.segments:
+            changes = _reconciled(_survivors(mentions)).withColumn("change", F.lit("insert"))
+        else:
+            stored = _current(self.table.read())
+            texts = measure(mentions.groupBy("mention").count(), mentions=F.expr("coalesce(sum(count), 0)"))
+            if texts.fits_broadcast and texts.figures["mentions"] < sum(manifest.segments.values()):
+                changes = _local_changes(stored, mentions, texts)
+            else:
+                # A batch this large touches most of the table, and finding out which part would cost more than all.
+                changes = _changes(stored, _reconciled(_survivors(_plus(stored, mentions))))
         return self.table.append(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
 
     def read(self) -> DataFrame:
@@ -66,43 +75,44 @@ def _current(rows: DataFrame) -> DataFrame:
 
 
 def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
-    final_class = F.coalesce("majority_class", "entity_class")
-    return lookup(rows, majorities, "concept_id").withColumn("final_class", final_class).drop("majority_class")
+    joined = lookup(rows, majorities, "concept_id", costly=True)
+    return joined.withColumn("final_class", F.coalesce("majority_class", "entity_class")).drop("majority_class")
 
 
-def _first_rows(batch: DataFrame) -> DataFrame:
-    rows = materialize(drop_repeated_spans(drop_losing_classes(batch, text_winners(batch))))
-    return _with_final_class(flag_overlaps(rows), concept_majorities(rows)).withColumn("change", F.lit("insert"))
+def _plus(stored: DataFrame, mentions: DataFrame) -> DataFrame:
+    return stored.select(*MENTION_COLUMNS).unionByName(mentions)
 
 
-def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows that a batch inserts, updates or deletes. The stored rows are scanned, and few of them shuffled."""
+def _survivors(mentions: DataFrame, winners: Measured | None = None) -> DataFrame:
+    return materialize(drop_repeated_spans(drop_losing_classes(mentions, winners or text_winners(mentions))))
 
-    def plus_batch(rows: DataFrame) -> DataFrame:
-        return rows.select(*MENTION_COLUMNS).union(batch)
 
-    same_text = lookup(stored, batch.select("mention").distinct(), "mention", "left_semi")
-    winners = measure(text_winners(plus_batch(same_text)))
-    outranked = lookup(stored, winners, "mention", "inner").where("winner != entity_class")
-    articles = measure(plus_batch(outranked).select("article_id").distinct())
+def _reconciled(survivors: DataFrame, majorities: Measured | None = None) -> DataFrame:
+    return _with_final_class(flag_overlaps(survivors), majorities or concept_majorities(survivors))
+
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that lead from one state of some rows to another."""
+    old = before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class")
+    change = "CASE WHEN kept IS NULL THEN 'delete' WHEN was_kept IS NULL THEN 'insert' ELSE 'update' END"
+    differing = after.join(old, "annotation_id", "full").where("NOT (kept <=> was_kept AND final_class <=> old_class)")
+    return differing.selectExpr(*before.columns, f"{change} AS change")
+
 
+def _local_changes(stored: DataFrame, batch: DataFrame, batch_texts: Measured) -> DataFrame:
+    """The changes of a small batch. The stored rows are scanned, and only those that it can affect are shuffled."""
+    winners = measure(text_winners(_plus(lookup(stored, batch_texts, "mention", "left_semi"), batch)))
+    outranked = lookup(stored, winners, "mention", "inner").where("winner != entity_class")
+    articles = measure(_plus(outranked, batch).select("article_id").distinct())
     before = lookup(stored, articles, "article_id", "left_semi")
-    after = materialize(drop_repeated_spans(drop_losing_classes(plus_batch(before), winners)))
-    concepts = plus_batch(before).where(is_linked()).select("concept_id").distinct()
-    elsewhere = lookup(lookup(stored, articles, "article_id", "left_anti"), concepts, "concept_id", "left_semi")
-    majorities = measure(concept_majorities(after.union(elsewhere.select(*MENTION_COLUMNS))))
+    survivors = _survivors(_plus(before, batch), winners)
 
+    concepts = _plus(before, batch).where(is_linked()).select("concept_id").distinct()
+    elsewhere = lookup(lookup(stored, articles, "article_id", "left_anti"), concepts, "concept_id", "left_semi")
+    majorities = measure(concept_majorities(_plus(elsewhere, survivors)))
     relabelled = _with_final_class(elsewhere.withColumnRenamed("final_class", "old_class"), majorities)
-    change = "CASE WHEN kept IS NULL THEN 'delete' WHEN was_kept IS NULL THEN 'insert' ELSE 'update' END"
-    return (
-        _with_final_class(flag_overlaps(after), majorities)
-        .join(
-            before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class"), "annotation_id", "full"
-        )
-        .where("NOT (kept <=> was_kept AND final_class <=> old_class)")
-        .selectExpr(*stored.columns, f"{change} AS change")
-        .union(relabelled.where("final_class != old_class").selectExpr(*stored.columns, "'update'"))
-    )
+    updates = relabelled.where("final_class != old_class").selectExpr(*stored.columns, "'update' AS change")
+    return _changes(before, _reconciled(survivors, majorities)).unionByName(updates)
 
 
 class FrequentMentions:

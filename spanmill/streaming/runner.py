@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spanmill.session import session_settings
+from spanmill.session import UNSORTED_WRITES, session_settings
 from spanmill.sources.committed import Step
 from spanmill.sources.storage import is_local, read_json, temporary_scratch
 
@@ -54,15 +54,16 @@ def for_each_step(
     return _start(stream.sparkSession, writer, checkpoint, live)
 
 
-def run_together(*starts: Callable[[], StreamingQuery]) -> None:
+def run_together(spark: SparkSession, *starts: Callable[[], StreamingQuery]) -> None:
     """Run queries side by side until all have ended. The first failure stops the others and is raised."""
     queries: list[StreamingQuery] = []
-    try:
-        for start in starts:
-            queries.append(start())
-        running = queries
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
+    with session_settings(spark, UNSORTED_WRITES):
+        try:
+            for start in starts:
+                queries.append(start())
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in queries:
+                query.stop()

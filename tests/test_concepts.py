@@ -41,8 +41,8 @@ def test_components_follow_chains_that_no_task_sees_whole(spark):
     assert_rows(connected_components(edges, nodes_per_merge=2), expected)
 
 
-@pytest.mark.parametrize("links_per_task", [5, 1_000_000])
-def test_centrality_equals_pagerank_on_the_full_matrix(spark, links_per_task):
+@pytest.mark.parametrize("spokes_per_task", [5, 1_000_000])
+def test_centrality_equals_pagerank_on_the_full_matrix(spark, spokes_per_task):
     generator = random.Random(6)
     articles = [
         range(150),
@@ -61,12 +61,12 @@ def test_centrality_equals_pagerank_on_the_full_matrix(spark, links_per_task):
     weights = incidence @ incidence.T * (1 - np.eye(len(names)))
     passing = np.where(weights.any(axis=1, keepdims=True), weights, 1)
     scores = np.full(len(names), 1 / len(names))
-    for _ in range(6):
+    for _ in range(12):
         scores = 0.15 / len(names) + 0.85 * scores @ (passing / passing.sum(axis=1, keepdims=True))
 
     annotations = table(spark, "article_id bigint, concept_id string", rows)
     expected = zip((f"C{name}" for name in names), np.count_nonzero(weights, axis=1).tolist(), scores.tolist())
-    assert_rows(concept_centrality(annotations, steps=6, links_per_task=links_per_task), expected)
+    assert_rows(concept_centrality(annotations, steps=12, spokes_per_task=spokes_per_task), expected)
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_root):

@@ -349,12 +349,13 @@ def test_compaction_changes_files_and_no_rows(spark, scenario, monkeypatch):
     assert_same_rows(hits.read(), before)
 
 
-def test_reconciled_mentions_equal_one_run_after_every_batch(spark, tmp_path):
+def test_reconciled_mentions_equal_one_run_after_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spanmill.streaming.annotations.MAX_SEGMENTS", 3)
     rows = annotation_rows(seed=12, count=300)
     random.Random(0).shuffle(rows)
     source = CommittedTable(spark, f"{tmp_path}/source", SCHEMAS["annotations"])
     stored = ReconciledMentions(spark, f"{tmp_path}/mentions")
-    for batch in (rows[:200], rows[200:350], rows[350:357], rows[357:]):
+    for batch in (rows[:100], rows[100:330], rows[330:357], rows[357:]):
         source.append(table(spark, "annotations", batch))
         _run_and_replay(
             lambda: stored.start(source.read_stream(), f"{tmp_path}/checkpoint").awaitTermination(), tmp_path
