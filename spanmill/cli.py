@@ -27,9 +27,21 @@ from spanmill.sources.storage import temporary_scratch
 from spanmill.sources.tables import read_parquet
 from spanmill.sources.topics import open_topic
 from spanmill.streaming.archive import compact_archive
+from spanmill.streaming.day_archive import DayArchive
+from spanmill.streaming.documents import CurrentEntities, DistinctDocuments
 from spanmill.streaming.frames import ARTICLES_TOPIC, RAW_TEXT_TOPIC, UPDATES_TOPIC
+from spanmill.streaming.monitoring import HourlyPhraseCounts
+from spanmill.streaming.serving import ServingView
 from spanmill.streaming.tagging import start_model_tagging
 
+FEED_VIEWS = {
+    "distinct-documents": DistinctDocuments,
+    "current-entities": CurrentEntities,
+    "hourly-counts": HourlyPhraseCounts,
+    "day-archive": DayArchive,
+    "serving": ServingView,
+}
+
 
 def clean_corpus(
     spark: SparkSession,
@@ -81,11 +93,35 @@ def process_feed(
     updates_topic: str = UPDATES_TOPIC,
     starting: str = "earliest",
     live: bool = False,
+    bounded: bool = False,
 ) -> None:
     """Match a dictionary against a topic of articles, feeding the update topic and the archive."""
     matcher = PhraseMatcher.from_lines(read_dictionary(spark, dictionary_path, dictionary_format))
     source, updates = open_topic(spark, broker, topic), open_topic(spark, broker, updates_topic)
-    feed.process_feed(source, matcher, updates, archive_path, checkpoint_root, starting, live)
+    feed.process_feed(source, matcher, updates, archive_path, checkpoint_root, starting, live, bounded)
+
+
+def follow_feed(
+    spark: SparkSession,
+    view: str,
+    broker: str,
+    dictionary_path: str,
+    view_path: str,
+    checkpoint: str,
+    dictionary_format: str = "text",
+    live: bool = False,
+) -> DataFrame:
+    """Keep a stored view of the topic of articles current.
+
+    The views are distinct-documents, current-entities, hourly-counts, day-archive and serving.
+    """
+    if view not in FEED_VIEWS:
+        raise ValueError(f"there is no view {view!r}; the views are {', '.join(FEED_VIEWS)}")
+    matcher = PhraseMatcher.from_lines(read_dictionary(spark, dictionary_path, dictionary_format))
+    store = FEED_VIEWS[view](spark, view_path)
+    frames = open_topic(spark, broker, ARTICLES_TOPIC).read_stream(checkpoint)
+    store.start(frames, matcher, checkpoint, live).awaitTermination()
+    return store.read()
 
 
 def tag_feed(
@@ -129,6 +165,7 @@ COMMANDS: tuple[Callable, ...] = (
     publish_articles,
     publish_raw_texts,
     process_feed,
+    follow_feed,
     tag_feed,
     compact_archive,
     query,

@@ -13,7 +13,7 @@ from spanmill.sources.topics import Topic
 from spanmill.streaming.archive import read_archive, start_archive_layer
 from spanmill.streaming.frames import ARTICLES_TOPIC, article_messages, raw_text_messages
 from spanmill.streaming.runner import run_together
-from spanmill.streaming.speed import last_updates, start_speed_layer
+from spanmill.streaming.speed import last_updates, start_bounded_speed_layer, start_speed_layer
 
 logger = logging.getLogger(__name__)
 
@@ -51,16 +51,19 @@ def process_feed(
     checkpoint_root: str,
     starting: str = "earliest",
     live: bool = False,
+    bounded: bool = False,
 ) -> None:
     """Match a topic of articles against a dictionary, feeding both the update topic and the archive.
 
     Each output has its own query and checkpoint, so a slow one does not hold up the other, and a failure of either
     stops both and is raised. ``starting`` is ``earliest``, or ``latest`` to skip what the topic holds at first.
+    With ``bounded`` an update lists only its own frame's entities, and the job holds no state.
     """
+    start_updates = start_bounded_speed_layer if bounded else start_speed_layer
     frames = source.read_stream(checkpoint_root, starting).withColumn("topic", F.lit(ARTICLES_TOPIC))
     run_together(
         frames.sparkSession,
-        lambda: start_speed_layer(frames, matcher, updates, f"{checkpoint_root}/speed", live),
+        lambda: start_updates(frames, matcher, updates, f"{checkpoint_root}/speed", live),
         lambda: start_archive_layer(frames, matcher, archive_path, f"{checkpoint_root}/archive", live),
     )
 
@@ -68,7 +71,7 @@ def process_feed(
 def reconcile_sinks(updates: Topic, archive_path: str, source: Topic | None = None) -> DataFrame:
     """Per pmid what each output of :func:`process_feed` holds and, given the source, how often it was published.
 
-    ``speed_entities`` and ``archive_rows`` are equal once both outputs have caught up.
+    ``speed_entities`` and ``archive_rows`` are equal once both outputs have caught up, unless the job is ``bounded``.
     """
     speed = last_updates(updates).selectExpr("pmid", "1L AS documents", "size(extracted_entities) AS speed_entities")
     archive = read_archive(speed.sparkSession, archive_path).groupBy("pmid", "frame_id").count()

@@ -33,6 +33,7 @@ class EntityDatabase:
         return self._table.upsert(records.where("stored_epoch IS NULL OR epoch > stored_epoch"))
 
     def read(self) -> DataFrame:
+        """The current records."""
         return self._table.read().drop("epoch")
 
 

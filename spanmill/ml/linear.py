@@ -16,6 +16,7 @@ Featurize = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
+    """Each row of scores as probabilities."""
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
 

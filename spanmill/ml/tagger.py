@@ -35,6 +35,7 @@ class TokenTagger:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "TokenTagger":
+        """The saved tagger; raises :class:`~spanmill.ml.training.ModelError` if there is none to read."""
         return cls(load_model(spark, model_dir, _KIND))
 
     def tags(self, tokens: Column | str) -> Column:

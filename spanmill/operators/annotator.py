@@ -1,5 +1,7 @@
 """The dictionary annotator as Spark ML stages: set up once, saved, and applied to tables and streams alike."""
 
+from contextvars import Context
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
@@ -47,7 +49,8 @@ class DictionaryMatcher(_Stage, HasInputCol):
         """The matcher for the current parameters, built on first use."""
         case_sensitive = self.getOrDefault(self.caseSensitive)
         if case_sensitive not in self._matchers:
-            self._matchers[case_sensitive] = PhraseMatcher.from_lines(self.lines, case_sensitive)
+            # Built in an empty context, so that its scratch tables outlive a micro-batch that happens to ask first.
+            self._matchers[case_sensitive] = Context().run(PhraseMatcher.from_lines, self.lines, case_sensitive)
         return self._matchers[case_sensitive]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ def class_balance(documents: DataFrame) -> DataFrame:
         F.count("*").alias("example_count"),
         F.expr("min(doc_no * 4294967296BD + position)").alias("first_seen"),
     )
+    # The windows see one row per type.
     ranked = counts.selectExpr(
         "entity_type",
         "row_number() OVER (ORDER BY example_count DESC, first_seen) AS rank_no",

@@ -31,9 +31,11 @@ class LabelSet:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LabelSet":
+        """Read what :meth:`save` wrote."""
         return cls(read_json(spark, path)["labels"])
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the labels, with their ids in both directions, as one JSON file."""
         write_json(spark, path, {"labels": self.labels, "label2id": self.label_to_id, "id2label": self.id_to_label})
 
     @property

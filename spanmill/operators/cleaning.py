@@ -31,12 +31,15 @@ class Reconciliation:
         self.text_conflicts, self.concept_conflicts = winners.rows, self._majorities.rows
 
     def text_resolved(self) -> DataFrame:
+        """Without losing classes and repeated spans."""
         return self._survivors
 
     def concept_resolved(self) -> DataFrame:
+        """The same rows, with each concept's majority class."""
         return relabel_concepts(self._survivors, self._majorities)
 
     def overlaps_removed(self) -> DataFrame:
+        """Those of them that win their overlaps."""
         # Overlaps do not depend on classes, so only their survivors need the new labels.
         return relabel_concepts(resolve_overlaps(self._survivors), self._majorities, costly=True)
 

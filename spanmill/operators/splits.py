@@ -25,7 +25,7 @@ def label_documents(documents: DataFrame) -> DataFrame:
 
 
 def _apportion(labels: DataFrame, pool: str, part: int, whole: int, name: str) -> DataFrame:
-    """Share out ``part / whole`` of all ``pool`` documents, rounded down, by the largest remainder method."""
+    """Share out ``part / whole`` of all ``pool`` documents, rounded down, by largest remainder; a row per label."""
     total = f"sum({pool}) OVER ()"
     claims = labels.selectExpr("*", f"{total} AS _total", f"{total} * {part} div {max(whole, 1)} AS _places")
     claim = f"cast({pool} AS decimal(18)) * cast(_places AS decimal(18))"

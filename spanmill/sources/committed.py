@@ -41,6 +41,7 @@ class Manifest:
     applied: dict[str, int] = field(default_factory=dict)
 
     def has(self, step: Step | None) -> bool:
+        """Whether a step has been applied."""
         return step is not None and step.writer in self.applied and step.number <= self.applied[step.writer]
 
 
@@ -156,6 +157,7 @@ class KeyedTable(CommittedTable):
         return written
 
     def read(self) -> DataFrame:
+        """The table as of now, with one row per key."""
         segments = self.manifest().segments
         if len(segments) < 2:
             return super().read()

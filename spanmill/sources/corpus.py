@@ -43,6 +43,7 @@ def read_text_blocks(spark: SparkSession, path: str) -> DataFrame:
         lines.withColumn("gap", gaps_so_far).groupBy("file", "split", "gap").agg(_join_lines("line_no").alias("value"))
     )
 
+    # These windows see one row per split.
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     last_opened = F.max(F.expr("if(gap > 0, struct(split, gap), NULL)")).over(earlier)
     splits = fragments.groupBy("file", "split").agg(F.max("gap").alias("gap"))

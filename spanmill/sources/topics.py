@@ -46,6 +46,7 @@ class FolderTopic:
         return self.table.append(frames, step)
 
     def read(self) -> DataFrame:
+        """All frames stored so far."""
         return self.table.read()
 
     def read_stream(self, checkpoint_root: str, starting: str = "earliest") -> DataFrame:
@@ -65,6 +66,7 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def has(self, step: Step) -> bool:
+        """Kafka keeps no record of steps, so a replayed one is sent again."""
         return False
 
     def publish(self, messages: DataFrame, step: Step | None = None) -> int:
@@ -74,9 +76,11 @@ class KafkaTopic:
         return totals.get["sent"]
 
     def read(self) -> DataFrame:
+        """All frames that the broker retains."""
         return kafka_frames(self.spark.read.format("kafka").options(**self.options, subscribe=self.name).load())
 
     def read_stream(self, checkpoint_root: str, starting: str = "earliest") -> DataFrame:
+        """The frames as a stream; ``starting`` counts only the first time under a checkpoint."""
         _check_position(starting)
         reader = self.spark.readStream.format("kafka")
         return kafka_frames(reader.options(**self.options, subscribe=self.name, startingOffsets=starting).load())

@@ -42,6 +42,7 @@ class ReconciledMentions:
         self.table = CommittedTable(spark, path, self._SCHEMA)
 
     def start(self, annotations: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Keep the table current from a stream of annotations."""
         return for_each_step(to_mentions(annotations), self.add, checkpoint, live)
 
     def add(self, mentions: DataFrame, step: Step | None = None) -> int:
@@ -64,6 +65,7 @@ class ReconciledMentions:
         return self.table.append(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
 
     def read(self) -> DataFrame:
+        """The surviving mentions with their final classes."""
         kept = _current(self.table.read()).where("kept")
         return kept.withColumn("entity_class", F.col("final_class")).select(*MENTION_COLUMNS)
 
@@ -127,6 +129,7 @@ class FrequentMentions:
         self.table = CommittedTable(spark, path, "normal_text string, estimated_count bigint, total_rows bigint")
 
     def start(self, annotations: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Sketch a stream of annotations, storing the list anew after every batch."""
         # Spark's frequent-items sketch overestimates by at most 3.5 / tracked of all rows, and never underestimates.
         tracked, listed = math.ceil(16 / self._min_share), math.ceil(2 / self._min_share)
         sketch = annotations.select(normalize_text("mention").alias("text")).selectExpr(
@@ -140,4 +143,5 @@ class FrequentMentions:
         return for_each_step(sketch, store, checkpoint, live, output_mode="complete")
 
     def read(self) -> DataFrame:
+        """The list as of the last batch."""
         return self.table.read()

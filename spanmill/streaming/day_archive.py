@@ -27,6 +27,7 @@ class DayArchive:
         self.table = CommittedTable(spark, path, _SCHEMA, _FOLDER)
 
     def read(self) -> DataFrame:
+        """Every archived hit."""
         return self.table.read()
 
     def add_hits(self, hits: DataFrame, step: Step | None = None) -> int:

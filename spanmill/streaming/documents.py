@@ -39,6 +39,8 @@ class DistinctDocuments:
         self.table = KeyedTable(spark, path, self._SCHEMA, ["digest"], self._MERGE.get)
 
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Count the deliveries in a stream of frames, and match the documents not seen before."""
+
         def add(articles: DataFrame, step: Step) -> None:
             documents = articles.groupBy("digest", "pmid", "raw_text").agg(
                 F.min("frame_id").alias("first_frame_id"),
@@ -61,6 +63,7 @@ class DistinctDocuments:
         )
 
     def read(self) -> DataFrame:
+        """The documents with their deliveries and ``hits``."""
         return self.table.read().drop("digest")
 
 
@@ -79,6 +82,8 @@ class CurrentEntities:
         self.table = KeyedTable(spark, path, self._SCHEMA, ["pmid"], newest("sent_at", "frame_id"))
 
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Upsert from a stream of frames, ignoring malformed and unkeyed ones."""
+
         def upsert(articles: DataFrame, step: Step) -> None:
             latest = articles.groupBy("pmid").agg(F.max("frame").alias("frame")).select("pmid", "frame.*")
             rows = matcher.annotate(latest, "raw_text").selectExpr(
@@ -91,4 +96,5 @@ class CurrentEntities:
         return for_each_step(articles.selectExpr("pmid", frame), upsert, checkpoint, live)
 
     def read(self) -> DataFrame:
+        """The current row of every pmid that has not been withdrawn."""
         return self.table.read().where("NOT withdrawn").drop("withdrawn")

@@ -27,6 +27,7 @@ class HourlyPhraseCounts:
         self.table = KeyedTable(spark, path, self._SCHEMA, ["hour_start", "phrase_key"], "sum({})".format)
 
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Add up the hits in a stream of frames."""
         tallies = """concat(
             transform(hits.phrase_key, key -> struct(key AS key, 1L AS hits, 0L AS frames)),
             transform(array_distinct(hits.phrase_key), key -> struct(key AS key, 0L AS hits, 1L AS frames)))"""
@@ -41,6 +42,7 @@ class HourlyPhraseCounts:
         return for_each_step(parse_articles(frames).selectExpr(hour, "raw_text"), add, checkpoint, live)
 
     def read(self) -> DataFrame:
+        """The counts so far."""
         return self.table.read()
 
 
@@ -68,6 +70,7 @@ class FeedHealth:
         )
 
     def start(self, frames: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Add up the figures of a stream of frames."""
         checked = frames.withColumn("payload", json_object("msg_value", [])).selectExpr(
             *self._PARTITION,
             "frame_id",
@@ -91,6 +94,7 @@ class FeedHealth:
         self.table.upsert(self.table.merged(marked), step)
 
     def read(self) -> DataFrame:
+        """The figures so far."""
         return self.table.read().drop("sent_at")
 
 

@@ -23,6 +23,8 @@ class ServingView:
         self.recent = CommittedTable(spark, f"{folder}/speed", _RECENT_SCHEMA, ["sent_day"])
 
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
+        """Fill the archive and the speed output from a stream of frames."""
+
         def fill_both(articles: DataFrame, step: Step) -> None:
             matched = matcher.annotate(articles, "raw_text").drop("raw_text")
             matched = materialize(matched.withColumn("sent_day", utc_date("sent_at")))

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanmill.cli import main
+from spanmill.sources.topics import open_topic
+from spanmill.streaming.speed import read_updates
 
 
 @pytest.fixture
@@ -47,6 +49,15 @@ def test_from_articles_to_the_archive(spark, run, data_root, tmp_path):
     expected = spark.read.parquet(str(tmp_path / "hits")).join(published, "article_id").count()
     assert spark.read.parquet(str(tmp_path / "archive")).count() == expected > 0
 
+    view, options = tmp_path / "hourly", ("--dictionary-format", "parquet")
+    assert "hour_start" in run("follow-feed", "hourly-counts", broker, dictionary, view, tmp_path / "hours", *options)
+    assert spark.read.parquet(str(view)).selectExpr("sum(hit_count)").first()[0] == expected
+    outputs = (tmp_path / "second", tmp_path / "stateless")
+    run("process-feed", broker, dictionary, *outputs, "--bounded", "--updates-topic", "frames", *options)
+    updates = read_updates(open_topic(spark, str(broker), "frames"))
+    assert updates.selectExpr("sum(size(extracted_entities))").first()[0] == expected
+    assert not list(outputs[1].rglob("state"))
+
 
 def test_an_unknown_query_lists_the_known_ones(run):
     with pytest.raises(ValueError, match="match_dictionary"):

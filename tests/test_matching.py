@@ -7,6 +7,7 @@ from spanmill.operators import lexicons, matching
 from spanmill.operators.annotator import build_annotator
 from spanmill.operators.matching import PhraseMatcher, dictionary_phrases
 from spanmill.sources.dictionary import read_dictionary
+from spanmill.sources.storage import temporary_scratch
 from spanmill.streaming.runner import append_to_files
 from tests import brute_force
 from tests.helpers import assert_rows, assert_same_rows, table, tuples
@@ -75,3 +76,12 @@ def test_a_saved_annotator_keeps_its_parameters_and_runs_on_a_stream(spark, tmp_
     stream = annotator.transform(spark.readStream.schema(notes.schema).parquet(f"{tmp_path}/in"))
     append_to_files(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), annotated)
+
+
+def test_a_huge_annotator_serves_one_micro_batch_after_another(spark, texts, lines, no_broadcast):
+    annotator = build_annotator(lines, ("text",))
+    for _ in range(2):
+        with temporary_scratch(spark):
+            assert annotator.transform(texts).selectExpr(
+                "sum(size(dictionary_entities))"
+            ).first()[0] == len(_expected())

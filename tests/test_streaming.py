@@ -351,8 +351,10 @@ def test_compaction_changes_files_and_no_rows(spark, scenario, monkeypatch):
 
 def test_reconciled_mentions_equal_one_run_after_every_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("spanmill.streaming.annotations.MAX_SEGMENTS", 3)
+    generator = random.Random(0)
     rows = annotation_rows(seed=12, count=300)
-    random.Random(0).shuffle(rows)
+    rows = [(row[0], generator.choice([row[1], generator.randrange(10, 90)]), *row[2:]) for row in rows]
+    generator.shuffle(rows)
     source = CommittedTable(spark, f"{tmp_path}/source", SCHEMAS["annotations"])
     stored = ReconciledMentions(spark, f"{tmp_path}/mentions")
     for batch in (rows[:100], rows[100:330], rows[330:357], rows[357:]):
