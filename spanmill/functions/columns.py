@@ -1,6 +1,7 @@
 """General column expressions: constants, ratios, rounding, votes and UTC dates."""
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,24 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, where a lambda would compute it again for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array's running totals under an associative function. Strides double, so long arrays cost n log n."""
+
+    def widen(totals: Column, level: Column) -> Column:
+        stride = F.pow(2, level).cast("int")
+        return F.transform(totals, lambda own, i: F.when(i < stride, own).otherwise(combine(totals[i - stride], own)))
+
+    def scan(known: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(known) + 1).cast("int")), known, widen)
+
+    return let(values, scan)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -29,6 +29,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and folder that Spark would assume for it, for use by other libraries."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
@@ -45,9 +51,14 @@ def read_head(spark: SparkSession, path: str, length: int) -> bytes:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    return read_head(spark, path, stored_bytes(spark, path))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    return json.loads(read_head(spark, path, stored_bytes(spark, path)))
+    return json.loads(read_bytes(spark, path))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from spanmill.operators.centrality import concept_centrality
-from spanmill.operators.synonyms import connected_components
+from spanmill.operators.components import connected_components
 from spanmill.plans import cleaning, cleaning_sql, concepts, concepts_sql
 from spanmill.plans.common_sql import MENTIONS
 from spanmill.sources.tables import table_path
