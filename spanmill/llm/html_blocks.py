@@ -89,7 +89,7 @@ class _BlockParser(HTMLParser):
         self._parts, self._linked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCK_TAGS and self._open[-1].is_shown:
+        if tag in _BLOCK_TAGS and (self._open[-1].is_shown or not any(map(self._open_tags.get, _UNSHOWN))):
             self.end_block()
             while (inner := self._open[-1].block_tag) == "p" or inner in _ENDS.get(tag, ()):
                 self.handle_endtag(inner)
