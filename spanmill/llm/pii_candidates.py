@@ -92,7 +92,7 @@ GENERATORS = (
     ),
     Generator(
         "email",
-        r"[\[( ](?:at[\])]|dot[\]) ])",
+        r"[\[( ](?:at[\])]|at [\w-]{1,63}+\.[A-Za-z]|dot[\]) ])",
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_AT})[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[A-Za-z][\w-]{{0,62}}+){{1,5}}",
     ),
     Generator("ip", "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", check=_has_octets, certain=_has_octets),
