@@ -42,13 +42,16 @@ class ToxicityModel:
 class ToxicityTraining:
     """The weights of at most ``max_entries`` new entries are fitted on at most ``max_documents`` documents.
 
-    To be considered, an entry must be ``min_lift`` times as frequent in toxic documents as in the others.
+    To be considered, an entry must be ``min_lift`` times as frequent in toxic documents as in the others. A share of
+    ``label_noise`` of all documents may be labelled toxic for no visible reason, without their words being blamed.
     """
 
     max_documents: int = 30_000
     max_entries: int = 5_000
     min_lift: float = 8.0
-    sparsity: float = 0.3
+    label_noise: float = 0.02
+    lasso: float = 0.03
+    ridge: float = 0.03
     steps: int = 400
 
 
@@ -101,7 +104,7 @@ def _entry_counts(sample: DataFrame, entries: list[str]) -> pa.Table:
 
 
 def _fit(found: pa.Table, entries: list[str], prior: ToxicityModel, settings: ToxicityTraining) -> ToxicityModel:
-    """Logistic regression with weights of at least 0 and an elastic-net pull to the prior, by proximal AdaGrad."""
+    """Logistic regression with weights of at least 0 and an elastic-net pull to the prior, by proximal RMSProp."""
     found = found.sort_by("doc_id")
     lists = found["entries"].combine_chunks()
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
@@ -112,13 +115,15 @@ def _fit(found: pa.Table, entries: list[str], prior: ToxicityModel, settings: To
     values, energy = centre.copy(), np.ones(len(centre))
     for step in range(settings.steps):
         evidence = np.bincount(rows, counts * values[2:][columns], len(found))
-        errors = _probability(values[0] - values[1] * lengths + evidence) - labels
+        chances = _probability(values[0] - values[1] * lengths + evidence)
+        # How likely each document is toxic for a reason that the grammar can see, given its label.
+        errors = chances - labels * chances / (chances + settings.label_noise * (1 - chances))
         by_entry = np.bincount(columns, counts * errors[rows], len(entries))
-        slopes = np.concatenate([[errors.sum(), -errors @ lengths], by_entry]) + settings.sparsity * (values - centre) / 4
+        slopes = np.concatenate([[errors.sum(), -errors @ lengths], by_entry]) + settings.ridge * (values - centre)
         energy = 0.95 * energy + slopes**2
         rates = (1 - step / settings.steps) / np.sqrt(energy + 1)
         moved = values - centre - rates * slopes
-        values = centre + np.sign(moved) * np.maximum(np.abs(moved) - rates * settings.sparsity, 0)
+        values = centre + np.sign(moved) * np.maximum(np.abs(moved) - rates * settings.lasso, 0)
         values[1:] = np.maximum(values[1:], 0)
     bias, allowance, *weights = values.tolist()
     return ToxicityModel({entry: weight for entry, weight in zip(entries, weights) if weight}, bias, allowance)

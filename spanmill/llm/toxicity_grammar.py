@@ -16,7 +16,7 @@ _MATCHES, _CLAUSE_ENDS = (ABUSE, THREAT), (PAUSE, STOP, LINE_END)
 
 # The closed word classes in English, German, French and Spanish, and the punctuation.
 _CLOSED_CLASSES = {
-    HARM: "kill murder stab shoot strangle hurt punch beat destroy die töten umbringen tuer frapper matar matarte",
+    HARM: "kill murder stab shoot strangle hurt punch beat destroy töten umbringen tuer frapper matar matarte",
     INTENT: "will shall gonna going should i'll we'll hope werde werden vais allons voy vamos",
     TARGET: "you you're your yourself yourselves dich dir euch bist tu toi vous t'es tú usted eres",
     NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't "
