@@ -36,7 +36,8 @@ def _chunks(texts: DataFrame, size: int) -> DataFrame:
         starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(size))
         return F.transform(starts, lambda start: F.substring(content, start, size))
 
-    return texts.select("*", F.posexplode(let(F.col("text").cast("binary"), cut)).alias("chunk_no", "chunk")).drop("text")
+    chunks = let(F.col("text").cast("binary"), cut)
+    return texts.select("*", F.posexplode(chunks).alias("chunk_no", "chunk")).drop("text")
 
 
 def _shifted_hashes(size: int, primes: tuple[int, int]) -> Column:
@@ -75,10 +76,14 @@ def fingerprints(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, primes: tuple[
 
 
 def _differing(docs: DataFrame, claims: Measured, chunk_bytes: int) -> DataFrame:
-    """Each ``doc`` of the claims in which some chunk is not that of its ``keeper``."""
-    claimed = lookup(_keyed(docs), claims, "doc", "inner").select("doc", "keeper", "text")
-    originals = _chunks(claimed.where("doc = keeper"), chunk_bytes).selectExpr("keeper", "chunk_no", "chunk AS original")
-    compared = lookup(_chunks(claimed.where("doc != keeper"), chunk_bytes), originals, ["keeper", "chunk_no"], "inner")
+    """Each ``doc`` of the claims in which some chunk is not that of its ``keeper``.
+
+    Adaptive execution splits the join where one keeper has very many copies.
+    """
+    claimed = _keyed(docs).join(claims.for_join(), "doc").select("doc", "keeper", "text")
+    chunks = materialize(_chunks(claimed, chunk_bytes))
+    originals = chunks.where("doc = keeper").selectExpr("keeper", "chunk_no", "chunk AS original")
+    compared = chunks.where("doc != keeper").join(originals, ["keeper", "chunk_no"])
     return compared.where("chunk != original").select("doc").distinct()
 
 
