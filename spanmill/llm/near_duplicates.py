@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spanmill.llm.corpus import attach
 from spanmill.llm.minhash import PARITY_WORDS, MinHash
 from spanmill.operators.components import connected_components
-from spanmill.operators.joins import Measured, lookup, measure, tiled_join
+from spanmill.operators.joins import lookup, measure, tiled_join
 from spanmill.sources.storage import materialize
 
 
@@ -26,6 +26,10 @@ def _reaches(similarity: Fraction, overlap: str, both_sizes: str) -> Column:
     return F.expr(f"{top + bottom}L * ({overlap}) >= {top}L * ({both_sizes})")
 
 
+def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return rows.join(measure(nodes.distinct()).for_join(), "node", "left_semi")
+
+
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """``bucket, node, size, rank`` for buckets of several nodes. The more company a node has, the higher its rank."""
     banded = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
@@ -41,10 +45,12 @@ def _star_edges(members: DataFrame, similarity: Fraction) -> DataFrame:
     return edges.selectExpr("node AS member", "centre.node AS node", "centre AS rank").distinct()
 
 
-def _confirm(edges: DataFrame, sets: Measured, similarity: Fraction) -> DataFrame:
-    """The edges between a centre (``node``) and a ``member`` whose full sets are similar enough."""
-    member_sets = sets.for_join().selectExpr("node AS member", "shingles AS others")
-    compared = lookup(edges, sets, "node", "inner", costly=True).join(member_sets, "member")
+def _confirm(edges: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The edges between a centre (``node``) and a ``member`` whose full sets are similar enough.
+
+    The members' sets are joined first, so that adaptive execution sees the weight of a hot centre and splits it.
+    """
+    compared = edges.join(sets.selectExpr("node AS member", "shingles AS others"), "member").join(sets, "node")
     similar = _reaches(similarity, "size(array_intersect(shingles, others))", "size(shingles) + size(others)")
     return compared.where(similar).select(*edges.columns)
 
@@ -53,7 +59,9 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of buckets that hold several stars, each with its ``star`` and whether that ``is_main`` there."""
     stars = links.groupBy(F.col("member").alias("node")).agg(F.max("rank").node.alias("star"))
     members = members.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
-    buckets = members.groupBy("bucket").agg(F.expr("max_by(star, rank) AS main"), F.expr("min(star) < max(star) AS mixed"))
+    buckets = members.groupBy("bucket").agg(
+        F.expr("max_by(star, rank) AS main"), F.expr("min(star) < max(star) AS mixed")
+    )
     mixed = lookup(members, buckets.where("mixed").drop("mixed"), "bucket", "inner")
     return mixed.selectExpr("bucket", "node", "size", "star", "star = main AS is_main")
 
@@ -64,7 +72,7 @@ def _further_edges(unsettled: DataFrame, sets: DataFrame, similarity: Fraction)
     Shingles that no other node has cannot be part of an overlap. That alone removes documents that merely share a
     passage or a template, before anything is paired; the parity bitmaps then bound each remaining pair.
     """
-    sets = sets.join(unsettled.select("node").distinct(), "node", "left_semi")
+    sets = _among(sets, unsettled.select("node"))
     owners = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = owners.agg(F.min("node").alias("node"), F.count("*").alias("owners")).where("owners = 1")
     bounds = sets.select("node", "parity").join(private.groupBy("node").count(), "node", "left")
@@ -85,11 +93,12 @@ def _further_edges(unsettled: DataFrame, sets: DataFrame, similarity: Fraction)
 def _links(docs: DataFrame, nodes: DataFrame, similarity: Fraction, minhash: MinHash) -> DataFrame:
     members = materialize(_bucket_members(nodes))
     # Full sets are larger than the texts, so they are made only for the nodes that share a bucket.
-    texts = lookup(docs.selectExpr("doc_id AS node", "text"), members.select("node").distinct(), "node", "left_semi")
-    sets = measure(texts.select("node", minhash.full_set("text").alias("set")).select("node", "set.*"))
+    texts = _among(docs.selectExpr("doc_id AS node", "text"), members.select("node"))
+    sets = materialize(texts.select("node", minhash.full_set("text").alias("set")).select("node", "set.*"))
     star_links = materialize(_confirm(_star_edges(members, similarity), sets, similarity))
-    further = _further_edges(materialize(_unsettled(members, star_links)), sets.frame, similarity)
-    links = star_links.drop("rank").unionByName(_confirm(further, sets, similarity))
+    further = materialize(_further_edges(materialize(_unsettled(members, star_links)), sets, similarity))
+    their_sets = _among(sets, further.selectExpr("explode(array(member, node)) AS node"))
+    links = star_links.drop("rank").unionByName(_confirm(further, their_sets, similarity))
     return links.selectExpr("greatest(member, node) AS high", "least(member, node) AS low")
 
 
