@@ -1,29 +1,44 @@
 """Strict decoding of JSON message values."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spanmill.functions.columns import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+# All up to the next number that stands outside strings, and that number if it is a well-formed value.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n]*+[,\]}])"
+)
+_NUMBER_MARK = uuid.uuid4().hex
+_MARKED_NUMBER = f'"?{_NUMBER_MARK}<(.*?)>"?'
 
 
 def json_object(value: str, members: Sequence[str]) -> Column:
     """A struct of top-level members as text, or null unless the bytes are one complete JSON object in UTF-8.
 
     By itself ``from_json`` ignores whatever follows the first value and salvages what it can from a faulty one. So
-    the value is parsed as the only element between two copies of its checksum, and any fault rejects it.
+    the value is parsed as the only element between two copies of its checksum, and any fault rejects it. It would also
+    round numbers to doubles, so they pass through it as marked strings and come out as written. Nothing limits
+    length or depth, except that Spark cannot write out a requested member that is nested over 1,000 levels deep.
     """
     fields = ", ".join(f"`{name}` string" for name in [*members, "_crc"])
-    guard = f"""'{{"_crc":', crc32({value}), '}}'"""
-    text = f"try_validate_utf8(string({value}))"
-    wrapped = F.expr(f"""concat('{{"items":[', {guard}, ',', {text}, ',', {guard}, ']}}')""")
-    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STRICT)
+    checksum = F.crc32(value).cast("string")
+    text = F.try_validate_utf8(F.col(value).cast("string"))
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}<$2>"')
+    guard = F.format_string('{"_crc":%s}', checksum)
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), marked, F.lit(","), guard, F.lit("]}"))
 
     def middle_if_sound(document: Column) -> Column:
-        items, checksum = document["items"], F.expr(f"string(crc32({value}))")
+        items = document["items"]
         guarded = (F.size(items) == 3) & (F.get(items, 0)["_crc"] == checksum) & (F.get(items, 2)["_crc"] == checksum)
-        return F.when(document["fault"].isNull() & guarded, F.get(items, 1))
+        restored = (F.regexp_replace(items[1][name], _MARKED_NUMBER, "$1").alias(name) for name in members)
+        return F.when(document["fault"].isNull() & guarded & F.get(items, 1).isNotNull(), F.struct(*restored))
 
-    # The one-element transform binds the parsed value to a name, so that it is parsed only once.
-    return F.get(F.transform(F.array(parsed), middle_if_sound), 0)
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, fault string", _STRICT | _UNLIMITED)
+    return let(parsed, middle_if_sound)
