@@ -1,10 +1,14 @@
-"""A bit table of hashed phrase prefixes, which picks out the token runs that may be phrases.
+"""Bloom filters of hashed phrase prefixes, which pick out the token runs that may be phrases.
 
-Each prefix hashes to two bits: "a phrase ends here" and "a longer phrase starts like this". The sieve never
-loses a phrase but may let other runs through, so its candidates are always checked against the phrases
-themselves. Its size is capped, which makes it safe to broadcast for a lexicon of any size.
+Each prefix sets a few bits of one word, for "a phrase ends here" or for "a longer phrase starts like this". A sieve
+never loses a phrase but may let other runs through, so its candidates are always checked against the phrases
+themselves. Its size is capped, which makes it safe to broadcast. A lexicon that would overload it is divided among
+several *shards* by the first two tokens. A run is tried in its own shard alone, so false candidates stay equally rare
+however large the lexicon is.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -13,13 +17,20 @@ import pyarrow.compute as pc
 from spanmill.functions.tokens import TokenBatch, expand_runs, nest, unnest
 
 MAX_SIEVE_WORDS = 1 << 23
-_ENDS, _GOES_ON = np.uint64(1), np.uint64(2)
+# At this load, about one run in 200 passes by chance.
+_MAX_PREFIXES_PER_WORD = 4
+_ENDS, _GOES_ON, _SHARD = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0xD6E8FEB86659FD93)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sieve_words(phrase_count: int) -> int:
-    """How many 64-bit words the sieve for this many phrases has; never more than 64 MiB in all."""
-    return min(4 * phrase_count + 1, MAX_SIEVE_WORDS)
+def sieve_words(prefixes: int) -> int:
+    """How many 64-bit words each sieve for this many prefixes has; never more than 64 MiB in all."""
+    return min(prefixes + 1, MAX_SIEVE_WORDS)
+
+
+def sieve_shards(prefixes: int) -> int:
+    """How many sieves this many prefixes need."""
+    return prefixes // (_MAX_PREFIXES_PER_WORD * MAX_SIEVE_WORDS) + 1
 
 
 def _hash_tokens(tokens: pa.DictionaryArray) -> np.ndarray:
@@ -27,59 +38,76 @@ def _hash_tokens(tokens: pa.DictionaryArray) -> np.ndarray:
     return pd.util.hash_array(words, categorize=False)[tokens.indices.to_numpy()]
 
 
-def _locate(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    return (hashes % np.uint64(words)).astype(np.int64), (hashes >> np.uint64(59)) * np.uint64(2)
+def _masks(hashes: np.ndarray, meaning: np.ndarray) -> np.ndarray:
+    drawn, one = hashes * meaning, np.uint64(1)
+    return one << (drawn >> 58) | one << (drawn >> 52 & 63) | one << (drawn >> 46 & 63) | one << (drawn >> 40 & 63)
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes * _SHARD >> 32) * np.uint64(shards) >> 32
 
 
-def sieve_marks(phrase_keys: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bits that these phrases set, as word numbers and masks."""
+def sieve_marks(phrase_keys: pa.Array, words: int, shards: int = 1) -> pa.RecordBatch:
+    """The bits that these phrases set, as ``shard, word, mask``."""
     tokens, rows = unnest(pc.split_pattern(phrase_keys, " "))
     hashes = _hash_tokens(tokens.dictionary_encode())
     is_last = np.diff(rows, append=-1) != 0
-    at = np.flatnonzero(np.diff(rows, prepend=-1))
+    at = firsts = np.flatnonzero(np.diff(rows, prepend=-1))
     while len(at):
         at = at[~is_last[at]] + 1
         hashes[at] += hashes[at - 1] * _MULTIPLIER
-    word, shift = _locate(hashes, words)
-    return word, (np.where(is_last, _ENDS, _GOES_ON) << shift).view(np.int64)
-
-
-def fill_sieve(word: np.ndarray, mask: np.ndarray, words: int) -> np.ndarray:
-    """The sieve with these marks set."""
-    sieve = np.zeros(words, np.int64)
-    np.bitwise_or.at(sieve, word, mask)
-    return sieve.view(np.uint64)
-
-
-def _passing_runs(hashes: np.ndarray, rows: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a run from every token at once, for as long as the sieve says that some phrase starts like it."""
-    has_next = np.diff(rows, append=-1) == 0
-    first = last = np.arange(len(hashes))
-    prefix, found = hashes, [np.empty((2, 0), np.int64)]
-    while len(first):
-        word, shift = _locate(prefix, len(sieve))
-        bits = sieve[word] >> shift
-        ends, goes_on = bits & _ENDS != 0, (bits & _GOES_ON != 0) & has_next[last]
-        found.append(np.stack([first[ends], last[ends]]))
-        first, last = first[goes_on], last[goes_on] + 1
-        prefix = prefix[goes_on] * _MULTIPLIER + hashes[last]
-    runs = np.hstack(found)
-    return tuple(runs[:, np.argsort(runs[0], kind="stable")])
-
-
-def sift(texts: pa.Array, sieve: np.ndarray, phrase_keys: pa.Array | None, case_sensitive: bool) -> pa.ListArray:
-    """Per text, the runs that pass the sieve and, if given, are among ``phrase_keys``; by start, then end."""
-    batch = TokenBatch(texts)
-    tokens = batch.tokens().dictionary_encode()
-    if not case_sensitive:
-        lowered = [word.lower() for word in tokens.dictionary.to_numpy(zero_copy_only=False)]
-        tokens = pa.DictionaryArray.from_arrays(tokens.indices, pa.array(lowered, pa.string()))
-
-    first, last = _passing_runs(_hash_tokens(tokens), batch.rows, sieve)
-    members, runs = expand_runs(first, last)
-    keys = pc.binary_join(nest(tokens.take(members).dictionary_decode(), runs, len(first)), " ")
-    if phrase_keys is not None:
-        known = pc.is_in(keys, phrase_keys).to_numpy(zero_copy_only=False)
-        first, last, keys = first[known], last[known], keys.filter(known)
-    fields = {**batch.offsets(first, last), "entity_text": batch.stretches(first, last), "phrase_key": keys}
-    return nest(fields, batch.rows[first], batch.size)
+    shard = _shard_of(hashes[firsts + ~is_last[firsts]], shards)[rows]
+    marks = {"shard": shard, "word": hashes % words, "mask": _masks(hashes, np.where(is_last, _ENDS, _GOES_ON))}
+    return pa.record_batch({name: values.view(np.int64) for name, values in marks.items()})
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """The bits of one of ``shards`` shards, for phrases of at most ``longest`` tokens."""
+
+    bits: np.ndarray
+    longest: int
+    shard: int = 0
+    shards: int = 1
+
+    @staticmethod
+    def filled(marks: pa.RecordBatch | pa.Table, words: int) -> np.ndarray:
+        """The bits with these marks set."""
+        bits = np.zeros(words, np.int64)
+        np.bitwise_or.at(bits, marks["word"].to_numpy(), marks["mask"].to_numpy())
+        return bits.view(np.uint64)
+
+    def _has(self, prefixes: np.ndarray, meaning: np.uint64) -> np.ndarray:
+        return _masks(prefixes, meaning) & ~self.bits[(prefixes % len(self.bits)).view(np.int64)] == 0
+
+    def _passing_runs(self, hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Grow a run from every token at once, for as long as some phrase may start like it."""
+        has_next = np.diff(rows, append=-1) == 0
+        first, prefix, found = np.arange(len(hashes)), hashes, [np.empty((2, 0), np.int64)]
+        while len(first) and (length := len(found)) <= self.longest:
+            is_own = length > 2 or _shard_of(prefix, self.shards) == self.shard
+            ending = first[is_own & self._has(prefix, _ENDS)]
+            found.append(np.stack([ending, ending + length - 1]))
+            # One token does not tell a longer run's shard, so every run goes on to its second.
+            goes_on = has_next[first + length - 1] & (length == 1 or is_own & self._has(prefix, _GOES_ON))
+            first = first[goes_on]
+            prefix = prefix[goes_on] * _MULTIPLIER + hashes[first + length]
+        runs = np.hstack(found)
+        return tuple(runs[:, np.argsort(runs[0], kind="stable")])
+
+    def sift(self, texts: pa.Array, phrase_keys: pa.Array | None, case_sensitive: bool) -> pa.ListArray:
+        """Per text, the runs that pass and, if given, are among ``phrase_keys``; by start, then end."""
+        batch = TokenBatch(texts)
+        tokens = batch.tokens().dictionary_encode()
+        if not case_sensitive:
+            lowered = [word.lower() for word in tokens.dictionary.to_numpy(zero_copy_only=False)]
+            tokens = pa.DictionaryArray.from_arrays(tokens.indices, pa.array(lowered, pa.string()))
+
+        first, last = self._passing_runs(_hash_tokens(tokens), batch.rows)
+        members, runs = expand_runs(first, last)
+        keys = pc.binary_join(nest(tokens.take(members).dictionary_decode(), runs, len(first)), " ")
+        if phrase_keys is not None:
+            known = pc.is_in(keys, phrase_keys).to_numpy(zero_copy_only=False)
+            first, last, keys = first[known], last[known], keys.filter(known)
+        fields = {**batch.offsets(first, last), "entity_text": batch.stretches(first, last), "phrase_key": keys}
+        return nest(fields, batch.rows[first], batch.size)

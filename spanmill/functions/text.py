@@ -1,5 +1,8 @@
 """Text expressions. Lengths and offsets count Unicode code points throughout."""
 
+import re
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +12,11 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 )
 _SPACES = r"\t-\r\x85\p{Z}"
 SPACE_PATTERN = f"[{_SPACES}]"
-WORD_CHARACTER_PATTERN = r"[\p{L}\p{N}]"
+# The JVM's Unicode tables are older than Python's. So that both cut the same tokens, Python's letters and numbers,
+# which all lie in the first four planes, decide for the characters that the JVM does not know.
+_WORD_RUNS = re.findall(r"[^\W_]+", np.arange(0x40000, dtype="<u4").tobytes().decode("utf-32-le", "replace"))
+_WORD_RANGES = "".join(f"{run[0]}-{run[-1]}" for run in _WORD_RUNS)
+WORD_CHARACTER_PATTERN = rf"[\p{{L}}\p{{N}}[\p{{Cn}}&&[{_WORD_RANGES}]]]"
 # A token is a run of letters and numbers, or any single other character that is not white space.
 TOKEN_PATTERN = f"{WORD_CHARACTER_PATTERN}+|[^{_SPACES}]"
 

@@ -4,21 +4,30 @@ A hit is a run of tokens that equals a phrase's tokens, by default ignoring case
 hits all count. Its fields are ``start_pos, end_pos`` (end exclusive), ``entity_text`` as written and ``phrase_key``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
-from spanmill.functions.sieve import fill_sieve, sieve_marks, sieve_words, sift
+from spanmill.functions.sieve import Sieve, sieve_marks, sieve_shards, sieve_words
 from spanmill.functions.text import phrase_key, token_count
-from spanmill.operators.joins import Measured, lookup, measure
+from spanmill.functions.tokens import nest
+from spanmill.operators.joins import Measured, lookup, measure, replicate, scatter, shuffle_partitions
 from spanmill.sources.storage import materialize
 
 # The type that every hit of an untyped dictionary gets.
 ENTITY_TYPE = "ENTITY"
 HITS_TYPE = "array<struct<start_pos:int,end_pos:int,entity_text:string,phrase_key:string>>"
+_HIT_FIELDS = ["start_pos", "end_pos", "entity_text", "phrase_key"]
+# A stream's hot keys cannot be counted ahead. Frequent phrases are short and short ones few, so those are split most.
+_STREAM_PARTS = "if(length(phrase_key) <= 8, 32, 2)"
+# Rows meet their hits in this many groups, so that a group is a small part of one task's share.
+_GATHERING_GROUPS_PER_PARTITION = 64
 
 
 def keyed_lines(lines: DataFrame, case_sensitive: bool = False) -> DataFrame:
@@ -39,41 +48,64 @@ def dictionary_phrases(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sieve_by_spark(keys: DataFrame, words: int) -> np.ndarray:
-    """Build the sieve across the cluster; what comes back is one row per word of the sieve at most."""
+def _sieves_by_spark(keys: Measured) -> Iterator[Sieve]:
+    """Build the sieves across the cluster, and fetch them one at a time, each as one row per word at most."""
+    words, shards = sieve_words(keys.figures["prefixes"]), sieve_shards(keys.figures["prefixes"])
 
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(sieve_marks(batch["phrase_key"], words)), ["word", "mask"])
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (sieve_marks(batch["phrase_key"], words, shards) for batch in batches)
 
-    merged = keys.mapInArrow(marks, "word bigint, mask bigint").groupBy("word").agg(F.bit_or("mask")).toArrow()
-    return fill_sieve(*(column.to_numpy() for column in merged.columns), words)
+    marks = keys.frame.mapInArrow(mark, "shard bigint, word bigint, mask bigint").groupBy("shard", "word")
+    merged = materialize(marks.agg(F.bit_or("mask").alias("mask")).sortWithinPartitions("shard"))
+    for shard in range(shards):
+        own = merged.where(f"shard = {shard}").drop("shard").toArrow()
+        yield Sieve(Sieve.filled(own, words), keys.figures["longest"], shard, shards)
+
+
+def _scanner(spark: SparkSession, sieve: Sieve, known: pa.Array | None, case_sensitive: bool) -> Callable[..., Column]:
+    shared = spark.sparkContext.broadcast((vars(sieve), known))
+
+    @F.arrow_udf(HITS_TYPE)
+    def find_phrases(texts: pa.Array) -> pa.Array:
+        fields, phrase_keys = shared.value
+        return Sieve(**fields).sift(texts, phrase_keys, case_sensitive)
+
+    return find_phrases
+
+
+def _gather(group: pa.Table) -> pa.Table:
+    """Give each ``row`` of a group the hits that stand in the group's other records under the same ``digest``."""
+    is_row = group["row"].is_valid()
+    rows, keys = group.filter(is_row), ["digest", *_HIT_FIELDS]
+    hits = group.filter(pc.invert(is_row)).group_by(keys).aggregate([]).sort_by([(key, "ascending") for key in keys])
+    digests = rows["digest"].unique().sort()
+    fields = {name: hits[name].combine_chunks() for name in _HIT_FIELDS}
+    lists = nest(fields, pc.index_in(hits["digest"], digests).to_numpy(), len(digests))
+    return pa.table({"row": rows["row"], "hits": lists.take(pc.index_in(rows["digest"], digests))})
 
 
 class PhraseMatcher:
-    """Matches a set of phrases of any size without shuffling the texts.
+    """Matches a set of phrases of any size, on tables and on streams alike, and holds no state.
 
     Every task scans its texts with a broadcast :mod:`~spanmill.functions.sieve`. Phrases that fit a broadcast go
-    with it and confirm the candidates on the spot. Beyond that size the sieve is built by a Spark job, and its
-    candidates are confirmed by a join.
+    with it and confirm the candidates on the spot, so nothing is shuffled. Beyond that size the sieves are built by a
+    Spark job, the texts are scanned once per sieve, and the candidates are confirmed by a join.
     """
 
     def __init__(self, phrases: Measured, case_sensitive: bool = False):
         """``phrases`` has a ``phrase_key`` column without empty keys."""
-        keys, words = phrases.frame.select("phrase_key"), sieve_words(phrases.rows)
+        keys = phrases.frame.select("phrase_key")
         if phrases.fits_broadcast:
             self._join_table, known = None, keys.toArrow()["phrase_key"].unique()
-            sieve = fill_sieve(*sieve_marks(known, words), words)
+            lengths = pc.count_substring(known, " ").to_numpy() + 1
+            words = sieve_words(int(lengths.sum()))
+            sieves = [Sieve(Sieve.filled(sieve_marks(known, words), words), np.max(lengths, initial=0))]
         else:
-            self._join_table, known = measure(keys.distinct()), None
-            sieve = _sieve_by_spark(self._join_table.frame, words)
-        shared = keys.sparkSession.sparkContext.broadcast((sieve, known))
-
-        @F.arrow_udf(HITS_TYPE)
-        def find_phrases(texts: pa.Array) -> pa.Array:
-            return sift(texts, *shared.value, case_sensitive)
-
-        self._scan = find_phrases
+            length = F.size(F.split("phrase_key", " "))
+            figures = {"prefixes": F.zeroifnull(F.sum(length)), "longest": F.zeroifnull(F.max(length))}
+            self._join_table, known = measure(keys.distinct(), **figures), None
+            sieves = _sieves_by_spark(self._join_table)
+        self._scans = [_scanner(keys.sparkSession, sieve, known, case_sensitive) for sieve in sieves]
 
     @classmethod
     def from_lines(cls, lines: DataFrame, case_sensitive: bool = False) -> "PhraseMatcher":
@@ -81,33 +113,32 @@ class PhraseMatcher:
         keys = keyed_lines(lines, case_sensitive).select("phrase_key")
         return cls(measure(keys, store=False), case_sensitive)
 
-    @property
-    def is_self_contained(self) -> bool:
-        """Whether a row's hits follow from the broadcast alone, so that :meth:`annotate` also works on streams."""
-        return self._join_table is None
-
     def candidates(self, documents: DataFrame, text: Column | str, *keep: Column | str) -> DataFrame:
         """All :meth:`hits` and perhaps some other runs of tokens, for callers who join them to the phrases anyway."""
-        return documents.select(*keep, F.inline(self._scan(text)))
+        return reduce(DataFrame.union, (documents.select(*keep, F.inline(scan(text))) for scan in self._scans))
 
     def hits(self, documents: DataFrame, text: Column | str, *keep: Column | str) -> DataFrame:
-        """One row per hit: the columns ``keep`` and the hit's fields. Stateless, so it works on streams."""
+        """One row per hit: the columns ``keep`` and the hit's fields."""
         found = self.candidates(documents, text, *keep)
-        if self.is_self_contained:
+        if self._join_table is None:
             return found
         if documents.isStreaming:
-            confirmed = found.join(self._join_table.frame, "phrase_key", "left_semi")
+            left, right = (side.withColumn("_parts", F.expr(_STREAM_PARTS)) for side in (found, self._join_table.frame))
+            confirmed = scatter(left, "_parts").join(replicate(right, "_parts"), ["phrase_key", "_part"], "left_semi")
         else:
             confirmed = lookup(found, self._join_table, "phrase_key", "left_semi", costly=True)
         return confirmed.select(*found.columns)
 
     def annotate(self, documents: DataFrame, text: Column | str, output: str = "hits") -> DataFrame:
         """Add the array of each row's hits, ordered by start, then end."""
-        if self.is_self_contained:
-            return documents.withColumn(output, self._scan(text))
-        if documents.isStreaming:
-            raise ValueError("these phrases exceed the broadcast limit; annotate a stream inside foreachBatch")
-        rows = materialize(documents.withColumn("_row", F.monotonically_increasing_id()))
-        gathered = F.expr("sort_array(collect_list(struct(start_pos, end_pos, entity_text, phrase_key))) AS _hits")
-        joined = rows.join(self.hits(rows, text, "_row").groupBy("_row").agg(gathered), "_row", "left")
-        return joined.withColumn(output, F.expr("coalesce(_hits, array())")).drop("_row", "_hits")
+        if self._join_table is None:
+            return documents.withColumn(output, self._scans[0](text))
+        # On a stream an aggregate would keep state, whereas a grouped map works within each micro-batch.
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        rows = documents.select(digest, F.struct("*"), text).toDF("digest", "row", "text")
+        records = rows.drop("text").unionByName(self.hits(rows, "text", "digest"), allowMissingColumns=True)
+        groups = _GATHERING_GROUPS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
+        schema = StructType([records.schema["row"], StructField("hits", DataType.fromDDL(HITS_TYPE))])
+        gathered = records.groupBy(F.pmod(F.xxhash64("digest"), groups)).applyInArrow(_gather, schema)
+        own = (F.col("row")[name].alias(name) for name in documents.drop(output).columns)
+        return gathered.select(*own, F.col("hits").alias(output))

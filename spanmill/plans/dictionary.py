@@ -9,10 +9,9 @@ from spanmill.operators.annotator import build_annotator
 from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.matching import ENTITY_TYPE, PhraseMatcher, dictionary_phrases
 from spanmill.operators.spans import article_texts
-from spanmill.sources.committed import CommittedTable
 from spanmill.sources.storage import scratch_folder
 from spanmill.sources.tables import read_table, stream_table
-from spanmill.streaming.runner import append_to_files, for_each_step
+from spanmill.streaming.runner import append_to_files
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +79,6 @@ def saved_annotator_batch_and_stream(spark: SparkSession, data_dir: str) -> Data
         )
 
     from_table = annotate(read_table(spark, data_dir, "articles", spread=True), "batch")
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in from_table.dtypes)
-    stream, path, checkpoint = stream_table(spark, data_dir, "articles"), f"{folder}/annotated", f"{folder}/checkpoint"
-    if annotator.stages[-1].matcher().is_self_contained:
-        append_to_files(annotate(stream, "stream"), path, checkpoint).awaitTermination()
-        return from_table.union(spark.read.schema(schema).parquet(path))
-
-    # A dictionary too large to broadcast needs a join and a grouping, which a stream allows only batch by batch.
-    output = CommittedTable(spark, path, schema)
-    query = for_each_step(stream, lambda articles, step: output.append(annotate(articles, "stream"), step), checkpoint)
-    query.awaitTermination()
-    return from_table.union(output.read())
+    from_stream = annotate(stream_table(spark, data_dir, "articles"), "stream")
+    append_to_files(from_stream, f"{folder}/annotated", f"{folder}/checkpoint").awaitTermination()
+    return from_table.union(spark.read.schema(from_table.schema).parquet(f"{folder}/annotated"))

@@ -1,4 +1,5 @@
 import random
+import unicodedata
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -37,10 +38,27 @@ def test_hits_equal_trying_every_stretch(texts, lines, join_strategy, tiny_batch
 
 
 def test_a_saturated_sieve_loses_and_adds_nothing(texts, lines, join_strategy, monkeypatch):
-    monkeypatch.setattr(matching, "sieve_words", lambda phrase_count: 1)
+    monkeypatch.setattr(matching, "sieve_words", lambda prefixes: 1)
     assert_rows(PhraseMatcher.from_lines(lines).hits(texts, "text", "article_id"), _expected())
 
 
+def test_candidates_stay_few_as_the_lexicon_outgrows_one_sieve(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr("spanmill.functions.sieve.MAX_SIEVE_WORDS", 512)
+    texts = spark.range(200).selectExpr("id", "concat_ws(' ', 'the', sequence(id * 50, id * 50 + 48)) AS text")
+    for size in (600, 6000):
+        lines = spark.range(size).selectExpr("concat_ws(' ', 'the', id, id + 1) AS phrase")
+        candidates = tuples(PhraseMatcher.from_lines(lines).candidates(texts.coalesce(1), "text").select("phrase_key"))
+        hits = [(f"the {n} {n + 1}",) for n in range(0, size, 50)]
+        assert all(candidates.count(hit) == 1 for hit in hits) and len(candidates) < len(hits) + 0.03 * 200 * 50
+
+
+def test_a_phrase_of_any_letters_and_numbers_matches_itself(spark):
+    characters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c)[0] in "LN"]
+    phrases = ["a" + "".join(characters[at : at + 50]) + "z" for at in range(0, len(characters), 50)]
+    lines = table(spark, "phrase string", [(phrase,) for phrase in phrases])
+    assert_same_rows(PhraseMatcher.from_lines(lines).hits(lines, "phrase").selectExpr("entity_text AS phrase"), lines)
+
+
 def test_the_longer_hit_wins(texts, lines, join_strategy):
     assert_rows(
         lexicons.longest_matches(texts, PhraseMatcher.from_lines(lines)), _expected(brute_force.without_overlaps)
@@ -58,17 +76,17 @@ def test_a_dictionary_file_reduces_to_its_phrases(spark, tmp_path):
     assert_rows(phrases, [("kv - 12", 3, 2, 1), ("éa", 1, 1, 1), ("ea", 1, 1, 1)])
 
 
-def test_a_saved_annotator_keeps_its_parameters_and_runs_on_a_stream(spark, tmp_path):
+def test_a_saved_annotator_keeps_its_parameters_and_runs_on_a_stream(spark, tmp_path, join_strategy):
     lines = table(spark, "dictionary_lines", [("Quil", 1), ("Quil gland", 1)])
     build_annotator(
         lines, ("a", "b"), output_col="found", case_sensitive=True, entity_value="ORGAN"
     ).save(f"{tmp_path}/m")
     annotator = PipelineModel.load(f"{tmp_path}/m")
-    notes = table(spark, "a string, b string", [("quil Quil", "gland"), (None, "Quil"), (None, None)])
+    notes = table(spark, "a string, b string", [("quil Quil", "gland"), (None, "Quil"), (None, "Quil"), (None, None)])
     annotated = annotator.transform(notes)
     assert tuples(annotated.selectExpr("size(tokens)", "found.begin", "found.end", "found.result", "found.entity")) == [
         (0, [], [], [], []),
-        (1, [0], [3], ["Quil"], ["ORGAN"]),
+        *[(1, [0], [3], ["Quil"], ["ORGAN"])] * 2,
         (3, [5, 5], [8, 14], ["Quil", "Quil gland"], ["ORGAN"] * 2),
     ]
 
