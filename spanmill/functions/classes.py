@@ -1,8 +1,14 @@
 """The entity classes, how semantic types map to them and which class wins a conflict."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spanmill.functions.columns import constant
+from spanmill.functions.text import normalize_text
+
 FALLBACK_CLASS = "MISC"
 
 # The UMLS semantic type ids that make up each class.
@@ -18,6 +24,7 @@ SEMANTIC_TYPES = {
     "TREATMENT": ("T061",),
     "QUANTITY": ("T080", "T081", "T082"),
 }
+TYPE_MAP = {type_id: name for name, type_ids in SEMANTIC_TYPES.items() for type_id in type_ids}
 
 # The classes from the highest precedence to the lowest.
 PRECEDENCE = (
@@ -45,14 +52,37 @@ def first_type(type_ids: Column | str) -> Column:
     return F.substring_index(type_ids, ",", 1)
 
 
-def class_of_type(type_id: Column | str) -> Column:
-    """The class of one semantic type id; unknown and null ids fall back to MISC."""
-    pairs = ", ".join(f"'{type_id}', '{name}'" for name, ids in SEMANTIC_TYPES.items() for type_id in ids)
-    return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), type_id), F.lit(FALLBACK_CLASS))
+@dataclass(frozen=True)
+class ClassRules:
+    """Which class a semantic type id has, which class wins a conflict, and whether case and padding tell texts apart.
+
+    Classes that ``precedence`` does not list stay distinct, and rank after the listed ones in code-point order.
+    """
+
+    type_map: Mapping[str, str] = field(default_factory=TYPE_MAP.copy)
+    precedence: Sequence[str] = PRECEDENCE
+    normalize: bool = False
+
+    def class_of(self, type_id: Column | str) -> Column:
+        """The class of one semantic type id; unknown and null ids fall back to MISC."""
+        classes = constant(dict(self.type_map), "map<string,string>")
+        return F.coalesce(F.try_element_at(classes, type_id), F.lit(FALLBACK_CLASS))
+
+    def rank(self) -> Column:
+        """A struct of a place and the column ``entity_class`` that sorts by precedence, the highest first."""
+        place = F.array_position(constant(list(self.precedence), "array<string>"), F.col("entity_class"))
+        return F.struct(F.pmod(place - 1, len(self.precedence) + 1).alias("place"), "entity_class")
+
+    def text(self) -> Column:
+        """The column ``mention`` in the form under which texts are compared."""
+        return normalize_text("mention") if self.normalize else F.col("mention")
+
+
+STANDARD_RULES = ClassRules()
 
 
 def class_bit(entity_class: str = "entity_class") -> Column:
-    """A class as one bit, the lower the higher its precedence. ``bit_or`` then gathers sets of classes cheaply."""
+    """A standard class as one bit, so that ``bit_or`` gathers sets of classes cheaply."""
     return F.expr(f"shiftleft(1, int(array_position({_PRECEDENCE_ARRAY}, {entity_class})) - 1)")
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.functions.classes import STANDARD_RULES, ClassRules
 from spanmill.jobs.result import JobResult, finish
 from spanmill.operators.cleaning import Reconciliation, attach_entities, document_mentions, document_texts
 from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, drop_counts, screen_mentions
@@ -13,21 +14,10 @@ from spanmill.sources.storage import materialize, observed
 from spanmill.sources.tables import write_output
 
 
-def clean_corpus(
-    spark: SparkSession,
-    corpus_path: str,
-    output_dir: str,
-    function_words: Collection[str] | None = ENGLISH_FUNCTION_WORDS,
-    corpus_format: str = "text",
-) -> JobResult:
-    """Parse a corpus, settle its conflicts and overlaps, and write JSON records to ``output_dir/documents``.
-
-    A record has ``pmid, text, entities`` and its place in the corpus. With ``function_words`` the spans are also
-    refined: snapped to the text, trimmed of those words and rid of noise. With ``None`` they stay as the
-    annotators gave them and keep their concept ids.
-    """
-    documents = materialize(parse_documents(read_blocks(spark, corpus_path, corpus_format)))
-    stages = Reconciliation(document_mentions(documents))
+def clean_blocks(blocks: DataFrame, function_words: Collection[str] | None, rules: ClassRules) -> JobResult:
+    """The documents and figures of :func:`clean_corpus`, not yet written."""
+    documents = materialize(parse_documents(blocks, rules))
+    stages = Reconciliation(document_mentions(documents), rules)
     figures = {"text_conflicts": stages.text_conflicts, "concept_conflicts": stages.concept_conflicts}
 
     mentions = stages.overlaps_removed()
@@ -42,8 +32,25 @@ def clean_corpus(
         mentions = materialize(kept.select("annotation_id", "article_id", *fields.values()))
         figures |= dropped.get
 
-    cleaned = write_output(attach_entities(documents, mentions, **fields), output_dir, "documents", "json")
-    return finish("clean corpus", cleaned, figures)
+    return JobResult(attach_entities(documents, mentions, **fields), figures)
+
+
+def clean_corpus(
+    spark: SparkSession,
+    corpus_path: str,
+    output_dir: str,
+    function_words: Collection[str] | None = ENGLISH_FUNCTION_WORDS,
+    corpus_format: str = "text",
+    rules: ClassRules = STANDARD_RULES,
+) -> JobResult:
+    """Parse a corpus, settle its conflicts and overlaps, and write JSON records to ``output_dir/documents``.
+
+    A record has ``pmid, text, entities`` and its place in the corpus. With ``function_words`` the spans are also
+    refined: snapped to the text, trimmed of those words and rid of noise. With ``None`` they stay as the
+    annotators gave them and keep their concept ids.
+    """
+    cleaned = clean_blocks(read_blocks(spark, corpus_path, corpus_format), function_words, rules)
+    return finish("clean corpus", write_output(cleaned.rows, output_dir, "documents", "json"), cleaned.figures)
 
 
 def quarantine_rejects(

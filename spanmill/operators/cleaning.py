@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanmill.functions.classes import STANDARD_RULES, ClassRules
 from spanmill.operators.conflicts import (
     concept_majorities,
     drop_losing_classes,
@@ -23,9 +24,9 @@ STAGES = ("mapped", "text_resolved", "concept_resolved", "overlaps_removed", "re
 class Reconciliation:
     """A mentions table after each corpus-wide rule, with ``marked_class``, the class as annotated, beside its own."""
 
-    def __init__(self, mentions: DataFrame):
-        winners = measure(text_winners(mentions))
-        survivors = materialize(drop_repeated_spans(drop_losing_classes(mentions, winners)))
+    def __init__(self, mentions: DataFrame, rules: ClassRules = STANDARD_RULES):
+        winners = measure(text_winners(mentions, rules))
+        survivors = materialize(drop_repeated_spans(drop_losing_classes(mentions, winners, rules)))
         self._survivors = survivors.withColumn("marked_class", F.col("entity_class"))
         self._majorities = measure(concept_majorities(survivors))
         self.text_conflicts, self.concept_conflicts = winners.rows, self._majorities.rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from spanmill.functions.classes import FALLBACK_CLASS, class_of_type, is_linked
+from spanmill.functions.classes import FALLBACK_CLASS, STANDARD_RULES, is_linked
 from spanmill.functions.columns import most_frequent
 from spanmill.functions.text import normalize_text
 from spanmill.operators.conflicts import classify
@@ -27,7 +27,7 @@ def _concept_tallies(mentions: DataFrame, *facets: str) -> DataFrame:
 
 def unmapped_type_report(annotations: DataFrame) -> DataFrame:
     """The first type ids that fall into MISC; ``rescuable`` counts the rows that a later id would have mapped."""
-    has_mapped_id = F.exists(F.split("type_ids", ","), lambda type_id: class_of_type(type_id) != FALLBACK_CLASS)
+    has_mapped_id = F.exists(F.split("type_ids", ","), lambda one: STANDARD_RULES.class_of(one) != FALLBACK_CLASS)
     unmapped = (
         classify(annotations)
         .where(f"entity_class = '{FALLBACK_CLASS}'")

@@ -8,7 +8,7 @@ that breaks ties; both ids may be of any orderable type.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.classes import class_bit, class_of_type, classes_in, first_type, is_linked
+from spanmill.functions.classes import STANDARD_RULES, ClassRules, first_type, is_linked
 from spanmill.functions.columns import most_frequent
 from spanmill.functions.text import normalize_text
 from spanmill.operators.joins import Measured, lookup
@@ -18,27 +18,31 @@ MENTION_COLUMNS = ("annotation_id", "article_id", "start_pos", "end_pos", "menti
 _SPAN = ("article_id", "start_pos", "end_pos", "mention")
 
 
-def classify(annotations: DataFrame) -> DataFrame:
+def classify(annotations: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """Add ``first_type`` and the ``entity_class`` that follows from it; later type ids never count."""
     typed = annotations.withColumn("first_type", first_type("type_ids"))
-    return typed.withColumn("entity_class", class_of_type("first_type"))
+    return typed.withColumn("entity_class", rules.class_of("first_type"))
 
 
-def to_mentions(annotations: DataFrame) -> DataFrame:
+def to_mentions(annotations: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """The mentions table of raw annotations."""
-    return classify(annotations).select(*MENTION_COLUMNS)
+    return classify(annotations, rules).select(*MENTION_COLUMNS)
 
 
-def text_winners(mentions: DataFrame) -> DataFrame:
+def text_winners(mentions: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """``mention, winner`` for the texts that carry several classes; the class of highest precedence wins."""
-    texts = mentions.groupBy("mention").agg(F.bit_or(class_bit()).alias("class_bits"))
-    return texts.where("bit_count(class_bits) > 1").select("mention", classes_in("class_bits")[0].alias("winner"))
+    classes = mentions.select(rules.text().alias("mention"), "entity_class").distinct()
+    texts = classes.groupBy("mention").agg(F.min(rules.rank()).alias("best"), F.count("*").alias("classes"))
+    return texts.where("classes > 1").selectExpr("mention", "best.entity_class AS winner")
 
 
-def drop_losing_classes(mentions: DataFrame, winners: DataFrame | Measured) -> DataFrame:
+def drop_losing_classes(
+    mentions: DataFrame, winners: DataFrame | Measured, rules: ClassRules = STANDARD_RULES
+) -> DataFrame:
     """Delete, rather than relabel, the mentions whose class lost in :func:`text_winners`."""
-    joined = lookup(mentions, winners, "mention")
-    return joined.where("winner IS NULL OR winner = entity_class").select(*mentions.columns)
+    joined = lookup(mentions.withColumns({"as_written": F.col("mention"), "mention": rules.text()}), winners, "mention")
+    survivors = joined.where("winner IS NULL OR winner = entity_class")
+    return survivors.withColumn("mention", F.col("as_written")).select(*mentions.columns)
 
 
 def drop_repeated_spans(mentions: DataFrame) -> DataFrame:
@@ -48,37 +52,41 @@ def drop_repeated_spans(mentions: DataFrame) -> DataFrame:
     return firsts.select(*_SPAN, "first.*").select(*mentions.columns)
 
 
-def ambiguous_texts(mentions: DataFrame) -> DataFrame:
+def ambiguous_texts(mentions: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """The texts with several classes: the classes by precedence, the winner, and the rows that win and lose."""
-    texts = (
-        mentions.groupBy("mention", class_bit().alias("bit"))
+    tally = F.struct(rules.rank().alias("rank"), "count")
+    return (
+        mentions.groupBy(rules.text().alias("mention"), "entity_class")
         .count()
         .groupBy("mention")
-        .agg(
-            F.bit_or("bit").alias("class_bits"), F.min_by("count", "bit").alias("winning"), F.sum("count").alias("rows")
+        .agg(F.sort_array(F.collect_list(tally)).alias("tallies"), F.sum("count").alias("rows"))
+        .where("size(tallies) > 1")
+        .selectExpr(
+            "mention",
+            "tallies.rank.entity_class AS classes",
+            "classes[0] AS winner",
+            "tallies[0].count AS winning_rows",
+            "rows - winning_rows AS losing_rows",
         )
-        .where("bit_count(class_bits) > 1")
-    )
-    return texts.withColumn("classes", classes_in("class_bits")).selectExpr(
-        "mention", "classes", "classes[0] AS winner", "winning AS winning_rows", "rows - winning AS losing_rows"
     )
 
 
-def normalized_text_conflicts(mentions: DataFrame) -> DataFrame:
+def normalized_text_conflicts(mentions: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """Conflicts among texts that are equal but for case and padding; ``hidden`` if no single spelling shows one."""
-    spellings = mentions.groupBy("mention").agg(F.count("*").alias("rows"), F.bit_or(class_bit()).alias("bits"))
+    spellings = mentions.groupBy("mention", "entity_class").count().groupBy("mention")
+    spellings = spellings.agg(F.sum("count").alias("rows"), F.collect_list(rules.rank()).alias("ranks"))
     texts = spellings.groupBy(normalize_text("mention").alias("normal_text")).agg(
         F.sum("rows").alias("annotation_count"),
-        F.expr("int(count(*))").alias("spellings"),
-        F.bit_or("bits").alias("class_bits"),
-        F.expr("every(bit_count(bits) = 1)").alias("hidden"),
+        F.expr("int(count(*)) AS spellings"),
+        F.expr("array_distinct(flatten(collect_set(ranks))) AS ranks"),
+        F.expr("every(size(ranks) = 1) AS hidden"),
     )
-    return texts.where("bit_count(class_bits) > 1").select(
+    return texts.where("size(ranks) > 1").selectExpr(
         "normal_text",
         "annotation_count",
         "spellings",
-        F.bit_count("class_bits").alias("class_count"),
-        classes_in("class_bits")[0].alias("winner"),
+        "size(ranks) AS class_count",
+        "array_min(ranks).entity_class AS winner",
         "hidden",
     )
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanmill.functions.classes import TYPE_MAP, ClassRules
 from spanmill.jobs import cleaning as jobs
 from spanmill.jobs.result import report
 from spanmill.operators import cleaning, conflicts, overlaps, spans
@@ -10,6 +11,13 @@ from spanmill.sources import corpus
 from spanmill.sources.storage import materialize, observed, scratch_folder
 from spanmill.sources.tables import read_table, table_path
 
+# Rules that add three classes, put symptoms first and ignore case and padding.
+CLINICAL_RULES = ClassRules(
+    type_map=TYPE_MAP | {"T901": "ORGANISM", "T903": "POPULATION", "T904": "DEVICE"},
+    precedence=("SYMPTOM", "DISEASE", "ORGANISM", "CHEMICAL", "DRUG", "GENE_PROTEIN"),
+    normalize=True,
+)
+
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.to_mentions(read_table(spark, data_dir, "annotations"))
@@ -95,6 +103,14 @@ def reconcile_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.reconcile_until_stable(_mentions(spark, data_dir))
 
 
+def reconcile_with_custom_rules(spark: SparkSession, data_dir: str, rules: ClassRules = CLINICAL_RULES) -> DataFrame:
+    """The annotations left, and their classes, under a type map, precedence and text comparison of one's own."""
+    stages = cleaning.Reconciliation(conflicts.to_mentions(read_table(spark, data_dir, "annotations"), rules), rules)
+    report("reconcile", {"text_conflicts": stages.text_conflicts, "concept_conflicts": stages.concept_conflicts})
+    span = ("annotation_id", "article_id", "start_pos", "end_pos", "mention")
+    return stages.concept_resolved().selectExpr(*span, "marked_class AS mapped_class", "entity_class", "concept_id")
+
+
 def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annotations left when, within each article, the longer of two overlapping spans wins."""
     return overlaps.resolve_overlaps(read_table(spark, data_dir, "annotations").drop("type_ids", "concept_id"))

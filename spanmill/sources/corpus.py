@@ -8,7 +8,7 @@ give the same *blocks* table (``file_id, block_no, block``), which the parsers t
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanmill.functions.classes import class_of_type, first_type
+from spanmill.functions.classes import STANDARD_RULES, ClassRules, first_type
 from spanmill.functions.text import article_text, strip
 from spanmill.operators.ordering import number_slices
 from spanmill.sources.storage import materialize
@@ -89,7 +89,7 @@ def _mention_fault(fields: str) -> str:
                     WHEN NOT ({fields}[1] RLIKE {_OFFSET} AND {fields}[2] RLIKE {_OFFSET}) THEN 'bad_offset' END"""
 
 
-def parse_documents(blocks: DataFrame) -> DataFrame:
+def parse_documents(blocks: DataFrame, rules: ClassRules = STANDARD_RULES) -> DataFrame:
     """One row per block of two lines or more: ``file_id, block_no, pmid, text, entities``.
 
     Faulty mention lines are skipped (see :func:`rejected_lines`), and offsets are not checked against the text.
@@ -104,7 +104,7 @@ def parse_documents(blocks: DataFrame) -> DataFrame:
             fields[1].cast("int").alias("start"),
             fields[2].cast("int").alias("end"),
             fields[3].alias("text"),
-            class_of_type(first_type(fields[4])).alias("type"),
+            rules.class_of(first_type(fields[4])).alias("type"),
             fields[5].alias("concept_id"),
         ),
     )
