@@ -5,6 +5,8 @@ back, which takes one row per concept and article. Below, a *node* is a concept,
 *spoke* joins the two.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ def _neighbour_counts(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
 
     A concept's largest article, its home, is counted by its size alone, so the corpus's largest article is never
     expanded. Its other articles add what the home lacks, compared as 64-bit masks; nodes are numbered by home to
-    make those masks dense.
+    make those masks dense. Of articles with the same concepts only the last counts, which is the one to be a home.
     """
+    contents = spokes.groupBy("hub").agg(
+        F.expr("struct(count(*), bit_xor(xxhash64(node)), bit_xor(xxhash64(node, 1))) AS digest")
+    )
+    distinct_hubs = contents.groupBy("digest").agg(F.max("hub").alias("hub")).select("hub")
+    spokes = materialize(lookup(spokes.select("hub", "node", "home"), distinct_hubs, "hub", "left_semi"))
     masks = materialize(
         spokes.groupBy("hub", F.expr("node div 64 AS word")).agg(
             F.expr("bit_or(shiftleft(1L, int(node % 64))) AS mask")
         )
     )
-    reached = tiled_join(spokes.where("hub != home").select("hub", "node", "home"), masks, "hub")
+    reached = tiled_join(spokes.where("hub != home"), masks, "hub")
     beyond_home = (
         reached.groupBy("node", "home", "word")
         .agg(F.bit_or("mask").alias("mask"))
@@ -43,15 +50,12 @@ def _neighbour_counts(nodes: DataFrame, spokes: DataFrame) -> DataFrame:
     return counted.withColumn("neighbours", F.expr("home_size - 1 + coalesce(others, 0)"))
 
 
-def _carry(scores: str, source: str, target: str, weight: str, salted: bool) -> str:
-    """SQL that passes scores along the spokes. Where ends are ``salted``, a score is copied to each of its parts."""
-    if salted:
-        scores = f"SELECT *, explode(sequence(0, {source}_parts - 1)) AS {source}_part FROM ({scores})"
-    return f"""
-        SELECT /*+ SHUFFLE_HASH(scores) */ {target}, max(spokes.{target}_parts) AS {target}_parts,
-               sum(score * {weight}) AS score
-        FROM {{spokes}} spokes JOIN ({scores}) scores USING ({source}{f", {source}_part" if salted else ""})
-        GROUP BY {target}"""
+def _carry(scores: DataFrame, spokes: DataFrame, keys: list[str], target: str, weight: str) -> DataFrame:
+    """Pass scores along the spokes. Where the ``keys`` include an end's part, a score is copied to each of them."""
+    if len(keys) > 1:
+        scores = scores.selectExpr("*", f"explode(sequence(0, parts - 1)) AS {keys[1]}")
+    joined = spokes.join(scores.hint("shuffle_hash"), keys).groupBy(target)
+    return joined.agg(F.expr(f"max({target}_parts) AS parts"), F.expr(f"sum(score * {weight}) AS score"))
 
 
 def _nodes_and_spokes(annotations: DataFrame, spokes_per_task: int) -> tuple[Measured, DataFrame]:
@@ -90,17 +94,20 @@ def _pagerank(nodes: Measured, spokes: DataFrame, steps: int, damping: float) ->
     """The scores of the nodes with neighbours, and the floor that every node gets and the others are left with."""
     spark, count = spokes.sparkSession, max(nodes.rows, 1)
     floor = 1 / count
-    scores = nodes.frame.where("strength > 0").select("node", "node_parts", F.lit(floor).alias("score"))
+    scores = nodes.frame.where("strength > 0").selectExpr("node", "node_parts AS parts", f"{floor}D AS score")
     tasks = min(shuffle_partitions(spark), nodes.figures["spokes"] // _MIN_SPOKES_PER_TASK + 1)
-    with session_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": tasks}):
-        for done in range(0, steps, _STEPS_PER_CHECKPOINT):
-            chain = "SELECT * FROM {scores}"
-            for _ in range(min(_STEPS_PER_CHECKPOINT, steps - done)):
-                floor = (1 - damping + damping * nodes.figures["isolated"] * floor) / count
-                chain = _carry(chain, "node", "hub", "outward", salted=nodes.figures["has_hot_node"])
-                chain = _carry(chain, "hub", "node", "inward", salted=nodes.figures["has_hot_hub"])
-                chain = f"SELECT node, node_parts, {floor}D + {damping}D * score AS score FROM ({chain})"
-            scores = materialize(spark.sql(chain, scores=scores, spokes=spokes))
+    node, hub = ([end, f"{end}_part"] if nodes.figures[f"has_hot_{end}"] else [end] for end in ("node", "hub"))
+    with session_settings(spark, _FIXED_PLANS | {"spark.sql.shuffle.partitions": tasks}), ExitStack() as cleanup:
+        # The spokes are dealt out once by either end and stay there, so only scores move. A lost copy is read again.
+        by_node, by_hub = (spokes.repartition(tasks, *keys).persist() for keys in (node, hub))
+        cleanup.callback(by_node.unpersist)
+        cleanup.callback(by_hub.unpersist)
+        for step in range(1, steps + 1):
+            floor = (1 - damping + damping * nodes.figures["isolated"] * floor) / count
+            scores = _carry(_carry(scores, by_node, node, "hub", "outward"), by_hub, hub, "node", "inward")
+            scores = scores.selectExpr("node", "parts", f"{floor}D + {damping}D * score AS score")
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = materialize(scores)
     return scores, floor
 
 

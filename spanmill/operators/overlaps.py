@@ -3,6 +3,9 @@
 Spans are taken by start, and each is compared with the current holder alone. One that starts at or after the
 holder's end takes over and the holder is final; one that overlaps it replaces it if strictly longer and is
 dropped if not. Each step depends on the last, so no window expresses the rule: it runs as a sweep in the tasks.
+
+A *cut* is a span whose start reaches all earlier ends. Nothing before a cut matters after it, so a long article is
+divided at cuts, and only the stretches of several spans between two cuts are swept at all.
 """
 
 from collections.abc import Iterator
@@ -10,29 +13,34 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.functions.tokens import nest, unnest
+from spanmill.operators.joins import lookup
+
+# An article is divided at the first cut of every page of this many characters.
+PAGE_LENGTH = 1 << 17
+
 
+def _sweep(opens_text: np.ndarray, starts: pa.Array, ends: pa.Array) -> np.ndarray:
+    """Which of some spans in order are kept."""
+    origins = np.cumsum(opens_text) << 33
+    starts, ends = origins + starts.to_numpy(), origins + ends.to_numpy()
+    is_cut = opens_text | (starts >= np.roll(np.maximum.accumulate(ends), 1))
+    kept = is_cut & np.roll(is_cut, -1)
 
-def _sweep(opens_text: np.ndarray, starts: pa.Array, ends: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For spans in order, which overlapped no holder when their turn came, and which are kept in the end."""
-    clear, kept = [], []
-    reach = longest = 0
-    spans = zip(opens_text.tolist(), starts.to_numpy().tolist(), ends.to_numpy().tolist())
-    for index, (is_first, start, end) in enumerate(spans):
-        if is_first or start >= reach:
-            clear.append(index)
-            kept.append(index)
+    contested, winners, reach, longest = np.flatnonzero(~kept), [], 0, 0
+    for index, start, end in zip(contested.tolist(), starts[contested].tolist(), ends[contested].tolist()):
+        if start >= reach:
+            winners.append(index)
         elif end - start > longest:
-            kept[-1] = index
+            winners[-1] = index
         else:
             continue
         reach, longest = end, end - start
-    flags = np.zeros((2, len(opens_text)), bool)
-    flags[0, clear] = flags[1, kept] = True
-    return flags[0], flags[1]
+    kept[winners] = True
+    return kept
 
 
 def longest_spans(spans: Column, spans_type: str) -> Column:
@@ -41,7 +49,7 @@ def longest_spans(spans: Column, spans_type: str) -> Column:
     @F.arrow_udf(spans_type)
     def keep_longest(lists: pa.Array) -> pa.Array:
         flat, rows = unnest(lists)
-        _, kept = _sweep(np.diff(rows, prepend=-1) != 0, flat.field("start_pos"), flat.field("end_pos"))
+        kept = _sweep(np.diff(rows, prepend=-1) != 0, flat.field("start_pos"), flat.field("end_pos"))
         return nest(flat.filter(kept), rows[kept], len(lists))
 
     return keep_longest(spans)
@@ -58,41 +66,62 @@ def _sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     holder = None
     for batch in filter(len, batches):
         batch = pa.concat_batches([holder, batch]) if holder else batch
-        clear, kept = _sweep(_differs_from_previous(batch["article_id"]), batch["start_pos"], batch["reach"])
-        if holder:
-            clear[0] = holder["clear"][0].as_py()
-        batch = pa.record_batch([*batch.columns[:-2], clear, kept], schema=batch.schema)
-        last = np.flatnonzero(kept)[-1]
-        holder = batch.slice(last, 1)
-        yield batch.slice(0, last).filter((clear | kept)[:last])
+        kept = batch.filter(_sweep(_differs_from_previous(batch["article_id"]), batch["start_pos"], batch["end_pos"]))
+        holder = kept[-1:]
+        yield kept[:-1]
     if holder:
         yield holder
 
 
-def flag_overlaps(mentions: DataFrame) -> DataFrame:
-    """Add ``kept``: whether the mention survives within its article, ties going by ``annotation_id``.
+def _page_cuts(paged: DataFrame) -> DataFrame:
+    """Per page after an article's first: where its first ``_cut`` starts, and the ``_previous`` page that has one."""
+
+    def before(*keys: str) -> Window:
+        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+
+    page = ["article_id", "_page"]
+    beyond_first = paged.where(f"start_pos >= {PAGE_LENGTH} OR end_pos > {PAGE_LENGTH}")
+    offsets = beyond_first.groupBy(*page, "start_pos").agg(F.max("end_pos").alias("reach"))
+    carried = offsets.groupBy(*page).agg(F.max(F.max("reach")).over(before(*page)).alias("carried"))
+    reach = F.greatest("start_pos", "carried", F.max("reach").over(before(*page, "start_pos")))
+    return (
+        offsets.join(carried, page)
+        .withColumn("cut", F.when(reach == F.col("start_pos"), F.col("start_pos")))
+        .groupBy(*page)
+        .agg(F.min("cut").alias("_cut"))
+        .where("_page > 0")
+        .withColumn("_previous", F.expr("max(nvl2(_cut, _page, 0))").over(before(*page)))
+    )
 
-    Of the spans with one start only the first of the longest can survive. They are reduced to that before the shuffle,
-    so an article sends the sweep at most one row per character, be its mentions a third of the table, and the sweep
-    streams through them in constant memory. Empty and reversed spans displace nothing; they survive unless a holder
-    covers their start when their turn comes. Adaptive execution splits the final join where one span is very common.
+
+def _contenders(mentions: DataFrame) -> DataFrame:
+    """The rows that the sweep needs, partitioned by article and section and sorted.
+
+    Of the spans with one start only the first of the longest can survive, and it takes the turn of the earliest. They
+    are reduced to that before the shuffle. Empty and reversed spans displace nothing, so they all keep their turns.
     """
-    proper = "FILTER (WHERE end_pos > start_pos)"
-    offsets = mentions.groupBy("article_id", "start_pos").agg(
-        F.max("end_pos").alias("reach"),
-        F.expr(f"min(struct(-bigint(end_pos), annotation_id)) {proper}.annotation_id").alias("longest_id"),
-        F.expr(f"min(annotation_id) {proper}").alias("first_id"),
-        F.lit(False).alias("clear"),
-        F.lit(False).alias("won"),
+    longest = F.min_by(F.struct("*"), F.expr("struct(-bigint(end_pos), annotation_id)"))
+    page = F.expr(f"greatest(start_pos, 0) div {PAGE_LENGTH}")
+    reduced = (
+        mentions.groupBy("article_id", "start_pos", F.expr("if(end_pos > start_pos, NULL, annotation_id)"))
+        .agg(longest.alias("span"), F.min("annotation_id").alias("_turn"))
+        .select("span.*", "_turn")
     )
-    ordered = offsets.repartition("article_id").sortWithinPartitions("article_id", "start_pos")
-    outcomes = ordered.mapInArrow(_sweep_partition, offsets.schema)
-    kept = """if(end_pos > start_pos, won AND annotation_id = longest_id,
-                 clear AND (first_id IS NULL OR annotation_id < first_id))"""
-    joined = mentions.join(outcomes, ["article_id", "start_pos"], "left")
-    return joined.selectExpr(*mentions.columns, f"coalesce({kept}, false) AS kept")
+    cuts = _page_cuts(mentions.withColumn("_page", page))
+    placed = lookup(reduced.withColumn("_page", page), cuts, ["article_id", "_page"])
+    section = F.expr("coalesce(if(start_pos >= _cut, _page, _previous), 0)")
+    ordered = placed.repartition("article_id", section).sortWithinPartitions("article_id", "start_pos", "_turn")
+    return ordered.select(*mentions.columns)
 
 
 def resolve_overlaps(mentions: DataFrame) -> DataFrame:
-    """The mentions that :func:`flag_overlaps` keeps."""
-    return flag_overlaps(mentions).where("kept").drop("kept")
+    """The mentions that survive within their article, ties going by ``annotation_id``."""
+    contenders = _contenders(mentions)
+    return contenders.mapInArrow(_sweep_partition, contenders.schema)
+
+
+def flag_overlaps(mentions: DataFrame) -> DataFrame:
+    """Add ``kept``: whether :func:`resolve_overlaps` keeps the mention."""
+    survivors = resolve_overlaps(mentions.select("annotation_id", "article_id", "start_pos", "end_pos"))
+    flagged = mentions.join(survivors.selectExpr("annotation_id", "true AS kept"), "annotation_id", "left")
+    return flagged.fillna({"kept": False})

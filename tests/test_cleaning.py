@@ -6,6 +6,7 @@ import pytest
 from spanmill.operators import conflicts, spans
 from spanmill.operators.cleaning import STAGES, Reconciliation, cleaning_funnel
 from spanmill.operators.overlaps import resolve_overlaps
+from spanmill.session import session_settings
 from tests import brute_force
 from tests.helpers import assert_rows, assert_same_rows, records, table
 from tests.samples import annotation_rows, odd_text
@@ -65,6 +66,16 @@ def test_the_sweep_carries_its_holder_across_batches(mentions, tiny_batches):
     assert_same_rows(resolve_overlaps(mentions), brute_force.overlaps_resolved(records(mentions)))
 
 
+def test_long_articles_are_divided_only_where_nothing_reaches_across(spark, monkeypatch):
+    monkeypatch.setattr("spanmill.operators.overlaps.PAGE_LENGTH", 16)
+    generator = random.Random(8)
+    marks = [(generator.randrange(-9, 900), generator.choice([-2, 0, 1, 3, 3, 5, 8, 16, 60])) for _ in range(500)]
+    rows = [(n, n % 3, start, start + length) for n, (start, length) in enumerate(marks)]
+    mentions = table(spark, "annotation_id bigint, article_id bigint, start_pos int, end_pos int", rows)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert_same_rows(resolve_overlaps(mentions), brute_force.overlaps_resolved(records(mentions)))
+
+
 @pytest.fixture
 def marked(spark, monkeypatch):
     """Odd texts of several pages, with spans on token bounds, beside them and outside the text."""

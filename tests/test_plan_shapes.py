@@ -1,13 +1,14 @@
 """Properties of the physical plans that small inputs would never reveal through results or timing."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from spanmill.operators import overlaps, spans
+from spanmill.operators import centrality, overlaps, spans
 from spanmill.plans import cleaning, datasets, dictionary, evaluation, feed
 from spanmill.session import session_settings
-from tests.helpers import plan_of
+from tests.helpers import plan_of, tuples
 
 
 @pytest.fixture
@@ -46,6 +47,31 @@ def test_shuffles_and_passes_through_python(plan, query, shuffles, python_passes
     assert "BatchEvalPython" not in text
 
 
+def test_overlaps_take_one_scan_and_no_shuffled_join(plan):
+    text = plan(cleaning.resolve_overlaps)
+    assert (text.count("annotations.parquet"), len(re.findall(r"\bExchange ", text))) == (1, 2)
+    assert "SortMergeJoin" not in text and "partial_min_by" in text
+
+
+def test_a_huge_article_is_swept_by_several_tasks_and_a_hot_span_by_none(spark):
+    start = "int(if(id % 3 = 0, 0, id * 500))"
+    mentions = spark.range(30_000).selectExpr("id AS annotation_id", "1 AS article_id", f"{start} AS start_pos")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        contenders = overlaps._contenders(mentions.selectExpr("*", "start_pos + 9 AS end_pos"))
+        rows_per_task = Counter(tuples(contenders.selectExpr("spark_partition_id()")))
+    assert rows_per_task.total() == 20_001 and max(rows_per_task.values()) < 6000
+
+
+def test_only_scores_move_in_the_steps_of_centrality(spark, monkeypatch):
+    annotations = spark.range(200).selectExpr("id div 4 AS article_id", "string(id % 30) AS concept_id")
+    nodes, spokes = centrality._nodes_and_spokes(annotations, spokes_per_task=1000)
+    monkeypatch.setattr(centrality, "_MIN_SPOKES_PER_TASK", 50)
+    monkeypatch.setattr(centrality, "materialize", plan_of)
+    text, _ = centrality._pagerank(nodes, spokes, steps=3, damping=0.85)
+    # The first scores are dealt out once, and after that only the sums at hubs and at nodes.
+    assert text.count("ENSURE_REQUIREMENTS") == 1 + 2 * 3 and text.count("InMemoryTableScan") == 2 * 3
+
+
 def test_scans_read_only_what_is_used(plan):
     assert "ReadSchema: struct<entities:array<struct<type:string>>>" in plan(datasets.split_sizes)
     assert "ReadSchema: struct<mention:string,type_ids:string>" in plan(cleaning.ambiguous_texts)
@@ -60,8 +86,8 @@ def test_a_payload_is_parsed_once_and_rankings_are_cut_before_the_shuffle(plan):
 
 @pytest.mark.parametrize(
     ("operator", "joins"),
-    [(lambda mentions, _: overlaps.flag_overlaps(mentions), 1), (spans.locate_spans, 1), (spans.align_to_tokens, 2)],
-    ids=["overlaps", "locate", "align"],
+    [(spans.locate_spans, 1), (spans.align_to_tokens, 2)],
+    ids=["locate", "align"],
 )
 def test_adaptive_execution_can_split_the_joins_on_a_hot_span(spark, no_broadcast, operator, joins):
     mentions = spark.range(0, 30_000, 1, 8).selectExpr(
