@@ -1,60 +1,68 @@
-"""Labelled documents and tagged splits stored as JSON, either as one array per file or as one record per line."""
+"""Labelled documents and tagged splits stored as JSON.
+
+The format ``json`` has one record per line, and is the one for large data. ``json-array`` has one array of records per
+file, which cannot be split. A malformed record or a file of the other format fails the read.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spanmill.operators.ordering import number_slices
-from spanmill.sources.storage import exists, materialize, read_head
-from spanmill.sources.tables import read_parquet
+from spanmill.operators.ordering import number_slices, rank_within
+from spanmill.sources.storage import exists, materialize, observed
+from spanmill.sources.tables import read_parquet, spread_if_small
 
 SPLIT_NAMES = ("train", "validation", "test")
 DOCUMENT_SCHEMA = "pmid string, text string, entities array<struct<text:string,type:string,start:int,end:int>>"
 SEQUENCE_SCHEMA = "tokens array<string>, ner_tags array<string>"
+_PLACE = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
 
 
-def _holds_array(spark: SparkSession, file: str) -> bool:
-    return read_head(spark, file, 4096).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"[")
+def read_json_records(spark: SparkSession, path: str, schema: str, file_format: str = "json") -> DataFrame:
+    """The records of a JSON file or folder, with the columns ``_file`` and ``_split`` that say where each lies."""
+    if file_format == "json":
+        return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True).selectExpr("*", *_PLACE)
+    if file_format != "json-array":
+        raise ValueError(f"records are stored as 'json' or 'json-array', not as {file_format!r}")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    files = files.select(F.ltrim("value", F.lit("\ufeff \t\r\n")).alias("content"), *map(F.expr, _PLACE))
+    # Parsed as a whole, a file of lines would silently lose all records but the first.
+    array = F.expr("if(startswith(content, '[') OR content = '', content, raise_error(_file || ' holds no array'))")
+    records = F.from_json(array, f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return files.select(F.inline(records), "_file", "_split")
 
 
-def read_json_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The records of a JSON file or folder, with the columns ``_file`` and ``_split`` that say where each lies.
+def _numbered(records: DataFrame, name: str, *place: str) -> DataFrame:
+    """Number the records from 1 by their own ``place`` if they have one, and else in file order.
 
-    One record per line is the layout for large data, since an array cannot be split. A malformed record fails
-    the read.
+    They are stored once, since JSON is slow to read again.
     """
-
-    def read(paths: list[str], whole_files: bool) -> DataFrame:
-        records = spark.read.json(paths, schema, multiLine=whole_files, mode="FAILFAST", recursiveFileLookup=True)
-        return records.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split")
-
-    by_line = read([path], whole_files=False)
-    files = sorted(map(unquote, by_line.inputFiles()))
-    if not files or not _holds_array(spark, files[0]):
-        return by_line
-    # Reading a file of lines as a whole would silently keep only its first record, so every file is looked at.
-    layouts: dict[bool, list[str]] = {}
-    for file in files:
-        layouts.setdefault(_holds_array(spark, file), []).append(file)
-    return reduce(DataFrame.unionByName, (read(paths, is_array) for is_array, paths in layouts.items()))
-
-
-def _numbered(records: DataFrame, name: str) -> DataFrame:
-    """Number the records from 1 in file order. They are stored once, since JSON is slow to read again."""
-    stored = materialize(records.selectExpr("*", "monotonically_increasing_id() AS _position"))
-    numbered = number_slices(stored, [], ["_file", "_split"], "_position").drop("group_size")
-    return numbered.selectExpr(f"rank_no AS {name}", "* EXCEPT (rank_no)")
+    counted, totals = observed(records, placed=F.count(place[0]))
+    stored = materialize(counted.selectExpr("*", "monotonically_increasing_id() AS _record"))
+    if totals.get["placed"]:
+        numbered = rank_within(stored, [], [*place, "_file", "_split", "_record"])
+    else:
+        numbered = number_slices(stored, [], ["_file", "_split"], "_record")
+    return numbered.selectExpr(f"rank_no AS {name}", *records.drop(*place, "_file", "_split").columns)
 
 
 def read_documents(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """A labelled dataset (``doc_no, pmid, text, entities``) from ``json`` files or a ``parquet`` table."""
-    if file_format == "json":
-        return _numbered(read_json_records(spark, path, DOCUMENT_SCHEMA), "doc_no")
+    """A labelled dataset (``doc_no, pmid, text, entities``) stored as ``json``, ``json-array`` or ``parquet``."""
     if file_format == "parquet":
         return read_parquet(spark, path, "labeled_docs")
-    raise ValueError(f"a dataset is stored as 'json' or 'parquet', not as {file_format!r}")
+    records = read_json_records(spark, path, f"file_id bigint, block_no int, {DOCUMENT_SCHEMA}", file_format)
+    return _numbered(records, "doc_no", "file_id", "block_no")
+
+
+def read_raw_documents(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
+    """Plain records of ``doc_id``, as a string, and ``text``, stored as ``json``, ``json-array`` or ``parquet``."""
+    if file_format == "parquet":
+        records = spark.read.parquet(path)
+    else:
+        records = read_json_records(spark, path, "doc_id string, text string", file_format)
+    return spread_if_small(records.selectExpr("string(doc_id)", "text"), path, "doc_id")
 
 
 def require_aligned(sequences: DataFrame) -> DataFrame:
@@ -64,7 +72,7 @@ def require_aligned(sequences: DataFrame) -> DataFrame:
     return sequences.where(f"assert_true(array_size(tokens) = array_size(ner_tags), {message}) IS NULL")
 
 
-def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+def read_splits(spark: SparkSession, paths: Mapping[str, str], file_format: str = "json") -> DataFrame:
     """Tagged splits from one JSON path per split name, as one table: ``seq_id, split_name, tokens, ner_tags``."""
     splits = []
     for name, path in paths.items():
@@ -72,8 +80,9 @@ def read_splits(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
             raise ValueError(f"unknown split {name!r}; expected one of {', '.join(SPLIT_NAMES)}")
         if not exists(spark, path):
             raise FileNotFoundError(f"the {name} split is missing: {path}")
-        splits.append(read_json_records(spark, path, SEQUENCE_SCHEMA).selectExpr(f"'{name}' AS split_name", "*"))
-    return require_aligned(_numbered(reduce(DataFrame.unionByName, splits), "seq_id"))
+        records = read_json_records(spark, path, f"doc_no bigint, {SEQUENCE_SCHEMA}", file_format)
+        splits.append(records.selectExpr(f"'{name}' AS split_name", "*"))
+    return require_aligned(_numbered(reduce(DataFrame.unionByName, splits), "seq_id", "doc_no"))
 
 
 def read_sequences(spark: SparkSession, source: str | Mapping[str, str], spread: bool = False) -> DataFrame:

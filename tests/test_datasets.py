@@ -115,11 +115,15 @@ def _json_documents(count: int, first: int = 0) -> list[dict]:
 
 
 def test_json_datasets_keep_their_order_in_either_layout(spark, tmp_path):
-    (tmp_path / "a array.json").write_text("\n " + json.dumps(_json_documents(3), indent=2))
-    (tmp_path / "b.json").write_text("\n".join(map(json.dumps, _json_documents(30, first=3))))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        numbered = read_documents(spark, str(tmp_path)).select("doc_no", "pmid")
-    assert_rows(numbered, [(n + 1, f"{n:03d}") for n in range(33)])
+    for name, first in (("a array.json", 0), ("c array.json", 3)):
+        (tmp_path / name).write_text("\n" * 5000 + json.dumps(_json_documents(3, first), indent=2))
+    (tmp_path / "b.json").write_text("\n".join(map(json.dumps, _json_documents(30))))
+    for pattern, layout, count in (("*array.json", "json-array", 6), ("b.json", "json", 30)):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+            numbered = read_documents(spark, f"{tmp_path}/{pattern}", layout).select("doc_no", "pmid")
+        assert_rows(numbered, [(n + 1, f"{n:03d}") for n in range(count)])
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            read_documents(spark, str(tmp_path), layout)
     assert jobs.class_balance_report(spark, str(tmp_path / "b.json")).figures == {"total_entities": 30}
 
 
