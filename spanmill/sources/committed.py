@@ -1,25 +1,31 @@
 """Tables in plain files that change in whole steps, for the writes that Spark's file sink cannot make.
 
-A step writes a new ``segment=...`` folder and then a small manifest naming the table's segments. Readers follow
-the newest manifest, so a stopped step leaves no trace, and nothing is ever overwritten or removed. A table takes
-one writer at a time.
+A step writes its rows and a small manifest into a hidden folder, and commits by renaming that to the next
+``segment=...``. Neither readers nor streams see anything of a stopped step, and nothing is overwritten or removed. Of
+two writers that race for a version, the loser commits after the winner. As with Spark's own checkpoints, the file
+system must rename atomically.
 """
 
+import math
+import operator
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.operators.joins import broadcast_limit
-from spanmill.sources.storage import commit_json, exists, observed, read_json
+from spanmill.operators.joins import broadcast_limit, measure
+from spanmill.sources.storage import exists, move, observed, read_json, subfolders, write_json
 from spanmill.sources.tables import stream_files
 
-# A table whose rows supersede each other is folded into one segment when it has more than this many.
-MAX_SEGMENTS = 32
+# A keyed table merges its segments once this many are of like size.
+MERGE_WIDTH = 8
 FILE_COLUMNS = ("_metadata.file_path AS _file", "_metadata.file_size AS _file_bytes")
+# Up to this many wanted keys are handed to the Parquet reader one by one, and more as their range.
+_PUSHED_KEYS = 64
 
 # Looks at newly written rows before they are committed, and raises to keep them out.
 Verify = Callable[[DataFrame], None]
@@ -34,10 +40,13 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Manifest:
-    """A table's state: the row counts of its segments, oldest first, and each writer's last step."""
+    """A table's state: its ``parts``, oldest first, and each writer's last step.
+
+    A part is a segment or, in a partitioned table, one partition's folder in it. It is listed with its segment's rows.
+    """
 
     version: int = 0
-    segments: dict[str, int] = field(default_factory=dict)
+    parts: dict[str, int] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
     def has(self, step: Step | None) -> bool:
@@ -45,6 +54,10 @@ class Manifest:
         return step is not None and step.writer in self.applied and step.number <= self.applied[step.writer]
 
 
+def _segment(version: int) -> str:
+    return f"segment={version:010d}"
+
+
 class CommittedTable:
     """A table that grows by atomic, repeatable appends."""
 
@@ -62,35 +75,42 @@ class CommittedTable:
         self.columns = self._empty.columns
         self._manifest = Manifest()
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:010d}.json"
+    def _manifest_at(self, version: int) -> Manifest:
+        """A version's state. Its file has the changes since the version without its lowest bit, so files stay small."""
+        if version in (0, self._manifest.version):
+            return self._manifest if version else Manifest()
+        earlier = self._manifest_at(version & version - 1).parts
+        changes = read_json(self.spark, f"{self.path}/{_segment(version)}/_manifest.json")
+        parts = {part: rows for part, rows in (earlier | changes["parts"]).items() if rows}
+        return Manifest(version, parts, changes["applied"])
 
     def manifest(self) -> Manifest:
         """The newest manifest. Versions are consecutive, so it is found by probing rather than by listing."""
         version, stride = self._manifest.version, 1
         while stride:
-            if exists(self.spark, self._manifest_path(version + stride)):
+            if exists(self.spark, f"{self.path}/{_segment(version + stride)}"):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        if version != self._manifest.version:
-            self._manifest = Manifest(**read_json(self.spark, self._manifest_path(version)))
+        self._manifest = self._manifest_at(version)
         return self._manifest
 
-    def scan(self, segments: Sequence[str]) -> DataFrame:
-        """The stored rows of some segments, with the :data:`FILE_COLUMNS`."""
-        if not segments:
+    def _load(self, base: str, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._empty.selectExpr("*", "string(NULL) AS _file", "0L AS _file_bytes")
-        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", self.path)
-        rows = reader.load([f"{self.path}/{segment}" for segment in segments])
-        return rows.selectExpr(*self.columns, *FILE_COLUMNS)
+        reader = self.spark.read.format(self.file_format).schema(self.schema).option("basePath", base)
+        return reader.load(folders).selectExpr(*self.columns, *FILE_COLUMNS)
+
+    def scan(self, parts: Collection[str]) -> DataFrame:
+        """The stored rows of some parts, with the :data:`FILE_COLUMNS`."""
+        return self._load(self.path, [f"{self.path}/{part}" for part in parts])
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        return self.scan(list(self.manifest().segments)).select(*self.columns)
+        return self.scan(self.manifest().parts).select(*self.columns)
 
     def read_stream(self, after_version: int = 0, in_order: bool = False) -> DataFrame:
-        """The rows appended after a version, as a stream. A step that was stopped just short may arrive twice.
+        """The rows committed after a version, as a stream, for a table that is only ever appended to.
 
         With ``in_order`` a micro-batch takes all that has arrived, and so never a mere part of a step.
         """
@@ -99,37 +119,46 @@ class CommittedTable:
             rows = rows.where(f"bigint(regexp_extract(_metadata.file_path, '.*/segment=([0-9]+)')) > {after_version}")
         return rows.select(*self.columns)
 
-    def _commit(
-        self, before: Manifest, kept: dict[str, int], rows: DataFrame, step: Step | None, verify: Verify | None
-    ) -> int:
-        segment = f"segment={before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _commit(self, rows: DataFrame, replaced: Collection[str], step: Step | None, verify: Verify | None) -> int:
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
         counted, totals = observed(rows.select(*self.columns), rows=F.count("*"))
-        counted.write.format(self.file_format).partitionBy(*self.partition_by).save(f"{self.path}/{segment}")
+        counted.write.format(self.file_format).partitionBy(*self.partition_by).save(draft)
         written = totals.get["rows"]
-        added = {segment: written} if written else {}
+        folders = subfolders(self.spark, draft, depth=len(self.partition_by)) if written else []
         if verify:
-            verify(self.scan(list(added)))
-
-        after = Manifest(before.version + 1, kept | added, before.applied | (dict([step]) if step else {}))
-        commit_json(self.spark, self._manifest_path(after.version), asdict(after))
-        self._manifest = after
-        return written
+            verify(self._load(draft, [draft + folder for folder in folders]))
+
+        while not (before := self.manifest()).has(step):
+            if not before.parts.keys() >= set(replaced):
+                raise RuntimeError(f"another writer has rewritten the same parts of {self.path}")
+            version, applied = before.version + 1, before.applied | (dict([step]) if step else {})
+            parts = before.parts | dict.fromkeys(replaced, 0) | {_segment(version) + name: written for name in folders}
+            earlier = self._manifest_at(version & version - 1).parts
+            changed = {part: n for part, n in (dict.fromkeys(earlier, 0) | parts).items() if n != earlier.get(part, 0)}
+            write_json(self.spark, f"{draft}/_manifest.json", {"parts": changed, "applied": applied})
+            try:
+                move(self.spark, draft, f"{self.path}/{_segment(version)}")
+                return written
+            except FileExistsError:
+                if self.manifest().version < version:
+                    raise
+        return 0
 
     def append(self, rows: DataFrame, step: Step | None = None, verify: Verify | None = None) -> int:
         """Add rows, unless the step has been applied before, and return how many were added."""
-        before = self.manifest()
-        return 0 if before.has(step) else self._commit(before, before.segments, rows, step, verify)
+        return 0 if self.manifest().has(step) else self._commit(rows, (), step, verify)
 
-    def replace(self, rows: DataFrame, verify: Verify | None = None) -> None:
-        """Make these rows, which may be computed from the table itself, its only segment."""
-        self._commit(self.manifest(), {}, rows, None, verify)
+    def replace(self, parts: Collection[str], rows: DataFrame, verify: Verify | None = None) -> None:
+        """Put rows in the place of some parts. Whatever was appended in the meantime stays."""
+        self._commit(rows, parts, None, verify)
 
 
 class KeyedTable(CommittedTable):
     """A table with one row per key. An upsert appends its rows, and reading merges the rows of each key.
 
     ``merge`` gives the SQL aggregate for each other column. It must yield the same however the rows are grouped,
-    as sums and maxima do. So an upsert costs only its own rows, and segments are folded once there are many.
+    as sums and maxima do. So an upsert costs only its own rows. Segments of like size are merged from time to time,
+    which rewrites a row about once for every eightfold growth of the table.
     """
 
     def __init__(
@@ -149,25 +178,46 @@ class KeyedTable(CommittedTable):
         """The rows reduced to one per key."""
         return rows.groupBy(*self.keys).agg(*self._aggregates).select(*self.columns)
 
+    def _merge_segments(self) -> None:
+        while True:
+            tiers: dict[int, list[str]] = {}
+            for segment, rows in self.manifest().parts.items():
+                tiers.setdefault(int(math.log(rows, MERGE_WIDTH)), []).append(segment)
+            if len(alike := max(tiers.values(), key=len, default=[])) < MERGE_WIDTH:
+                return
+            merged = self.merged(self.scan(alike).repartitionByRange(*self.keys))
+            self.replace(alike, merged.sortWithinPartitions(*self.keys))
+
     def upsert(self, rows: DataFrame, step: Step | None = None) -> int:
-        """Merge in rows that have distinct keys, unless the step has been applied before."""
-        written = self.append(rows, step)
-        if len(self._manifest.segments) > MAX_SEGMENTS:
-            self.replace(self.read())
-        return written
+        """Merge in rows that have distinct keys, unless the step has been applied before. They are the newest part."""
+        self._merge_segments()
+        return self.append(rows.sortWithinPartitions(self.keys[0]), step)
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows with one of the values in ``wanted``, whose single column is one that no upsert changes.
+
+        Files are sorted by the first key, so a search on that one skips the pages that cannot hold a value.
+        """
+        column = F.col(wanted.columns[0])
+        values = measure(wanted.distinct(), low=F.min(column), high=F.max(column))
+        if values.rows <= _PUSHED_KEYS:
+            pushed = reduce(operator.or_, (column == value for (value,) in values.frame.collect()), F.lit(False))
+        else:
+            pushed = column.between(values.figures["low"], values.figures["high"])
+        return self.merged(super().read().where(pushed).join(values.for_join(), wanted.columns, "left_semi"))
 
     def read(self) -> DataFrame:
         """The table as of now, with one row per key."""
-        segments = self.manifest().segments
+        segments = self.manifest().parts
         if len(segments) < 2:
-            return super().read()
-        oldest, *recent = segments
-        recent_rows = sum(segments[name] for name in recent)
-        if 4 * recent_rows > segments[oldest] or 24 * recent_rows > broadcast_limit(self.spark):
-            return self.merged(super().read())
-
-        # Few keys have changed since the last fold, so the bulk of the table passes through without a shuffle.
-        base, changes = (self.scan(part).withColumn("_key", F.xxhash64(*self.keys)) for part in ([oldest], recent))
+            return self.scan(segments).select(*self.columns)
+        *others, largest = sorted(segments, key=segments.get)
+        other_rows = sum(segments[name] for name in others)
+        if 4 * other_rows > segments[largest] or 24 * other_rows > broadcast_limit(self.spark):
+            return self.merged(self.scan(segments))
+
+        # Few keys lie outside the largest segment, so the bulk of the table passes through without a shuffle.
+        base, changes = (self.scan(part).withColumn("_key", F.xxhash64(*self.keys)) for part in ([largest], others))
         changed_keys = F.broadcast(changes.select("_key"))
         touched = base.join(changed_keys, "_key", "left_semi").unionByName(changes)
         return base.join(changed_keys, "_key", "left_anti").select(*self.columns).union(self.merged(touched))

@@ -41,19 +41,23 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def read_head(spark: SparkSession, path: str, length: int) -> bytes:
-    """Up to ``length`` bytes from the start of a file."""
+def subfolders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """What must be appended to a path to reach each folder that lies ``depth`` levels below it."""
+    if not depth:
+        return [""]
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readNBytes(length))
-    finally:
-        stream.close()
+    names = sorted(status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory())
+    return [f"/{name}{rest}" for name in names for rest in subfolders(spark, f"{path}/{name}", depth - 1)]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    return read_head(spark, path, stored_bytes(spark, path))
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

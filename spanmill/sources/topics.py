@@ -15,6 +15,8 @@ from spanmill.sources.storage import commit_json, exists, observed, read_json
 from spanmill.sources.tables import SCHEMAS
 
 STARTING_POSITIONS = ("earliest", "latest")
+# Unless the options say otherwise, a Kafka backlog is worked off in micro-batches of this many records per core.
+_BATCH_RECORDS = 100_000
 
 
 def _check_position(starting: str) -> None:
@@ -82,7 +84,8 @@ class KafkaTopic:
     def read_stream(self, checkpoint_root: str, starting: str = "earliest") -> DataFrame:
         """The frames as a stream; ``starting`` counts only the first time under a checkpoint."""
         _check_position(starting)
-        reader = self.spark.readStream.format("kafka")
+        limit = self.spark.sparkContext.defaultParallelism * _BATCH_RECORDS
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", limit)
         return kafka_frames(reader.options(**self.options, subscribe=self.name, startingOffsets=starting).load())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanmill.functions.classes import is_linked
+from spanmill.functions.classes import UNLINKED_CONCEPT, is_linked
 from spanmill.functions.text import normalize_text
 from spanmill.operators.conflicts import (
     MENTION_COLUMNS,
@@ -18,7 +18,7 @@ from spanmill.operators.conflicts import (
 )
 from spanmill.operators.joins import Measured, lookup, measure
 from spanmill.operators.overlaps import flag_overlaps
-from spanmill.sources.committed import MAX_SEGMENTS, CommittedTable, Step
+from spanmill.sources.committed import CommittedTable, KeyedTable, Step, newest
 from spanmill.sources.storage import materialize
 from spanmill.streaming.runner import for_each_step
 
@@ -27,19 +27,22 @@ class ReconciledMentions:
     """A mentions table that after every batch equals one run of the corpus-wide rules over all rows so far.
 
     A text's winning class only ever rises in precedence, and a span's first annotation only ever gets earlier, so
-    a row that those two rules delete never returns and need not be kept. All other rows are stored with their own
-    class, their ``final_class`` and whether they are ``kept`` among overlaps. A small batch recomputes only the
-    articles and concepts that it touches. Only the rows that change are written: inserts, and the far fewer updates
-    and deletes that supersede an earlier row.
+    a row that those two rules delete never returns. All other rows are stored by article with their own class, their
+    ``final_class`` and whether they are ``kept`` among overlaps. Tallies of the classes per text and per concept stand
+    in for the rest of the corpus. So a batch reads the rows of its own articles, searches the table only for the texts
+    and concepts whose winner it may change, and writes only the rows that change.
     """
 
     _SCHEMA = (
         "annotation_id bigint, article_id bigint, start_pos int, end_pos int, mention string, entity_class string, "
         "concept_id string, kept boolean, final_class string, change string, version bigint"
     )
+    _TALLY_SCHEMA = "key string, is_text boolean, entity_class string, rows bigint"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommittedTable(spark, path, self._SCHEMA)
+        self.table = KeyedTable(spark, f"{path}/rows", self._SCHEMA, ["article_id", "annotation_id"], newest("version"))
+        tally_keys = ["key", "is_text", "entity_class"]
+        self._tallies = KeyedTable(spark, f"{path}/tallies", self._TALLY_SCHEMA, tally_keys, "sum({})".format)
 
     def start(self, annotations: DataFrame, checkpoint: str, live: bool = False) -> StreamingQuery:
         """Keep the table current from a stream of annotations."""
@@ -50,30 +53,69 @@ class ReconciledMentions:
         manifest = self.table.manifest()
         if manifest.has(step):
             return 0
-        if len(manifest.segments) >= MAX_SEGMENTS:
-            self.table.replace(_current(self.table.read()).selectExpr("*", "'insert' AS change", "0L AS version"))
-        if not manifest.segments:
-            changes = _reconciled(_survivors(mentions)).withColumn("change", F.lit("insert"))
+        if manifest.parts:
+            self._tally(next(reversed(manifest.parts)))
+            changes = self._changes_by(mentions)
         else:
-            stored = _current(self.table.read())
-            texts = measure(mentions.groupBy("mention").count(), mentions=F.expr("coalesce(sum(count), 0)"))
-            if texts.fits_broadcast and texts.figures["mentions"] < sum(manifest.segments.values()):
-                changes = _local_changes(stored, mentions, texts)
-            else:
-                # A batch this large touches most of the table, and finding out which part would cost more than all.
-                changes = _changes(stored, _reconciled(_survivors(_plus(stored, mentions))))
-        return self.table.append(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
+            survivors = _survivors(mentions, text_winners(mentions))
+            changes = _reconciled(survivors, concept_majorities(survivors)).withColumn("change", F.lit("insert"))
+        return self.table.upsert(changes.withColumn("version", F.expr(f"{manifest.version}L")), step)
 
     def read(self) -> DataFrame:
         """The surviving mentions with their final classes."""
-        kept = _current(self.table.read()).where("kept")
+        kept = self.table.read().where("kept")
         return kept.withColumn("entity_class", F.col("final_class")).select(*MENTION_COLUMNS)
 
-
-def _current(rows: DataFrame) -> DataFrame:
-    revised = rows.where("change != 'insert'").groupBy("annotation_id").agg(F.max("version").alias("latest"))
-    rows = rows.join(measure(revised).for_join(), "annotation_id", "left")
-    return rows.where("change != 'delete' AND version = coalesce(latest, version)").drop("change", "version", "latest")
+    def _tally(self, newest_part: str) -> None:
+        """Count the previous batch, once. The tallies follow the rows, so a stop between the two loses nothing."""
+        changes = self.table.scan([newest_part])
+        keys = f"stack(2, mention, true, nullif(concept_id, '{UNLINKED_CONCEPT}'), false) AS (key, is_text)"
+        counts = changes.selectExpr(keys, "entity_class", "decode(change, 'insert', 1L, 'delete', -1L, 0L) AS rows")
+        step = Step("rows", changes.select("version").first()[0])
+        self._tallies.upsert(self._tallies.merged(counts).where("key IS NOT NULL AND rows != 0"), step)
+
+    def _rows(self, wanted: DataFrame) -> DataFrame:
+        return self.table.matching(wanted).where("change != 'delete'").drop("change", "version")
+
+    def _changes_by(self, batch: DataFrame) -> DataFrame:
+        texts = self._tallies.matching(batch.selectExpr("mention AS key")).where("is_text AND rows > 0")
+        texts = texts.selectExpr("key AS mention", "entity_class")
+        winners = measure(text_winners(texts.union(batch.select(*texts.columns))))
+        outranked = texts.join(winners.for_join(), "mention").where("winner != entity_class").select("mention")
+        before = materialize(self._rows(_plus(self._rows(outranked), batch).select("article_id")))
+        survivors = _survivors(_plus(before, batch), winners)
+
+        leads = materialize(self._leads(before, survivors))
+        elsewhere = self._rows(leads.where("lead IS NULL").select("concept_id"))
+        elsewhere = materialize(elsewhere.join(before, "annotation_id", "left_anti"))
+        unshaken = leads.where("lead IS NOT NULL")
+        recounted = concept_majorities(_plus(elsewhere, survivors)).join(unshaken, "concept_id", "left_anti")
+        majorities = measure(recounted.union(unshaken))
+
+        relabelled = _with_final_class(elsewhere.withColumnRenamed("final_class", "old_class"), majorities)
+        updates = relabelled.where("final_class != old_class").selectExpr(*before.columns, "'update' AS change")
+        return _changes(before, _reconciled(survivors, majorities)).unionByName(updates)
+
+    def _leads(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Per concept of some rows that has others too: the class that ``lead``s outright before and after, if any."""
+        local = before.selectExpr("concept_id", "entity_class", "0L AS stored", "1L AS gone", "0L AS come")
+        local = local.union(after.selectExpr("concept_id", "entity_class", "0L", "0L", "1L")).where(is_linked())
+        stored = self._tallies.matching(local.selectExpr("concept_id AS key")).where("NOT is_text")
+
+        def outright(rows: str) -> str:
+            ranked = f"sort_array(collect_list({rows}), false)"
+            return f"if(max({rows}) > coalesce(get({ranked}, 1), 0), max_by(entity_class, {rows}), NULL)"
+
+        return (
+            local.union(stored.selectExpr("key", "entity_class", "rows", "0L", "0L"))
+            .groupBy("concept_id", "entity_class")
+            .agg(F.expr("sum(stored) AS old"), F.expr("sum(stored - gone) AS others"), F.expr("sum(come) AS come"))
+            .groupBy("concept_id")
+            .agg(F.expr(outright("old")), F.expr(outright("others + come")), F.sum("others"))
+            .toDF("concept_id", "old_lead", "new_lead", "others")
+            .where("others > 0")
+            .selectExpr("concept_id", "if(old_lead = new_lead, new_lead, NULL) AS lead")
+        )
 
 
 def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
@@ -85,36 +127,23 @@ def _plus(stored: DataFrame, mentions: DataFrame) -> DataFrame:
     return stored.select(*MENTION_COLUMNS).unionByName(mentions)
 
 
-def _survivors(mentions: DataFrame, winners: Measured | None = None) -> DataFrame:
-    return materialize(drop_repeated_spans(drop_losing_classes(mentions, winners or text_winners(mentions))))
+def _survivors(mentions: DataFrame, winners: DataFrame | Measured) -> DataFrame:
+    return materialize(drop_repeated_spans(drop_losing_classes(mentions, winners)))
 
 
-def _reconciled(survivors: DataFrame, majorities: Measured | None = None) -> DataFrame:
-    return _with_final_class(flag_overlaps(survivors), majorities or concept_majorities(survivors))
+def _reconciled(survivors: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
+    return _with_final_class(flag_overlaps(survivors), majorities)
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that lead from one state of some rows to another."""
-    old = before.selectExpr("annotation_id", "kept AS was_kept", "final_class AS old_class")
-    change = "CASE WHEN kept IS NULL THEN 'delete' WHEN was_kept IS NULL THEN 'insert' ELSE 'update' END"
-    differing = after.join(old, "annotation_id", "full").where("NOT (kept <=> was_kept AND final_class <=> old_class)")
-    return differing.selectExpr(*before.columns, f"{change} AS change")
-
-
-def _local_changes(stored: DataFrame, batch: DataFrame, batch_texts: Measured) -> DataFrame:
-    """The changes of a small batch. The stored rows are scanned, and only those that it can affect are shuffled."""
-    winners = measure(text_winners(_plus(lookup(stored, batch_texts, "mention", "left_semi"), batch)))
-    outranked = lookup(stored, winners, "mention", "inner").where("winner != entity_class")
-    articles = measure(_plus(outranked, batch).select("article_id").distinct())
-    before = lookup(stored, articles, "article_id", "left_semi")
-    survivors = _survivors(_plus(before, batch), winners)
-
-    concepts = _plus(before, batch).where(is_linked()).select("concept_id").distinct()
-    elsewhere = lookup(lookup(stored, articles, "article_id", "left_anti"), concepts, "concept_id", "left_semi")
-    majorities = measure(concept_majorities(_plus(elsewhere, survivors)))
-    relabelled = _with_final_class(elsewhere.withColumnRenamed("final_class", "old_class"), majorities)
-    updates = relabelled.where("final_class != old_class").selectExpr(*stored.columns, "'update' AS change")
-    return _changes(before, _reconciled(survivors, majorities)).unionByName(updates)
+    """The inserts, updates and deletes that lead from one state of some rows to another. A delete is not ``kept``."""
+    joined = after.join(before.selectExpr("annotation_id", "struct(*) AS old"), "annotation_id", "full")
+    return joined.where("NOT (kept <=> old.kept AND final_class <=> old.final_class)").selectExpr(
+        *(f"coalesce({name}, old.{name}) AS {name}" for name in MENTION_COLUMNS),
+        "kept",
+        "final_class",
+        "CASE WHEN kept IS NULL THEN 'delete' WHEN old IS NULL THEN 'insert' ELSE 'update' END AS change",
+    )
 
 
 class FrequentMentions:
@@ -138,7 +167,8 @@ class FrequentMentions:
 
         def store(totals: DataFrame, step: Step) -> None:
             texts = totals.selectExpr("inline(top) AS (normal_text, estimated_count)", "total_rows")
-            self.table.replace(texts.where(f"estimated_count >= {0.75 * self._min_share}D * total_rows"))
+            frequent = texts.where(f"estimated_count >= {0.75 * self._min_share}D * total_rows")
+            self.table.replace(self.table.manifest().parts, frequent)
 
         return for_each_step(sketch, store, checkpoint, live, output_mode="complete")
 

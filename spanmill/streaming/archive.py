@@ -52,7 +52,7 @@ def _compacted_and_rest(spark: SparkSession, path: str) -> tuple[CommittedTable,
     manifest = table.manifest()
     last_compacted = date.fromordinal(manifest.applied.get(_COMPACTION, 1))
     rest = spark.read.schema(_ARCHIVE_SCHEMA).parquet(path).where(f"date_part > '{last_compacted}'")
-    return table, table.scan(list(manifest.segments)), rest.selectExpr(*table.columns, *FILE_COLUMNS)
+    return table, table.scan(manifest.parts), rest.selectExpr(*table.columns, *FILE_COLUMNS)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -69,26 +69,29 @@ class DayArchive:
             )
         )
 
-    def _stored(self) -> DataFrame:
-        return self.table.scan(list(self.table.manifest().segments))
-
     def compact(self, target_file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
-        """Rewrite the archive into files of about the target size, and report each folder before and after.
+        """Rewrite the folders that have more files than their bytes call for, and report all before and after.
 
         Readers switch to the new files only after these have been checked against the old ones. The old files stay
-        for the readers that still use them.
+        for the readers that still use them, and so do any that a running stream adds in the meantime.
         """
-        compaction = Compaction(self._stored(), _FOLDER, "frame_id", target_file_bytes)
-        self.table.replace(compaction.arranged(), compaction.verify)
-        after = self._stored().groupBy(*_FOLDER)
+        parts = self.table.manifest().parts
+        files = self.table.scan(parts).select(*_FOLDER, "_file", "_file_bytes").distinct().groupBy(*_FOLDER)
+        before = measure(files.agg(F.expr("int(count(*)) AS files_before"), F.expr("sum(_file_bytes) AS bytes")))
+        crowded = before.frame.where(f"files_before > ceil(bytes / {target_file_bytes})").select(*_FOLDER)
+        folders = {f"sent_day={day}/entity_type={entity_type}" for day, entity_type in crowded.collect()}
+        if rewritten := [part for part in parts if part.partition("/")[2] in folders]:
+            compaction = Compaction(self.table.scan(rewritten), _FOLDER, "frame_id", target_file_bytes)
+            self.table.replace(rewritten, compaction.arranged(), compaction.verify)
+
+        after = self.table.scan(self.table.manifest().parts).groupBy(*_FOLDER)
         after = after.agg(
             F.expr("count(*) AS hit_count"),
             F.expr("count(DISTINCT frame_id) AS frame_count"),
             F.expr("count(DISTINCT phrase_key) AS phrase_count"),
             F.expr("int(count(DISTINCT _file)) AS files_after"),
         )
-        report = lookup(after, compaction.folders, _FOLDER)
-        return report.selectExpr(*after.columns[:-1], "files AS files_before", "files_after")
+        return lookup(after, before, _FOLDER).select(*after.columns[:-1], "files_before", "files_after")
 
 
 def _phrase_keys(lines: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """Tables that follow the documents of the feed through retries, revisions and withdrawals.
 
 Frames may come any amount late, so no watermark could ever expire state. What must be remembered is therefore kept
-in the tables themselves, on the file system, and the queries hold no state.
+in the tables themselves, on the file system, and a batch never reads them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spanmill.operators.joins import measure
 from spanmill.operators.matching import HITS_TYPE, PhraseMatcher
 from spanmill.sources.committed import KeyedTable, Step, newest
-from spanmill.sources.storage import materialize
 from spanmill.streaming.frames import parse_articles
 from spanmill.streaming.runner import for_each_step
 
@@ -19,7 +17,7 @@ from spanmill.streaming.runner import for_each_step
 class DistinctDocuments:
     """One row per distinct ``pmid, title, abstract`` with its deliveries. Its hits are found and written once.
 
-    A document is known by its SHA-256 digest; each batch scans that one column for the digests that it holds.
+    A document is known by its SHA-256 digest. Those 32 bytes are all that the query keeps in its state store.
     """
 
     _SCHEMA = (
@@ -41,26 +39,24 @@ class DistinctDocuments:
     def start(self, frames: DataFrame, matcher: PhraseMatcher, checkpoint: str, live: bool = False) -> StreamingQuery:
         """Count the deliveries in a stream of frames, and match the documents not seen before."""
 
-        def add(articles: DataFrame, step: Step) -> None:
-            documents = articles.groupBy("digest", "pmid", "raw_text").agg(
+        def add(rows: DataFrame, step: Step) -> None:
+            if self.table.manifest().has(step):
+                # The rows are stored, but the state moves on only if the replayed batch is computed.
+                rows.count()
+                return
+            documents = rows.groupBy("digest", "pmid").agg(
                 F.min("frame_id").alias("first_frame_id"),
                 F.min("sent_at").alias("first_sent_at"),
-                F.count("*").alias("deliveries"),
+                F.count("frame_id").alias("deliveries"),
+                F.max("raw_text").alias("new_text"),
             )
-            text = F.col("raw_text")
-            if segments := list(self.table.manifest().segments):
-                documents = materialize(documents)
-                stored = self.table.scan(segments).select("digest")
-                seen = stored.join(measure(documents.select("digest")).for_join(), "digest", "left_semi").distinct()
-                documents = documents.join(seen.withColumn("seen", F.lit(True)), "digest", "left")
-                text = F.expr("if(seen, NULL, raw_text)")
-            self.table.upsert(matcher.annotate(documents, text).withColumn("entity_count", F.size("hits")), step)
-
-        digest = "unhex(sha2(to_json(array(pmid, title, abstract)), 256)) AS digest"
-        articles = parse_articles(frames).where("status = 'ok'")
-        return for_each_step(
-            articles.selectExpr(digest, "frame_id", "pmid", "sent_at", "raw_text"), add, checkpoint, live
-        )
+            self.table.upsert(matcher.annotate(documents, "new_text").withColumn("entity_count", F.size("hits")), step)
+
+        digest = F.expr("unhex(sha2(to_json(array(pmid, title, abstract)), 256))")
+        articles = parse_articles(frames).where("status = 'ok'").withColumn("digest", digest)
+        deliveries = articles.select("digest", "pmid", "frame_id", "sent_at")
+        new_texts = articles.select("digest", "pmid", "raw_text").dropDuplicates(["digest"])
+        return for_each_step(deliveries.unionByName(new_texts, allowMissingColumns=True), add, checkpoint, live)
 
     def read(self) -> DataFrame:
         """The documents with their deliveries and ``hits``."""

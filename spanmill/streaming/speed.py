@@ -37,21 +37,20 @@ def _messages(documents: DataFrame, matcher: PhraseMatcher, entities: str) -> Da
     return matched.select("frame_id", F.expr("pmid AS msg_key"), value)
 
 
-def _state_stores(spark: SparkSession) -> int:
-    """Every store is committed in every batch, so a cluster of fixed size gets no more of them than it has cores."""
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true":
-        return shuffle_partitions(spark)
-    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-
-
 def start_speed_layer(
-    frames: DataFrame, matcher: PhraseMatcher, updates: Topic, checkpoint: str, live: bool = False
+    frames: DataFrame,
+    matcher: PhraseMatcher,
+    updates: Topic,
+    checkpoint: str,
+    live: bool = False,
+    state_stores: int | None = None,
 ) -> StreamingQuery:
     """Publish an update whenever a document arrives, listing its hits once for every delivery so far, by text.
 
     Deliveries of one document have the same hits, so the state holds a count rather than a growing list, and a
     document is matched once per batch however often it came. The state still keeps every distinct document
-    forever; :func:`start_bounded_speed_layer` is the variant for an endless feed.
+    forever; :func:`start_bounded_speed_layer` is the variant for an endless feed. The checkpoint fixes the number of
+    ``state_stores`` for good; by default it is that of the shuffle partitions.
     """
     deliveries = _stamped_articles(frames).groupBy(*_DOCUMENT)
     deliveries = deliveries.agg(
@@ -66,7 +65,8 @@ def start_speed_layer(
         else:
             updates.publish(_messages(changed, matcher, entities), step)
 
-    with session_settings(frames.sparkSession, {"spark.sql.shuffle.partitions": _state_stores(frames.sparkSession)}):
+    spark = frames.sparkSession
+    with session_settings(spark, {"spark.sql.shuffle.partitions": state_stores or shuffle_partitions(spark)}):
         return for_each_step(deliveries, publish, checkpoint, live, output_mode="update")
 
 

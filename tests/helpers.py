@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from spanmill.session import session_settings
 from spanmill.sources.tables import SCHEMAS, small_table, table_path
 
 
@@ -72,3 +73,11 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the scans deliver when a DataFrame is computed."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        (fresh := frame.select("*")).collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))

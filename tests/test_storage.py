@@ -61,21 +61,41 @@ def test_a_failed_step_leaves_no_trace(spark, tmp_path, monkeypatch):
     with pytest.raises(PySparkException):
         numbers.append(spark.range(100).where("assert_true(id < 99) IS NULL"), Step("a", 0))
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr("spanmill.sources.committed.commit_json", None)
+        patch.setattr("spanmill.sources.committed.move", None)
         numbers.append(spark.range(7), Step("a", 0))
     assert numbers.read().count() == 2
     assert numbers.append(spark.range(7), Step("a", 0)) == 7
     assert numbers.read().count() == 9
 
 
-def test_upserts_merge_by_key_and_fold(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("spanmill.sources.committed.MAX_SEGMENTS", 2)
-    schema = "key string, version int, value string"
-    latest = KeyedTable(spark, str(tmp_path), schema, ["key"], newest("version"))
-    for rows in ([("a", 2, "x"), (None, 1, "y")], [("a", 1, "late")], [(None, 3, None), ("b", 1, "z")]):
+def test_a_writer_that_loses_the_race_commits_next(spark, tmp_path, monkeypatch):
+    ours, theirs = (CommittedTable(spark, str(tmp_path), "id bigint") for _ in range(2))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        theirs.append(spark.range(3))
+        storage.move(*arguments)
+
+    monkeypatch.setattr("spanmill.sources.committed.move", overtaken)
+    assert ours.append(spark.range(2)) == 2 and theirs.read().count() == 5
+    parts = ours.manifest().parts
+    theirs.replace(parts, theirs.read())
+    with pytest.raises(RuntimeError, match="another writer"):
+        ours.replace(parts, ours.scan(parts))
+    assert ours.read().count() == 5
+
+
+def test_upserts_merge_by_key_and_leave_large_segments_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spanmill.sources.committed.MERGE_WIDTH", 3)
+    schema, bulk = "key string, version int, value string", [(str(n), 1, "bulk") for n in range(500)]
+    batches = [[("a", 2, "x"), (None, 1, "y")], [("a", 1, "late")], [(None, 3, None), ("b", 1, "z")]]
+    for rows in (bulk, *batches, *batches):
+        latest = KeyedTable(spark, str(tmp_path), schema, ["key"], newest("version"))
         latest.upsert(table(spark, schema, rows))
-    assert len(latest.manifest().segments) == 1
-    assert_rows(latest.read(), [("a", 2, "x"), (None, 3, None), ("b", 1, "z")])
+    assert latest.manifest().parts["segment=0000000001"] == 500 and len(latest.manifest().parts) == 5
+    assert_rows(latest.read(), [*bulk, ("a", 2, "x"), (None, 3, None), ("b", 1, "z")])
+    assert_rows(latest.matching(table(spark, "key string", [("a",), ("c",)])), [("a", 2, "x")])
+    assert_rows(latest.matching(spark.range(400, 600).selectExpr("string(id) AS key")), bulk[400:])
 
 
 def test_few_changes_do_not_shuffle_the_table(spark, tmp_path):

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from spanmill.jobs import feed as jobs
 from spanmill.operators.compaction import Compaction
-from spanmill.operators.conflicts import to_mentions
+from spanmill.operators.conflicts import MENTION_COLUMNS, to_mentions
 from spanmill.operators.matching import PhraseMatcher
 from spanmill.plans import feed, feed_sql
-from spanmill.sources.committed import CommittedTable
+from spanmill.session import session_settings
+from spanmill.sources.committed import CommittedTable, KeyedTable
 from spanmill.sources.tables import SCHEMAS, read_table, table_path
 from spanmill.sources.topics import FolderTopic
 from spanmill.streaming import archive, frames, monitoring, speed
@@ -25,7 +26,7 @@ from spanmill.streaming.day_archive import DayArchive
 from spanmill.streaming.documents import CurrentEntities, DistinctDocuments
 from spanmill.streaming.serving import ServingView
 from tests import brute_force
-from tests.helpers import assert_rows, assert_same_rows, records, run_sql, table, tuples
+from tests.helpers import assert_rows, assert_same_rows, records, rows_scanned, run_sql, table, tuples
 from tests.samples import annotation_rows
 
 # Made up for the test: values that are deliberately cut off, padded with garbage or not text at all.
@@ -100,6 +101,8 @@ def test_only_one_complete_object_is_a_payload(spark):
         b'{"title":{"a": [1, true]},"abstract":2,"pmid":"ignored"}': ('{"a":[1,true]}', "2", '{"a":[1,true]} 2'),
         b'{"title":"","abstract":null}': ("", None, ""),
         b"{}": (None, None, ""),
+        b'{"title":12345678901234567890.123}': ("12345678901234567890.123", None, "12345678901234567890.123"),
+        b'{"abstract":[1e400 , "\\"1,", -0.10]}': (None, '[1e400,"\\"1,",-0.10]', '[1e400,"\\"1,",-0.10]'),
     }
     rows = [(n, "articles", 0, None, b"007", value) for n, value in enumerate([None, *MALFORMED, *good])]
     parsed = frames.parse_articles(table(spark, "feed_frames", rows))
@@ -113,6 +116,17 @@ def test_only_one_complete_object_is_a_payload(spark):
     )
 
 
+def test_no_payload_is_too_long_or_too_deep(spark):
+    values = [
+        b'{"abstract":"%b"}' % (b"a" * 20_000_100),
+        b'{"ignored":%b,"abstract":"deep"}' % (b"[" * 3000 + b"]" * 3000),
+        b'{"ignored":%b,"abstract":%b}' % (b"7" * 3000, b"7" * 3000),
+    ]
+    sent = table(spark, "feed_frames", [(n, "articles", 0, None, None, value) for n, value in enumerate(values)])
+    parsed = frames.parse_articles(sent).selectExpr("status", "length(abstract)")
+    assert_rows(parsed, [("ok", 20_000_100), ("ok", 4), ("ok", 3000)])
+
+
 def test_damaged_payloads_are_malformed_exactly_when_a_strict_parser_says_so(spark):
     generator, values = random.Random(1), []
     damage = ["", '"', "\\", "\\q", "\t", ",", ":", "{", "}", "[", "]", " ", "0", "-", "/", '}],"items":[{},{']
@@ -274,7 +288,7 @@ def test_a_failing_sink_fails_the_job_and_stops_the_other(spark, scenario, monke
     assert not spark.streams.active
 
 
-def test_articles_go_from_producer_to_both_sinks(spark, scenario):
+def test_articles_reach_both_sinks_once_though_publishing_is_retried(spark, scenario, monkeypatch):
     rows = [
         (1, "007", 'a "quil"\x1f\\/é\n', None),
         (2, "007", "", "quil gland"),
@@ -283,6 +297,9 @@ def test_articles_go_from_producer_to_both_sinks(spark, scenario):
     ]
     articles, folder = table(spark, "articles", [*rows, (5, *rows[1][1:])]), str(scenario.folder)
     totals = [("007", 3, 2, 5, 5, 3), ("8", 1, 0, 0, 0, 0)]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("spanmill.sources.committed.move", None)
+        jobs.publish_articles(articles, scenario.source, f"{folder}/quarantine")
     assert_rows(
         jobs.publish_and_annotate(articles, scenario.matcher, scenario.source, scenario.updates, folder), totals
     )
@@ -349,8 +366,49 @@ def test_compaction_changes_files_and_no_rows(spark, scenario, monkeypatch):
     assert_same_rows(hits.read(), before)
 
 
+def test_a_batch_committed_during_compaction_stays_and_no_folder_is_rewritten_twice(spark, scenario, monkeypatch):
+    hits, arranged = DayArchive(spark, scenario.path), Compaction.arranged
+    for part in (0, 1):
+        hits.add_frames(scenario.frames.where(f"frame_id % 4 = {part}"), scenario.matcher)
+
+    def overtaken(compaction):
+        DayArchive(spark, scenario.path).add_frames(scenario.frames.where("frame_id % 4 > 1"), scenario.matcher)
+        return arranged(compaction)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Compaction, "arranged", overtaken)
+        scenario.check(hits.compact().drop("files_before", "files_after"), feed_sql.ARCHIVE_FOLDERS)
+    hits.compact()
+    files = _files(scenario.path)
+    hits.compact()
+    assert _files(scenario.path) == files
+
+
+def test_a_batch_costs_little_more_on_ten_times_the_table(spark, tmp_path, monkeypatch):
+    def mentions(first: int, end: int):
+        columns = "id", "id div 10", "int(id % 10)", "int(id % 10) + 1", "string(id % 500)", "'DRUG'", "string(id % 9)"
+        return spark.range(first, end).selectExpr(*columns).toDF(*MENTION_COLUMNS)
+
+    def counting(keyed_table, wanted):
+        rows = matching(keyed_table, wanted)
+        rows_read[-1] += rows_scanned(rows)
+        return rows
+
+    rows_read, matching = [], KeyedTable.matching
+    monkeypatch.setattr(KeyedTable, "matching", counting)
+    for size in (10_000, 100_000):
+        # Small pages stand in for a large table.
+        with session_settings(spark, {"parquet.page.row.count.limit": 1000, "spark.sql.shuffle.partitions": 1}):
+            stored = ReconciledMentions(spark, f"{tmp_path}/{size}")
+            stored.add(mentions(0, size))
+            rows_read.append(0)
+            earlier_copy = mentions(5, 6).withColumn("annotation_id", F.lit(-1))
+            assert stored.add(mentions(size, size + 30).union(earlier_copy)) == 32
+    assert 0 < rows_read[1] < 1.2 * rows_read[0] < 3000
+
+
 def test_reconciled_mentions_equal_one_run_after_every_batch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("spanmill.streaming.annotations.MAX_SEGMENTS", 3)
+    monkeypatch.setattr("spanmill.sources.committed.MERGE_WIDTH", 2)
     generator = random.Random(0)
     rows = annotation_rows(seed=12, count=300)
     rows = [(row[0], generator.choice([row[1], generator.randrange(10, 90)]), *row[2:]) for row in rows]
