@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill import plans
+from spanmill.functions.classes import STANDARD_RULES, ClassRules
 from spanmill.functions.columns import percent_text
 from spanmill.jobs import cleaning, datasets, feed, model_output, models
 from spanmill.jobs.result import JobResult
@@ -23,7 +24,7 @@ from spanmill.operators.matching import PhraseMatcher
 from spanmill.session import build_session
 from spanmill.sources.datasets import read_sequences
 from spanmill.sources.dictionary import read_dictionary
-from spanmill.sources.storage import temporary_scratch
+from spanmill.sources.storage import read_json, temporary_scratch
 from spanmill.sources.tables import read_parquet
 from spanmill.sources.topics import open_topic
 from spanmill.streaming.archive import compact_archive
@@ -50,12 +51,17 @@ def clean_corpus(
     corpus_format: str = "text",
     word_tags_path: str = "",
     refine: bool = True,
+    rules_path: str = "",
 ) -> JobResult:
-    """Turn annotated corpus files into a cleaned JSON dataset."""
+    """Turn annotated corpus files into a cleaned JSON dataset.
+
+    A JSON file of rules may give a type_map (type id to class), a precedence (classes, highest first) and normalize.
+    """
+    rules = ClassRules(**read_json(spark, rules_path)) if rules_path else STANDARD_RULES
     words = spans.ENGLISH_FUNCTION_WORDS
     if word_tags_path:
         words = spans.function_words(read_parquet(spark, word_tags_path, "word_tags"))
-    return cleaning.clean_corpus(spark, corpus_path, output_dir, words if refine else None, corpus_format)
+    return cleaning.clean_corpus(spark, corpus_path, output_dir, words if refine else None, corpus_format, rules)
 
 
 def validate_splits(spark: SparkSession, splits: str) -> DataFrame:
@@ -154,12 +160,16 @@ COMMANDS: tuple[Callable, ...] = (
     datasets.encode_model_inputs,
     models.overfit_sanity_check,
     models.train_token_classifier,
+    models.log_training_run,
+    models.judge_tagger,
     models.build_entity_database,
+    models.tag_documents,
     extract,
     models.classify_dictionary,
-    models.finetune_encoder,
-    models.tag_with_encoder,
     model_output.evaluate_predictions,
+    model_output.token_confusion_matrix,
+    model_output.confidence_threshold_sweep,
+    model_output.calibrate_confidence,
     model_output.update_entity_database,
     model_output.extraction_table,
     publish_articles,
@@ -184,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             option, default = f"--{name.replace('_', '-')}", parameter.default
             if default is parameter.empty:
-                command.add_argument(name)
+                command.add_argument(name, type=int if parameter.annotation is int else str)
             elif isinstance(default, bool):
                 command.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
             elif isinstance(default, tuple):

@@ -1,28 +1,36 @@
 """Expressions over the ``logits`` column of a tagger's raw output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spanmill.functions.classes import PRECEDENCE
+from spanmill.functions.columns import constant
 from spanmill.functions.tags import OUTSIDE
 
-# The labels in the order of their ids and logits.
+# The labels in the order of their ids and logits, for output that comes without a list of its own.
 LABELS = (*(f"{prefix}-{name}" for prefix in "BI" for name in sorted(PRECEDENCE)), OUTSIDE)
 
-_LABEL_ARRAY = f"array({', '.join(map(repr, LABELS))})"
-# Written out term by term because `aggregate` would fall out of generated code. Subtracting the highest logit
-# keeps the sum finite for any input.
-_SHIFTED_EXP_SUM = " + ".join(f"exp(double(logits[{i}]) - array_max(logits))" for i in range(len(LABELS)))
+# Up to this many logits a sum is written out term by term, since `aggregate` falls out of generated code.
+_UNROLLED_TERMS = 64
+
+
+def _shifted_exp_sum(labels: Sequence[str]) -> str:
+    """Subtracting the highest logit keeps the sum finite for any input."""
+    if len(labels) <= _UNROLLED_TERMS:
+        return " + ".join(f"exp(double(logits[{i}]) - array_max(logits))" for i in range(len(labels)))
+    return "transform(array(array_max(logits)), top -> aggregate(logits, 0D, (s, x) -> s + exp(double(x) - top)))[0]"
 
 
-def label_name(label_id: Column) -> Column:
+def label_name(label_id: Column, labels: Sequence[str] = LABELS) -> Column:
     """The name of a label id."""
-    return F.get(F.expr(_LABEL_ARRAY), label_id)
+    return F.get(constant(list(labels), "array<string>"), label_id)
 
 
-def label_names(label_ids: str) -> Column:
+def label_names(label_ids: str, labels: Sequence[str] = LABELS) -> Column:
     """The names of an array of label ids."""
-    return F.expr(f"transform({label_ids}, id -> {_LABEL_ARRAY}[id])")
+    return F.transform(label_ids, lambda label_id: label_name(label_id, labels))
 
 
 def top_label() -> Column:
@@ -30,11 +38,11 @@ def top_label() -> Column:
     return F.expr("int(array_position(logits, array_max(logits))) - 1")
 
 
-def top_probability() -> Column:
+def top_probability(labels: Sequence[str] = LABELS) -> Column:
     """The softmax probability of :func:`top_label`."""
-    return F.expr(f"1 / ({_SHIFTED_EXP_SUM})")
+    return F.expr(f"1 / ({_shifted_exp_sum(labels)})")
 
 
-def cross_entropy(label_id: str) -> Column:
+def cross_entropy(label_id: str, labels: Sequence[str] = LABELS) -> Column:
     """Minus the natural logarithm of a label's softmax probability."""
-    return F.expr(f"ln({_SHIFTED_EXP_SUM}) + (array_max(logits) - double(get(logits, {label_id})))")
+    return F.expr(f"ln({_shifted_exp_sum(labels)}) + (array_max(logits) - double(get(logits, {label_id})))")

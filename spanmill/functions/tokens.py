@@ -5,6 +5,8 @@ do not allow. So offsets come from one vectorized pass over each Arrow batch.
 """
 
 import unicodedata
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,19 @@ class TokenBatch:
         bounds = zip(self.starts[first].tolist(), self.ends[last].tolist())
         return pa.array([self.text[start:end] for start, end in bounds], pa.string())
 
+    def subdivide(self, owners: np.ndarray, lengths: np.ndarray) -> None:
+        """Replace the tokens by their pieces. ``owners`` names each piece's token, whose last piece takes the rest."""
+        before = np.cumsum(lengths) - lengths
+        starts = self.starts[owners] + before - before[np.flatnonzero(np.diff(owners, prepend=-1))][owners]
+        self.ends = np.where(np.diff(owners, append=-1) == 0, starts + lengths, self.ends[owners])
+        self.starts, self.rows = starts, self.rows[owners]
+
+
+def text_slices(texts: pa.Array, size: int = 2 << 20) -> Iterator[pa.Array]:
+    """The texts in runs of at most ``size`` bytes, not counting the first text of each."""
+    turns = np.diff(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // size, prepend=-1)
+    return (texts[start:end] for start, end in pairwise([*np.flatnonzero(turns), len(texts)]))
+
 
 def nest(values: pa.Array | dict, rows: np.ndarray, size: int) -> pa.ListArray:
     """Gather flat values, or struct fields, into ``size`` lists; ``rows`` is each value's list and never falls."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.jobs.result import JobResult, finish
@@ -27,6 +27,19 @@ def class_balance_report(spark: SparkSession, dataset_path: str, dataset_format:
     return finish("class balance", materialize(balance), totals.get)
 
 
+def write_training_set(documents: DataFrame, tagged: DataFrame, output_dir: str) -> JobResult:
+    """The outputs of :func:`prepare_training_set`, from split documents and the same documents with their tags."""
+    counted, sizes = observed(documents, **_split_counts())
+    write_output(counted, output_dir, "documents", "json", ["split_name"])
+    tagged = tagged.select("doc_no", "doc_label", "split_name", "tokens", "ner_tags")
+    tagged = write_output(tagged, output_dir, "tagged", "json", ["split_name"])
+
+    labels = LabelSet.of_training_split(tagged)
+    labels.save(tagged.sparkSession, f"{output_dir}/labels.json")
+    rows = tagged.withColumn("label_ids", labels.ids("ner_tags"))
+    return finish("prepare training set", rows, {**sizes.get, "labels": len(labels.labels)})
+
+
 def prepare_training_set(
     spark: SparkSession,
     dataset_path: str,
@@ -41,15 +54,7 @@ def prepare_training_set(
     and ``labels.json`` with the train labels and their ids. Returns the tagged splits as read back.
     """
     documents = stratified_split(read_documents(spark, dataset_path, dataset_format), shares, seed)
-    counted, sizes = observed(documents, **_split_counts())
-    write_output(counted, output_dir, "documents", "json", ["split_name"])
-    tagged = to_bio(documents).select("doc_no", "doc_label", "split_name", "tokens", "ner_tags")
-    tagged = write_output(tagged, output_dir, "tagged", "json", ["split_name"])
-
-    labels = LabelSet.of_training_split(tagged)
-    labels.save(spark, f"{output_dir}/labels.json")
-    rows = tagged.withColumn("label_ids", labels.ids("ner_tags"))
-    return finish("prepare training set", rows, {**sizes.get, "labels": len(labels.labels)})
+    return write_training_set(documents, to_bio(documents), output_dir)
 
 
 def list_labels(spark: SparkSession, splits: str | Mapping[str, str], output_dir: str) -> JobResult:

@@ -1,22 +1,58 @@
-"""Jobs over a tagger's stored raw output: one row of logits per subword piece."""
+"""Jobs over a tagger's stored raw output: one row of logits per subword piece.
+
+A folder of such output may name its labels in ``_labels.json``; without that file they are the standard ones.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.functions.logits import LABELS
 from spanmill.functions.text import is_blank
 from spanmill.jobs.result import JobResult, finish
 from spanmill.ml.labelling import ENTITIES_TYPE
 from spanmill.operators import decoding
-from spanmill.operators.evaluation import overall_scores
+from spanmill.operators.bio import LabelSet
+from spanmill.operators.calibration import fit_temperatures
+from spanmill.operators.evaluation import confusion_matrix, overall_scores, threshold_sweep
 from spanmill.operators.spans import article_texts
 from spanmill.sources.committed import KeyedTable, newest
-from spanmill.sources.storage import materialize, observed
+from spanmill.sources.storage import exists, materialize, observed
 from spanmill.sources.tables import read_parquet
 
 
+def save_labels(spark: SparkSession, logits_path: str, labels: Sequence[str]) -> None:
+    """Name the labels of a folder of model output."""
+    LabelSet(labels).save(spark, f"{logits_path}/_labels.json")
+
+
+def read_model_output(spark: SparkSession, logits_path: str) -> tuple[DataFrame, Sequence[str]]:
+    """Stored model output, and its labels in the order of its logits."""
+    listed = f"{logits_path}/_labels.json"
+    labels = LabelSet.load(spark, listed).labels if exists(spark, listed) else LABELS
+    return read_parquet(spark, logits_path, "piece_logits"), labels
+
+
 def evaluate_predictions(spark: SparkSession, logits_path: str) -> DataFrame:
     """Per epoch the entity-level precision, recall and F1 and the token accuracy of stored model output."""
-    return overall_scores(decoding.decode_labelled(read_parquet(spark, logits_path, "piece_logits")), "epoch")
+    pieces, labels = read_model_output(spark, logits_path)
+    return overall_scores(decoding.decode_labelled(pieces, labels=labels), "epoch")
+
+
+def token_confusion_matrix(spark: SparkSession, logits_path: str) -> DataFrame:
+    """Per epoch which gold tags stored model output turns into which predicted tags."""
+    return confusion_matrix(*read_model_output(spark, logits_path))
+
+
+def confidence_threshold_sweep(spark: SparkSession, logits_path: str) -> DataFrame:
+    """Per epoch how the precision and recall of stored model output change as unsure entities are dropped."""
+    return threshold_sweep(*read_model_output(spark, logits_path))
+
+
+def calibrate_confidence(spark: SparkSession, logits_path: str) -> DataFrame:
+    """Per epoch the temperature at which the confidences of stored model output fit best."""
+    return fit_temperatures(read_parquet(spark, logits_path, "piece_logits"))
 
 
 class EntityDatabase:

@@ -1,26 +1,35 @@
 """Train models and apply them in bulk."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.jobs.cleaning import clean_corpus
-from spanmill.jobs.datasets import prepare_training_set
+from spanmill.functions.classes import STANDARD_RULES
+from spanmill.functions.logits import label_name, top_label, top_probability
+from spanmill.functions.tags import IGNORED_LABEL
+from spanmill.jobs import model_output
+from spanmill.jobs.cleaning import clean_blocks
+from spanmill.jobs.datasets import write_training_set
 from spanmill.jobs.result import JobResult, finish
-from spanmill.ml.encoder import EncoderTagger, FrozenEncoder, finetune_adapter
+from spanmill.ml.encoder import EncoderTagger
 from spanmill.ml.phrases import classify_phrases, train_phrase_classifier
+from spanmill.ml.run_log import RunLog
 from spanmill.ml.tagger import TokenTagger, train_tagger
 from spanmill.operators.balance import class_weights
-from spanmill.operators.bio import LabelSet
+from spanmill.operators.bio import LabelSet, to_bio
 from spanmill.operators.evaluation import agreeing_positions, class_scores, overall_scores
 from spanmill.operators.matching import keyed_lines
+from spanmill.operators.ordering import rank_within
 from spanmill.operators.spans import ENGLISH_FUNCTION_WORDS, article_texts
-from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
-from spanmill.sources.datasets import read_documents, read_sequences
+from spanmill.operators.splits import stratified_split
+from spanmill.operators.training_log import best_epoch, training_curves
+from spanmill.sources.corpus import read_blocks
+from spanmill.sources.datasets import read_documents, read_raw_documents, read_sequences
 from spanmill.sources.dictionary import read_dictionary
-from spanmill.sources.storage import materialize, observed
-from spanmill.sources.tables import read_parquet, small_table, write_output
+from spanmill.sources.storage import exists, materialize, observed
+from spanmill.sources.tables import read_parquet, table_path, write_output
 
 _METRICS = ("precision", "recall", "f1", "accuracy")
 
@@ -39,7 +48,7 @@ def train_token_classifier(
     Every epoch is a candidate and is saved, so a stopped run goes on when started again. The test split is tagged
     by the saved model.
     """
-    sequences = read_sequences(spark, splits, spread=True)
+    sequences = read_sequences(spark, splits)
     weights = class_weights(read_documents(spark, dataset_path, dataset_format))
     history = train_tagger(sequences, model_dir, weights, epochs=epochs, feature_bits=feature_bits)
 
@@ -54,6 +63,71 @@ def train_token_classifier(
     return finish("train token classifier", tokens, {"history": history})
 
 
+def log_training_run(
+    spark: SparkSession,
+    run_id: int,
+    splits: str | Mapping[str, str],
+    dataset_path: str,
+    model_dir: str,
+    log_dir: str,
+    dataset_format: str = "json",
+    epochs: int = 15,
+) -> JobResult:
+    """Train a tagger as :func:`train_token_classifier` does, and add two entries to a log as each epoch ends.
+
+    ``log_dir`` holds the ``entries`` of all runs, and their ``curves`` and ``best_epochs``. The best epoch is the one
+    that is saved as the model. Returns this run's entries.
+    """
+    sequences, log = read_sequences(spark, splits), RunLog(spark, f"{log_dir}/entries")
+    weights = class_weights(read_documents(spark, dataset_path, dataset_format))
+    history = train_tagger(sequences, model_dir, weights, epochs=epochs, on_epoch=partial(log.record, run_id))
+    write_output(training_curves(log.read()), log_dir, "curves")
+    write_output(best_epoch(log.read()), log_dir, "best_epochs")
+    chosen = next(entry for entry in history if entry["chosen"])
+    return finish("log training run", log.read().where(F.col("run_id") == run_id), chosen)
+
+
+def judge_tagger(spark: SparkSession, model_dir: str, splits: str | Mapping[str, str], output_dir: str) -> JobResult:
+    """Store a saved tagger's raw scores for the held-out splits, and judge them by its own labels.
+
+    ``output_dir`` receives the scores as ``validation`` and ``test``, in the form of stored model output with a token
+    for a piece. The test scores give ``evaluate_predictions`` and ``token_confusion_matrix``, the validation scores
+    ``confidence_threshold_sweep`` and ``calibrate_confidence``. Returns every token's scores and prediction.
+    """
+    tagger, sequences = TokenTagger.load(spark, model_dir), read_sequences(spark, splits, spread=True)
+    pieces = (
+        sequences.withColumns({"gold": LabelSet(tagger.labels).ids("ner_tags"), "logits": tagger.logits("tokens")})
+        .selectExpr("seq_id", "split_name", "posexplode(arrays_zip(gold, logits)) AS (piece_no, token)")
+        .selectExpr(
+            "seq_id AS article_id",
+            f"{tagger.epoch} AS epoch",
+            "piece_no",
+            "piece_no AS start_pos",
+            "piece_no + 1 AS end_pos",
+            f"coalesce(token.gold, {IGNORED_LABEL}) AS gold_label",
+            "token.logits",
+            "split_name",
+        )
+    )
+    reports = {
+        "validation": (model_output.confidence_threshold_sweep, model_output.calibrate_confidence),
+        "test": (model_output.evaluate_predictions, model_output.token_confusion_matrix),
+    }
+    stored = []
+    for split, judges in reports.items():
+        stored.append(write_output(pieces.where(F.col("split_name") == split), output_dir, split))
+        model_output.save_labels(spark, f"{output_dir}/{split}", tagger.labels)
+        for judge in judges:
+            write_output(judge(spark, f"{output_dir}/{split}"), output_dir, judge.__name__)
+
+    tokens = DataFrame.union(*stored).select(
+        *map(F.expr, ("article_id AS seq_id", "piece_no AS token_no", "split_name", "gold_label", "logits")),
+        label_name(top_label(), tagger.labels).alias("predicted_tag"),
+        top_probability(tagger.labels).alias("confidence"),
+    )
+    return finish("judge tagger", tokens, {"epoch": tagger.epoch, "labels": len(tagger.labels)})
+
+
 def train_from_corpus(
     spark: SparkSession,
     corpus_path: str,
@@ -65,11 +139,15 @@ def train_from_corpus(
 
     ``work_dir`` receives the ``cleaned`` dataset, the ``training`` set and the ``model``.
     """
-    dataset, training, model_dir = (f"{work_dir}/{name}" for name in ("cleaned", "training", "model"))
-    cleaned = clean_corpus(spark, corpus_path, dataset, function_words, corpus_format)
-    prepared = prepare_training_set(spark, f"{dataset}/documents", training)
-    sequences = materialize(prepared.rows.selectExpr("doc_no AS seq_id", "split_name", "tokens", "ner_tags"))
-    history = train_tagger(sequences, model_dir, class_weights(cleaned.rows))
+    cleaned = clean_blocks(read_blocks(spark, corpus_path, corpus_format), function_words, STANDARD_RULES)
+    numbered = materialize(rank_within(cleaned.rows, [], ["file_id", "block_no"]))
+    write_output(numbered.select(*cleaned.rows.columns), f"{work_dir}/cleaned", "documents", "json")
+
+    documents = stratified_split(numbered.selectExpr("rank_no AS doc_no", "pmid", "text", "entities"))
+    tagged = materialize(to_bio(documents).drop("text", "entities"))
+    prepared = write_training_set(documents, tagged, f"{work_dir}/training")
+    sequences, model_dir = tagged.withColumnRenamed("doc_no", "seq_id"), f"{work_dir}/model"
+    history = train_tagger(sequences, model_dir, class_weights(numbered))
 
     predicted = TokenTagger.load(spark, model_dir).tags("tokens").alias("predicted_tags")
     scores = class_scores(sequences.where("split_name = 'test'").select(F.expr("ner_tags AS gold_tags"), predicted))
@@ -93,24 +171,39 @@ def overfit_sanity_check(
     return finish("overfit sanity check", tagged.withColumn("correct_tokens", agreeing_positions()), scores)
 
 
-def _write_records(job: str, tagged: DataFrame, output_dir: str, **figures: object) -> JobResult:
+def _load_tagger(spark: SparkSession, model_dir: str) -> TokenTagger | EncoderTagger:
+    is_encoder = exists(spark, table_path(model_dir, "encoder_weights"))
+    return EncoderTagger(spark, model_dir) if is_encoder else TokenTagger.load(spark, model_dir)
+
+
+def _write_records(job: str, tagger: TokenTagger | EncoderTagger, documents: DataFrame, output_dir: str) -> JobResult:
+    figures = {"model": tagger.status} if isinstance(tagger, EncoderTagger) else {}
     records, totals = observed(
-        tagged.selectExpr("article_id AS doc_id", "text AS original_text", "entities AS extracted_entities"),
-        articles=F.count("*"),
+        documents.toDF("doc_id", "original_text").withColumn("extracted_entities", tagger.entities("original_text")),
+        documents=F.count("*"),
         entities=F.expr("coalesce(sum(size(extracted_entities)), 0)"),
     )
     return finish(job, write_output(records, output_dir, "records", "json"), totals.get | figures)
 
 
 def build_entity_database(spark: SparkSession, model_dir: str, articles_path: str, output_dir: str) -> JobResult:
-    """Tag every article with a saved tagger and write one JSON record each to ``output_dir/records``.
+    """Tag every article with a saved tagger or a pretrained encoder, and write JSON records to ``output_dir/records``.
 
     A record has ``doc_id, original_text, extracted_entities``. A missing or unreadable model raises
-    :class:`~spanmill.ml.training.ModelError` before anything is written.
+    :class:`~spanmill.ml.training.ModelError` before anything is written. For an encoder, the figure ``model`` says
+    whether the ``fine-tuned`` model ran or, for lack of adapters, the ``base`` model.
     """
-    tagger = TokenTagger.load(spark, model_dir)
+    tagger = _load_tagger(spark, model_dir)
     texts = article_texts(read_parquet(spark, articles_path, "articles", spread=True))
-    return _write_records("build entity database", texts.withColumn("entities", tagger.entities("text")), output_dir)
+    return _write_records("build entity database", tagger, texts, output_dir)
+
+
+def tag_documents(
+    spark: SparkSession, model_dir: str, documents_path: str, output_dir: str, documents_format: str = "json"
+) -> JobResult:
+    """Write the records of :func:`build_entity_database` for plain ``doc_id, text`` records with any string as id."""
+    tagger, documents = _load_tagger(spark, model_dir), read_raw_documents(spark, documents_path, documents_format)
+    return _write_records("tag documents", tagger, documents, output_dir)
 
 
 def record_entities(records: DataFrame) -> DataFrame:
@@ -140,39 +233,3 @@ def classify_dictionary(
         classify_phrases(spark, f"{output_dir}/model", phrases), phrases=F.count("*"), seen=F.count_if("seen")
     )
     return finish("classify dictionary", write_output(typed, output_dir, "dictionary"), totals.get)
-
-
-def finetune_encoder(
-    spark: SparkSession,
-    encoder_path: str,
-    vocabulary_path: str,
-    splits: str | Mapping[str, str],
-    dataset_path: str,
-    adapter_dir: str,
-    dataset_format: str = "json",
-    epochs: int = 15,
-) -> JobResult:
-    """Train an adapter for a pretrained ONNX encoder with class-weighted loss; returns each epoch's validation."""
-    encoder, sequences = FrozenEncoder(spark, encoder_path), read_sequences(spark, splits, spread=True)
-    labels = LabelSet(LabelSet.of_training_split(sequences).labels or ["O"])
-    vocabulary = SubwordVocabulary(read_parquet(spark, vocabulary_path, "piece_vocab"))
-    encoded = materialize(encode_sequences(sequences, vocabulary, labels))
-    weights = class_weights(read_documents(spark, dataset_path, dataset_format))
-
-    history = finetune_adapter(encoded, labels.labels, encoder, adapter_dir, weights, epochs)
-    schema = f"epoch int, loss double, {', '.join(f'{name} double' for name in _METRICS)}, chosen boolean"
-    rows = small_table(spark, schema, [list(entry.values()) for entry in history])
-    return finish("finetune encoder", rows, next(entry for entry in history if entry["chosen"]))
-
-
-def tag_with_encoder(
-    spark: SparkSession, encoder_path: str, vocabulary_path: str, adapter_dir: str, articles_path: str, output_dir: str
-) -> JobResult:
-    """Write the records of :func:`build_entity_database` from a pretrained encoder and its adapter.
-
-    The figure ``model`` says whether the ``fine-tuned`` model ran or, for lack of an adapter, the ``base`` model.
-    """
-    vocabulary = SubwordVocabulary(read_parquet(spark, vocabulary_path, "piece_vocab"))
-    tagger = EncoderTagger(spark, FrozenEncoder(spark, encoder_path), vocabulary, adapter_dir)
-    texts = article_texts(read_parquet(spark, articles_path, "articles", spread=True))
-    return _write_records("tag with encoder", tagger.annotate(texts, "article_id"), output_dir, model=tagger.status)

@@ -1,190 +1,129 @@
-"""Tagging with a pretrained language model, which stays frozen, and a small adapter trained on top of it.
+"""Tagging with a pretrained window encoder and its low-rank adapters, all of them given as tables.
 
-The model is an ONNX file that maps ``input_ids`` (and, if it asks for them, ``attention_mask`` and
-``token_type_ids``) to one hidden vector per piece. The adapter is a residual bottleneck layer (Houlsby et al., 2019)
-followed by the classification head. Executors need the ``onnxruntime`` package.
+At each subword piece the encoder joins the vectors of the pieces around it, passes them through the matrix ``context``
+and a rectifier, and scores the labels with the matrix ``head``. Adapters (Hu et al., 2021) add ``2 * up * down`` to
+``context`` and bring their own head. A model folder holds the Parquet tables ``piece_vocab``, ``piece_vectors``,
+``encoder_weights`` and, once it has been fine-tuned, ``adapter_weights``.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from numpy.lib.stride_tricks import sliding_window_view
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.functions.logits import LABELS
-from spanmill.functions.tokens import TokenBatch, token_spans, unnest
-from spanmill.ml.labelling import COMPARISON_TYPE, ENTITIES_TYPE, comparisons, entity_lists, summarize
+from spanmill.functions.tokens import TokenBatch, text_slices, unnest
+from spanmill.ml.labelling import ENTITIES_TYPE, entity_lists
 from spanmill.ml.linear import softmax
-from spanmill.ml.training import ModelError, SavedModel, load_model, train
-from spanmill.operators.balance import label_weights
-from spanmill.operators.subwords import MAX_SEQUENCE_LENGTH, SubwordVocabulary
-from spanmill.sources.storage import exists, stored_bytes
+from spanmill.ml.training import MAX_MODEL_BYTES, ModelError
+from spanmill.operators.joins import measure
+from spanmill.operators.subwords import CLOSING, CONTINUATION, OPENING, UNKNOWN, cut_word
+from spanmill.sources.storage import exists
+from spanmill.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
-MAX_ENCODER_BYTES = 1 << 30
-_KIND = "encoder adapter"
-_SEQUENCES_PER_STEP = 16
-_MAX_GRADIENT_NORM = 1.0
-_WEIGHT_DECAY = 0.01
+_ADAPTER_SCALE = 2
+_PIECES_PER_PRODUCT = 1024
 
 
-class FrozenEncoder:
-    """A pretrained encoder, broadcast once and opened by each task that runs it."""
+def _fetch(table: DataFrame) -> pa.Table:
+    if measure(table, store=False).size > MAX_MODEL_BYTES:
+        raise ModelError(f"a table of the model has more than {MAX_MODEL_BYTES} bytes")
+    return table.toArrow()
 
-    def __init__(self, spark: SparkSession, path: str):
-        if not exists(spark, path) or stored_bytes(spark, path) > MAX_ENCODER_BYTES:
-            raise ModelError(f"{path} must be an ONNX file of at most {MAX_ENCODER_BYTES} bytes")
-        content = spark.read.format("binaryFile").load(path).select("content").toArrow()["content"][0].as_py()
-        self._content = spark.sparkContext.broadcast(content)
-        self.width: int = self.open()(np.zeros(2, np.int64)).shape[1]
 
-    def open(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from one sequence's piece ids to their hidden vectors."""
-        import onnxruntime
+def _matrices(spark: SparkSession, model_dir: str, name: str) -> dict[str, np.ndarray]:
+    if not exists(spark, table_path(model_dir, name)):
+        raise ModelError(f"{model_dir} has no {name}")
+    rows: dict[str, list] = {}
+    for row in _fetch(read_table(spark, model_dir, name)).sort_by("row_no").to_pylist():
+        rows.setdefault(row["matrix"], []).append(row["weights"])
+    return {matrix: np.array(weights, np.float32) for matrix, weights in rows.items()}
 
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self._content.value, options, providers=["CPUExecutionProvider"])
-        wanted = [argument.name for argument in session.get_inputs()]
 
-        def encode(piece_ids: np.ndarray) -> np.ndarray:
-            ids = piece_ids[None].astype(np.int64)
-            inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
-            return session.run(None, {name: inputs[name] for name in wanted})[0][0]
-
-        return encode
+def _fine_tuned(base: dict[str, np.ndarray], adapters: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    change = _ADAPTER_SCALE * adapters["up"] @ adapters["down"]
+    if (change.shape, adapters["head"].shape) != (base["context"].shape, base["head"].shape):
+        raise ModelError("the adapters do not fit the encoder")
+    return {"context": base["context"] + change, "head": adapters["head"]}
 
 
 @dataclass(frozen=True)
-class _Adapter:
-    """Views of one weight matrix, whose last row holds the biases and whose columns are down, up and head."""
-
-    weights: np.ndarray
-    rank: int
-
-    @classmethod
-    def untrained(cls, width: int, rank: int, label_count: int) -> "_Adapter":
-        weights = np.random.default_rng(0).normal(0, 0.02, (width + 1, 2 * rank + label_count)).astype(np.float32)
-        weights[:, rank : 2 * rank] = 0
-        return cls(weights, rank)
-
-    def _layers(self, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
-        down, up, head = np.hsplit(self.weights, [self.rank, 2 * self.rank])
-        hidden = np.pad(hidden, ((0, 0), (0, 1)), constant_values=1)
-        narrow = np.maximum(hidden @ down, 0)
-        adapted = hidden + narrow @ up.T
-        return hidden, narrow, adapted, softmax(adapted @ head)
-
-    def probabilities(self, hidden: np.ndarray) -> np.ndarray:
-        return self._layers(hidden)[-1]
-
-    def gradient(self, hidden: np.ndarray, gold: np.ndarray, costs: np.ndarray) -> np.ndarray:
-        """The gradient of the weighted mean cross-entropy."""
-        _, up, head = np.hsplit(self.weights, [self.rank, 2 * self.rank])
-        hidden, narrow, adapted, errors = self._layers(hidden)
-        errors[np.arange(len(gold)), gold] -= 1
-        errors *= (costs / costs.sum())[:, None]
-        at_adapted = errors @ head.T
-        return np.hstack([hidden.T @ (at_adapted @ up * (narrow > 0)), at_adapted.T @ narrow, adapted.T @ errors])
-
-
-def _labelled_vectors(encode: Callable, id_lists: pa.Array, label_lists: pa.Array) -> tuple[np.ndarray, ...]:
-    """The hidden vector, gold label and sequence of every piece that has a label."""
-    gold, rows = unnest(label_lists)
-    labelled = gold.to_numpy() >= 0
-    hidden = np.vstack([encode(ids.values.to_numpy()) for ids in id_lists])
-    return hidden[labelled], gold.to_numpy()[labelled], rows[labelled]
-
-
-def _steps(*columns: pa.Array) -> Iterator[list[pa.Array]]:
-    """A few rows at a time, since hidden vectors are far larger than the ids they come from."""
-    for at in range(0, len(columns[0]), _SEQUENCES_PER_STEP):
-        yield [column.slice(at, _SEQUENCES_PER_STEP) for column in columns]
-
-
-def finetune_adapter(
-    encoded: DataFrame,
-    labels: Sequence[str],
-    encoder: FrozenEncoder,
-    adapter_dir: str,
-    class_weights: Mapping[str, float],
-    epochs: int = 15,
-    rank: int = 16,
-    learning_rate: float = 0.01,
-) -> list[dict[str, Any]]:
-    """Train an adapter by AdamW on encoded splits, keep the best epoch on validation, and return all metrics."""
-    costs = label_weights(labels, class_weights)
-
-    def fit(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        encode, adapter = encoder.open(), _Adapter(weights, rank)
-        mean, variance, steps = np.zeros_like(weights), np.zeros_like(weights), 0
-        for batch in batches:
-            for columns in _steps(*batch.columns):
-                hidden, gold, _ = _labelled_vectors(encode, *columns)
-                gradient = adapter.gradient(hidden, gold, np.array(costs)[gold])
-                gradient /= max(1, np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
-                steps += 1
-                mean += (gradient - mean) * 0.1 / (1 - 0.9**steps)
-                variance += (gradient**2 - variance) * 0.001 / (1 - 0.999**steps)
-                rate = learning_rate * (1 - (epoch - 1) / epochs)
-                weights -= rate * (mean / (np.sqrt(variance) + 1e-8) + _WEIGHT_DECAY * weights)
-        return np.full(len(weights), steps)
-
-    def evaluate(candidate: SavedModel) -> dict[str, float | None]:
-        weights = candidate.weights
-
-        @F.arrow_udf(COMPARISON_TYPE)
-        def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            encode, adapter = encoder.open(), _Adapter(weights.value, rank)
-            for columns in (step for batch in batches for step in _steps(*batch)):
-                hidden, gold, rows = _labelled_vectors(encode, *columns)
-                yield comparisons(adapter.probabilities(hidden), gold, rows, len(columns[0]), labels, costs)
-
-        validation = encoded.where("split_name = 'validation'")
-        return summarize(validation.select(compare("input_ids", "labels").alias("comparison")))
-
-    settings = {"kind": _KIND, "labels": list(labels), "label_weights": costs, "rank": rank, "epochs": epochs}
-    initial = _Adapter.untrained(encoder.width, rank, len(labels)).weights
-    examples = encoded.where("split_name = 'train'").selectExpr("seq_id AS example_id", "input_ids", "labels")
-    return train(examples, initial, fit, epochs, adapter_dir, settings | {"learning_rate": learning_rate}, evaluate)
+class _Encoder:
+    """Pieces are numbered by their row in ``vectors``, whose last row is zero and stands outside the sequences."""
+
+    numbers: dict[str, int]
+    lengths: np.ndarray
+    vectors: np.ndarray
+    context: np.ndarray
+    head: np.ndarray
+
+    def _best_labels(self, pieces: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        reach = self.context.shape[1] // self.vectors.shape[1] // 2
+        places = np.arange(len(pieces)) + (rows + 1) * (reach + 2)
+        padded = np.full(places.max(initial=reach) + reach + 2, -1)
+        padded[places - 1], padded[places + 1], padded[places] = self.numbers[OPENING], self.numbers[CLOSING], pieces
+        windows = sliding_window_view(padded, 2 * reach + 1)
+
+        labels, confidences = np.empty(len(pieces), np.int64), np.empty(len(pieces))
+        for start in range(0, len(pieces), _PIECES_PER_PRODUCT):
+            part = slice(start, start + _PIECES_PER_PRODUCT)
+            inputs = self.vectors.take(windows[places[part] - reach], axis=0).reshape(-1, self.context.shape[1] - 1)
+            states = np.maximum(inputs @ self.context[:, :-1].T + self.context[:, -1], 0)
+            logits = (states @ self.head[:, :-1].T + self.head[:, -1]).astype(np.float64)
+            labels[part], confidences[part] = logits.argmax(axis=1), softmax(logits).max(axis=1)
+        return labels, confidences
+
+    def entities(self, texts: pa.Array) -> pa.ListArray:
+        batch = TokenBatch(texts)
+        words = batch.tokens().dictionary_encode()
+        cuts = [cut_word(word, self.numbers, self.numbers[UNKNOWN]) for word in words.dictionary.to_pylist()]
+        pieces, tokens = unnest(pa.array(cuts, pa.list_(pa.int64())).take(words.indices))
+        batch.subdivide(tokens, self.lengths[pieces.to_numpy()])
+        return entity_lists(batch, *self._best_labels(pieces.to_numpy(), batch.rows), LABELS)
 
 
 class EncoderTagger:
-    """An encoder with its adapter. If that is missing or unreadable, the base model runs with an untrained head."""
+    """The model in a folder. ``status`` is ``fine-tuned``, or ``base`` if its adapters are missing or unusable."""
 
-    def __init__(self, spark: SparkSession, encoder: FrozenEncoder, vocabulary: SubwordVocabulary, adapter_dir: str):
-        self._encoder, self._vocabulary = encoder, vocabulary
+    def __init__(self, spark: SparkSession, model_dir: str):
+        matrices, self.status = _matrices(spark, model_dir, "encoder_weights"), "fine-tuned"
+        if matrices.keys() != {"context", "head"}:
+            raise ModelError(f"the encoder in {model_dir} must have the matrices context and head")
         try:
-            model = load_model(spark, adapter_dir, _KIND)
-            self.labels, self.status = model.settings["labels"], "fine-tuned"
-            self._adapter = _Adapter(model.weights.value, model.settings["rank"])
-        except ModelError as error:
-            logger.warning("%s; falling back to the base model, whose tags mean little", error)
-            self.labels, self.status = list(LABELS), "base"
-            self._adapter = _Adapter.untrained(encoder.width, 1, len(LABELS))
-
-    def annotate(self, texts: DataFrame, key: str, max_length: int = MAX_SEQUENCE_LENGTH) -> DataFrame:
-        """Add the ``entities`` of the column ``text``. A text beyond ``max_length`` pieces is read window by window."""
-        encoder, adapter, labels = self._encoder, self._adapter, self.labels
-        opening, closing, body = self._vocabulary.opening_id, self._vocabulary.closing_id, max_length - 2
+            matrices = _fine_tuned(matrices, _matrices(spark, model_dir, "adapter_weights"))
+        except (ModelError, KeyError, ValueError, PySparkException, Py4JJavaError) as error:
+            logger.warning("no complete adapters (%r); falling back to the base model, whose tags mean little", error)
+            self.status = "base"
+
+        vocabulary, vectors = (read_table(spark, model_dir, name) for name in ("piece_vocab", "piece_vectors"))
+        known = _fetch(vocabulary.join(vectors, "piece_id"))
+        pieces, vectors = known["piece"].to_pylist(), np.vstack(known["vector"].to_numpy())
+        fields = {
+            "numbers": {piece: number for number, piece in enumerate(pieces)},
+            "lengths": np.array([len(piece.removeprefix(CONTINUATION)) for piece in pieces]),
+            "vectors": np.pad(vectors, ((0, 1), (0, 0))),
+        }
+        self._shared = spark.sparkContext.broadcast(fields | matrices)
+
+    def entities(self, text: Column | str) -> Column:
+        """The entities in a whole text of any length, as ``struct<text, type, score, start, end>``.
+
+        Every piece gets its highest label, the lowest id on ties. An entity opens at ``B-X``, even inside a word, or at
+        a stray ``I-X``, and runs over the ``I-X`` after it.
+        """
+        shared = self._shared
 
         @F.arrow_udf(ENTITIES_TYPE)
-        def find_entities(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            encode = encoder.open()
-            for text_batch, piece_lists in batches:
-                scored = [np.empty((0, len(labels)), np.float32)]
-                for pieces in piece_lists:
-                    ids, tokens = unnest(pieces.values)
-                    opens_token = np.diff(tokens, prepend=-1) != 0
-                    for at in range(0, len(ids), body):
-                        hidden = encode(np.r_[opening, ids[at : at + body], closing])[1:-1]
-                        scored.append(adapter.probabilities(hidden[opens_token[at : at + body]]))
-                yield entity_lists(TokenBatch(text_batch), np.vstack(scored), labels)
-
-        cut = self._vocabulary.cut(texts.withColumn("tokens", token_spans("text")["token"]), key)
-        return cut.select(*texts.columns, find_entities("text", "pieces").alias("entities"))
+        def find_entities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (_Encoder(**shared.value).entities(texts) for batch in batches for texts in text_slices(batch))
+
+        return find_entities(text)

@@ -14,17 +14,16 @@ ENTITIES_TYPE = "array<struct<text:string,type:string,score:double,start:int,end
 COMPARISON_TYPE = "struct<gold_tags:array<string>,predicted_tags:array<string>,loss:double,weight:double>"
 
 
-def entity_lists(batch: TokenBatch, probabilities: np.ndarray, labels: Sequence[str]) -> pa.ListArray:
-    """Per text the chunks of its most probable tags, scored by their mean probability to four decimals."""
+def entity_lists(batch: TokenBatch, tags: np.ndarray, confidences: np.ndarray, labels: Sequence[str]) -> pa.ListArray:
+    """Per text the chunks of its tokens' label ids, scored by their mean confidence to four decimals."""
     classes, class_of_label = np.unique([label[2:] for label in labels], return_inverse=True)
-    tags = probabilities.argmax(axis=1)
     tagged, inside = (np.array([label[0] in kinds for label in labels])[tags] for kinds in ("BI", "I"))
     token_class = class_of_label[tags]
     continues = inside & (np.diff(token_class, prepend=-1) == 0) & (np.diff(batch.rows, prepend=-1) == 0)
     opens = tagged & ~continues
     first, last = np.flatnonzero(opens), np.flatnonzero(tagged & ~np.roll(continues, -1))
 
-    totals = np.bincount(np.cumsum(opens)[tagged] - 1, probabilities[tagged].max(axis=1))
+    totals = np.bincount(np.cumsum(opens)[tagged] - 1, confidences[tagged])
     offsets = batch.offsets(first, last)
     fields = {
         "text": batch.stretches(first, last),
@@ -37,9 +36,12 @@ def entity_lists(batch: TokenBatch, probabilities: np.ndarray, labels: Sequence[
 
 
 def comparisons(
-    probabilities: np.ndarray, gold: np.ndarray, rows: np.ndarray, size: int, labels: Sequence[str], costs: Sequence[
-        float
-    ]
+    probabilities: np.ndarray,
+    gold: np.ndarray,
+    rows: np.ndarray,
+    size: int,
+    labels: Sequence[str],
+    costs: Sequence[float],
 ) -> pa.StructArray:
     """Per sequence its gold and predicted tags and its weighted loss, without the tokens whose gold id is negative."""
     probabilities, rows, gold = (values[gold >= 0] for values in (probabilities, rows, gold))
@@ -55,6 +57,6 @@ def comparisons(
 
 
 def summarize(compared: DataFrame) -> dict[str, float | None]:
-    """Weighted loss, precision, recall, F1 and accuracy over a ``comparison`` column; no tokens, no loss."""
+    """Counts, precision, recall, F1, accuracy and weighted loss over a ``comparison`` column; no tokens, no loss."""
     scores = overall_scores(compared.select("comparison.*"), loss=F.expr("try_divide(sum(loss), sum(weight))"))
-    return scores.select("loss", "precision", "recall", "f1", "accuracy").collect()[0].asDict()
+    return scores.collect()[0].asDict()

@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from spanmill.ml.training import Fit
+from spanmill.ml.training import Fit, Progress
 
 _MAX_STEP_SIZE = 256
 _MIN_STEPS = 64
 _SCORING_SIZE = 4096
+# An example whose weighted error is below this is as good as learnt, and is spared its update. Most examples soon are.
+MIN_ERROR = 0.01
 
 # Turns a batch into a row of feature hashes per example, and each example's label id and loss weight.
 Featurize = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -21,38 +23,45 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Each example's probability of each label."""
+def logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each example's raw score for each label."""
     result = np.empty((len(features), weights.shape[1]), np.float32)
     for at in range(0, len(features), _SCORING_SIZE):
         buckets = features[at : at + _SCORING_SIZE].T % len(weights)
-        result[at : at + _SCORING_SIZE] = softmax(weights.take(buckets, axis=0).sum(axis=0))
+        result[at : at + _SCORING_SIZE] = weights.take(buckets, axis=0).sum(axis=0)
     return result
 
 
-def adagrad(featurize: Featurize, learning_rate: float, passes: int = 1) -> Fit:
+def probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Each example's probability of each label."""
+    return softmax(logits(weights, features))
+
+
+def adagrad(featurize: Featurize, learning_rate: float, passes: int = 1, min_error: float = MIN_ERROR) -> Fit:
     """Minimize the weighted cross-entropy by AdaGrad, going over each batch ``passes`` times."""
 
-    def fit(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def fit(weights: np.ndarray, epoch: int, batches: Iterator[pa.RecordBatch]) -> Progress:
         evidence, squares = np.zeros(len(weights)), np.ones(len(weights), np.float32)
         generator, label_count = np.random.default_rng(epoch), weights.shape[1]
+        loss, weight, count = 0.0, 0.0, 0
         for batch in batches:
             features, labels, costs = featurize(batch)
             features = features % len(weights)
             evidence += np.bincount(features.ravel(), minlength=len(weights))
+            weight, count = weight + passes * costs.sum(dtype=np.float64), count + len(labels)
             order = np.concatenate([generator.permutation(len(labels)) for _ in range(passes)])
             for step in np.array_split(order, max(_MIN_STEPS, len(order) // _MAX_STEP_SIZE + 1)):
-                errors = probabilities(weights, features[step])
-                errors[np.arange(len(step)), labels[step]] -= 1
+                errors, at_gold = probabilities(weights, features[step]), (np.arange(len(step)), labels[step])
+                loss -= float(costs[step] @ np.log(np.maximum(errors[at_gold], 1e-30)))
+                errors[at_gold] -= 1
                 errors *= costs[step, None]
-                # Examples that are as good as learnt would move nothing, and they are the great majority.
-                wrong = np.abs(errors).max(axis=1) > 0.01
+                wrong = np.abs(errors).max(axis=1) > min_error
                 buckets, slots = np.unique(features[step[wrong]], return_inverse=True)
                 cells = slots[:, :, None] * label_count + np.arange(label_count)
                 shares = np.broadcast_to(errors[wrong, None, :], cells.shape)
                 gradient = np.bincount(cells.ravel(), shares.ravel()).reshape(len(buckets), label_count)
                 squares[buckets] += np.square(gradient).sum(axis=1)
                 weights[buckets] -= learning_rate / epoch**0.5 * gradient / np.sqrt(squares[buckets, None])
-        return evidence
+        return Progress(evidence, loss, weight, count)
 
     return fit

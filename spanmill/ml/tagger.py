@@ -1,6 +1,6 @@
 """A linear BIO tagger over each token's spelling and context. It tags whole texts of any length."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import numpy as np
@@ -13,8 +13,8 @@ from spanmill.functions.tags import OUTSIDE
 from spanmill.functions.tokens import TokenBatch, nest, unnest
 from spanmill.ml.features import token_features
 from spanmill.ml.labelling import COMPARISON_TYPE, ENTITIES_TYPE, comparisons, entity_lists, summarize
-from spanmill.ml.linear import adagrad, probabilities
-from spanmill.ml.training import SavedModel, load_model, train
+from spanmill.ml.linear import MIN_ERROR, adagrad, logits, probabilities
+from spanmill.ml.training import SavedModel, Validation, load_model, train
 from spanmill.operators.balance import label_weights
 from spanmill.operators.bio import LabelSet
 
@@ -32,6 +32,7 @@ class TokenTagger:
         self.labels: list[str] = model.settings["labels"]
         self._costs, self._weights = model.settings["label_weights"], model.weights
         self.version: str = model.description["weights"]
+        self.epoch: int = model.description["epoch"]
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "TokenTagger":
@@ -45,11 +46,24 @@ class TokenTagger:
         @F.arrow_udf("array<string>")
         def predict_tags(token_lists: pa.Array) -> pa.Array:
             flat, rows = unnest(token_lists)
-            best = probabilities(weights.value, token_features(flat, rows)).argmax(axis=1)
+            best = logits(weights.value, token_features(flat, rows)).argmax(axis=1)
             return nest(pa.array(labels).take(best), rows, len(token_lists))
 
         return predict_tags(tokens)
 
+    def logits(self, tokens: Column | str) -> Column:
+        """For each of an array of tokens, one raw score per label; their softmax is the tagger's probabilities."""
+        weights = self._weights
+
+        @F.arrow_udf("array<array<float>>")
+        def score_tokens(token_lists: pa.Array) -> pa.Array:
+            flat, rows = unnest(token_lists)
+            scores = logits(weights.value, token_features(flat, rows))
+            by_token = pa.ListArray.from_arrays(np.arange(len(flat) + 1) * scores.shape[1], scores.ravel())
+            return nest(by_token, rows, len(token_lists))
+
+        return score_tokens(tokens)
+
     def entities(self, text: Column | str) -> Column:
         """The entities in a text as ``struct<text, type, score, start, end>``; they never overlap."""
         weights, labels = self._weights, self.labels
@@ -57,7 +71,8 @@ class TokenTagger:
         @F.arrow_udf(ENTITIES_TYPE)
         def find_entities(texts: pa.Array) -> pa.Array:
             batch = TokenBatch(texts)
-            return entity_lists(batch, probabilities(weights.value, token_features(batch.tokens(), batch.rows)), labels)
+            chances = probabilities(weights.value, token_features(batch.tokens(), batch.rows))
+            return entity_lists(batch, chances.argmax(axis=1), chances.max(axis=1), labels)
 
         return find_entities(text)
 
@@ -83,12 +98,16 @@ def train_tagger(
     passes: int = 1,
     feature_bits: int = 16,
     learning_rate: float = 0.7,
+    min_error: float = MIN_ERROR,
+    shards: int | None = None,
+    on_epoch: Callable[[Mapping[str, Any]], None] | None = None,
 ) -> list[dict[str, Any]]:
     """Learn a tagger from the train split into ``model_dir``, and return the metrics of every epoch.
 
     With ``validate`` the epoch with the lowest weighted loss on the validation split is chosen, otherwise the last.
-    The model has ``2 ** feature_bits`` weights per label; a large vocabulary is worth 20 to 22 bits. Each task goes
-    over its share of an epoch ``passes`` times.
+    The model has ``2 ** feature_bits`` weights per label; a large vocabulary is worth 20 to 22 bits. Each shard goes
+    over its share of an epoch ``passes`` times. A token whose weighted error is at most ``min_error`` moves no weight,
+    which saves most of the work; 0 updates on every token. For the rest see :func:`~spanmill.ml.training.train`.
     """
     labels = list(LabelSet.of_training_split(sequences).labels) or [OUTSIDE]
     costs = label_weights(labels, class_weights or {})
@@ -97,23 +116,16 @@ def train_tagger(
         gold = _label_ids(batch["ner_tags"], labels)
         return token_features(*unnest(batch["tokens"])), gold, np.array(costs, np.float32)[gold]
 
-    def evaluate(candidate: SavedModel) -> dict[str, float | None]:
-        return TokenTagger(candidate).evaluate(sequences.where("split_name = 'validation'"))
-
-    settings = {
-        "kind": _KIND,
-        "labels": labels,
-        "label_weights": costs,
-        "feature_bits": feature_bits,
-        "learning_rate": learning_rate,
-        "passes": passes,
-    }
+    held_out = sequences.where("split_name = 'validation'").select("tokens", "ner_tags")
+    optimizer = {"learning_rate": learning_rate, "passes": passes, "min_error": min_error}
     return train(
         sequences.where("split_name = 'train'").selectExpr("seq_id AS example_id", "tokens", "ner_tags"),
         np.zeros((1 << feature_bits, len(labels)), np.float32),
-        adagrad(featurize, learning_rate, passes),
+        adagrad(featurize, **optimizer),
         epochs,
         model_dir,
-        settings,
-        evaluate if validate else None,
+        {"kind": _KIND, "labels": labels, "label_weights": costs, "feature_bits": feature_bits, **optimizer},
+        Validation(held_out, lambda candidate, rows: TokenTagger(candidate).evaluate(rows)) if validate else None,
+        shards,
+        on_epoch,
     )

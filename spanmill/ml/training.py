@@ -1,18 +1,21 @@
 """Data-parallel training by iterative parameter mixing (McDonald et al., 2010), with a checkpoint per epoch.
 
-In an epoch every task improves its own copy of the weights on its partition, and a shuffle averages the copies
-block by block. That is one pass over the data per epoch, where a batch optimizer needs dozens in all. Only the
-weights, whose size is fixed in advance, are ever broadcast or fetched.
+In an epoch each shard of the examples improves its own copy of the weights, and a shuffle averages the copies block
+by block. That is one pass over the data per epoch, where a batch optimizer needs dozens in all. Shards, their order and
+their batches follow from the examples' ids alone, so the model does not depend on files, partitions or the cluster.
+Only the weights, whose size is fixed in advance, are ever broadcast or fetched.
 
-A model folder holds ``model.json``, which describes the chosen epoch, and one folder per epoch under ``epochs``.
+A model folder holds ``model.json``, which describes the chosen epoch, and the epochs of every run under ``runs``.
 """
 
+import hashlib
+import json
 import logging
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +25,28 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.operators.joins import shuffle_partitions
 from spanmill.sources.storage import commit_json, exists, read_json, write_json
 
 logger = logging.getLogger(__name__)
 
 MAX_MODEL_BYTES = 512 << 20
+MIN_SHARDS, EXAMPLES_PER_SHARD = 4, 100_000
+_EXAMPLES_PER_BATCH = 4096
 _BYTES_PER_AVERAGING_TASK = 32 << 20
-_BLOCK_SCHEMA = "block bigint, values binary"
+_BLOCK_SCHEMA = "block bigint, values binary, loss double, weight double, count bigint"
 
-# Improves a matrix of weights in place, given an epoch's number and batches of examples, and returns for each of
-# its rows how much evidence it saw.
-Fit = Callable[[np.ndarray, int, Iterator[pa.RecordBatch]], np.ndarray]
+
+class Progress(NamedTuple):
+    """What a shard saw: the ``evidence`` for each row of weights, and the sums of its weighted losses and weights."""
+
+    evidence: np.ndarray
+    loss: float = 0.0
+    weight: float = 0.0
+    count: int = 0
+
+
+# Improves a matrix of weights in place, given an epoch's number and batches of examples.
+Fit = Callable[[np.ndarray, int, Iterator[pa.RecordBatch]], Progress]
 
 
 class ModelError(Exception):
@@ -52,42 +65,72 @@ class SavedModel:
         return self.description["settings"]
 
 
-def _mixed_epoch(examples: DataFrame, start: Broadcast, fit: Fit, epoch: int) -> DataFrame:
-    """The weights after one epoch, in numbered blocks. A row is averaged over the tasks that saw evidence for it."""
-    spark = examples.sparkSession
-    # The number of copies follows the cluster, not the data, and so does the number of tasks that average them.
-    copies = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    block_count = min(math.ceil(copies * start.value.nbytes / _BYTES_PER_AVERAGING_TASK), len(start.value))
+class Validation(NamedTuple):
+    """Held-out rows, and how a model is measured on them. The lowest ``loss`` wins."""
+
+    rows: DataFrame
+    evaluate: Callable[[SavedModel, DataFrame], Mapping[str, float | None]]
 
-    def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _in_even_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = None
+    for batch in batches:
+        waiting = pa.concat_batches([waiting, batch]) if waiting else batch
+        while len(waiting) >= _EXAMPLES_PER_BATCH:
+            yield waiting[:_EXAMPLES_PER_BATCH]
+            waiting = waiting[_EXAMPLES_PER_BATCH:]
+    if waiting:
+        yield waiting
+
+
+def _mixed_epoch(examples: DataFrame, shards: int, start: Broadcast, fit: Fit, epoch: int) -> DataFrame:
+    """The weights after one epoch, in numbered blocks. A row is averaged over the shards that saw evidence for it."""
+    block_count = min(math.ceil(shards * start.value.nbytes / _BYTES_PER_AVERAGING_TASK), len(start.value))
+    names = ["block", "values", *Progress._fields[1:]]
+
+    def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = start.value.copy()
-        evidence = fit(weights, epoch, batches).astype(np.float32)[:, None]
+        evidence, *sums = fit(weights, epoch, _in_even_batches(batches))
+        evidence = evidence.astype(np.float32)[:, None]
         blocks = np.array_split(np.hstack([(weights - start.value) * evidence, evidence]), block_count)
-        yield pa.record_batch([np.arange(block_count), [block.tobytes() for block in blocks]], ["block", "values"])
+        for number, block in enumerate(blocks):
+            yield pa.record_batch([[value] for value in (number, block.tobytes(), *sums)], names)
 
-    def average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, totals = np.array_split(start.value, block_count), {}
+    def average_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, sums = None, [0, 0, 0]
         for batch in batches:
-            for block, values in zip(*batch.to_pydict().values()):
-                total = totals.setdefault(block, np.zeros(np.add(before[block].shape, (0, 1))))
+            for number, values, *own in zip(*batch.to_pydict().values()):
+                if total is None:
+                    before = np.array_split(start.value, block_count)[number]
+                    total = np.zeros(np.add(before.shape, (0, 1)))
                 if values:
                     total += np.frombuffer(values, np.float32).reshape(total.shape)
-        for block, total in totals.items():
-            after = before[block] + total[:, :-1] / np.maximum(total[:, -1:], 1)
-            yield pa.record_batch([[block], [after.astype(np.float32).tobytes()]], ["block", "values"])
+                sums = [so_far + more for so_far, more in zip(sums, own)]
+        after = (before + total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
+        yield pa.record_batch([[value] for value in (number, after.tobytes(), *sums)], names)
 
+    every_block = examples.sparkSession.range(0, block_count, 1, 1).selectExpr("id", "binary(NULL)", "0D", "0D", "0L")
     # The seeded order differs by epoch but not by attempt, so a retried task arrives at the same weights.
-    shuffled = examples.sortWithinPartitions(F.xxhash64(F.lit(epoch), "example_id")).drop("example_id")
-    every_block = spark.range(0, block_count, 1, 1).selectExpr("id", "binary(NULL)")
-    changes = shuffled.coalesce(copies).mapInArrow(fit_partition, _BLOCK_SCHEMA).union(every_block)
-    return changes.repartitionById(block_count, F.expr("int(block)")).mapInArrow(average_blocks, _BLOCK_SCHEMA)
+    return (
+        examples.repartitionById(shards, F.expr(f"int(pmod(xxhash64(example_id), {shards}))"))
+        .sortWithinPartitions(F.xxhash64(F.lit(epoch), "example_id"), "example_id")
+        .drop("example_id")
+        .mapInArrow(fit_shard, _BLOCK_SCHEMA)
+        .union(every_block)
+        .repartitionById(block_count, F.expr("int(block)"))
+        .sortWithinPartitions(F.xxhash64("values"))
+        .mapInArrow(average_block, _BLOCK_SCHEMA)
+    )
 
 
 def _load_weights(spark: SparkSession, model_dir: str, description: Mapping[str, Any]) -> SavedModel:
-    blocks = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{model_dir}/{description['weights']}")
-    values = b"".join(blocks.toArrow().sort_by("block")["values"].to_pylist())
-    weights = np.frombuffer(values, np.float32).reshape(description["shape"])
-    return SavedModel(description, spark.sparkContext.broadcast(weights))
+    """The model that is described. If the description has no ``metrics`` yet, it gets those of the training pass."""
+    stored = spark.read.schema(_BLOCK_SCHEMA).parquet(f"{model_dir}/{description['weights']}")
+    blocks = stored.toArrow().sort_by("block")
+    weights = np.frombuffer(b"".join(blocks["values"].to_pylist()), np.float32).reshape(description["shape"])
+    loss, weight, count = (blocks[name][0].as_py() for name in Progress._fields[1:])
+    metrics = {"train_loss": loss / weight if weight else None, "train_count": count}
+    return SavedModel({"metrics": metrics, **description}, spark.sparkContext.broadcast(weights))
 
 
 def load_model(spark: SparkSession, model_dir: str, kind: str) -> SavedModel:
@@ -103,6 +146,11 @@ def load_model(spark: SparkSession, model_dir: str, kind: str) -> SavedModel:
         raise ModelError(f"the model at {model_dir} is unreadable: {error}") from error
 
 
+def _fingerprint(rows: DataFrame) -> list[int]:
+    """The number of rows, and a checksum of them that does not depend on their order."""
+    return list(map(int, rows.selectExpr("count(*)", "coalesce(sum(cast(xxhash64(*) AS decimal(28))), 0)").first()))
+
+
 def train(
     examples: DataFrame,
     initial: np.ndarray,
@@ -110,40 +158,44 @@ def train(
     epochs: int,
     model_dir: str,
     settings: Mapping[str, Any],
-    evaluate: Callable[[SavedModel], Mapping[str, float | None]] | None = None,
+    validation: Validation | None = None,
+    shards: int | None = None,
+    on_epoch: Callable[[Mapping[str, Any]], None] | None = None,
 ) -> list[dict[str, Any]]:
-    """Train, save every epoch, and make the one with the lowest evaluated ``loss`` the model, else the last.
+    """Train, save every epoch, and make the one with the lowest validation ``loss`` the model, else the last.
 
-    The examples need a unique ``example_id``, by which they are put in a new order for every epoch.
-    Epochs found in ``model_dir`` are not trained again, so a stopped run goes on where it was; they must have the
-    same ``settings``. Returns each epoch's number, its metrics and whether it was ``chosen``.
+    The examples need a unique ``example_id``, whose hash deals them into ``shards``: by default one per 100,000
+    examples, and at least four. Epochs that ``model_dir`` holds for the same settings and the same rows are not trained
+    again, so a stopped run goes on where it was; any other run starts afresh. ``on_epoch`` gets the description of each
+    epoch once it is saved. Returns each epoch's number, its metrics and whether it was ``chosen``.
     """
     spark = examples.sparkSession
     if epochs < 1 or initial.nbytes > MAX_MODEL_BYTES:
         raise ValueError(f"a model needs at least one epoch and at most {MAX_MODEL_BYTES} bytes of weights")
+    data = {"examples": _fingerprint(examples), "validation": validation and _fingerprint(validation.rows)}
+    shards = shards or max(MIN_SHARDS, math.ceil(data["examples"][0] / EXAMPLES_PER_SHARD))
+    settings = {**settings, **data, "shards": shards}
+    run = hashlib.sha256(json.dumps(settings, sort_keys=True).encode()).hexdigest()[:16]
 
     history, weights = [], None
     for epoch in range(1, epochs + 1):
-        marker = f"{model_dir}/epochs/{epoch:03d}/epoch.json"
-        if exists(spark, marker):
-            history.append(read_json(spark, marker))
-            if history[-1]["settings"] != settings:
-                raise ModelError(f"{model_dir} holds a run with other settings; train into a new folder")
-            continue
-        if weights is None:
-            resumed = _load_weights(spark, model_dir, history[-1]).weights if history else None
-            weights = resumed or spark.sparkContext.broadcast(initial.astype(np.float32))
-
-        location = f"epochs/{epoch:03d}/weights-{uuid.uuid4().hex[:12]}"
-        _mixed_epoch(examples, weights, fit, epoch).write.parquet(f"{model_dir}/{location}")
-        weights.destroy()
-        description = {"settings": settings, "epoch": epoch, "shape": initial.shape, "weights": location}
-        if evaluate or epoch < epochs:
+        marker = f"{model_dir}/runs/{run}/{epoch:03d}/epoch.json"
+        if not exists(spark, marker):
+            if weights is None:
+                resumed = _load_weights(spark, model_dir, history[-1]).weights if history else None
+                weights = resumed or spark.sparkContext.broadcast(initial.astype(np.float32))
+            location = f"runs/{run}/{epoch:03d}/weights-{uuid.uuid4().hex[:12]}"
+            _mixed_epoch(examples, shards, weights, fit, epoch).write.parquet(f"{model_dir}/{location}")
+            weights.destroy()
+
+            description = dict(settings=settings, run=run, epoch=epoch, shape=initial.shape, weights=location)
             candidate = _load_weights(spark, model_dir, description)
-            weights = candidate.weights
-        history.append({**description, "metrics": dict(evaluate(candidate)) if evaluate else {}})
-        commit_json(spark, marker, history[-1])
+            weights, scores = candidate.weights, validation.evaluate(candidate, validation.rows) if validation else {}
+            commit_json(spark, marker, description | {"metrics": {**candidate.description["metrics"], **scores}})
+        history.append(read_json(spark, marker))
         logger.info("%s, epoch %d: %s", settings["kind"], epoch, history[-1]["metrics"])
+        if on_epoch:
+            on_epoch(history[-1])
 
     scored = [entry for entry in history if entry["metrics"].get("loss") is not None]
     chosen = min(scored, key=lambda entry: entry["metrics"]["loss"], default=history[-1])

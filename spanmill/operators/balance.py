@@ -32,12 +32,13 @@ def class_balance(documents: DataFrame) -> DataFrame:
     return ranked.withColumn("weight_2dp", round_half_even("weight", 2))
 
 
-def class_weights(documents: DataFrame) -> dict[str, float]:
-    """The weights of :func:`class_balance` by entity type."""
-    counts = documents.selectExpr("explode(entities.type) AS type").groupBy("type").count()
+def class_weights(documents: DataFrame, only: Sequence[str] | None = None) -> dict[str, float]:
+    """The weights of :func:`class_balance` by entity type; with ``only``, of those among any number of types."""
+    entity_type = F.col("type") if only is None else F.when(F.col("type").isin(*only), F.col("type"))
+    counts = documents.selectExpr("explode(entities.type) AS type").groupBy(entity_type).count()
     counts = dict(collect_bounded(counts, MAX_LABELS, "entity types"))
     total = sum(counts.values())
-    return {entity_type: total / count for entity_type, count in counts.items()}
+    return {name: total / count for name, count in counts.items() if name is not None}
 
 
 def label_weights(labels: Sequence[str], weights: Mapping[str, float]) -> list[float]:

@@ -4,6 +4,8 @@
 epoch name a sequence, which is one input window of the model and so has a few hundred pieces at most.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,11 +27,11 @@ def _sequences(pieces: DataFrame, *fields: Column | str) -> DataFrame:
     return piece.groupBy("article_id", "epoch").agg(F.expr("sort_array(collect_set(piece)) AS pieces"))
 
 
-def decode_labelled(pieces: DataFrame, *more_fields: Column) -> DataFrame:
+def decode_labelled(pieces: DataFrame, *more_fields: Column, labels: Sequence[str] = LABELS) -> DataFrame:
     """Per sequence the parallel arrays ``pieces, gold_tags, predicted_tags`` of its pieces with a gold label."""
     sequences = _sequences(pieces.where(HAS_GOLD), "gold_label", top_label().alias("label"), *more_fields)
     return sequences.withColumns(
-        {"gold_tags": label_names("pieces.gold_label"), "predicted_tags": label_names("pieces.label")}
+        {"gold_tags": label_names("pieces.gold_label", labels), "predicted_tags": label_names("pieces.label", labels)}
     )
 
 

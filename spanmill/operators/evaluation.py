@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanmill.functions.logits import cross_entropy, label_name, top_label, top_probability
 from spanmill.functions.columns import constant, precision_recall_f1, ratio
+from spanmill.functions.logits import LABELS, cross_entropy, label_name, top_label, top_probability
 from spanmill.functions.tags import chunks, compared_chunks, mean_over
 from spanmill.operators.decoding import HAS_GOLD, decode_labelled
 
@@ -118,7 +118,7 @@ def compare_epochs(pieces: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(pieces: DataFrame, step_pct: int = 5) -> DataFrame:
+def threshold_sweep(pieces: DataFrame, labels: Sequence[str] = LABELS, step_pct: int = 5) -> DataFrame:
     """Per epoch and threshold, the scores of the predicted chunks whose mean probability reaches the threshold."""
     thresholds = f"sequence(0, 99, {step_pct})"
     guesses = F.transform(
@@ -134,7 +134,7 @@ def threshold_sweep(pieces: DataFrame, step_pct: int = 5) -> DataFrame:
     gold = F.expr("struct(1D AS confidence, 0 AS kept, 0 AS correct)").withField("gold", F.size(chunks("gold_tags")))
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("kept", "correct", "gold")]
     return (
-        decode_labelled(pieces, top_probability().alias("p"))
+        decode_labelled(pieces, top_probability(labels).alias("p"), labels=labels)
         .select("epoch", F.inline(F.concat(guesses, F.array(gold))))
         .groupBy("epoch", F.expr(f"size(filter({thresholds}, pct -> confidence >= pct / 100)) AS passed"))
         .agg(*sums)
@@ -151,7 +151,7 @@ def threshold_sweep(pieces: DataFrame, step_pct: int = 5) -> DataFrame:
     )
 
 
-def confusion_matrix(pieces: DataFrame) -> DataFrame:
+def confusion_matrix(pieces: DataFrame, labels: Sequence[str] = LABELS) -> DataFrame:
     """Per epoch how many pieces of each gold tag got each predicted tag, and their share of that gold tag."""
     labelled = pieces.where(HAS_GOLD).select(*_PIECE, "gold_label", top_label().alias("label")).distinct()
     return (
@@ -159,8 +159,8 @@ def confusion_matrix(pieces: DataFrame) -> DataFrame:
         .count()
         .select(
             "epoch",
-            label_name(F.col("gold_label")).alias("gold_tag"),
-            label_name(F.col("label")).alias("predicted_tag"),
+            label_name(F.col("gold_label"), labels).alias("gold_tag"),
+            label_name(F.col("label"), labels).alias("predicted_tag"),
             F.expr("count AS pieces"),
             F.expr("count / sum(count) OVER (PARTITION BY epoch, gold_label) AS share"),
         )

@@ -19,19 +19,21 @@ MAX_WORD_LENGTH = 100
 MAX_SEQUENCE_LENGTH = 512
 
 
-def _cut_word(word: str, piece_ids: Mapping[str, int], unknown_id: int) -> list[int]:
+def cut_word(word: str, piece_ids: Mapping[str, int], unknown_id: int) -> list[int]:
     """Take the longest piece that fits, from left to right."""
     if not word.strip(WHITE_SPACE):
         return []
     if len(word) > MAX_WORD_LENGTH:
         return [unknown_id]
-    ids, prefix = [], ""
-    while word:
-        length = next((n for n in range(len(word), 0, -1) if prefix + word[:n] in piece_ids), 0)
-        if not length:
-            return [unknown_id]
-        ids.append(piece_ids[prefix + word[:length]])
-        word, prefix = word[length:], CONTINUATION
+    ids, least = [], 0
+    while len(word) > least:
+        piece = word
+        while piece not in piece_ids:
+            piece = piece[:-1]
+            if len(piece) == least:
+                return [unknown_id]
+        ids.append(piece_ids[piece])
+        word, least = CONTINUATION + word[len(piece) :], len(CONTINUATION)
     return ids
 
 
@@ -59,7 +61,7 @@ class SubwordVocabulary:
         def cut_tokens(token_lists: pa.Array) -> pa.Array:
             tokens, rows = unnest(token_lists)
             words, piece_ids = tokens.dictionary_encode(), shared.value
-            pieces = [_cut_word(word, piece_ids, unknown_id) for word in words.dictionary.to_pylist()]
+            pieces = [cut_word(word, piece_ids, unknown_id) for word in words.dictionary.to_pylist()]
             return nest(pa.array(pieces, pa.list_(pa.int64())).take(words.indices), rows, len(token_lists))
 
         return sequences.withColumn("pieces", cut_tokens("tokens"))
@@ -71,7 +73,7 @@ class SubwordVocabulary:
         @F.arrow_udf("array<bigint>")
         def cut_words(words: pa.Array, fitting: pa.Array) -> pa.Array:
             pairs = zip(words.to_pylist(), fitting.to_pylist())
-            return pa.array([_cut_word(word, dict(ids or ()), unknown_id) for word, ids in pairs], pa.list_(pa.int64()))
+            return pa.array([cut_word(word, dict(ids or ()), unknown_id) for word, ids in pairs], pa.list_(pa.int64()))
 
         tokens = sequences.selectExpr(key, "posexplode(tokens) AS (token_no, word)")
         words = tokens.select("word").distinct()

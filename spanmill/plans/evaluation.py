@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spanmill.functions.classes import PRECEDENCE
 from spanmill.functions.logits import LABELS
 from spanmill.jobs import model_output as jobs
-from spanmill.operators import calibration, decoding, evaluation, training_log
+from spanmill.operators import decoding, evaluation, training_log
 from spanmill.operators.balance import class_weights, label_weights
 from spanmill.sources.storage import scratch_folder
 from spanmill.sources.tables import read_table, table_path
@@ -43,18 +44,18 @@ def compare_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gold tags the model turns into which predicted tags, per epoch."""
-    return evaluation.confusion_matrix(_pieces(spark, data_dir))
+    return jobs.token_confusion_matrix(spark, table_path(data_dir, "piece_logits"))
 
 
 def weighted_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-entropy per epoch, weighted by the class balance of the labelled dataset."""
-    weights = label_weights(LABELS, class_weights(read_table(spark, data_dir, "labeled_docs")))
+    weights = label_weights(LABELS, class_weights(read_table(spark, data_dir, "labeled_docs"), only=PRECEDENCE))
     return evaluation.weighted_loss(_pieces(spark, data_dir), weights)
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How precision and recall trade off as predictions of low confidence are dropped."""
-    return evaluation.threshold_sweep(_pieces(spark, data_dir))
+    return jobs.confidence_threshold_sweep(spark, table_path(data_dir, "piece_logits"))
 
 
 def f1_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def f1_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature per epoch at which the model's confidences best match how often it is right."""
-    return calibration.fit_temperatures(_pieces(spark, data_dir))
+    return jobs.calibrate_confidence(spark, table_path(data_dir, "piece_logits"))
 
 
 def group_scored_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

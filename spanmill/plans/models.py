@@ -1,9 +1,11 @@
 """Queries that train a model and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spanmill.jobs import models as jobs
 from spanmill.ml.tagger import train_tagger
+from spanmill.operators.balance import class_weights
 from spanmill.operators.spans import function_words
 from spanmill.sources.storage import scratch_folder
 from spanmill.sources.tables import read_table, stream_table, table_path
@@ -13,7 +15,7 @@ from spanmill.streaming.tagging import read_tagged, start_model_tagging
 def _trained_tagger(spark: SparkSession, data_dir: str) -> str:
     """The folder of a new tagger, learnt from the train split alone."""
     model_dir = scratch_folder(spark, "tagger")
-    train_tagger(read_table(spark, data_dir, "bio_sequences", spread=True), model_dir, validate=False, epochs=2)
+    train_tagger(read_table(spark, data_dir, "bio_sequences"), model_dir, validate=False, epochs=2)
     return model_dir
 
 
@@ -23,6 +25,20 @@ def train_token_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_token_classifier(spark, sequences, dataset, scratch_folder(spark, "tagger"), "parquet").rows
 
 
+def log_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a 15-epoch run of the tagger: each epoch's training loss, then its scores on the validation split."""
+    sequences, dataset = table_path(data_dir, "bio_sequences"), table_path(data_dir, "labeled_docs")
+    folder = scratch_folder(spark, "logged-run")
+    return jobs.log_training_run(spark, 1, sequences, dataset, f"{folder}/model", f"{folder}/log", "parquet").rows
+
+
+def judge_trained_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A class-weighted tagger's stored raw scores, prediction and confidence for every held-out token."""
+    folder, weights = scratch_folder(spark, "judged"), class_weights(read_table(spark, data_dir, "labeled_docs"))
+    train_tagger(read_table(spark, data_dir, "bio_sequences"), f"{folder}/model", weights)
+    return jobs.judge_tagger(spark, f"{folder}/model", table_path(data_dir, "bio_sequences"), f"{folder}/scores").rows
+
+
 def train_from_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test scores by class of a tagger made from the raw corpus files: cleaned, split, tagged and trained."""
     corpus, words = table_path(data_dir, "corpus_files"), function_words(read_table(spark, data_dir, "word_tags"))
@@ -42,6 +58,19 @@ def build_entity_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.record_entities(database.rows)
 
 
+def tag_with_pretrained_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entities that the folder's pretrained encoder finds in the articles, and whether its adapters were used."""
+    articles, output = table_path(data_dir, "articles"), scratch_folder(spark, "entity-database")
+    database = jobs.build_entity_database(spark, data_dir, articles, output)
+    return jobs.record_entities(database.rows).withColumn("model", F.lit(database.figures["model"]))
+
+
+def tag_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON entity record of every raw document, from the folder's pretrained encoder and its adapters."""
+    documents, output = table_path(data_dir, "documents"), scratch_folder(spark, "entity-database")
+    return jobs.tag_documents(spark, data_dir, documents, output, "parquet").rows
+
+
 def stream_model_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and scored entities that a trained tagger finds in the streamed feed."""
     folder, frames = scratch_folder(spark, "tagged-feed"), stream_table(spark, data_dir, "feed_frames")

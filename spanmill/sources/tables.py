@@ -13,7 +13,9 @@ from spanmill.sources.storage import exists, move, stored_bytes
 
 logger = logging.getLogger(__name__)
 
+_MATRIX_ROWS = "weight_id bigint, matrix string, row_no int, weights array<float>"
 SCHEMAS = {
+    "adapter_weights": _MATRIX_ROWS,
     "annotations": (
         "annotation_id bigint, article_id bigint, start_pos int, end_pos int, mention string, type_ids string, "
         "concept_id string"
@@ -23,6 +25,7 @@ SCHEMAS = {
     "corpus_files": "file_id bigint, content string",
     "dictionary_lines": "phrase string, edition int",
     "documents": "doc_id bigint, text string",
+    "encoder_weights": _MATRIX_ROWS,
     "feed_frames": (
         "frame_id bigint, topic string, partition_no int, sent_at timestamp, msg_key binary, msg_value binary"
     ),
@@ -32,6 +35,7 @@ SCHEMAS = {
     "piece_logits": (
         "article_id bigint, epoch int, piece_no int, start_pos int, end_pos int, gold_label int, logits array<float>"
     ),
+    "piece_vectors": "piece_id bigint, vector array<float>",
     "piece_vocab": "piece_id bigint, piece string",
     "trainer_log": (
         "run_id bigint, entry_no int, epoch double, loss double, eval_loss double, eval_f1 double, "

@@ -2,27 +2,28 @@
 
 import json
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from spanmill.jobs import models as jobs
-from spanmill.ml.encoder import EncoderTagger, FrozenEncoder, _Adapter, finetune_adapter
+from spanmill.jobs.cleaning import clean_corpus
+from spanmill.jobs.datasets import prepare_training_set
 from spanmill.ml.tagger import TokenTagger, train_tagger
-from spanmill.ml.training import ModelError, load_model, train
-from spanmill.operators.bio import LabelSet
+from spanmill.ml.training import ModelError, Progress, Validation, load_model, train
 from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.spans import article_texts
-from spanmill.operators.subwords import SubwordVocabulary, encode_sequences
 from spanmill.plans import models
+from spanmill.session import session_settings
 from spanmill.sources.datasets import read_sequences
 from spanmill.sources.tables import read_table, table_path
 from spanmill.sources.topics import FolderTopic
 from spanmill.streaming.frames import article_messages, parse_articles
 from spanmill.streaming.tagging import read_tagged, start_model_tagging
 from tests import brute_force
-from tests.helpers import assert_same_rows, records, table, tuples
+from tests.helpers import assert_rows, assert_same_rows, records, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +122,17 @@ def test_a_tagger_made_from_raw_corpus_files_beats_it_too(spark, data_dir, tmp_p
     assert gold_count == len(gold) and f1 > brute_force.f1(gold, baseline) + 0.2
 
 
+def test_a_corpus_is_split_alike_under_any_partitioning_and_by_either_route(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "train_tagger", partial(train_tagger, validate=False, epochs=1, feature_bits=8))
+    corpus = table_path(str(data_root / "sf0.001"), "corpus_files")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        jobs.train_from_corpus(spark, corpus, f"{tmp_path}/a", corpus_format="parquet")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
+        clean_corpus(spark, corpus, f"{tmp_path}/b", corpus_format="parquet")
+        prepare_training_set(spark, f"{tmp_path}/b/documents", f"{tmp_path}/b/training")
+    assert_same_rows(*(spark.read.json(f"{tmp_path}/{route}/training/tagged") for route in "ab"))
+
+
 def test_eight_sequences_are_learnt_by_heart(spark, data_dir):
     rows = records(models.overfit_sanity_check(spark, data_dir))
     assert len(rows) == 8
@@ -145,12 +157,25 @@ def test_a_stopped_run_goes_on_to_the_same_model(spark, sequences, tmp_path):
     train_tagger(sequences, f"{tmp_path}/resumed", epochs=1, feature_bits=10)
     history = train_tagger(sequences, f"{tmp_path}/resumed", epochs=2, feature_bits=10)
     train_tagger(sequences, f"{tmp_path}/straight", epochs=2, feature_bits=10)
-    assert len(list(tmp_path.glob("resumed/epochs/*/weights-*"))) == 2
+    assert len(list(tmp_path.glob("resumed/runs/*/*/weights-*"))) == 2
     np.testing.assert_allclose(_weights(spark, tmp_path / "resumed"), _weights(spark, tmp_path / "straight"), atol=1e-6)
     assert [(entry["f1"], entry["accuracy"]) for entry in history] == [(1, 1), (1, 1)]
     assert [entry for entry in history if entry["chosen"]] == [min(history, key=lambda entry: entry["loss"])]
-    with pytest.raises(ModelError, match="other settings"):
-        train_tagger(sequences, f"{tmp_path}/resumed", {"DRUG": 5.0}, feature_bits=10)
+
+
+def test_a_run_on_other_rows_learns_them_in_the_same_folder(spark, tmp_path):
+    for number, tags in enumerate((["B-DRUG", "O"], ["O", "B-DRUG"])):
+        table(spark, "bio_sequences", [(1, "train", ["quil", "zorvane"], tags)]).write.parquet(f"{tmp_path}/{number}")
+        assert jobs.overfit_sanity_check(spark, f"{tmp_path}/{number}", f"{tmp_path}/check").figures["accuracy"] == 1
+
+
+def test_the_model_does_not_depend_on_partitions_or_batches(spark, data_root, tmp_path):
+    sequences = read_table(spark, str(data_root / "sf0.01"), "bio_sequences")
+    for count in (1, 4, 64):
+        settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 3 * count, "spark.sql.shuffle.partitions": count}
+        with session_settings(spark, settings):
+            train_tagger(sequences.repartition(count), f"{tmp_path}/{count}", validate=False, epochs=1, feature_bits=12)
+        np.testing.assert_array_equal(_weights(spark, tmp_path / str(count)), _weights(spark, tmp_path / "1"))
 
 
 def test_class_weights_tip_a_close_call(spark, tmp_path):
@@ -165,13 +190,13 @@ def test_class_weights_tip_a_close_call(spark, tmp_path):
 def test_the_epoch_with_the_lowest_loss_is_kept(spark, tmp_path):
     def add_one(weights, epoch, batches):
         weights += 1
-        return np.full(len(weights), sum(map(len, batches)))
+        return Progress(np.full(len(weights), sum(map(len, batches))))
 
-    def distance_from_two(model):
+    def distance_from_two(model, rows):
         return {"loss": abs(float(model.weights.value.mean()) - 2)}
 
     examples, initial = spark.range(20).selectExpr("id AS example_id", "id"), np.zeros((3, 2), np.float32)
-    train(examples, initial, add_one, 3, str(tmp_path), {"kind": "counter"}, distance_from_two)
+    train(examples, initial, add_one, 3, str(tmp_path), {"kind": "counter"}, Validation(examples, distance_from_two))
     assert load_model(spark, str(tmp_path), "counter").weights.value.tolist() == [[2, 2]] * 3
 
 
@@ -215,41 +240,37 @@ def test_bulk_and_stream_tagging_agree(spark, sequences, tmp_path):
         start_model_tagging(topic.read_stream(checkpoint), other, path, checkpoint)
 
 
-def test_the_adapter_gradient_matches_finite_differences():
-    generator = np.random.default_rng(1)
-    weights, hidden = generator.normal(size=(5, 7)), generator.normal(size=(6, 4))
-    gold, costs = generator.integers(3, size=6), generator.random(6)
-
-    def loss(at: np.ndarray) -> float:
-        return -np.average(np.log(_Adapter(at, 2).probabilities(hidden)[np.arange(6), gold]), weights=costs)
-
-    steps = 1e-6 * np.eye(35).reshape(35, 5, 7)
-    expected = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    np.testing.assert_allclose(_Adapter(weights, 2).gradient(hidden, gold, costs).ravel(), expected, atol=1e-6)
-
-
-def test_an_adapter_tags_whole_texts_and_its_absence_falls_back(spark, sequences, tmp_path, caplog):
-    pieces = ["[UNK]", "[CLS]", "[SEP]", "took", "zor", "##vane", "salts", "the", "quil", "."]
-
-    class OneHotEncoder:
-        width = len(pieces)
-
-        def open(self):
-            return lambda ids: np.eye(self.width, dtype=np.float32)[ids]
-
-    vocabulary = SubwordVocabulary(table(spark, "piece_vocab", list(enumerate(pieces))))
-    labels = LabelSet.of_training_split(sequences)
-    encoded = encode_sequences(sequences, vocabulary, labels).coalesce(1)
-    history = finetune_adapter(encoded, labels.labels, OneHotEncoder(), str(tmp_path), {"DRUG": 2.0}, 2, 2, 0.1)
-    assert history[1]["f1"] == 1 and history[1]["loss"] < history[0]["loss"]
-
-    texts = table(spark, "id int, text string", [(1, "took zorvane salts. the quil. " * 30), (2, " "), (3, None)])
-    tagger = EncoderTagger(spark, OneHotEncoder(), vocabulary, str(tmp_path))
-    tagged = tagger.annotate(texts, "id", max_length=7).select("id", "entities.text")
-    assert (tagger.status, tuples(tagged)) == ("fine-tuned", [(1, ["zorvane salts", "quil"] * 30), (2, []), (3, [])])
-
-    fallback = EncoderTagger(spark, OneHotEncoder(), vocabulary, f"{tmp_path}/absent")
-    assert fallback.status == "base" and "falling back" in caplog.text
-    assert len(fallback.annotate(texts, "id").collect()) == 3
-    with pytest.raises(ModelError, match="must be an ONNX file"):
-        FrozenEncoder(spark, f"{tmp_path}/absent.onnx")
+def test_a_run_logs_each_epoch_once_and_saves_its_best(spark, sequences, tmp_path):
+    paths = [f"{tmp_path}/{name}" for name in ("sequences", "dataset", "model", "log")]
+    sequences.write.parquet(paths[0])
+    table(spark, "labeled_docs", [(1, "p", "", [("x", "DRUG", 0, 1), ("x", "ORGAN", 0, 1)])]).write.parquet(paths[1])
+    first = records(jobs.log_training_run(spark, 7, *paths, "parquet", epochs=1).rows.orderBy("entry_no"))
+    entries = records(jobs.log_training_run(spark, 7, *paths, "parquet", epochs=2).rows.orderBy("entry_no"))
+    assert entries[:2] == first and 0 < entries[2]["loss"] < entries[0]["loss"]
+    counts = [(e["entry_no"], e["epoch"], e["token_count"], e["correct_chunks"], e["eval_f1"]) for e in entries]
+    assert counts == [(0, 1, 240, None, None), (1, 1, 5, 1, 1), (2, 2, 240, None, None), (3, 2, 5, 1, 1)]
+    assert spark.read.parquet(f"{paths[3]}/curves").count() == 12
+    assert spark.read.parquet(f"{paths[3]}/best_epochs").first().epoch == TokenTagger.load(spark, paths[2]).epoch
+
+    sequences.limit(3).write.mode("append").parquet(paths[0])
+    with pytest.raises(ModelError, match="choose another id"):
+        jobs.log_training_run(spark, 7, *paths, "parquet", epochs=1)
+
+
+def test_a_tagger_is_judged_by_its_own_labels(spark, sequences, tmp_path):
+    test_rows = [(900, "test", ["the", "quil", " "], ["B-DRUG", "B-ORGAN", "B-NEW"])]
+    sequences.union(table(spark, "bio_sequences", test_rows)).write.parquet(f"{tmp_path}/sequences")
+    train_tagger(sequences, f"{tmp_path}/model", epochs=1, feature_bits=10)
+    tokens = jobs.judge_tagger(spark, f"{tmp_path}/model", f"{tmp_path}/sequences", str(tmp_path)).rows
+    rows = records(tokens.orderBy("seq_id", "token_no"))
+    assert [row["gold_label"] for row in rows] == [3, 0, 2, 3, 3, -100, 0, 1, -100]
+    for row in rows:
+        odds = np.exp(row["logits"])
+        assert row["predicted_tag"] == ["B-DRUG", "B-ORGAN", "I-DRUG", "O"][odds.argmax()] and len(odds) == 4
+        assert row["confidence"] == pytest.approx(odds.max() / odds.sum())
+
+    confusions = [(1, "B-DRUG", "O", 1, 1.0), (1, "B-ORGAN", "B-ORGAN", 1, 1.0)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/token_confusion_matrix"), confusions)
+    assert_rows(spark.read.parquet(f"{tmp_path}/evaluate_predictions"), [(1, 2, 2, 1, 1, 1.0, 0.5, 2 / 3, 0.5)])
+    assert spark.read.parquet(f"{tmp_path}/confidence_threshold_sweep").where("threshold_pct = 0").first().f1 == 1
+    assert spark.read.parquet(f"{tmp_path}/calibrate_confidence").first().pieces == 5
