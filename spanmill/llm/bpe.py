@@ -38,7 +38,7 @@ def _require_supported(spec: dict) -> None:
         or any(chr(code) + end not in model["vocab"] for code in [*_PRINTABLE, *_BYTE_OF_STAND_IN] for end in endings)
         or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
         or any(token[rule] for token in spec["added_tokens"] for rule in ("single_word", "lstrip", "rstrip"))
-        or any(" " in token["content"] or (token["normalized"] and spec["normalizer"]) for token in spec["added_tokens"])
+        or any(token["normalized"] and spec["normalizer"] for token in spec["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 

@@ -68,8 +68,8 @@ def _calibrate(examples: DataFrame, score: str, miss_cost: float) -> dict[str, f
 
 def train_pii_detector(labelled: DataFrame, settings: PiiTraining = PiiTraining()) -> PiiDetector:
     """Learn from rows of ``text`` and its true ``spans`` (kind, start, end); a quarter of them sets the thresholds."""
-    candidate = F.col("candidate")
-    proposed = labelled.select("spans", F.hash("text").alias("draw"), F.explode(candidates(text_or_empty())).alias("candidate"))
+    candidate, draw = F.col("candidate"), F.hash("text").alias("draw")
+    proposed = labelled.select("spans", draw, F.explode(candidates(text_or_empty())).alias("candidate"))
     is_true = F.array_contains("spans", F.struct(*(candidate[name].alias(name) for name in ("kind", "start", "end"))))
     label = F.coalesce(is_true, F.lit(False)).cast("int").alias("label")
     examples = proposed.select("draw", "candidate.kind", label, features(candidate).alias("x"))
@@ -101,10 +101,10 @@ def _without_covered(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     """Add ``spans``: ``kind, start, end, is_certain, score`` in code points, by start and then longest first.
 
-    Certain spans are email addresses, IPv4 addresses, 16 to 19 digits that pass the Luhn check, and 8 to 15 digits after
-    a plus sign. Another span is left out only if a selected one covers it. Texts of any length are searched whole; null
-    and empty ones have no spans. Rows are independent, so null and repeated ids do not matter, and an empty table stays
-    empty.
+    Certain spans are email addresses, IPv4 addresses, 16 to 19 digits that pass the Luhn check, and 8 to 15 digits
+    after a plus sign. Any other selected span is left out only if another covers it. Texts of any length are searched
+    whole; null and empty ones have no spans. Rows are independent, so null and repeated ids do not matter, and an empty
+    table stays empty.
     """
     fields = ("kind", "start", "end", "is_certain")
     described = F.transform(

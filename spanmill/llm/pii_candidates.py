@@ -110,7 +110,8 @@ GENERATORS = (
     Generator(
         "phone",
         "[0-9]",
-        r"(?<![\w.+-])(?:\+[0-9]{1,3} )?(?:\([0-9]{2,5}\) ?)?[0-9]{2,12}(?:([ ./-])[0-9]{2,8}(?:\1[0-9]{2,6}){0,3})?(?!\w)",
+        r"(?<![\w.+-])(?:\+[0-9]{1,3} )?(?:\([0-9]{2,5}\) ?)?"
+        r"[0-9]{2,12}(?:([ ./-])[0-9]{2,8}(?:\1[0-9]{2,6}){0,3})?(?!\w)",
         _digits(7, 15),
     ),
     Generator("id_number", "[0-9]", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
@@ -154,12 +155,12 @@ def _proposals(text: Column, generator: Generator) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """What all generators propose in a text, as structs with code-point offsets. Spans of two generators can overlap."""
+    """What all generators propose in a text, as structs with code-point offsets. Their spans can overlap."""
     by_need: dict[str, list[Column]] = {}
     for generator in GENERATORS:
         found = F.when(text.rlike(generator.pattern), _proposals(text, generator)).otherwise(F.array())
         by_need.setdefault(generator.needs, []).append(found)
-    return F.concat(*(F.when(text.rlike(need), F.concat(*all)).otherwise(F.array()) for need, all in by_need.items()))
+    return F.concat(*(F.when(text.rlike(need), F.concat(*own)).otherwise(F.array()) for need, own in by_need.items()))
 
 
 def features(candidate: Column) -> Column:

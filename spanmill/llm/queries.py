@@ -41,8 +41,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the grammar's lexicon from the labels, and score every document."""
     docs = read_corpus_table(spark, data_dir, "documents", spread=True)
     model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
-    scored = score_toxicity(docs, model).withColumn("held_out", is_held_out())
-    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(clauses) AS n_clauses")
+    scored = score_toxicity(docs, model).withColumns({"held_out": is_held_out(), "n_clauses": F.size("clauses")})
+    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "n_clauses")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +91,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store in scratch space, and read each one back through the store's index."""
-    path = scratch_folder(spark, "tokens")
-    write_token_store(read_corpus_table(spark, data_dir, "documents"), path, vocabulary_path("byte_bpe_50k.json"), end_id=2)
+    docs, path = read_corpus_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    write_token_store(docs, path, vocabulary_path("byte_bpe_50k.json"), end_id=2)
     store = TokenStore.open(spark, path)
     stored = store.fetch(store.keys(spark), packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")

@@ -75,7 +75,8 @@ def _sort_buckets(texts: DataFrame, windows: Windows, splitters: np.ndarray) ->
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["content"], _DEAL_BYTES)):
             data, bounds = flat_bytes(part["content"])
-            (suffixes, places), contexts = windows.choose(data, bounds, part["doc_id"].to_numpy()), windows.contexts(data)
+            suffixes, places = windows.choose(data, bounds, part["doc_id"].to_numpy())
+            contexts = windows.contexts(data)
             buckets = np.searchsorted(shared.value, windows.keys(windows.anchors(contexts)[places], suffixes))
             buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
             firsts = np.flatnonzero(np.diff(buckets, prepend=-1))

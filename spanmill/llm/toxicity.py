@@ -26,6 +26,7 @@ _PLAIN_INSULTS = """
     asshole bastard cretin dimwit dumbass idiot idiots imbecile jackass moron morons scumbag stupid
     arschloch dummkopf trottel vollidiot abruti connard crétin imbécile estúpido gilipollas idiota imbécil
 """
+_PRIOR_LEXICON = dict.fromkeys([THREAT_ENTRY, *_PLAIN_INSULTS.split()], 3.0)
 _COUNTING_BYTES = 8 << 20
 
 
@@ -33,7 +34,7 @@ _COUNTING_BYTES = 8 << 20
 class ToxicityModel:
     """Log odds per lexicon entry. The default knows only plain insults and threats, and needs no training."""
 
-    lexicon: dict[str, float] = field(default_factory=lambda: dict.fromkeys([THREAT_ENTRY, *_PLAIN_INSULTS.split()], 3.0))
+    lexicon: dict[str, float] = field(default_factory=_PRIOR_LEXICON.copy)
     bias: float = -4.0
     length_allowance: float = 0.0
 
@@ -138,7 +139,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks with 0 or 1.
 
-    Null ids and labels are ignored, and copies of a text count once. Without both labels, the default model is returned.
+    Null ids and labels are ignored, and copies of a text count once. Unless both labels occur, nothing is learned.
     """
     labelled = labels.selectExpr("doc_id", "int(toxic) = 1 AS is_toxic").dropna().distinct()
     digests = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("digest")).join(labelled, "doc_id")
@@ -147,7 +148,8 @@ def train_toxicity_model(
     prior, n_toxic = ToxicityModel(), chosen.figures["toxic"]
     if n_toxic in (0, chosen.rows):
         return prior
-    examples = lookup(docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text")), chosen, "doc_id", "inner")
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
+    examples = texts.join(chosen.for_join(), "doc_id")
     entries = sorted({*prior.lexicon, *_telling_entries(examples, n_toxic, chosen.rows - n_toxic, settings)})
     sample = sample_texts(docs, chosen.frame, settings.max_documents)
     return _fit(_entry_counts(sample, entries), entries, prior, settings)

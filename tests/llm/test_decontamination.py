@@ -19,10 +19,10 @@ def _rows() -> list[tuple]:
         passage = DRAW.choice([" ", ", ", "\n", "_", "\x00"]).join(item[at : at + DRAW.choice([12, 13, 14, 30])])
         return DRAW.choice([passage, passage.encode().upper().decode(), passage.upper()])
 
-    leaking = [" ".join([prose(DRAW, DRAW.choice([0, 5, 250])), leak(), awkward_text(DRAW, 3), leak()]) for _ in range(200)]
+    leaking = [f"{prose(DRAW, lead)} {leak()} {awkward_text(DRAW, 3)} {leak()}" for lead in (0, 5, 250) * 70]
     borderline = [f"{'1 ' * count}solo" for count in (19, 20)]
-    odd = [None, "", "...", "ha " * 12, "ha " * 500, "a nameless item", "οδος é", "ΟΔΟΣ.É", prose(DRAW, 60_000) + " solo"]
-    rows = numbered(leaking + borderline + odd)
+    odd = [None, "", "...", "ha " * 12, "ha " * 500, "a nameless item", "οδος é", "ΟΔΟΣ.É"]
+    rows = numbered([*leaking, *borderline, *odd, prose(DRAW, 60_000) + " solo"])
     return [*rows, rows[0], (None, "solo"), (None, "duo"), (rows[1][0], "solo solo")]
 
 

@@ -76,7 +76,8 @@ def _near_copies() -> list[tuple]:
     # The first two share 17 of 20 shingles, which is the threshold; the others fall just short of it.
     borderline = [" ".join(map(str, span)) for span in (range(21), range(24), range(50, 138), range(50, 153))]
     sharing = [f"{passage} {prose(draw, 14)}" for _ in range(150)]
-    short = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", "a b", "ha " * 9, "ha " * 5]
+    short = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", "a b"]
+    short += ["ha " * 9, "ha " * 5]
     others = [edited(draw, text, edits) for text in (prose(draw, 9000), prose(draw, 30)) for edits in (0, 1, 200)]
     return numbered(family + chain + borderline + sharing + short * 2 + others)
 

@@ -53,7 +53,7 @@ def test_context_decides_what_is_redacted(spark, detector):
         "pay to DE89 3704 0044 0532 0130 00 or 4111 1111 1111 1111": "pay to [IBAN] or [CARD]",
         "a.10.0.0.1@example.org": "[EMAIL]",
     }
-    harmless = [None, "", "order 5550104477 of 2024-03-15 at 12:30:45", f"commit {digest}", "in 1998-2004, 12 500 000 km"]
+    harmless = [None, "", "order 5550104477 of 2024-03-15 at 12:30:45", f"commit {digest}", "1998-2004, 12 500 000 km"]
     rows = numbered([*redactions, *harmless])
     redacted = redact_personal_data(documents(spark, rows), detector).drop("spans")
     assert_rows(redacted, [(n, redactions.get(text, text)) for n, text in rows])
