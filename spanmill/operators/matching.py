@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from spanmill.functions.sieve import Sieve, sieve_marks, sieve_shards, sieve_words
@@ -139,6 +140,7 @@ class PhraseMatcher:
         records = rows.drop("text").unionByName(self.hits(rows, "text", "digest"), allowMissingColumns=True)
         groups = _GATHERING_GROUPS_PER_PARTITION * shuffle_partitions(documents.sparkSession)
         schema = StructType([records.schema["row"], StructField("hits", DataType.fromDDL(HITS_TYPE))])
-        gathered = records.groupBy(F.pmod(F.xxhash64("digest"), groups)).applyInArrow(_gather, schema)
+        grouped, arrow_schema = records.groupBy(F.pmod(F.xxhash64("digest"), groups)), to_arrow_schema(schema)
+        gathered = grouped.applyInArrow(lambda group: _gather(group).cast(arrow_schema), schema)
         own = (F.col("row")[name].alias(name) for name in documents.drop(output).columns)
         return gathered.select(*own, F.col("hits").alias(output))
