@@ -6,11 +6,13 @@ begin alike, so that a passage found in a third of all documents is spread over
 either side of such a boundary are compared in a second, small shuffle. The sample only affects the balance.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ SUFFIXES_PER_BUCKET = 250_000
 _MAX_BUCKETS = 1 << 20
 _SAMPLES_PER_BUCKET = 256
 _WINDOWS_PER_SNIPPET = 128
-_DEAL_BYTES = 8 << 20
+# A task packs about this much at a time. Cut into more than `_FAN_OUT` blocks, it would hardly compress.
+_DEAL_BYTES, _DEAL_SUFFIXES, _FAN_OUT = 8 << 20, 500_000, 1 << 14
+_BLOCKS = "bucket int, block binary"
 
 
 def _splitters(texts: DataFrame, windows: Windows, bucket_size: int) -> np.ndarray:
@@ -69,28 +73,58 @@ def _spans_of(findings: Findings, windows: Windows) -> pa.Table:
     return pa.table(columns)
 
 
-def _sort_buckets(texts: DataFrame, windows: Windows, splitters: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(blocks: Iterable[pa.Scalar], windows: Windows, size: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """The suffixes and contexts of some blocks, joined until there are ``size`` of them."""
+    held, count = [], 0
+    for block in blocks:
+        held.append(windows.unpack(block.as_py()))
+        if (count := count + len(held[-1][0])) >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if held:
+        joined, held = tuple(map(np.concatenate, zip(*held))), []
+        yield joined
+
+
+def _deal(texts: DataFrame, windows: Windows, splitters: Broadcast) -> DataFrame:
+    """All suffixes, packed by ``bucket``. With very many buckets they first meet in ranges of neighbouring ones."""
+    buckets = len(splitters.value) + 1
+    range_width = 1 if buckets <= _FAN_OUT else math.isqrt(buckets)
+
+    def pack(suffixes: np.ndarray, contexts: np.ndarray, places: np.ndarray, width: int) -> pa.RecordBatch:
+        targets = np.searchsorted(splitters.value, windows.keys(windows.anchors(contexts)[places], suffixes)) // width
+        targets, order = np.divmod(np.sort(targets << 32 | np.arange(len(targets))), 1 << 32)
+        firsts = np.flatnonzero(np.diff(targets, prepend=-1))
+        blocks = [windows.pack(suffixes.take(rows), contexts[places[rows]]) for rows in np.split(order, firsts[1:])]
+        return pa.record_batch({"bucket": targets[firsts].astype(np.int32), "block": blocks})
+
+    def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["content"], _DEAL_BYTES)):
             data, bounds = flat_bytes(part["content"])
             suffixes, places = windows.choose(data, bounds, part["doc_id"].to_numpy())
-            contexts = windows.contexts(data)
-            buckets = np.searchsorted(shared.value, windows.keys(windows.anchors(contexts)[places], suffixes))
-            buckets, order = np.divmod(np.sort(buckets << 32 | np.arange(len(buckets))), 1 << 32)
-            firsts = np.flatnonzero(np.diff(buckets, prepend=-1))
-            blocks = [windows.pack(suffixes.take(rows), contexts[places[rows]]) for rows in np.split(order, firsts[1:])]
-            yield pa.record_batch({"bucket": buckets[firsts].astype(np.int32), "block": blocks})
+            yield pack(suffixes, windows.contexts(data), places, range_width)
+
+    def deal_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in batch["block"])
+        for suffixes, contexts in _unpacked(blocks, windows, _DEAL_SUFFIXES):
+            yield pack(suffixes, contexts, np.arange(len(suffixes)), 1)
+
+    dealt = texts.mapInArrow(deal_texts, _BLOCKS)
+    if range_width > 1:
+        dealt = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(deal_ranges, _BLOCKS)
+    return dealt.repartitionById(buckets, "bucket")
+
+
+def _sort_buckets(texts: DataFrame, windows: Windows, splitters: np.ndarray) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(splitters)
 
     def sort_bucket(blocks: pa.Table) -> pa.Table:
-        bucket = blocks["bucket"][0].as_py()
-        suffixes, contexts = map(np.concatenate, zip(*(windows.unpack(block.as_py()) for block in blocks["block"])))
+        bucket, (suffixes, contexts) = blocks["bucket"][0].as_py(), next(_unpacked(blocks["block"], windows, math.inf))
         limits = shared.value[max(bucket - 1, 0) : bucket + 1].view(np.uint8).reshape(-1, shared.value.itemsize)
         return _spans_of(windows.compare(suffixes, contexts, limits[:, : windows.anchor]), windows)
 
-    dealt = texts.mapInArrow(deal, "bucket int, block binary").repartitionById(len(splitters) + 1, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(sort_bucket, "doc_id bigint, start int, end int, passage binary")
+    by_bucket = _deal(texts, windows, shared).groupBy("bucket")
+    return by_bucket.applyInArrow(sort_bucket, "doc_id bigint, start int, end int, passage binary")
 
 
 def repeated_spans(docs: DataFrame, span: int = 50, bucket_size: int = SUFFIXES_PER_BUCKET) -> DataFrame:

@@ -119,7 +119,9 @@ def _repeating() -> list[tuple]:
 
 
 @pytest.mark.parametrize(("span", "bucket_size"), [(50, 250_000), (50, 600), (9, 20_000)])
-def test_repeated_spans_equal_trying_every_string(spark, span, bucket_size):
+def test_repeated_spans_equal_trying_every_string(spark, span, bucket_size, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_FAN_OUT", 20)
+    monkeypatch.setattr(repeated_spans, "_DEAL_SUFFIXES", 3000)
     rows = _repeating()
     expected = brute_force.without_repeats(rows, span)
     cut = remove_repeated_spans(documents(spark, [*rows, max(rows), (None, "a" * 60)]), span, bucket_size)
