@@ -125,7 +125,7 @@ THREAT_ENTRY = "<threat>"
 class _Symbols(dict):
     """The symbol of every token, worked out when it is first asked for."""
 
-    _CAPACITY = 300_000
+    _CAPACITY, _LONGEST_KEPT = 300_000, 40
 
     def __init__(self, entries: Mapping[str, object]):
         super().__init__()
@@ -141,7 +141,9 @@ class _Symbols(dict):
         if len(self) >= self._CAPACITY:
             self.clear()
         word = fold(token)
-        symbol = self[token] = CLOSED_WORDS.get(word) or (INSULT if self.entries_of(word) else WORD)
+        symbol = CLOSED_WORDS.get(word) or (INSULT if self.entries_of(word) else WORD)
+        if len(token) <= self._LONGEST_KEPT:
+            self[token] = symbol
         return symbol
 
 
