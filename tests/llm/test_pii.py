@@ -2,22 +2,13 @@
 
 import random
 
-import pytest
-
-from spanmill.llm.pii import find_personal_data, redact_personal_data, train_pii_detector
+from spanmill.llm.pii import find_personal_data, redact_personal_data
 from spanmill.llm.pii_examples import invented_examples
-from spanmill.sources.storage import temporary_scratch
 from tests.helpers import assert_rows, plan_of, records
 from tests.llm import brute_force
 from tests.llm.samples import documents, numbered
 
 
-@pytest.fixture(scope="module")
-def detector(session):
-    with temporary_scratch(session):
-        return train_pii_detector(invented_examples(session))
-
-
 def _places(spans: list[dict]) -> set[tuple]:
     return {(span["kind"], span["start"], span["end"]) for span in spans}
 

@@ -16,9 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from spanmill.llm import queries
+from spanmill.llm import queries, queries_sql
 from spanmill.llm.tokenizing import load_tokenizer
-from tests.helpers import assert_rows, plan_of, records, tuples
+from tests.helpers import assert_rows, assert_same_rows, plan_of, records, run_sql, tuples
 from tests.llm import brute_force
 from tests.llm.samples import edited, prose
 
@@ -62,11 +62,15 @@ def test_token_store_round_trip(spark, data_dir, texts):
 
 def test_exact_duplicates(spark, data_dir, texts):
     expected = [(*row, _digest(dict(texts)[row[0]])) for row in brute_force.exact_groups(texts)]
-    assert_rows(queries.exact_duplicates(spark, data_dir), expected)
+    groups = queries.exact_duplicates(spark, data_dir)
+    assert_rows(groups, expected)
+    assert_same_rows(groups, run_sql(queries_sql.EXACT_DUPLICATE_GROUPS, data_dir))
 
 
 def test_near_duplicates(spark, data_dir, texts):
-    assert_rows(queries.near_duplicates(spark, data_dir), brute_force.near_groups(texts, Fraction(85, 100)))
+    groups = queries.near_duplicates(spark, data_dir)
+    assert_rows(groups, brute_force.near_groups(texts, Fraction(85, 100)))
+    assert_same_rows(groups, run_sql(queries_sql.NEAR_DUPLICATE_GROUPS, data_dir))
 
 
 def test_repeated_span_removal(spark, data_dir, texts):
@@ -142,7 +146,8 @@ def odd_dir(request, tmp_path_factory) -> str:
     ],
     ids=lambda query: query.__name__,
 )
-def test_every_row_of_an_odd_table_gets_its_result(spark, odd_dir, query):
+def test_every_row_of_an_odd_table_gets_its_result(spark, odd_dir, query, detector, monkeypatch):
+    monkeypatch.setattr(queries, "train_pii_detector", lambda examples: detector)
     result, ids = query(spark, odd_dir), [doc_id for (doc_id,) in _rows(odd_dir, "documents", "doc_id")]
     rows = tuples(result)
     if query is queries.token_store_round_trip:
