@@ -153,6 +153,21 @@ WITH {MENTIONS},
 marked AS (SELECT annotation_id, concept_id, entity_class AS old_class, entity_class FROM mentions)
 {_concept_resolved("marked")}"""
 
+_CLINICAL_RANK = """(coalesce(list_position(['SYMPTOM', 'DISEASE', 'ORGANISM', 'CHEMICAL', 'DRUG', 'GENE_PROTEIN'],
+                                            mapped_class), 7), mapped_class)"""
+
+CLINICALLY_RECONCILED_MENTIONS = f"""
+WITH mapped AS (
+    SELECT annotation_id, article_id, start_pos, end_pos, mention,
+           CASE first_type WHEN 'T901' THEN 'ORGANISM' WHEN 'T903' THEN 'POPULATION' WHEN 'T904' THEN 'DEVICE'
+                           ELSE {class_of("first_type")} END AS mapped_class,
+           mapped_class AS entity_class, concept_id
+    FROM (SELECT *, string_split(type_ids, ',')[1] AS first_type FROM annotations)),
+winning AS (
+    SELECT * FROM mapped QUALIFY rank() OVER (PARTITION BY {lower(strip("mention"))} ORDER BY {_CLINICAL_RANK}) = 1),
+survivors AS ({_first_of_each_span("winning")})
+{_concept_resolved("survivors")}"""
+
 # Three passes are spelled out, one more than the query takes, to show that the third changes nothing.
 STABLE_MENTIONS = f"""
 WITH {MENTIONS},

@@ -31,6 +31,7 @@ STATEMENTS = {
     cleaning.ambiguous_concepts: cleaning_sql.AMBIGUOUS_CONCEPTS,
     cleaning.enforce_concept_consistency: cleaning_sql.CONCEPT_RESOLVED_MENTIONS,
     cleaning.reconcile_until_stable: cleaning_sql.STABLE_MENTIONS,
+    cleaning.reconcile_with_custom_rules: cleaning_sql.CLINICALLY_RECONCILED_MENTIONS,
     cleaning.resolve_overlaps: cleaning_sql.NON_OVERLAPPING_MENTIONS,
     cleaning.refine_mentions: cleaning_sql.REFINED_MENTIONS,
     cleaning.cleaning_funnel: cleaning_sql.CLEANING_FUNNEL,
