@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanmill.llm.batches import use_small_batches
 from spanmill.llm.bpe import BytePairEncoding
 from spanmill.llm.corpus import is_held_out, read_corpus_table
 from spanmill.llm.decontamination import drop_contaminated
@@ -26,17 +27,20 @@ from spanmill.sources.storage import scratch_folder, temporary_scratch
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labelled documents scores at 0.5 or more."""
+    use_small_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_toxic(docs, train_toxicity_model(read_corpus_table(spark, sf_dir, "documents", spread=True), labels))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the row with the largest id."""
+    use_small_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, similarity=0.8)
 
 
@@ -47,6 +51,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids``, and a digest of the text that the ids decode to."""
+    use_small_batches(spark)
     coded = BytePairEncoding(spark, vocabulary_path("word_bpe_49k.json")).round_trip("text")
     return docs.select("doc_id", coded.alias("coded")).select(
         "doc_id",

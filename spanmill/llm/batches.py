@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 from spanmill.llm.corpus import text_or_empty
 
 SLICE_BYTES = 2 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bounds_of(sizes: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -55,7 +56,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*pair) for pair in pairwise([*np.flatnonzero(turns), len(texts)]))
 
 
-def apply_to_texts(compute: Callable, returns: str, text: Column | str, slice_bytes: int = SLICE_BYTES) -> Column:
+def apply_to_texts(compute: Callable, returns: str, text: Column | str) -> Column:
     """A column computed from slices of whole texts, with null as empty and broken UTF-8 as U+FFFD.
 
     ``compute`` takes an Arrow array and gives one value per text, or for a struct one such sequence per field.
@@ -71,12 +72,21 @@ def apply_to_texts(compute: Callable, returns: str, text: Column | str, slice_by
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts, slice_bytes):
+            for rows in slices(texts):
                 yield as_array(compute(texts[rows]))
 
     return F.arrow_udf(by_slice, spark_type)(F.make_valid_utf8(text_or_empty(text)))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python no more text at once than it works on, unless it has a setting of its own.
+
+    Spark's default batch is held several times outside the JVM's heap, which costs some 100 MB per core.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
 def per_worker(spark: SparkSession, build: Callable, *arguments) -> Callable:
     """A getter for ``build(*arguments)``, which each Python worker calls once and keeps from task to task."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

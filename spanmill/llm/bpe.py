@@ -9,11 +9,14 @@ pre-tokenizes, so that both agree on every Unicode character.
 import heapq
 import json
 import re
+from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ _BYTE_OF_STAND_IN = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x
 _ALPHABET_END = 0x100 + len(_BYTE_OF_STAND_IN)
 # Fragments up to this length are merged side by side, one step per pass; that would be quadratic for longer ones.
 _SHORT_FRAGMENT = 48
+_WORDS_PER_PASS = 8192
 
 
 def _require_supported(spec: dict) -> None:
@@ -138,6 +142,9 @@ class Codec:
         return found
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        return pa.concat_arrays([self._encode_some(some) for some in batched(words, _WORDS_PER_PASS)])
+
+    def _encode_some(self, words: Sequence[str]) -> pa.ListArray:
         pre_tokens, word_bounds = [], [0]
         for word in words:
             pre_tokens += self._pre_tokens(word)
@@ -181,7 +188,8 @@ class BytePairEncoding:
     def __init__(self, spark: SparkSession, path: str):
         definition = read_definition(spark, path)
         _require_supported(json.loads(definition))
-        self._codec = per_worker(spark, Codec, definition)
+        # Workers get the finished tables, which take a fraction of the memory that parsing the file does.
+        self._codec = per_worker(spark, cloudpickle.loads, cloudpickle.dumps(Codec(definition)))
 
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """A text's ids, as a list or ``packed`` into little-endian unsigned 32-bit integers."""
