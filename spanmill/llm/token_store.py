@@ -16,7 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from urllib.parse import unquote
 
 import numpy as np
@@ -37,7 +37,9 @@ from spanmill.sources.storage import commit_json, full_uri, read_json
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
 _CATALOG = "doc_id bigint, offset bigint, shard int, n_tokens int, file string"
 _IDS_PER_READ = 1 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+# No word has a space between two such characters.
+_SEPARATOR = "\x7f \x7f\x01"
 
 
 def _create(root: str, name: str) -> pa.NativeFile:
@@ -60,15 +62,16 @@ def _index_part(parts: int) -> Column:
 
 
 def _library_encoder(definition: bytes) -> WordCache:
+    """A call of the library costs more than a word does, so words go in together, with an added token between them."""
     tokenizer = load_tokenizer(definition)
-
-    def encode_some(words: list[str]) -> pa.ListArray:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    tokenizer.add_special_tokens([_SEPARATOR])
 
     def encode_words(words: list[str]) -> pa.ListArray:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        return pa.concat_arrays([encode_some(words[start : start + _WORDS_PER_CALL]) for start in starts])
+        texts = (_SEPARATOR.join([*some, ""]) for some in batched(words, _WORDS_PER_CALL))
+        ids = np.concatenate([tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts])
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        offsets = np.concatenate([[0], ends - np.arange(len(ends))])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, ends).astype(np.int32))
 
     return WordCache(encode_words)
 

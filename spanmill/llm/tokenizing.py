@@ -1,6 +1,7 @@
 """What the tokenizing operators share: vocabulary files, a cache of encoded words and the formats of ids."""
 
 import os
+import string
 from collections.abc import Callable
 from itertools import chain
 
@@ -14,7 +15,8 @@ from spanmill.sources.storage import read_bytes
 
 # The bytes with which white space can begin in UTF-8.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_SPACING_PROBE = "It's  a \n test , of 12 345 spaces.\n\n And. \t more "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_SPACING_PROBE = "It's  a \n test , of 12 345 spaces.\n\n And... \t more,\n\nand e.g. so.\nOn "
 
 
 def vocabulary_path(name: str) -> str:
@@ -34,28 +36,33 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
 def read_definition(spark: SparkSession, path: str) -> bytes:
     """The content of a ``tokenizer.json``; fails for a tokenizer that cannot be applied word by word."""
     definition = read_bytes(spark, path)
-    words, _ = split_words(pa.array([_SPACING_PROBE]))
-    whole, *parts = load_tokenizer(definition).encode_batch([_SPACING_PROBE, *words.tolist()], add_special_tokens=False)
+    tokenizer = load_tokenizer(definition)
+    probe = " ".join([_SPACING_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
+    words, _ = split_words(pa.array([probe]))
+    whole, *parts = tokenizer.encode_batch([probe, *words.tolist()], add_special_tokens=False)
     if whole.ids != list(chain.from_iterable(part.ids for part in parts)):
         raise ValueError(f"the tokens of {path} reach across the spaces between words")
     return definition
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before every space that no white space follows; gives all words, and each text's bounds among them."""
+    """All words of some texts, and each text's bounds among them.
+
+    A word starts at a space or line break that no white space follows, and at a full stop or comma after a letter.
+    """
     data, bounds = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces] = ~_MAY_OPEN_SPACE[data[spaces + 1]]
+    gaps, stops = (np.flatnonzero((data[:-1] == one) | (data[:-1] == other)) for one, other in (b" \n", b".,"))
+    is_cut[gaps], is_cut[stops] = ~_MAY_OPEN_SPACE[data[gaps + 1]], _IS_LETTER[data[stops - 1]]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
 
 
 class WordCache:
-    """Encodes texts word by word, and remembers the ids of up to ``capacity`` words."""
+    """Encodes texts word by word, and remembers the ids of words that have up to ``capacity`` bytes in all."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 300_000):
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 3 << 20):
         self._encode_words, self._capacity = encode_words, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
@@ -67,7 +74,8 @@ class WordCache:
         new_words = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
         ids = pa.concat_arrays([self._ids, self._encode_words(new_words)]) if new_words else self._ids
         # Frequent words turn up early, so a full cache keeps its older part.
-        kept = len(ids) if len(ids) <= self._capacity else self._capacity * 3 // 4
+        _, filled = flat_bytes(coded.dictionary)
+        kept = len(ids) if filled[-1] <= self._capacity else np.searchsorted(filled, self._capacity * 3 // 4) - 1
         self._words, self._ids = coded.dictionary[:kept], ids[:kept]
         by_word = ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
