@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.functions.columns import let
-from spanmill.llm.batches import binaries, flat_bytes, mix, slices
+from spanmill.llm.batches import ARROW_BATCH_SETTING, binaries, flat_bytes, mix
 from spanmill.llm.corpus import attach, text_or_empty
 from spanmill.llm.suffixes import Findings, Windows
 from spanmill.operators.joins import lookup, measure, shuffle_partitions
+from spanmill.session import session_settings
 from spanmill.sources.storage import materialize
 
 SUFFIXES_PER_BUCKET = 250_000
@@ -99,9 +100,9 @@ def _deal(texts: DataFrame, windows: Windows, splitters: Broadcast) -> DataFrame
         return pa.record_batch({"bucket": targets[firsts].astype(np.int32), "block": blocks})
 
     def deal_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["content"], _DEAL_BYTES)):
-            data, bounds = flat_bytes(part["content"])
-            suffixes, places = windows.choose(data, bounds, part["doc_id"].to_numpy())
+        for batch in batches:
+            data, bounds = flat_bytes(batch["content"])
+            suffixes, places = windows.choose(data, bounds, batch["doc_id"].to_numpy())
             yield pack(suffixes, windows.contexts(data), places, range_width)
 
     def deal_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,8 @@ def repeated_spans(docs: DataFrame, span: int = 50, bucket_size: int = SUFFIXES_
     windows = Windows(span)
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("content"))
     texts = texts.where(f"doc_id IS NOT NULL AND length(content) >= {span}")
-    found = materialize(_sort_buckets(texts, windows, _splitters(texts, windows, bucket_size)))
+    with session_settings(docs.sparkSession, {ARROW_BATCH_SETTING: _DEAL_BYTES}):
+        found = materialize(_sort_buckets(texts, windows, _splitters(texts, windows, bucket_size)))
 
     undecided = found.where("passage IS NOT NULL")
     owners = undecided.groupBy("passage").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
