@@ -18,13 +18,14 @@ from spanmill.llm.corpus import attach, document_key, text_or_empty
 from spanmill.operators.joins import lookup
 
 # Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # A fingerprint carries its position in its low bits; no array of Spark's holds more words than these can count.
 _POSITION_BITS = 27
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _starts(values: Column, width: Column | int) -> Column:
@@ -128,7 +129,8 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[D
     )"""
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     by_document = benchmark_occurrences(docs, benchmark, window).groupBy("doc")
-    return attach(docs, document_key(), by_document.agg(F.expr(covered).alias("n_hit"), item_ids.alias("item_ids")), "doc")
+    overlaps = by_document.agg(F.expr(covered).alias("n_hit"), item_ids.alias("item_ids"))
+    return attach(docs, document_key(), overlaps, "doc")
 
 
 def _word_count() -> Column:
