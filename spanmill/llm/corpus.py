@@ -1,9 +1,9 @@
-"""Tables, column expressions and joins that the corpus operators share."""
+"""Tables, column expressions and samples that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanmill.operators.joins import lookup, measure
+from spanmill.operators.joins import lookup
 from spanmill.sources.tables import spread_if_small, table_path
 
 
@@ -32,17 +32,6 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def attach(docs: DataFrame, key: Column, findings: DataFrame, on: str) -> tuple[DataFrame, Column]:
-    """Give each document the row of ``findings`` whose column ``on`` equals its ``key``, as a struct or null.
-
-    Returns the documents and that one new column, which clashes with none of theirs.
-    """
-    key_name, name = unused_name(docs, "finding_key"), unused_name(docs, "finding")
-    table = measure(findings.select(F.col(on).alias(key_name), F.struct("*").alias(name)))
-    joined = docs.withColumn(key_name, key).join(table.for_join(), key_name, "left")
-    return joined.drop(key_name), F.col(name)
-
-
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns."""
     name = unused_name(docs, "fields")

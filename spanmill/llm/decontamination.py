@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanmill.functions.columns import let
-from spanmill.llm.corpus import attach, document_key, text_or_empty
-from spanmill.operators.joins import lookup
+from spanmill.llm.corpus import document_key, text_or_empty
+from spanmill.llm.findings import attach, join_findings, sift
+from spanmill.operators.joins import lookup, measure
 
 # Digits, ASCII letters and everything beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -64,6 +65,13 @@ def _winnowings(lengths: list[int], window: int) -> list[_Winnowing]:
     return [_Winnowing(octave[0], octave[-1], min(octave[0], (window + 1) // 2)) for octave in octaves]
 
 
+def _in_benchmark(rows: DataFrame, known: DataFrame, on: str) -> DataFrame:
+    """Join what was cut from the documents to a table of the benchmark; of a large one, the misses are sifted out."""
+    table = measure(known)
+    suspects, _ = sift(rows, table, on)
+    return lookup(suspects, table, on, "inner", costly=True)
+
+
 def _seeds(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """Per ``doc`` that shares a fingerprint with an item, the ``seeds`` at which a window may lie."""
     lengths = [row.length for row in items.select("length").distinct().collect()]
@@ -81,7 +89,7 @@ def _seeds(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     marks = let(_words(), lambda words: F.concat(*(w.marks(words) for w in winnowings)))
     position = F.pmod("mark", F.lit(1 << _POSITION_BITS)).cast("int").alias("position")
     chosen = texts.select("doc", F.explode(marks).alias("mark")).select("doc", fingerprint, position)
-    shared = lookup(chosen, known, "fingerprint", "inner", costly=True).select("doc", "position", F.inline("shapes"))
+    shared = _in_benchmark(chosen, known, "fingerprint").select("doc", "position", F.inline("shapes"))
     return shared.groupBy("doc").agg(F.collect_set(F.struct("position", "length", "width")).alias("seeds"))
 
 
@@ -111,13 +119,14 @@ def benchmark_occurrences(docs: DataFrame, benchmark: DataFrame, window: int = 1
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     texts = docs.select(document_key().alias("doc"), "text")
-    suspects = lookup(texts, _seeds(texts, items, window), "doc", "inner")
+    suspects = join_findings(texts, _seeds(texts, items, window), "doc")
     candidates = suspects.select("doc", F.inline(let(_words(), _windows_around_seeds)))
-    found = lookup(candidates, windows, "passage", "inner", costly=True)
+    found = _in_benchmark(candidates, windows, "passage")
     return found.selectExpr("doc", "start - 1 AS start", "start - 1 + length AS end", "item_ids")
 
 
-def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, Column]:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``doc, n_hit, item_ids`` for the documents in which a window occurs."""
     covered = """aggregate(
         sort_array(collect_set(struct(start, end))),
         struct(0L AS words, 0 AS reach),
@@ -129,8 +138,7 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[D
     )"""
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     by_document = benchmark_occurrences(docs, benchmark, window).groupBy("doc")
-    overlaps = by_document.agg(F.expr(covered).alias("n_hit"), item_ids.alias("item_ids"))
-    return attach(docs, document_key(), overlaps, "doc")
+    return by_document.agg(F.expr(covered).alias("n_hit"), item_ids.alias("item_ids"))
 
 
 def _word_count() -> Column:
@@ -147,7 +155,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     Null and empty texts have no words, and are clean. An item without id hits words but is not listed. Null and
     repeated ids or rows change no result, and with either table empty nothing is found.
     """
-    joined, overlap = _with_overlap(docs.withColumn("n_words", _word_count()), benchmark, window)
+    counted = docs.withColumn("n_words", _word_count())
+    joined, overlap = attach(counted, document_key(), _overlaps(docs, benchmark, window), "doc")
     marks = {
         "n_hit": F.coalesce(overlap.n_hit, F.lit(0)),
         "item_ids": F.coalesce(overlap.item_ids, F.array()),
@@ -158,5 +167,5 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, words_per_hit: int = 20) -> DataFrame:
     """The rows that :func:`mark_contamination` finds clean, with their columns unchanged."""
-    joined, overlap = _with_overlap(docs, benchmark, window)
+    joined, overlap = attach(docs, document_key(), _overlaps(docs, benchmark, window), "doc", needs_text=True)
     return joined.where(overlap.isNull() | (overlap.n_hit * words_per_hit < _word_count())).drop(overlap)

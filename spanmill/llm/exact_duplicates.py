@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.columns import let
 from spanmill.llm.batches import flat_bytes
-from spanmill.llm.corpus import attach, document_key, text_or_empty
+from spanmill.llm.corpus import document_key, text_or_empty
+from spanmill.llm.findings import among, attach, join_findings, without
 from spanmill.operators.joins import Measured, lookup, measure
 from spanmill.sources.storage import materialize
 
@@ -80,7 +81,7 @@ def _differing(docs: DataFrame, claims: Measured, chunk_bytes: int) -> DataFrame
 
     Adaptive execution splits the join where one keeper has very many copies.
     """
-    claimed = _keyed(docs).join(claims.for_join(), "doc").select("doc", "keeper", "text")
+    claimed = join_findings(_keyed(docs), claims, "doc").select("doc", "keeper", "text")
     chunks = materialize(_chunks(claimed, chunk_bytes))
     originals = chunks.where("doc = keeper").selectExpr("keeper", "chunk_no", "chunk AS original")
     compared = chunks.where("doc != keeper").join(originals, ["keeper", "chunk_no"])
@@ -88,7 +89,7 @@ def _differing(docs: DataFrame, claims: Measured, chunk_bytes: int) -> DataFrame
 
 
 def _copies(docs: DataFrame, chunk_bytes: int, primes: tuple[int, int]) -> DataFrame:
-    """``doc, n_rows, keeper, group_size`` for the documents whose text stands in more than one row."""
+    """``doc, n_rows, keeper`` for the documents whose text stands in more than one row."""
     pending, confirmed = materialize(fingerprints(docs, chunk_bytes, primes)), None
     while True:
         groups = pending.groupBy("fingerprint").agg(F.max("doc").alias("keeper"), F.sum("n_rows").alias("rows"))
@@ -97,7 +98,7 @@ def _copies(docs: DataFrame, chunk_bytes: int, primes: tuple[int, int]) -> DataF
         equal = claims.frame.join(differing.for_join(), "doc", "left_anti").select("doc", "n_rows", "keeper")
         confirmed = equal if confirmed is None else materialize(confirmed.union(equal))
         if not differing.rows:
-            return lookup(confirmed, confirmed.groupBy("keeper").agg(F.sum("n_rows").alias("group_size")), "keeper")
+            return confirmed
         pending = claims.frame.join(differing.for_join(), "doc", "left_semi").drop("keeper")
 
 
@@ -109,7 +110,9 @@ def mark_exact_duplicates(
     Null texts equal empty ones. A null id ranks below all others. Rows that repeat both id and text each count in
     ``group_size`` and get the same values. An empty table stays empty.
     """
-    joined, copy = attach(docs, document_key(), _copies(docs, chunk_bytes, primes), "doc")
+    copies = _copies(docs, chunk_bytes, primes)
+    sized = lookup(copies, copies.groupBy("keeper").agg(F.sum("n_rows").alias("group_size")), "keeper")
+    joined, copy = attach(docs, document_key(), sized, "doc")
     marks = {
         "keep_id": F.coalesce(copy.keeper.doc_id, "doc_id"),
         "group_size": F.coalesce(copy.group_size, F.lit(1)),
@@ -120,10 +123,9 @@ def mark_exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of every text: that with the largest ``doc_id``, and of several such the first by its other values."""
-    joined, copy = attach(docs, document_key(), _copies(docs, CHUNK_BYTES, PRIMES), "doc")
-    stays = copy.doc == copy.keeper
-    single = joined.where(copy.isNull() | (stays & (copy.n_rows == 1))).drop(copy)
-    tied = joined.where(stays & (copy.n_rows > 1)).drop(copy)
+    copies = _copies(docs, CHUNK_BYTES, PRIMES)
+    single = without(docs, document_key(), copies.where("doc != keeper OR n_rows > 1").select("doc"))
+    tied = among(docs, document_key(), copies.where("doc = keeper AND n_rows > 1").select("doc"))
     tied = tied.select(document_key().alias("doc"), F.struct("*").alias("row"))
     first = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json("row")))
     return single.union(tied.withColumn("place", first).where("place = 1").select("row.*"))

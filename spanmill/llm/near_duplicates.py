@@ -13,10 +13,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanmill.llm.corpus import attach
+from spanmill.llm.findings import join_findings, without
 from spanmill.llm.minhash import PARITY_WORDS, MinHash
 from spanmill.operators.components import connected_components
-from spanmill.operators.joins import lookup, measure, tiled_join
+from spanmill.operators.joins import lookup, tiled_join
 from spanmill.sources.storage import materialize
 
 
@@ -27,7 +27,7 @@ def _reaches(similarity: Fraction, overlap: str, both_sizes: str) -> Column:
 
 
 def _among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    return rows.join(measure(nodes.distinct()).for_join(), "node", "left_semi")
+    return join_findings(rows, nodes.distinct(), "node", "left_semi")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -132,5 +132,4 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, minhash: Min
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows whose id :func:`near_duplicate_groups` keeps, with their columns unchanged."""
     verdicts = near_duplicate_groups(docs, similarity, minhash).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    joined, dropped = attach(docs, F.col("doc_id"), verdicts.where("NOT kept").select("doc_id"), "doc_id")
-    return joined.where(dropped.isNull()).drop(dropped)
+    return without(docs, F.col("doc_id"), verdicts.where("NOT kept").select("doc_id"))

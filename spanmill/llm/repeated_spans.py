@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.columns import let
 from spanmill.llm.batches import ARROW_BATCH_SETTING, binaries, flat_bytes, mix
-from spanmill.llm.corpus import attach, text_or_empty
+from spanmill.llm.corpus import text_or_empty
+from spanmill.llm.findings import attach
 from spanmill.llm.suffixes import Findings, Windows
 from spanmill.operators.joins import lookup, measure, shuffle_partitions
 from spanmill.session import session_settings
@@ -175,6 +176,6 @@ def remove_repeated_spans(docs: DataFrame, span: int = 50, bucket_size: int = SU
     """
     runs = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs")
     by_document = repeated_spans(docs, span, bucket_size).groupBy("doc_id").agg(runs)
-    joined, found = attach(docs, F.col("doc_id"), by_document, "doc_id")
+    joined, found = attach(docs, F.col("doc_id"), by_document, "doc_id", needs_text=True)
     kept = let(text_or_empty().cast("binary"), lambda content: _without(content, F.col("removed")))
     return joined.withColumn("removed", F.coalesce(found.runs, F.array())).drop(found).withColumn("kept", kept)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spanmill.llm.batches import apply_to_texts, per_worker, slices
 from spanmill.llm.corpus import sample_texts, text_or_empty, with_fields
+from spanmill.llm.findings import join_findings
 from spanmill.llm.toxicity_grammar import CLOSED_WORDS, STEM_LENGTHS, THREAT_ENTRY, TOKEN, Grammar, fold
 from spanmill.operators.joins import measure
 
@@ -149,7 +150,7 @@ def train_toxicity_model(
     if n_toxic in (0, chosen.rows):
         return prior
     texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
-    examples = texts.join(chosen.for_join(), "doc_id")
+    examples = join_findings(texts, chosen, "doc_id")
     entries = sorted({*prior.lexicon, *_telling_entries(examples, n_toxic, chosen.rows - n_toxic, settings)})
     sample = sample_texts(docs, chosen.frame, settings.max_documents)
     return _fit(_entry_counts(sample, entries), entries, prior, settings)

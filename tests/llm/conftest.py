@@ -2,8 +2,22 @@ import pytest
 
 from spanmill.llm.pii import PiiDetector, train_pii_detector
 from spanmill.llm.pii_examples import invented_examples
+from spanmill.operators.joins import BROADCAST_SETTING
+from spanmill.session import session_settings
 from spanmill.sources.storage import temporary_scratch
 
+BROADCAST_LIMITS = {"sifted": 2048, "shuffled": -1}
+
+
+@pytest.fixture(params=["broadcast", *BROADCAST_LIMITS])
+def join_strategy(request, spark):
+    """Runs a test as on small tables, as on tables of which only a Bloom filter fits, and as on still larger ones."""
+    settings = {}
+    if request.param in BROADCAST_LIMITS:
+        settings = {BROADCAST_SETTING: BROADCAST_LIMITS[request.param], "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, settings):
+        yield request.param
+
 
 @pytest.fixture(scope="session")
 def detector(session) -> PiiDetector:

@@ -33,7 +33,7 @@ def test_every_window_is_found_with_spark_functions_alone(spark, join_strategy):
     assert "Python" not in plan_of(marked) and "Arrow" not in plan_of(marked)
 
 
-def test_only_contaminated_rows_are_dropped(spark):
+def test_only_contaminated_rows_are_dropped(spark, join_strategy):
     rows, benchmark = _rows(), table(spark, "item_id bigint, text string", BENCHMARK[6:11])
     clean = [row for row, verdict in zip(rows, brute_force.contamination(rows, BENCHMARK[6:11])) if not verdict[-1]]
     assert 0 < len(clean) < len(rows)
