@@ -4,7 +4,8 @@
 2. Every bucket is a star: its most typical member is compared with each of the others. A node so has at most one
    candidate edge per band, however large its buckets are.
 3. A star misses the links of a member that is too far from its centre. Those members become centres too, and keep
-   only the edges that two exact bounds on the overlap cannot rule out.
+   only the edges that two exact bounds on the overlap cannot rule out. The first is tried once per set size in the
+   bucket, so a centre never meets the members of a size that it cannot reach.
 4. Every edge is confirmed on the full sets, and the groups are the connected components.
 """
 
@@ -66,6 +67,20 @@ def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
     return mixed.selectExpr("bucket", "node", "size", "star", "star = main AS is_main")
 
 
+def _may_reach(similarity: Fraction) -> Column:
+    return _reaches(similarity, "least(shared, centre_shared)", "size + centre_size")
+
+
+def _meetings(viable: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each further centre beside the members of every *tier*, the sets of one size in a bucket, that it may reach."""
+    renamed = (f"{name} AS centre_{name}" for name in ("node", "size", "star", "shared", "parity"))
+    centres = viable.where("NOT is_main").selectExpr("bucket", *renamed)
+    tiers = viable.groupBy("bucket", "size").agg(F.max("shared").alias("shared"))
+    tier = F.xxhash64("bucket", "size")
+    reached = tiled_join(centres, tiers, "bucket").where(_may_reach(similarity)).withColumn("tier", tier)
+    return tiled_join(viable.withColumn("tier", tier), materialize(reached.drop(*tiers.columns)), "tier")
+
+
 def _further_edges(unsettled: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Edges between the stars of a bucket. The pairs left out are provably too different, or connected already.
 
@@ -79,12 +94,10 @@ def _further_edges(unsettled: DataFrame, sets: DataFrame, similarity: Fraction)
     viable = unsettled.join(bounds, "node").withColumn("shared", F.expr("size - coalesce(count, 0)")).drop("count")
     viable = materialize(viable.where(_reaches(similarity, "shared", "size + shared")))
 
-    renamed = (f"{name} AS centre_{name}" for name in ("node", "size", "star", "shared", "parity"))
-    centres = viable.where("NOT is_main").selectExpr("bucket", *renamed)
     flips = " + ".join(f"bit_count(parity[{i}] ^ centre_parity[{i}])" for i in range(PARITY_WORDS))
-    edges = tiled_join(viable, centres, "bucket").where(
+    edges = _meetings(viable, similarity).where(
         F.expr("star != centre_star AND (is_main OR node < centre_node)")
-        & _reaches(similarity, "least(shared, centre_shared)", "size + centre_size")
+        & _may_reach(similarity)
         & _reaches(similarity, f"(size + centre_size - ({flips})) DIV 2", "size + centre_size")
     )
     return edges.selectExpr("node AS member", "centre_node AS node").distinct()

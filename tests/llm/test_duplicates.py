@@ -97,6 +97,24 @@ def test_near_duplicate_groups_lose_no_link_and_compare_few_pairs(spark, join_st
     assert sum(compared) < 5 * len(rows)
 
 
+def test_far_members_of_a_large_family_do_not_meet_all_the_others(spark, monkeypatch):
+    met, meetings = [], near_duplicates._meetings
+
+    def counting(*arguments):
+        met.append((pairs := meetings(*arguments)).count())
+        return pairs
+
+    def variant(number: int) -> str:
+        places = draw.sample(range(5, 295, 5), 6 if number % 3 == 0 else 1)
+        return " ".join(f"edit{number}" if at in places else word for at, word in enumerate(base))
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counting)
+    base = words(draw := random.Random(7), 300)
+    groups = near_duplicate_groups(documents(spark, [(n, variant(n)) for n in range(3000)]), 0.85)
+    assert_rows(groups.select("doc_id", "component_id"), [(n, 1 if n % 3 else n) for n in range(3000)])
+    assert sum(met) < 3000
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from([0, 0, 0, 1, 255]), min_size=11, max_size=11), max_size=40))
 def test_multikey_quicksort_sorts(strings):
