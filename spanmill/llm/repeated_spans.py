@@ -7,27 +7,27 @@ either side of such a boundary are compared in a second, small shuffle. The samp
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanmill.functions.columns import let
-from spanmill.llm.batches import ARROW_BATCH_SETTING, binaries, flat_bytes, mix
+from spanmill.llm.batches import ARROW_BATCH_SETTING, binaries, flat_bytes, mix, per_worker
 from spanmill.llm.corpus import text_or_empty
 from spanmill.llm.findings import attach
-from spanmill.llm.suffixes import Findings, Windows
+from spanmill.llm.suffixes import Findings, Splitters, Windows
 from spanmill.operators.joins import lookup, measure, shuffle_partitions
 from spanmill.session import session_settings
 from spanmill.sources.storage import materialize
 
 SUFFIXES_PER_BUCKET = 250_000
-# Bounds the splitters, which every task holds, to about 30 MB. Beyond this number the buckets grow instead.
-_MAX_BUCKETS = 1 << 20
+# Bounds the splitters, which every task holds, to about 30 MB. Beyond this number a range has several buckets.
+_MAX_RANGES = 1 << 20
 _SAMPLES_PER_BUCKET = 256
 _WINDOWS_PER_SNIPPET = 128
 # A task packs about this much at a time. Cut into more than `_FAN_OUT` blocks, it would hardly compress.
@@ -35,7 +35,7 @@ _DEAL_BYTES, _DEAL_SUFFIXES, _FAN_OUT = 8 << 20, 500_000, 1 << 14
 _BLOCKS = "bucket int, block binary"
 
 
-def _splitters(texts: DataFrame, windows: Windows, bucket_size: int) -> np.ndarray:
+def _splitters(texts: DataFrame, windows: Windows, bucket_size: int) -> Splitters:
     thinning = max(1, bucket_size // _SAMPLES_PER_BUCKET)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,10 +50,11 @@ def _splitters(texts: DataFrame, windows: Windows, bucket_size: int) -> np.ndarr
 
     keys = measure(texts.mapInArrow(sample, "key binary"))
     step = min(bucket_size // thinning, keys.rows // shuffle_partitions(texts.sparkSession))
-    step = max(step, keys.rows // _MAX_BUCKETS + 1)
+    step = max(step, keys.rows // _MAX_RANGES + 1)
     numbered = keys.frame.orderBy("key").withColumn("place", F.monotonically_increasing_id() % (1 << 33))
     chosen = numbered.where(F.col("place") % step == 0).select("key").toArrow()["key"]
-    return np.sort(np.array(chosen.to_pylist(), f"S{windows.anchor + 8}"))
+    ordered = np.sort(np.array(chosen.to_pylist(), f"S{windows.anchor + 8}"))
+    return Splitters(windows, ordered, math.ceil(step * thinning / bucket_size))
 
 
 def _spans_of(findings: Findings, windows: Windows) -> pa.Table:
@@ -88,13 +89,12 @@ def _unpacked(blocks: Iterable[pa.Scalar], windows: Windows, size: float) -> Ite
         yield joined
 
 
-def _deal(texts: DataFrame, windows: Windows, splitters: Broadcast) -> DataFrame:
+def _deal(texts: DataFrame, windows: Windows, splitters: Callable[[], Splitters], buckets: int) -> DataFrame:
     """All suffixes, packed by ``bucket``. With very many buckets they first meet in ranges of neighbouring ones."""
-    buckets = len(splitters.value) + 1
     range_width = 1 if buckets <= _FAN_OUT else math.isqrt(buckets)
 
     def pack(suffixes: np.ndarray, contexts: np.ndarray, places: np.ndarray, width: int) -> pa.RecordBatch:
-        targets = np.searchsorted(splitters.value, windows.keys(windows.anchors(contexts)[places], suffixes)) // width
+        targets = splitters().buckets(windows.anchors(contexts)[places], suffixes) // width
         targets, order = np.divmod(np.sort(targets << 32 | np.arange(len(targets))), 1 << 32)
         firsts = np.flatnonzero(np.diff(targets, prepend=-1))
         blocks = [windows.pack(suffixes.take(rows), contexts[places[rows]]) for rows in np.split(order, firsts[1:])]
@@ -114,18 +114,18 @@ def _deal(texts: DataFrame, windows: Windows, splitters: Broadcast) -> DataFrame
     dealt = texts.mapInArrow(deal_texts, _BLOCKS)
     if range_width > 1:
         dealt = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket").mapInArrow(deal_ranges, _BLOCKS)
-    return dealt.repartitionById(buckets, "bucket")
+    return dealt
 
 
-def _sort_buckets(texts: DataFrame, windows: Windows, splitters: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(splitters)
+def _sort_buckets(texts: DataFrame, windows: Windows, splitters: Splitters) -> DataFrame:
+    shared = per_worker(texts.sparkSession, partial(Splitters, windows), splitters.keys, splitters.parts)
 
     def sort_bucket(blocks: pa.Table) -> pa.Table:
         bucket, (suffixes, contexts) = blocks["bucket"][0].as_py(), next(_unpacked(blocks["block"], windows, math.inf))
-        limits = shared.value[max(bucket - 1, 0) : bucket + 1].view(np.uint8).reshape(-1, shared.value.itemsize)
-        return _spans_of(windows.compare(suffixes, contexts, limits[:, : windows.anchor]), windows)
+        return _spans_of(windows.compare(suffixes, contexts, shared().shared_anchors(bucket)), windows)
 
-    by_bucket = _deal(texts, windows, shared).groupBy("bucket")
+    dealt = _deal(texts, windows, shared, splitters.n_ranges * splitters.parts)
+    by_bucket = dealt.repartitionById(splitters.n_ranges, "bucket").groupBy("bucket")
     return by_bucket.applyInArrow(sort_bucket, "doc_id bigint, start int, end int, passage binary")
 
 

@@ -8,6 +8,7 @@ and still every window is compared byte for byte.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,10 @@ def _stir(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return ((left << 13 | left >> 19) + right) * np.uint32(0x9E3779B1)
 
 
+def _place_hashes(suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(suffixes["doc_id"]) + suffixes["offset"].astype(np.uint64))
+
+
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
     """The order of the rows of a byte matrix (Bentley and Sedgewick, 1997), eight bytes to a key.
 
@@ -108,8 +113,8 @@ class Windows:
 
     def keys(self, anchors: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """What suffixes are partitioned by: their anchor, then a hash of their place, which spreads a hot anchor."""
-        spread = mix(mix(suffixes["doc_id"]) + suffixes["offset"].astype(np.uint64))
-        return np.hstack([anchors, spread.view(np.uint8).reshape(-1, 8)]).view(f"S{self.anchor + 8}").ravel()
+        spread = _place_hashes(suffixes).view(np.uint8).reshape(-1, 8)
+        return np.hstack([anchors, spread]).view(f"S{self.anchor + 8}").ravel()
 
     def pack(self, suffixes: np.ndarray, contexts: np.ndarray) -> bytes:
         """Suffixes and just the bytes that their windows cover, compressed."""
@@ -162,6 +167,42 @@ class Windows:
         return Findings(suffixes, contexts, is_repeat, exists & ~is_repeat & np.repeat(is_shared, sizes)[kept])
 
 
+@dataclass(frozen=True)
+class Splitters:
+    """Sorted ``keys`` that cut the suffixes into ranges, each of which is dealt into ``parts`` buckets by hash.
+
+    Equal anchors meet in one bucket, unless a splitter has that anchor too: those may be hot, and are spread.
+    """
+
+    windows: Windows
+    keys: np.ndarray
+    parts: int
+
+    @property
+    def n_ranges(self) -> int:
+        return len(self.keys) + 1
+
+    @property
+    def _anchors(self) -> np.ndarray:
+        return self.keys.view(np.uint8).reshape(-1, self.keys.itemsize)[:, : self.windows.anchor]
+
+    def buckets(self, anchors: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """The bucket of each suffix."""
+        places = np.searchsorted(self.keys, self.windows.keys(anchors, suffixes))
+        if self.parts == 1:
+            return places
+        sides = np.clip([places - 1, places], 0, len(self.keys) - 1)
+        is_shared = (self._anchors[sides] == anchors).all(axis=2).any(axis=0)
+        by_anchor = reduce(lambda hashes, column: mix(hashes + column), anchors.T, np.ones(len(anchors), np.uint64))
+        part = np.where(is_shared, mix(_place_hashes(suffixes)), by_anchor) % np.uint64(self.parts)
+        return places * self.parts + part.astype(np.int64)
+
+    def shared_anchors(self, bucket: int) -> np.ndarray:
+        """The anchors of a bucket that other buckets may hold too."""
+        place = bucket // self.parts
+        return self._anchors[max(place - 1, 0) : place + 1]
+
+
 @dataclass(frozen=True)
 class Findings:
     """Verdicts on windows: ``[lead, i]`` is the window that starts ``lead`` bytes before suffix ``i``."""

@@ -136,8 +136,11 @@ def _repeating() -> list[tuple]:
     return numbered([None, "", source, source[::-1], source[500:], *mixed, *hot, *exact])
 
 
-@pytest.mark.parametrize(("span", "bucket_size"), [(50, 250_000), (50, 600), (9, 20_000)])
-def test_repeated_spans_equal_trying_every_string(spark, span, bucket_size, monkeypatch):
+@pytest.mark.parametrize(
+    ("span", "bucket_size", "ranges"), [(50, 250_000, 1 << 20), (50, 600, 1 << 20), (50, 100, 2), (9, 20_000, 1 << 20)]
+)
+def test_repeated_spans_equal_trying_every_string(spark, span, bucket_size, ranges, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_RANGES", ranges)
     monkeypatch.setattr(repeated_spans, "_FAN_OUT", 20)
     monkeypatch.setattr(repeated_spans, "_DEAL_SUFFIXES", 3000)
     rows = _repeating()
@@ -146,11 +149,29 @@ def test_repeated_spans_equal_trying_every_string(spark, span, bucket_size, monk
     assert_rows(cut.select("doc_id", "removed", "kept"), [*expected, expected[-1], (None, [], b"a" * 60)])
 
 
-def test_a_hot_passage_is_spread_over_buckets(spark):
+def test_repeated_spans_are_cut_out_at_any_size(spark, join_strategy):
+    cut = remove_repeated_spans(documents(spark, _repeating()))
+    assert_rows(cut.select("doc_id", "removed", "kept"), brute_force.without_repeats(_repeating(), 50))
+
+
+def test_buckets_stay_small_when_the_splitters_run_out(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_RANGES", 2)
+    windows, contents = Windows(50), [prose(random.Random(n), 200).encode() for n in range(300)]
+    texts = table(spark, "doc_id bigint, content binary", list(enumerate(contents)))
+    splitters = repeated_spans._splitters(texts, windows, bucket_size=500)
+    data, bounds = flat_bytes(pa.array(contents))
+    suffixes, places = windows.choose(data, bounds, np.arange(len(contents)))
+    buckets = splitters.buckets(windows.anchors(windows.contexts(data))[places], suffixes)
+    assert len(buckets) > 2000 * splitters.n_ranges and np.bincount(buckets).max() < 1000
+
+
+@pytest.mark.parametrize("ranges", [1 << 20, 2])
+def test_a_hot_passage_is_spread_over_buckets(spark, ranges, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_RANGES", ranges)
     windows, passage = Windows(50), prose(random.Random(5), 20).encode()[:50]
     texts = table(spark, "doc_id bigint, content binary", [(n, passage) for n in range(4000)])
     splitters = repeated_spans._splitters(texts, windows, bucket_size=300)
     data, bounds = flat_bytes(pa.array([passage] * 4000))
     suffixes, places = windows.choose(data, bounds, np.arange(4000))
-    buckets = np.searchsorted(splitters, windows.keys(windows.anchors(windows.contexts(data))[places], suffixes))
+    buckets = splitters.buckets(windows.anchors(windows.contexts(data))[places], suffixes)
     assert len(buckets) == 4000 and np.bincount(buckets).max() < 1000
