@@ -1,5 +1,6 @@
 """The pretrained encoder, against scoring one piece at a time."""
 
+import gzip
 import json
 import random
 import shutil
@@ -13,7 +14,7 @@ from spanmill.jobs import models as jobs
 from spanmill.ml.encoder import EncoderTagger
 from spanmill.ml.training import ModelError
 from tests import brute_force
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, assert_same_rows, table
 from tests.samples import odd_text
 
 BASE_TABLES = ("piece_vocab", "piece_vectors", "encoder_weights")
@@ -81,3 +82,25 @@ def test_plain_records_are_tagged_whole_with_or_without_adapters(spark, data_roo
 def test_a_missing_encoder_is_reported(spark, tmp_path):
     with pytest.raises(ModelError, match="has no encoder_weights"):
         EncoderTagger(spark, str(tmp_path))
+
+
+def test_records_are_stored_as_gzipped_json_lines(spark, tmp_path):
+    # A made-up model that takes every piece for an entity of its own.
+    matrices = [(0, "context", 0, [0.0] * 4), *((1 + n, "head", n, [0.0, 0.0]) for n in range(len(LABELS)))]
+    model = {
+        "piece_vocab": list(enumerate(["[UNK]", "[CLS]", "[SEP]"])),
+        "piece_vectors": [(n, [0.0] * 3) for n in range(3)],
+        "encoder_weights": matrices,
+    }
+    documents = [(0, None), *((n, "quil zorvane " * n) for n in range(1, 100))]
+    for name, rows in (model | {"documents": documents}).items():
+        table(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    inputs = (spark, str(tmp_path), f"{tmp_path}/documents.parquet")
+    packed = jobs.tag_documents(*inputs, f"{tmp_path}/packed", "parquet")
+    plain = jobs.tag_documents(*inputs, f"{tmp_path}/plain", "parquet", compression="none")
+    assert_same_rows(packed.rows, plain.rows)
+
+    stored = [file.read_bytes() for file in tmp_path.glob("packed/records/*.json.gz")]
+    lines = b"".join(file.read_bytes() for file in tmp_path.glob("plain/records/*.json")).splitlines()
+    assert sorted(b"".join(map(gzip.decompress, stored)).splitlines()) == sorted(lines) and len(lines) == 100
+    assert 4 * sum(map(len, stored)) < sum(map(len, lines))
