@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spanmill.functions.logits import LABELS, label_names, top_label, top_probability
 from spanmill.functions.columns import percent_text, round_half_even
+from spanmill.functions.slices import sliced_udf
 from spanmill.functions.tags import IGNORED_LABEL, chunks, mean_over
 from spanmill.functions.text import is_blank
 from spanmill.functions.tokens import nest, unnest
@@ -20,6 +21,10 @@ from spanmill.functions.tokens import nest, unnest
 HAS_GOLD = f"gold_label != {IGNORED_LABEL}"
 HAS_SPAN = "start_pos IS NOT NULL AND end_pos IS NOT NULL"
 
+_TAGGING_TYPE = "struct<label_ids:array<int>,total_logit:double,changed_pieces:int>"
+# Enough sequences side by side to make up for stepping through their positions in Python.
+_DECODING_BYTES = 4 << 20
+
 
 def _sequences(pieces: DataFrame, *fields: Column | str) -> DataFrame:
     """One row per sequence with its ``pieces`` in order. Rows written twice collapse before the shuffle."""
@@ -144,6 +149,6 @@ def _best_valid_taggings(sequences: pa.Array) -> pa.Array:
 
 def valid_bio_decoding(pieces: DataFrame) -> DataFrame:
     """Per sequence the tagging with the greatest sum of logits in which every I-X follows B-X or I-X."""
-    decode = F.arrow_udf(_best_valid_taggings, "struct<label_ids:array<int>,total_logit:double,changed_pieces:int>")
+    decode = sliced_udf(_TAGGING_TYPE, _DECODING_BYTES)(_best_valid_taggings)
     decoded = _sequences(pieces.where(HAS_SPAN), "logits").withColumn("best", decode("pieces.logits"))
     return decoded.select("article_id", "epoch", "best.*")

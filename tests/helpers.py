@@ -81,3 +81,15 @@ def rows_scanned(frame: DataFrame) -> int:
         (fresh := frame.select("*")).collect()
     scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
+def limit_input(monkeypatch, module, name: str, most_bytes: int) -> None:
+    """Make a function fail, also in the tasks that it travels to, if its first argument is larger than given."""
+    function = getattr(module, name)
+
+    def limited(values, *others):
+        if values.nbytes > most_bytes:
+            raise ValueError(f"{name} got {values.nbytes} bytes at once")
+        return function(values, *others)
+
+    monkeypatch.setattr(module, name, limited)

@@ -10,7 +10,7 @@ from spanmill.jobs.model_output import EntityDatabase, extraction_table
 from spanmill.operators import decoding, evaluation, training_log
 from spanmill.operators.calibration import fit_temperatures
 from tests import brute_force
-from tests.helpers import assert_rows, assert_same_rows, records, table, tuples
+from tests.helpers import assert_rows, assert_same_rows, limit_input, records, table, tuples
 from tests.samples import logits_for, piece_rows
 
 TAGS = ["O", "O", "B-DRUG", "I-DRUG", "I-DRUG", "B-MISC", "I-MISC"]
@@ -172,3 +172,15 @@ def test_training_logs_with_gaps_ties_and_copies(spark):
     assert_rows(
         points, [(1, "loss"), (2, "eval_loss"), (4, "loss"), (4, "eval_loss"), (5, "eval_loss"), (5, "eval_f1")]
     )
+
+
+def test_a_full_batch_is_decoded_a_slice_at_a_time(spark, monkeypatch):
+    limit_input(monkeypatch, decoding, "_best_valid_taggings", 4 << 20)
+    pieces = spark.range(0, 60_000, 1, 1).selectExpr(
+        "id div 100 AS article_id",
+        "1 AS epoch",
+        *(f"int(id % 100) AS {name}" for name in ("piece_no", "start_pos", "end_pos")),
+        "transform(sequence(0, 22), label -> float(label = id div 100 % 11)) AS logits",
+    )
+    expected = [(article, 1, [article % 11] * 100, 100.0, 0) for article in range(600)]
+    assert_rows(decoding.valid_bio_decoding(pieces.coalesce(1)), expected)
