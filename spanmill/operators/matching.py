@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from spanmill.functions.sieve import Sieve, sieve_marks, sieve_shards, sieve_words
+from spanmill.functions.slices import SLICE_BYTES, sliced_udf
 from spanmill.functions.text import phrase_key, token_count
 from spanmill.functions.tokens import nest
 from spanmill.operators.joins import Measured, lookup, measure, replicate, scatter, shuffle_partitions
@@ -66,7 +67,8 @@ def _sieves_by_spark(keys: Measured) -> Iterator[Sieve]:
 def _scanner(spark: SparkSession, sieve: Sieve, known: pa.Array | None, case_sensitive: bool) -> Callable[..., Column]:
     shared = spark.sparkContext.broadcast((vars(sieve), known))
 
-    @F.arrow_udf(HITS_TYPE)
+    # Every slice hashes the known phrases anew, which must not outweigh the work on its texts.
+    @sliced_udf(HITS_TYPE, SLICE_BYTES if known is None else max(SLICE_BYTES, 2 * known.nbytes))
     def find_phrases(texts: pa.Array) -> pa.Array:
         fields, phrase_keys = shared.value
         return Sieve(**fields).sift(texts, phrase_keys, case_sensitive)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanmill.functions.slices import sliced_udf
 from spanmill.functions.tokens import nest, unnest
 from spanmill.operators.joins import lookup
 
@@ -46,7 +47,7 @@ def _sweep(opens_text: np.ndarray, starts: pa.Array, ends: pa.Array) -> np.ndarr
 def longest_spans(spans: Column, spans_type: str) -> Column:
     """The survivors of an array of structs with ``start_pos`` and ``end_pos`` that is ordered by start."""
 
-    @F.arrow_udf(spans_type)
+    @sliced_udf(spans_type)
     def keep_longest(lists: pa.Array) -> pa.Array:
         flat, rows = unnest(lists)
         kept = _sweep(np.diff(rows, prepend=-1) != 0, flat.field("start_pos"), flat.field("end_pos"))

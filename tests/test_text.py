@@ -5,11 +5,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spanmill.functions import columns, text
+from spanmill.functions import columns, sieve, text, tokens
 from spanmill.functions.tokens import TokenBatch, nest
+from spanmill.operators.matching import PhraseMatcher
 from spanmill.operators.spans import tokenize
 from tests import brute_force
-from tests.helpers import assert_rows, table, tuples
+from tests.helpers import assert_rows, limit_input, table, tuples
 from tests.samples import odd_text
 
 
@@ -63,3 +64,16 @@ def test_rounding_goes_by_the_binary_value(spark):
     assert_rows(frame.select("x", columns.round_half_even("x", 2)), [(value, round(value, 2)) for value in values])
     shares = frame.where("x <= 1").select(columns.percent_text(F.col("x")))
     assert_rows(shares, [(f"{value:.1%}",) for value in values if value <= 1])
+
+
+def test_a_full_batch_is_tokenized_a_slice_at_a_time(spark, monkeypatch):
+    for module in (tokens, sieve):
+        limit_input(monkeypatch, module, "TokenBatch", 1 << 20)
+    documents = spark.range(100, 400, 1, 1).selectExpr("id", "concat(repeat('é', 5000), ' ', id) AS text")
+    spans = {n: [(0, 0, 5000, "é" * 5000), (1, 5001, 5004, str(n))] for n in range(100, 400)}
+    assert_rows(tokenize(documents, "id"), [(n, *span) for n, own in spans.items() for span in own])
+
+    sizes = documents.select(F.size(tokens.token_spans("text")), F.size(tokens.token_starts_by_page("text", 1024)))
+    assert_rows(sizes, [(2, 5)] * 300)
+    matcher = PhraseMatcher.from_lines(table(spark, "dictionary_lines", [("100", 1), ("399", 1)]))
+    assert_rows(matcher.hits(documents, "text", "id").select("id", "start_pos"), [(100, 5001), (399, 5001)])
