@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanmill.functions.columns import constant
+from spanmill.functions.slices import sliced_udf
 from spanmill.functions.tags import OUTSIDE, base_class, chunks, stray_inside_count
 from spanmill.functions.tokens import TokenBatch, expand_runs, nest, unnest
 from spanmill.operators.balance import MAX_LABELS, class_balance
@@ -86,7 +87,7 @@ def to_bio(documents: DataFrame) -> DataFrame:
 
     Entities that do not cover whole tokens are ignored; a later entity overwrites an earlier one on its own tokens.
     """
-    tag = F.arrow_udf(_tag_batch, "struct<tokens:array<string>,ner_tags:array<string>>")
+    tag = sliced_udf("struct<tokens:array<string>,ner_tags:array<string>>")(_tag_batch)
     return documents.withColumn("tagged", tag("text", "entities")).select(*documents.columns, "tagged.*")
 
 

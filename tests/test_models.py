@@ -7,12 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spanmill.jobs import models as jobs
 from spanmill.jobs.cleaning import clean_corpus
 from spanmill.jobs.datasets import prepare_training_set
+from spanmill.ml import tagger as tagging
 from spanmill.ml.tagger import TokenTagger, train_tagger
 from spanmill.ml.training import ModelError, Progress, Validation, load_model, train
+from spanmill.operators import bio
 from spanmill.operators.conflicts import to_mentions
 from spanmill.operators.spans import article_texts
 from spanmill.plans import models
@@ -23,7 +26,7 @@ from spanmill.sources.topics import FolderTopic
 from spanmill.streaming.frames import article_messages, parse_articles
 from spanmill.streaming.tagging import read_tagged, start_model_tagging
 from tests import brute_force
-from tests.helpers import assert_rows, assert_same_rows, records, table, tuples
+from tests.helpers import assert_rows, assert_same_rows, limit_input, records, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -274,3 +277,20 @@ def test_a_tagger_is_judged_by_its_own_labels(spark, sequences, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/evaluate_predictions"), [(1, 2, 2, 1, 1, 1.0, 0.5, 2 / 3, 0.5)])
     assert spark.read.parquet(f"{tmp_path}/confidence_threshold_sweep").where("threshold_pct = 0").first().f1 == 1
     assert spark.read.parquet(f"{tmp_path}/calibrate_confidence").first().pieces == 5
+
+
+def test_a_full_batch_is_tagged_learnt_and_scored_a_slice_at_a_time(spark, tmp_path, monkeypatch):
+    limit_input(monkeypatch, bio, "TokenBatch", 1 << 20)
+    limit_input(monkeypatch, tagging, "token_features", 4 << 20)
+    documents = spark.range(0, 1000, 1, 1).selectExpr(
+        "id AS seq_id",
+        "if(id < 500, 'train', 'validation') AS split_name",
+        "concat('quil ', repeat('x', 10000)) AS text",
+        "array(struct('quil' AS text, 'DRUG' AS type, 0 AS start, 4 AS end)) AS entities",
+    )
+    sequences = bio.to_bio(documents)
+    (epoch,) = train_tagger(sequences, str(tmp_path), epochs=1, feature_bits=10, shards=1)
+    assert (epoch["train_count"], epoch["pieces"], epoch["f1"]) == (1000, 1000, 1)
+    tagger = TokenTagger.load(spark, str(tmp_path))
+    scored = sequences.select(tagger.tags("tokens"), F.size(tagger.logits("tokens")), tagger.entities("text")["text"])
+    assert_rows(scored, [(["B-DRUG", "O"], 2, ["quil"])] * 1000)
