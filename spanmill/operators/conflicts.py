@@ -91,14 +91,19 @@ def normalized_text_conflicts(mentions: DataFrame, rules: ClassRules = STANDARD_
     )
 
 
-def _class_tallies(mentions: DataFrame) -> DataFrame:
-    linked = mentions.where(is_linked()).groupBy("concept_id", "entity_class")
-    return linked.agg(F.count("*").alias("rows"), F.min("annotation_id").alias("first_id"))
+def _class_tallies(mentions: DataFrame, counted: DataFrame | None) -> DataFrame:
+    rows = mentions.selectExpr("concept_id", "entity_class", "1L AS rows", "annotation_id AS first_id")
+    rows = rows if counted is None else rows.unionByName(counted)
+    linked = rows.where(is_linked()).groupBy("concept_id", "entity_class")
+    return linked.agg(F.sum("rows").alias("rows"), F.min("first_id").alias("first_id"))
 
 
-def ambiguous_concepts(mentions: DataFrame) -> DataFrame:
-    """The concepts with several classes and their most frequent one; on ties, the one seen first."""
-    concepts = _class_tallies(mentions).groupBy("concept_id").agg(
+def ambiguous_concepts(mentions: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """The concepts with several classes and their most frequent one; on ties, the one seen first.
+
+    Mentions that have been ``counted`` already take part as ``concept_id, entity_class, rows, first_id``.
+    """
+    concepts = _class_tallies(mentions, counted).groupBy("concept_id").agg(
         F.expr("int(count(*))").alias("class_count"),
         F.sum("rows").alias("annotation_count"),
         most_frequent("entity_class", "rows", "first_id").alias("majority_class"),
@@ -108,9 +113,9 @@ def ambiguous_concepts(mentions: DataFrame) -> DataFrame:
     return concepts.where("class_count > 1")
 
 
-def concept_majorities(mentions: DataFrame) -> DataFrame:
-    """``concept_id, majority_class`` for the concepts that carry several classes."""
-    return ambiguous_concepts(mentions).select("concept_id", "majority_class")
+def concept_majorities(mentions: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``concept_id, majority_class`` for the concepts that carry several classes; see :func:`ambiguous_concepts`."""
+    return ambiguous_concepts(mentions, counted).select("concept_id", "majority_class")
 
 
 def relabel_concepts(mentions: DataFrame, majorities: DataFrame | Measured, costly: bool = False) -> DataFrame:

@@ -81,7 +81,8 @@ def _page_cuts(paged: DataFrame) -> DataFrame:
         return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
 
     page = ["article_id", "_page"]
-    beyond_first = paged.where(f"start_pos >= {PAGE_LENGTH} OR end_pos > {PAGE_LENGTH}")
+    # Both sides of the join share one scan only if their filters are equal, and the join implies a page.
+    beyond_first = paged.where(f"_page IS NOT NULL AND (start_pos >= {PAGE_LENGTH} OR end_pos > {PAGE_LENGTH})")
     offsets = beyond_first.groupBy(*page, "start_pos").agg(F.max("end_pos").alias("reach"))
     carried = offsets.groupBy(*page).agg(F.max(F.max("reach")).over(before(*page)).alias("carried"))
     reach = F.greatest("start_pos", "carried", F.max("reach").over(before(*page, "start_pos")))
@@ -90,8 +91,8 @@ def _page_cuts(paged: DataFrame) -> DataFrame:
         .withColumn("cut", F.when(reach == F.col("start_pos"), F.col("start_pos")))
         .groupBy(*page)
         .agg(F.min("cut").alias("_cut"))
-        .where("_page > 0")
         .withColumn("_previous", F.expr("max(nvl2(_cut, _page, 0))").over(before(*page)))
+        .where("_page > 0")
     )
 
 

@@ -78,28 +78,33 @@ class ReconciledMentions:
         return self.table.matching(wanted).where("change != 'delete'").drop("change", "version")
 
     def _changes_by(self, batch: DataFrame) -> DataFrame:
-        texts = self._tallies.matching(batch.selectExpr("mention AS key")).where("is_text AND rows > 0")
-        texts = texts.selectExpr("key AS mention", "entity_class")
-        winners = measure(text_winners(texts.union(batch.select(*texts.columns))))
+        new_texts, articles = _texts_and_articles(batch)
+        texts = self._tallies.matching(new_texts.selectExpr("mention AS key")).where("is_text AND rows > 0")
+        texts = materialize(texts.selectExpr("key AS mention", "entity_class"))
+        winners = measure(text_winners(texts.union(new_texts)))
         outranked = texts.join(winners.for_join(), "mention").where("winner != entity_class").select("mention")
-        before = materialize(self._rows(_plus(self._rows(outranked), batch).select("article_id")))
+        before = materialize(self._rows(self._rows(outranked).select("article_id").union(articles)))
         survivors = _survivors(_plus(before, batch), winners)
 
-        leads = materialize(self._leads(before, survivors))
-        elsewhere = self._rows(leads.where("lead IS NULL").select("concept_id"))
+        turnover = materialize(_turnover(before, survivors))
+        leads = materialize(self._leads(turnover))
+        shaken, unshaken = leads.where("lead IS NULL"), leads.where("lead IS NOT NULL").drop("others")
+        elsewhere = self._rows(shaken.where("others > 0").select("concept_id"))
         elsewhere = materialize(elsewhere.join(before, "annotation_id", "left_anti"))
-        unshaken = leads.where("lead IS NOT NULL")
-        recounted = concept_majorities(_plus(elsewhere, survivors)).join(unshaken, "concept_id", "left_anti")
+        counted = turnover.where("come > 0").selectExpr("concept_id", "entity_class", "come AS rows", "first_id")
+        recounted = concept_majorities(elsewhere, counted.join(shaken, "concept_id", "left_semi"))
         majorities = measure(recounted.union(unshaken))
 
         relabelled = _with_final_class(elsewhere.withColumnRenamed("final_class", "old_class"), majorities)
         updates = relabelled.where("final_class != old_class").selectExpr(*before.columns, "'update' AS change")
         return _changes(before, _reconciled(survivors, majorities)).unionByName(updates)
 
-    def _leads(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Per concept of some rows that has others too: the class that ``lead``s outright before and after, if any."""
-        local = before.selectExpr("concept_id", "entity_class", "0L AS stored", "1L AS gone", "0L AS come")
-        local = local.union(after.selectExpr("concept_id", "entity_class", "0L", "0L", "1L")).where(is_linked())
+    def _leads(self, turnover: DataFrame) -> DataFrame:
+        """Per touched concept with several classes: the number of its ``others``, the rows outside the turnover.
+
+        If it has some, ``lead`` is the class that leads outright before and after, if any.
+        """
+        local = turnover.selectExpr("concept_id", "entity_class", "0L AS stored", "gone", "come")
         stored = self._tallies.matching(local.selectExpr("concept_id AS key")).where("NOT is_text")
 
         def outright(rows: str) -> str:
@@ -111,13 +116,29 @@ class ReconciledMentions:
             .groupBy("concept_id", "entity_class")
             .agg(F.expr("sum(stored) AS old"), F.expr("sum(stored - gone) AS others"), F.expr("sum(come) AS come"))
             .groupBy("concept_id")
-            .agg(F.expr(outright("old")), F.expr(outright("others + come")), F.sum("others"))
-            .toDF("concept_id", "old_lead", "new_lead", "others")
-            .where("others > 0")
-            .selectExpr("concept_id", "if(old_lead = new_lead, new_lead, NULL) AS lead")
+            .agg(F.expr(outright("old")), F.expr(outright("others + come")), F.sum("others"), F.count("*"))
+            .toDF("concept_id", "old_lead", "new_lead", "others", "classes")
+            .where("classes > 1")
+            .selectExpr("concept_id", "others", "if(others > 0 AND old_lead = new_lead, new_lead, NULL) AS lead")
         )
 
 
+def _texts_and_articles(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A batch's distinct ``mention, entity_class`` and its distinct ``article_id``, from one pass over it."""
+    text, article = ["mention", "entity_class"], ["article_id"]
+    keys = batch.groupingSets([text, article], *text, *article).agg(F.expr("grouping(mention) = 0 AS is_text"))
+    keys = materialize(keys)
+    return keys.where("is_text").select(*text), keys.where("NOT is_text").select(*article)
+
+
+def _turnover(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per concept and class: how many rows are ``gone``, how many ``come`` in their place, and their ``first_id``."""
+    gone = before.selectExpr("concept_id", "entity_class", "1L AS gone", "0L AS come", "NULL AS annotation_id")
+    come = after.selectExpr("concept_id", "entity_class", "0L", "1L", "annotation_id")
+    classes = gone.union(come).where(is_linked()).groupBy("concept_id", "entity_class")
+    return classes.agg(*map(F.expr, ("sum(gone) AS gone", "sum(come) AS come", "min(annotation_id) AS first_id")))
+
+
 def _with_final_class(rows: DataFrame, majorities: DataFrame | Measured) -> DataFrame:
     joined = lookup(rows, majorities, "concept_id", costly=True)
     return joined.withColumn("final_class", F.coalesce("majority_class", "entity_class")).drop("majority_class")

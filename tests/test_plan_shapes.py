@@ -8,6 +8,7 @@ import pytest
 from spanmill.operators import centrality, overlaps, spans
 from spanmill.plans import cleaning, datasets, dictionary, evaluation, feed
 from spanmill.session import session_settings
+from spanmill.sources.storage import materialize
 from tests.helpers import plan_of, tuples
 
 
@@ -53,6 +54,13 @@ def test_overlaps_take_one_scan_and_no_shuffled_join(plan):
     assert "SortMergeJoin" not in text and "partial_min_by" in text
 
 
+def test_the_cuts_of_long_articles_take_one_scan(spark, no_broadcast):
+    mentions = spark.range(9).selectExpr("id AS article_id", "int(id) AS start_pos", "int(id + 1) AS end_pos")
+    paged = materialize(mentions).selectExpr("*", f"start_pos div {overlaps.PAGE_LENGTH} AS _page")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert plan_of(overlaps._page_cuts(paged)).count("FileScan") == 1
+
+
 def test_a_huge_article_is_swept_by_several_tasks_and_a_hot_span_by_none(spark):
     start = "int(if(id % 3 = 0, 0, id * 500))"
     mentions = spark.range(30_000).selectExpr("id AS annotation_id", "1 AS article_id", f"{start} AS start_pos")

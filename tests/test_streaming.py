@@ -438,6 +438,34 @@ def test_a_batch_deletes_relabels_and_restores_rows_of_other_articles(spark, tmp
     assert_rows(stored.read().select("annotation_id", "entity_class"), expected)
 
 
+def test_a_batch_is_read_once_for_its_keys_and_once_for_its_rows(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = annotation_rows(seed=4, count=50)
+    first, second = (to_mentions(table(spark, "annotations", batch)) for batch in (rows[25:], rows[:25]))
+    stored = ReconciledMentions(spark, str(tmp_path))
+    stored.add(first)
+    stored.add(second.mapInArrow(counting, second.schema))
+    assert rows_read.value == 2 * 25
+
+
+def test_batches_may_be_empty_or_hold_null_texts_and_repeated_ids(spark, tmp_path, join_strategy):
+    # Made up for the test. A null text conflicts with nothing, and C1 is tied until the last batch.
+    repeated = (2, 1, 5, 9, "quil", "T109", "C1")
+    first = [(1, 1, 0, 4, None, "T047", None), (3, 2, 0, 4, "idle", "T047", "C1"), (4, 3, 0, 0, "", "T047", "-1")]
+    last = [(5, 4, 0, 4, None, "T121", None), (6, 4, 5, 9, "more", "T047", "C1"), (7, 4, 9, 3, "odd", None, "-1")]
+    stored = ReconciledMentions(spark, str(tmp_path))
+    batches = ([*first, repeated, repeated], [], [*last, repeated])
+    assert [stored.add(to_mentions(table(spark, "annotations", batch))) for batch in batches] == [4, 0, 5]
+    expected = [*((n, "DISEASE") for n in (1, 2, 3, 4, 6)), (5, "DRUG"), (7, "MISC")]
+    assert_rows(stored.read().select("annotation_id", "entity_class"), expected)
+
+
 def test_frequent_mentions_keep_their_bounds_beyond_the_sketch_size(spark, tmp_path):
     generator = random.Random(13)
     mentions = [f"rare {n}" for n in range(60_000)] + [
