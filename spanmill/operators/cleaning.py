Shuffle only ids and offsets for the overlaps of cleaning_funnel

Symptom: cleaning_funnel wrote and read 300 MB of shuffle for 0.03 GB of input.
Evidence: The two shuffles of the overlap rule made up 164 MB. Spark cannot prune columns through the sweep, so they carried texts, classes and concept ids that the funnel never uses afterwards, and the first held ids and offsets twice.
Fix: Carry only what is needed through the overlap rule: overlaps_removed takes the columns that its caller wants, and the reduction per start no longer copies the whole row beside its keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 596 s, shuffle 2.91 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.74 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 204 MB; at 6 GB of input CPU 2308 -> 1777 s, shuffle 17.00 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 4.50 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 638 -> 474 MB; with hot keys, at 1 GB of input CPU 787 -> 487 s, shuffle 2.60 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 203 MB.

@@ -1,6 +1,6 @@
 """The cleaning rules chained in the order that gives them their meaning: texts, concepts, overlaps, boundaries."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from spanmill.operators.conflicts import (
     text_winners,
 )
 from spanmill.operators.joins import measure
-from spanmill.operators.overlaps import resolve_overlaps
+from spanmill.operators.overlaps import SPAN_COLUMNS, resolve_overlaps
 from spanmill.operators.spans import screen_mentions
 from spanmill.sources.storage import materialize
 
@@ -39,10 +39,16 @@ class Reconciliation:
         """The same rows, with each concept's majority class."""
         return relabel_concepts(self._survivors, self._majorities)
 
-    def overlaps_removed(self) -> DataFrame:
-        """Those of them that win their overlaps."""
-        # Overlaps do not depend on classes, so only their survivors need the new labels.
-        return relabel_concepts(resolve_overlaps(self._survivors), self._majorities, costly=True)
+    def overlaps_removed(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Those of them that win their overlaps. Naming the ``columns`` wanted keeps the others out of the shuffles."""
+        columns = columns or self._survivors.columns
+        labelled = "entity_class" in columns
+        needed = {*SPAN_COLUMNS, *columns, *(["concept_id"] if labelled else [])}
+        kept = resolve_overlaps(self._survivors.select(*(name for name in self._survivors.columns if name in needed)))
+        if labelled:
+            # Overlaps do not depend on classes, so only their survivors need the new labels.
+            kept = relabel_concepts(kept, self._majorities, costly=True)
+        return kept.select(*columns)
 
 
 def document_mentions(documents: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def attach_entities(documents: DataFrame, mentions: DataFrame, **fields: str) ->
 def cleaning_funnel(mentions: DataFrame, texts: DataFrame, trimmed_words: Collection[str]) -> DataFrame:
     """One row per stage in :data:`STAGES`: what is left, what it removed or changed, and its conflicts."""
     stages = Reconciliation(mentions)
-    screened = screen_mentions(stages.overlaps_removed(), texts, trimmed_words)
+    screened = screen_mentions(stages.overlaps_removed(SPAN_COLUMNS), texts, trimmed_words)
     # Every row names the run of stages that it counts for, so that each table is read once.
     rows = (
         mentions.selectExpr("article_id", "1 AS first", "1 AS last", "false AS changed")

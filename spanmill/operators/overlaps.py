@@ -22,6 +22,8 @@ from spanmill.operators.joins import lookup
 
 # An article is divided at the first cut of every page of this many characters.
 PAGE_LENGTH = 1 << 17
+# All that the rule looks at. Spark cannot prune columns through the sweep, so any others are shuffled along.
+SPAN_COLUMNS = ("annotation_id", "article_id", "start_pos", "end_pos")
 
 
 def _sweep(opens_text: np.ndarray, starts: pa.Array, ends: pa.Array) -> np.ndarray:
@@ -102,18 +104,20 @@ def _contenders(mentions: DataFrame) -> DataFrame:
     Of the spans with one start only the first of the longest can survive, and it takes the turn of the earliest. They
     are reduced to that before the shuffle. Empty and reversed spans displace nothing, so they all keep their turns.
     """
-    longest = F.min_by(F.struct("*"), F.expr("struct(-bigint(end_pos), annotation_id)"))
+    rank = F.expr("struct(-bigint(end_pos) AS minus_end, annotation_id)")
+    others = F.min_by(F.struct(*mentions.drop(*SPAN_COLUMNS).columns), rank)
+    end = F.expr("-best.minus_end").cast(mentions.schema["end_pos"].dataType)
     page = F.expr(f"greatest(start_pos, 0) div {PAGE_LENGTH}")
     reduced = (
         mentions.groupBy("article_id", "start_pos", F.expr("if(end_pos > start_pos, NULL, annotation_id)"))
-        .agg(longest.alias("span"), F.min("annotation_id").alias("_turn"))
-        .select("span.*", "_turn")
+        .agg(F.min(rank).alias("best"), others.alias("others"), F.min("annotation_id").alias("_turn"))
+        .select("best.annotation_id", "article_id", "start_pos", end.alias("end_pos"), "others.*", "_turn")
     )
     cuts = _page_cuts(mentions.withColumn("_page", page))
     placed = lookup(reduced.withColumn("_page", page), cuts, ["article_id", "_page"])
-    section = F.expr("coalesce(if(start_pos >= _cut, _page, _previous), 0)")
-    ordered = placed.repartition("article_id", section).sortWithinPartitions("article_id", "start_pos", "_turn")
-    return ordered.select(*mentions.columns)
+    section = F.expr("coalesce(if(start_pos >= _cut, _page, _previous), 0) AS _section")
+    sections = placed.select(*mentions.columns, "_turn", section).repartition("article_id", "_section")
+    return sections.sortWithinPartitions("article_id", "start_pos", "_turn").select(*mentions.columns)
 
 
 def resolve_overlaps(mentions: DataFrame) -> DataFrame:
@@ -124,6 +128,6 @@ def resolve_overlaps(mentions: DataFrame) -> DataFrame:
 
 def flag_overlaps(mentions: DataFrame) -> DataFrame:
     """Add ``kept``: whether :func:`resolve_overlaps` keeps the mention."""
-    survivors = resolve_overlaps(mentions.select("annotation_id", "article_id", "start_pos", "end_pos"))
+    survivors = resolve_overlaps(mentions.select(*SPAN_COLUMNS))
     flagged = mentions.join(survivors.selectExpr("annotation_id", "true AS kept"), "annotation_id", "left")
     return flagged.fillna({"kept": False})

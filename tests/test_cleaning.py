@@ -140,3 +140,25 @@ def test_an_empty_corpus_still_has_every_funnel_stage(spark):
     nothing = conflicts.to_mentions(table(spark, "annotations", []))
     funnel = cleaning_funnel(nothing, table(spark, "article_id bigint, text string", []), [])
     assert_rows(funnel, [(number, stage, 0, 0, 0, 0, 0) for number, stage in enumerate(STAGES, 1)])
+
+
+def test_the_funnel_counts_null_texts_repeated_ids_and_empty_spans(spark, join_strategy):
+    # Made up for the test. Article 2 has no text, and article 9 is missing.
+    rows = [
+        *[(1, 1, 0, 8, "the quil", "T047", "C1")] * 2,
+        (2, 1, 4, 8, None, "T121", "C1"),
+        (3, 1, 9, 16, None, "T047", None),
+        (3, 2, 0, 4, "quil", "T047", "C1"),
+        (4, 9, 5, 5, "", None, "-1"),
+    ]
+    texts = table(spark, "article_id bigint, text string", [(1, "the quil zorvane"), (2, None)])
+    funnel = cleaning_funnel(conflicts.to_mentions(table(spark, "annotations", rows)), texts, ["the"])
+    expected = [(1, 6, 3, 0, 0, 0), (2, 5, 3, 1, 0, 1), (3, 5, 3, 0, 1, 1), (4, 4, 3, 1, 0, 0), (5, 2, 1, 2, 1, 0)]
+    assert_rows(funnel.drop("stage"), expected)
+
+
+def test_the_same_mentions_win_their_overlaps_whichever_columns_are_wanted(mentions):
+    stages = Reconciliation(mentions)
+    whole = records(stages.overlaps_removed())
+    for columns in (["article_id", "end_pos"], ["entity_class", "annotation_id"]):
+        assert_same_rows(stages.overlaps_removed(columns), [{name: row[name] for name in columns} for row in whole])

@@ -54,6 +54,13 @@ def test_overlaps_take_one_scan_and_no_shuffled_join(plan):
     assert "SortMergeJoin" not in text and "partial_min_by" in text
 
 
+def test_the_funnel_shuffles_only_ids_and_offsets_for_its_overlaps(plan):
+    lines = plan(cleaning.cleaning_funnel).splitlines()
+    for step in ("partial_min", "MapInArrow"):
+        (line,) = (line for line in lines if step in line)
+        assert not re.search("mention|concept_id|_class", line)
+
+
 def test_the_cuts_of_long_articles_take_one_scan(spark, no_broadcast):
     mentions = spark.range(9).selectExpr("id AS article_id", "int(id) AS start_pos", "int(id + 1) AS end_pos")
     paged = materialize(mentions).selectExpr("*", f"start_pos div {overlaps.PAGE_LENGTH} AS _page")
