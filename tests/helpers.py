@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from spanmill.session import session_settings
@@ -83,6 +84,17 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def counted(frame: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same rows, whose number is added to an accumulator every time that they are read."""
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)
+
+
 def limit_input(monkeypatch, module, name: str, most_bytes: int) -> None:
     """Make a function fail, also in the tasks that it travels to, if its first argument is larger than given."""
     function = getattr(module, name)

@@ -13,8 +13,9 @@ from spanmill.functions.logits import LABELS
 from spanmill.jobs import models as jobs
 from spanmill.ml.encoder import EncoderTagger
 from spanmill.ml.training import ModelError
+from spanmill.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_rows, assert_same_rows, table
+from tests.helpers import assert_rows, assert_same_rows, counted, table
 from tests.samples import odd_text
 
 BASE_TABLES = ("piece_vocab", "piece_vectors", "encoder_weights")
@@ -84,6 +85,30 @@ def test_a_missing_encoder_is_reported(spark, tmp_path):
         EncoderTagger(spark, str(tmp_path))
 
 
+def test_the_model_tables_are_read_once_and_released(spark, data_root, monkeypatch):
+    tables, rows_read = data_root / "sf0.001", spark.sparkContext.accumulator(0)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr("spanmill.ml.encoder.read_table", lambda *place: counted(read_table(*place), rows_read))
+    assert EncoderTagger(spark, str(tables)).status == "fine-tuned"
+    sizes = [pq.read_metadata(tables / f"{name}.parquet").num_rows for name in (*BASE_TABLES, "adapter_weights")]
+    assert rows_read.value == sum(sizes)
+
+    monkeypatch.setattr("spanmill.ml.encoder.MAX_MODEL_BYTES", 1000)
+    with pytest.raises(ModelError, match="more than 1000 bytes"):
+        EncoderTagger(spark, str(tables))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+def test_repeated_ids_and_null_texts_each_get_their_record(spark, data_root, tmp_path):
+    # Made up for the test.
+    documents = [(1, "quil zorvane"), (1, "quil zorvane"), (1, None), (None, ""), (2, " \n")]
+    tables, source = data_root / "sf0.001", f"{tmp_path}/documents"
+    table(spark, "documents", documents).write.parquet(source)
+    result = jobs.tag_documents(spark, str(tables), source, f"{tmp_path}/out", "parquet")
+    model = PlainModel(tables, fine_tuned=True)
+    assert_rows(result.rows, [(n and str(n), text, model.entities(text or "")) for n, text in documents])
+
+
 def test_records_are_stored_as_gzipped_json_lines(spark, tmp_path):
     # A made-up model that takes every piece for an entity of its own.
     matrices = [(0, "context", 0, [0.0] * 4), *((1 + n, "head", n, [0.0, 0.0]) for n in range(len(LABELS)))]

@@ -26,7 +26,7 @@ from spanmill.streaming.day_archive import DayArchive
 from spanmill.streaming.documents import CurrentEntities, DistinctDocuments
 from spanmill.streaming.serving import ServingView
 from tests import brute_force
-from tests.helpers import assert_rows, assert_same_rows, records, rows_scanned, run_sql, table, tuples
+from tests.helpers import assert_rows, assert_same_rows, counted, records, rows_scanned, run_sql, table, tuples
 from tests.samples import annotation_rows
 
 # Made up for the test: values that are deliberately cut off, padded with garbage or not text at all.
@@ -439,18 +439,11 @@ def test_a_batch_deletes_relabels_and_restores_rows_of_other_articles(spark, tmp
 
 
 def test_a_batch_is_read_once_for_its_keys_and_once_for_its_rows(spark, tmp_path):
-    rows_read = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            rows_read.add(len(batch))
-            yield batch
-
-    rows = annotation_rows(seed=4, count=50)
+    rows, rows_read = annotation_rows(seed=4, count=50), spark.sparkContext.accumulator(0)
     first, second = (to_mentions(table(spark, "annotations", batch)) for batch in (rows[25:], rows[:25]))
     stored = ReconciledMentions(spark, str(tmp_path))
     stored.add(first)
-    stored.add(second.mapInArrow(counting, second.schema))
+    stored.add(counted(second, rows_read))
     assert rows_read.value == 2 * 25
 
 
